@@ -62,22 +62,31 @@ class Encoding:
             return F.expr(self.scalings[name].sql(name))
         return (F.coalesce(column(name), F.lit(self.levels[name].fill)) == value).cast("double")
 
-    def vector(self) -> Column:
-        """All inputs as an array; a missing number is a null element."""
-        parts = []
-        for name, (_, kept) in self.levels.items():
-            # A window slides over a single 1 among zeros, so the plan does not grow with the levels.
-            strip = constant([0] * len(kept) + [1] + [0] * len(kept), "array<double>")
-            parts.append(F.slice(strip, len(kept) + 2 - self.code(name), len(kept)))
-        numbers = ", ".join(scaling.sql(name) for name, scaling in self.scalings.items())
-        return F.concat(*parts, F.expr(f"CAST(array({numbers}) AS array<double>)"))
+    def with_vector(self, df: DataFrame, out: str) -> DataFrame:
+        """Add all inputs as one array; a missing number is a null element."""
+        coded, values = self._expressions(df)
+        return coded.selectExpr(*map(quote, df.columns), f"array({', '.join(values)}) AS {quote(out)}")
+
+    def means(self, df: DataFrame) -> list[float]:
+        """Each input's mean over a frame; 0 without any value."""
+        coded, values = self._expressions(df)
+        return list(coded.selectExpr(*(f"coalesce(avg({value}), 0D)" for value in values)).first())
+
+    def _expressions(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The frame with each category looked up once, and SQL over it for every input."""
+        codes = {f"_code{index}": name for index, name in enumerate(self.levels)}
+        indicators = [
+            f"DOUBLE({code} = {level + 1})" for code, name in codes.items() for level in range(len(self.levels[name].kept))
+        ]
+        numbers = [scaling.sql(name) for name, scaling in self.scalings.items()]
+        return df.withColumns({code: self.code(name) for code, name in codes.items()}), indicators + numbers
 
     def is_complete(self) -> Column:
         """True where no numeric input is missing."""
         return F.expr(" AND ".join(["true", *(f"{finite(name)} IS NOT NULL" for name in self.scalings)]))
 
     def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
-        """:meth:`vector` of a batch of rows inside a task; a missing number is not finite."""
+        """All inputs of a batch of rows inside a task; a missing number is not finite."""
         encoded = np.zeros((batch.num_rows, len(self.inputs)), order="F")
         start = 0
         for name, (fill, kept) in self.levels.items():
@@ -94,7 +103,8 @@ class Encoding:
 
     def to_long(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Rows ``(*keep, input_no, input_name, input_value)``, zeros included."""
-        values = df.select(*map(quote, keep), F.posexplode(self.vector()).alias("input_no", "input_value"))
+        vectors = self.with_vector(df, "_vector")
+        values = vectors.selectExpr(*map(quote, keep), "posexplode_outer(_vector) AS (input_no, input_value)")
         name = constant(self.names, "array<string>")[F.col("input_no")].alias("input_name")
         return values.select(*map(quote, keep), "input_no", name, "input_value")
 
@@ -107,32 +117,18 @@ def learn_encoding(df: DataFrame, inputs: Inputs = Inputs(), scaler: str = "minm
 def learn_encodings(
     df: DataFrame, inputs: Inputs, scalers: Collection[str], held_out: Sequence[int | None]
 ) -> dict[tuple[str, int | None], Encoding]:
-    """An encoding per scaler and held-out fold, each learned without that fold's rows.
-
-    Hiding a fold's values behind nulls turns folds into extra columns of the same few scans.
-    """
-
-    def view(name: str, fold: int | None) -> str:
-        return name if fold is None else f"{name} outside fold {fold}"
-
-    def hidden(names: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        views = {
-            view(name, fold): quote(name) if fold is None else f"IF(fold = {fold}, NULL, {quote(name)})"
-            for name in names
-            for fold in held_out
-        }
-        return df.selectExpr(*(f"{sql} AS {quote(alias)}" for alias, sql in views.items())), list(views)
-
+    """An encoding per scaler and held-out fold, each learned without that fold's rows."""
+    subsets = ["true" if fold is None else f"NOT fold <=> {fold}" for fold in held_out]
     levels, scalings = concurrently(
         df.sparkSession,
-        [partial(learn_levels, *hidden(inputs.categorical)), partial(learn_scalings, *hidden(inputs.numeric), scalers)],
+        [
+            partial(learn_levels, df, inputs.categorical, subsets),
+            partial(learn_scalings, df, inputs.numeric, scalers, subsets),
+        ],
     )
+    unscaled = dict.fromkeys(inputs.passthrough, UNSCALED)
     return {
-        (scaler, fold): Encoding(
-            {name: levels[view(name, fold)] for name in inputs.categorical},
-            {name: scalings[scaler][view(name, fold)] for name in inputs.numeric}
-            | dict.fromkeys(inputs.passthrough, UNSCALED),
-        )
+        (scaler, fold): Encoding(levels[subset], scalings[scaler][subset] | unscaled)
         for scaler in scalers
-        for fold in held_out
+        for subset, fold in enumerate(held_out)
     }

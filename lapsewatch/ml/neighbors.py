@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import constant, quote
 from lapsewatch.ml.base import LABEL, Fit, RiskModel
-from lapsewatch.ml.encoding import Encoding
-from lapsewatch.operators.nearest import nearest_neighbors, thin_copies
-from lapsewatch.operators.reshape import union_rows
+from lapsewatch.operators.nearest import Points, array_points, nearest_neighbors, thin_copies
+from lapsewatch.operators.reshape import join_features
 from lapsewatch.schema import KEY
 from lapsewatch.sources.storage import materialize
 
@@ -25,24 +27,29 @@ class NeighborModel(RiskModel):
 
     def neighbors(self, df: DataFrame, reach: float = 1.0) -> DataFrame:
         """Rows ``(id, place, neighbor_id, label, distance)`` for raw rows with unique ids."""
-        return self._search(self._encode(df, KEY), reach)
+        complete = df.where(self.encoding.is_complete()).select(KEY, *map(quote, self.encoding.columns))
+        return self._search(self._points(complete), reach)
 
     def risk_at(self, points: DataFrame) -> DataFrame:
         """Rows ``(id, risk)`` for rows ``(id, point)`` of encoded inputs."""
-        return self._search(points).groupBy(KEY).agg(F.expr("avg(INT(label)) AS risk"))
+        return _vote(self._search(array_points(points, "point", len(self.encoding.inputs))))
 
     def transform(self, df: DataFrame) -> DataFrame:
         rows = materialize(df.drop("risk").withColumn("_row", F.monotonically_increasing_id()))
-        risks = self.risk_at(self._encode(rows, "_row")).withColumnRenamed(KEY, "_row")
-        return rows.join(risks, "_row", "left").drop("_row")
+        risks = _vote(self.neighbors(rows.withColumn(KEY, F.col("_row")))).withColumnRenamed(KEY, "_row")
+        return join_features(rows, [risks], "_row").drop("_row")
 
-    def _encode(self, df: DataFrame, key: str) -> DataFrame:
-        complete = df.where(self.encoding.is_complete())
-        return complete.select(F.col(key).alias(KEY), self.encoding.vector().alias("point"))
+    def _points(self, rows: DataFrame) -> Points:
+        encoding = self.encoding
+        return Points(rows, lambda batch: [(batch, encoding.matrix(batch))])
 
-    def _search(self, points: DataFrame, reach: float = 1.0) -> DataFrame:
-        known = _points(self.examples, self.encoding, 0)
-        return nearest_neighbors(known, points.withColumn("space", F.lit(0)), self.k, reach).drop("space")
+    def _search(self, queries: Points, reach: float = 1.0) -> DataFrame:
+        known = self._points(self.examples.withColumnRenamed(LABEL, "label"))
+        return nearest_neighbors(known, queries, self.k, reach).drop("space")
+
+
+def _vote(nearest: DataFrame) -> DataFrame:
+    return nearest.groupBy(KEY).agg(F.expr("avg(INT(label)) AS risk"))
 
 
 def fit_neighbors(rows: DataFrame, fit: Fit) -> NeighborModel:
@@ -58,28 +65,24 @@ def held_out_neighbor_scores(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     Fits that differ only in ``k`` share a search for the largest.
     """
     columns, most = ["fold", *fits[0].encoding.columns], max(fit.candidate.neighbors for fit in fits)
-    examples = materialize(thin_copies(rows.select(KEY, LABEL, *map(quote, columns)), columns, KEY, most))
+    shoppers = rows.selectExpr(KEY, f"{LABEL} AS label", *map(quote, columns))
     sharing = {}
     for index, (candidate, _, held_out) in enumerate(fits):
         sharing.setdefault((candidate.scaler, held_out), []).append({"fit": index, "k": candidate.neighbors})
     spaces = [fits[members[0]["fit"]] for members in sharing.values()]
 
-    def side(df: DataFrame, comparison: str) -> DataFrame:
-        parts = (df.where(f"fold {comparison} {fit.held_out}") for fit in spaces)
-        return union_rows(_points(part, fit.encoding, space) for space, (part, fit) in enumerate(zip(parts, spaces)))
+    def embed(is_held_out: bool, batch: pa.RecordBatch) -> list[tuple[pa.RecordBatch, np.ndarray]]:
+        parts = [batch.filter((batch["fold"].to_numpy() == fit.held_out) == is_held_out) for fit in spaces]
+        return [(part, fit.encoding.matrix(part)) for part, fit in zip(parts, spaces)]
 
-    votes = (
-        nearest_neighbors(side(examples, "!="), side(rows, "="), most)
-        .groupBy(KEY, "space")
-        .agg(F.expr("count(*) AS found"), F.expr("collect_list(IF(label, place, NULL)) AS declined_places"))
-    )
+    known = Points(materialize(thin_copies(shoppers, columns, KEY, most)), partial(embed, False))
+    shares = ", ".join(f"avg(IF(place <= {k}, INT(label), NULL))" for k in range(1, most + 1))
     members = constant(list(sharing.values()), "array<array<struct<fit int, k int>>>")[F.col("space")]
     return (
-        votes.join(rows.select(KEY, LABEL), KEY)
+        nearest_neighbors(known, Points(shoppers, partial(embed, True)), most)
+        .groupBy(KEY, "space")
+        .agg(F.expr(f"array({shares}) AS shares"))
+        .join(shoppers.hint("merge"), KEY)
         .select("*", F.inline(members))
-        .selectExpr("fit", LABEL, "size(filter(declined_places, place -> place <= k)) / least(k, found) AS score")
+        .selectExpr("fit", f"label AS {LABEL}", "shares[k - 1] AS score")
     )
-
-
-def _points(rows: DataFrame, encoding: Encoding, space: int) -> DataFrame:
-    return rows.select(F.expr(f"{space} AS space"), KEY, encoding.vector().alias("point"), F.expr(f"{LABEL} AS label"))

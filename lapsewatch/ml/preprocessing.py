@@ -4,15 +4,19 @@ Spark's own stages give other numbers than analysts expect here: its imputer rej
 scalers use the sample deviation, approximate quartiles and 0.5 for a constant column.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import product
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import column, double, finite, quote
-from lapsewatch.operators.quantiles import exact_quantiles
-from lapsewatch.operators.reshape import join_group_facts, numbers_long
+from lapsewatch.operators.quantiles import subset_quantiles
+from lapsewatch.operators.reshape import join_group_facts
+from lapsewatch.operators.subsets import subset_counts, with_membership
 
 SCALERS = ("standard", "minmax", "robust", "none")
 MAX_LEVELS = 2000
@@ -72,43 +76,73 @@ def one_hot_long(df: DataFrame, key: str, names: Sequence[str], counts: DataFram
     )
 
 
-def learn_levels(df: DataFrame, names: Sequence[str]) -> dict[str, Levels]:
-    """The levels of text columns, for a model that holds a weight or test for each."""
-    if not names:
-        return {}
+def learn_levels(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> list[dict[str, Levels]]:
+    """The levels of text columns in each subset of the rows, given as SQL conditions."""
     seen = {name: {} for name in names}
-    for name, value, n in category_counts(df, names).limit(len(names) * MAX_LEVELS + 1).collect():
-        seen[name][value] = n
+    if names:
+        values = with_membership(df, subsets).unpivot("_in", [quote(name) for name in names], "feature", "value")
+        counted = values.dropna().groupBy("feature", "value").agg(F.expr(subset_counts(subsets)))
+        for name, value, counts in counted.limit(len(names) * MAX_LEVELS + 1).collect():
+            seen[name][value] = counts
     if wide := [name for name, counts in seen.items() if len(counts) > MAX_LEVELS]:
         raise ValueError(f"{wide[0]} has more than {MAX_LEVELS} values; group them before modelling.")
-    return {
-        name: Levels(max(sorted(counts), key=counts.get, default=None), sorted(counts)[1:])
-        for name, counts in seen.items()
-    }
+
+    def levels(name: str, subset: int) -> Levels:
+        found = {value: counts[subset] for value, counts in sorted(seen[name].items()) if counts[subset]}
+        return Levels(max(found, key=found.get, default=None), list(found)[1:])
+
+    return [{name: levels(name, subset) for name in names} for subset in range(len(subsets))]
 
 
-def learn_scalings(df: DataFrame, names: Sequence[str], scalers: Collection[str]) -> dict[str, dict[str, Scaling]]:
-    """The scaling of numeric columns under each scaler. A spread of zero becomes 1.
+def learn_scaling(df: DataFrame, names: Sequence[str], scaler: str) -> dict[str, Scaling]:
+    """The scaling of numeric columns. A spread of zero becomes 1.
 
     ``minmax`` uses the range, ``standard`` the mean and population deviation, ``robust`` the exact
     median and interquartile range, and ``none`` leaves values as they are.
     """
+    return learn_scalings(df, names, [scaler], ["true"])[scaler][0]
+
+
+def learn_scalings(
+    df: DataFrame, names: Sequence[str], scalers: Collection[str], subsets: Sequence[str]
+) -> dict[str, list[dict[str, Scaling]]]:
+    """:func:`learn_scaling` for several scalers and subsets of the rows, from the same scans."""
     if unknown := set(scalers) - set(SCALERS):
         raise ValueError(f"Unknown scalers {sorted(unknown)}; choose from {SCALERS}")
-    learned = {scaler: dict.fromkeys(names, UNSCALED if scaler == "none" else _UNLEARNED) for scaler in SCALERS}
+    learned = {
+        scaler: [dict.fromkeys(names, UNSCALED if scaler == "none" else _UNLEARNED) for _ in subsets]
+        for scaler in SCALERS
+    }
     if names and ("minmax" in scalers or "standard" in scalers):
-        measures = map(F.expr, ("min(value)", "max(value)", "avg(value)", "stddev_pop(value)"))
-        moments = numbers_long(df, names).where("value IS NOT NULL").groupBy("feature").agg(*measures)
-        for name, least, greatest, mean, deviation in moments.collect():
-            learned["minmax"][name] = Scaling(least, (greatest - least) or 1.0)
-            learned["standard"][name] = Scaling(mean, deviation or 1.0) if least < greatest else Scaling(least, 1.0)
+        for subset, name, least, greatest, mean, deviation in _moments(df, names, subsets):
+            learned["minmax"][subset][name] = Scaling(least, (greatest - least) or 1.0)
+            varies = least < greatest and deviation > 0
+            learned["standard"][subset][name] = Scaling(mean, deviation) if varies else Scaling(least, 1.0)
     if "robust" in scalers:
-        for name, (lower, median, upper) in exact_quantiles(df, names, (0.25, 0.5, 0.75)).items():
-            if median is not None:
-                learned["robust"][name] = Scaling(median, (upper - lower) or 1.0)
+        for subset, quartiles in enumerate(subset_quantiles(df, names, (0.25, 0.5, 0.75), subsets)):
+            for name, (lower, median, upper) in quartiles.items():
+                if median is not None:
+                    learned["robust"][subset][name] = Scaling(median, (upper - lower) or 1.0)
     return {scaler: learned[scaler] for scaler in scalers}
 
 
+def _moments(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> Iterator[tuple]:
+    """Least, greatest, mean and deviation per subset and column that has values.
+
+    Each row is summarised once, with the rows that lie in the same subsets; the summaries are then
+    pooled per subset.
+    """
+    numbers = with_membership(df, subsets).selectExpr("_in", *(f"{finite(name)} AS {quote(name)}" for name in names))
+    summaries = (F.expr("struct(count({0}), min({0}), max({0}), avg({0}), var_pop({0}))".format(quote(n))) for n in names)
+    parts = sorted(numbers.groupBy("_in").agg(*summaries).collect())
+    for subset, (position, name) in product(range(len(subsets)), enumerate(names, 1)):
+        if inside := [part[position] for part in parts if part[0] >> subset & 1 and part[position][0]]:
+            counts, least, greatest, means, variances = zip(*inside)
+            mean = fmean(means, counts)
+            variance = fmean([own + (center - mean) ** 2 for own, center in zip(variances, means)], counts)
+            yield subset, name, min(least), max(greatest), mean, math.sqrt(variance)
+
+
 def scale(df: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
     """Replace columns by their scaled values. Nothing is clipped, and missing values become null."""
     return df.withColumns({name: F.expr(scaling.sql(name)) for name, scaling in scalings.items()})

@@ -21,12 +21,16 @@ type Solver[T] = Generator[Statistic, np.ndarray, T]
 
 
 def solve_together[T](rows: DataFrame, fits: Sequence[Fit], solvers: Sequence[Solver[T]]) -> list[T]:
-    """Run iterative solvers in step, so that each scan of the rows serves all unfinished ones."""
+    """Run iterative solvers in step, so that each scan of the rows serves all unfinished ones.
+
+    The rows are cached as whole Arrow batches, so only the first scan converts them one by one.
+    """
     results = {}
     wanted = {index: next(solver) for index, solver in enumerate(solvers)}
-    with cached(training_columns(rows, fits)) as narrow:
+    with cached(training_columns(rows, fits).mapInArrow(_pack, "batch binary")) as packed:
+        parts = packed.rdd.getNumPartitions()
         while wanted:
-            totals = sum_statistics(narrow, [(fits[index], statistic) for index, statistic in wanted.items()])
+            totals = _sum_statistics(packed, parts, [(fits[index], wish) for index, wish in wanted.items()])
             for index, total in zip(list(wanted), totals):
                 try:
                     wanted[index] = solvers[index].send(total)
@@ -43,8 +47,22 @@ def training_columns(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     return rows.selectExpr(*map(quote, names), LABEL, f"{'coalesce(fold, -1)' if folded else -1} AS fold")
 
 
-def sum_statistics(rows: DataFrame, requests: Sequence[tuple[Fit, Statistic]]) -> list[np.ndarray]:
-    """Each statistic's total over its fit's share of :func:`training_columns`, from one scan.
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buffer = pa.BufferOutputStream()
+        with pa.ipc.new_stream(buffer, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"batch": [buffer.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cells in packed:
+        for cell in cells["batch"]:
+            yield from pa.ipc.open_stream(cell.as_py())
+
+
+def _sum_statistics(packed: DataFrame, parts: int, requests: Sequence[tuple[Fit, Statistic]]) -> list[np.ndarray]:
+    """Each statistic's total over the rows that its fit may see, from one scan.
 
     Raw rows cross into Python once and are encoded there for every fit. Tasks' sums are merged in
     a tree, so at most ``FAN_IN`` per statistic are collected however many partitions there are.
@@ -55,7 +73,7 @@ def sum_statistics(rows: DataFrame, requests: Sequence[tuple[Fit, Statistic]]) -
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
-        for batch in batches:
+        for batch in _unpack(batches):
             labels, folds = batch[LABEL].to_numpy(zero_copy_only=False), batch["fold"].to_numpy()
             for encoding, held_out, statistics in views.values():
                 used = np.flatnonzero(folds != held_out)
@@ -71,7 +89,7 @@ def sum_statistics(rows: DataFrame, requests: Sequence[tuple[Fit, Statistic]]) -
         total = sum(map(np.frombuffer, group["total"].to_pylist()))
         return group.slice(0, 1).drop_columns("total").append_column("total", [[total.tobytes()]])
 
-    sums, parts = rows.mapInArrow(scan, "slot bigint, total binary"), rows.rdd.getNumPartitions()
+    sums = packed.mapInArrow(scan, "slot bigint, total binary")
     sums = sums.selectExpr("slot", "BIGINT(spark_partition_id()) AS part", "total")
     while parts > FAN_IN:
         merging = sums.withColumn("part", F.expr(f"part DIV {FAN_IN}")).groupBy("slot", "part")

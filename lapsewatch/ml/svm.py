@@ -22,7 +22,8 @@ from lapsewatch.ml.newton import Ridge, Terms, minimize, softplus
 from lapsewatch.ml.scans import Solver
 
 # The hinge's corner is smoothed over ever smaller widths, each solved to the tolerance beside it.
-SMOOTHING = ((0.3, 1e-2), (0.06, 2e-4), (0.012, 2e-4), (0.002, 2e-4))
+SMOOTHING = ((0.2, 2e-2), (0.05, 1e-3), (0.0125, 1e-3), (0.003, 1e-3), (0.0005, 1e-3))
+FIRST_STEP = 0.55
 ACCEPTED_GAP = 0.005
 NEGLIGIBLE_CURVATURE = 1e-3
 MAX_PRODUCTS = 6000
@@ -87,22 +88,31 @@ def svm_solver(fit: Fit) -> Solver[SvmModel]:
     variance = squares / count - (total / count) ** 2 if count else 0
     products = kernel_products(fit.encoding, 1 / (size * variance) if variance > 0 else 1.0)
 
+    usual_norm = size * squares / count if squares else 1.0
+    terms, ridge = partial(_terms, products, usual_norm, fit.candidate.c or 1.0), Ridge(1e-6)
+    # At zero all rows curve alike, so the first step points to the least-squares fit, and overshoots.
     weights = np.zeros(len(products.factor) + 1)
+    weights = FIRST_STEP * ridge.target(weights, Terms.from_flat((yield partial(terms, 1.0, weights)), len(weights)))
     for width, tolerance in SMOOTHING:
-        terms = partial(_terms, products, width, fit.candidate.c or 1.0)
-        best = yield from minimize(terms, Ridge(1e-6), weights, tolerance)
+        best = yield from minimize(partial(terms, width), ridge, weights, tolerance)
         weights = best.weights
         if best.terms.smoothing_gap <= ACCEPTED_GAP * best.objective:
             break
     return SvmModel(fit.encoding, products.form(weights[:-1], size).tolist(), float(weights[-1]))
 
 
-def _terms(products: Products, width: float, c: float, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Only the Hessian needs the products themselves, and only of the rows near the margin."""
+def _terms(
+    products: Products, usual_norm: float, c: float, width: float, weights: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> np.ndarray:
+    """Only the Hessian needs the products themselves, and only of the rows near the margin.
+
+    An outlying row's margin swings widely with each step, so its corner is smoothed more widely.
+    """
+    widths = width * np.maximum(1, np.einsum("ij,ij->i", x, x) / usual_norm)
     signs = np.where(y, -1.0, 1.0)
     margins = np.einsum("ij,ij->i", x @ products.form(weights[:-1], x.shape[1]), x) + weights[-1]
     shortfall = 1 + signs * margins
-    loss, slope, curvature = softplus(shortfall / width)
+    loss, slope, curvature = softplus(shortfall / widths)
     moments = (x.T * (signs * slope)) @ x
     gradient = np.append(products.factor * moments[products.first, products.second], signs @ slope)
 
@@ -110,7 +120,7 @@ def _terms(products: Products, width: float, c: float, weights: np.ndarray, x: n
     near = np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE)
     gamma = products.factor[0]
     for rows in np.array_split(near, 1 + len(near) * len(weights) // PRODUCTS_PER_BLOCK):
-        root = np.sqrt(curvature[rows] / width)
+        root = np.sqrt(curvature[rows] / widths[rows])
         scaled = np.ascontiguousarray(x[rows].T * np.sqrt(gamma * root), np.float32)
         features = np.empty((len(weights), len(rows)), np.float32)
         np.multiply(scaled[products.first], scaled[products.second], out=features[:-1])
@@ -118,4 +128,4 @@ def _terms(products: Products, width: float, c: float, weights: np.ndarray, x: n
         hessian += features @ features.T
     factors = np.append(products.factor / gamma, 1)
     gap = np.maximum(shortfall, 0).sum() - slope @ shortfall
-    return c * Terms(width * loss.sum(), gradient, hessian * np.outer(factors, factors), gap).flat()
+    return c * Terms(widths @ loss, gradient, hessian * np.outer(factors, factors), gap).flat()

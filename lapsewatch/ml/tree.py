@@ -67,13 +67,15 @@ def grow_trees(rows: DataFrame, fits: Sequence[Fit], seed: int = SEED) -> list[T
     """Grow one tree per fit. The result depends on neither partitioning nor the other fits."""
     points, readers = _shared_points(rows, fits)
     trees = [{1: Node(1, 0, 0)} for _ in fits]
-    for depth in range(max(fit.candidate.max_depth for fit in fits)):
+    levels = max(fit.candidate.max_depth for fit in fits)
+    for depth in range(levels):
         growing = [
             _as_data(index, fit, nodes, inputs, _draw(fit, nodes, depth, seed))
             for index, (fit, nodes, inputs) in enumerate(zip(fits, trees, readers))
             if depth < fit.candidate.max_depth
         ]
-        for tree, number, n, positives, best in _best_splits(points, growing, depth):
+        # Routing to the full depth each time lets all levels run the same compiled code.
+        for tree, number, n, positives, best in _best_splits(points, growing, levels - 1):
             trees[tree][number] = Node(number, n, positives, *((best.input, best.threshold) if best else ()))
             if best:
                 left, right = 2 * number, 2 * number + 1

@@ -31,6 +31,17 @@ def drop_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Stop later filters on these columns from repeating their computation.
+
+    Catalyst pushes a filter down by copying the expressions behind it, once per mention, which
+    multiplies the cost of parsing. It cannot push one through the generator added here.
+    """
+    others = [quote(name) for name in df.columns if name not in names]
+    fenced = df.selectExpr(*others, f"inline(array(struct({', '.join(map(quote, names))})))")
+    return fenced.selectExpr(*map(quote, df.columns))
+
+
 def cast_integer(df: DataFrame, name: str) -> DataFrame:
     """Truncate a numeric column toward zero; NaN and the infinities become null."""
     return df.withColumn(name, F.expr(f"BIGINT(IF({is_finite(quote(name))}, {quote(name)}, NULL))"))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_POINTS = 512
+LEAF_POINTS = 1024
 DISTANCES_PER_BLOCK = 1 << 18
 TIE_BITS = 40
 MARGIN = 1 + 1e-6
@@ -110,6 +110,8 @@ def nearest_points(
     shortlist = [np.zeros((2, 0), int)]
     for box, found in tree.within(queries, bounds):
         for rows, rough, error in _rough_distances(known[boxes[box]], queries, found):
+            reaching = rough.min(axis=1) <= bounds[rows] * MARGIN + error
+            rows, rough, error = rows[reaching], rough[reaching], error[reaching]
             hits = np.flatnonzero(rough <= (bounds[rows] * MARGIN + error).astype(np.float32)[:, None])
             query, point = np.divmod(hits, rough.shape[1])
             if (crowded := np.flatnonzero(np.bincount(query) > 2 * k)).size:

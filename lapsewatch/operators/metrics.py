@@ -5,31 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import quote
-from lapsewatch.operators.ordering import range_slices, sum_before
+from lapsewatch.functions.sql import finite, quote
+from lapsewatch.operators.ordering import sum_before, value_slices
 
 
-def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), tie_break: str | None = None) -> DataFrame:
     """Per group: ``n_positive``, ``n_negative`` and the ``auc`` of a score for a boolean label.
 
     The AUC is the share of positive-negative pairs in which the positive scores higher, ties
-    counting half; it is null without both classes. Rows without a score or label are ignored.
+    counting half; it is null without both classes. Rows without a finite score or a label are
+    ignored. A ``tie_break`` column orders rows whose scores are equal as doubles.
 
     No pair is formed. Each distinct score is a run of tied pairs. Runs merge into slices of the
     score range, and slices into groups, each merge adding the pairs won across its parts.
     """
-    scored = f"{quote(score)} IS NOT NULL"
-    runs = df.groupBy(*map(quote, by), F.expr(f"{quote(score)} AS _score")).agg(
-        F.expr(f"count_if({scored} AND {quote(label)}) AS n_positive"),
-        F.expr(f"count_if({scored} AND NOT {quote(label)}) AS n_negative"),
+    order = ["_score", *([tie_break] if tie_break else [])]
+    runs = (
+        df.withColumn("_score", F.expr(finite(score)))
+        .groupBy(*map(quote, [*by, *order]))
+        .agg(
+            F.expr(f"count_if(_score IS NOT NULL AND {quote(label)}) AS n_positive"),
+            F.expr(f"count_if(_score IS NOT NULL AND NOT {quote(label)}) AS n_negative"),
+        )
     )
-    runs = range_slices(runs, [*by, "_score"]).withColumn("_wins", F.expr("n_positive * (n_negative / 2)"))
-    groups = _merge(_merge(runs, [*by, "_slice"], "_score"), by, "_slice")
+    runs = value_slices(runs, by, order).withColumn("_wins", F.expr("n_positive * (n_negative / 2)"))
+    groups = _merge(_merge(runs, ["_slice", *by], order), by, ["_slice"])
     auc = "try_divide(_wins, DOUBLE(n_positive) * n_negative) AS auc"
     return groups.selectExpr(*map(quote, by), "n_positive", "n_negative", auc)
 
 
-def _merge(parts: DataFrame, into: Sequence[str], order: str) -> DataFrame:
+def _merge(parts: DataFrame, into: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge consecutive score ranges: a part's positives beat the negatives of all lower parts."""
     return (
         parts.withColumn("_below", sum_before("n_negative", into, order))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewatch.functions.sql import constant, double, quote
 from lapsewatch.operators.kdtree import KdTree, grow_kdtree, nearest_points
@@ -31,6 +32,17 @@ _AT_HOME = f"space int, id bigint, point binary, bound double, found array<{_FOU
 _ON_VISIT = f"space int, id bigint, found {_FOUND}"
 
 
+class Points(NamedTuple):
+    """Rows with an ``id``, and how a task turns a batch of them into coordinates.
+
+    ``embed`` returns one pair per space: the batch's rows that take part, and a matrix of their
+    coordinates. Spaces are independent searches that share the scans and shuffles.
+    """
+
+    rows: DataFrame
+    embed: Callable[[pa.RecordBatch], list[tuple[pa.RecordBatch, np.ndarray]]]
+
+
 class Layout(NamedTuple):
     """One space's boxes, and the consecutive tile numbers that share each box's points."""
 
@@ -44,13 +56,17 @@ def thin_copies(known: DataFrame, coordinates: Sequence[str], key: str, k: int)
     return known.withColumn("_copy", F.row_number().over(at_point)).where(f"_copy <= {k}").drop("_copy")
 
 
-def nearest_neighbors(known: DataFrame, queries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+def array_points(df: DataFrame, name: str, size: int) -> Points:
+    """The points of one space whose coordinates are an array column."""
+    return Points(df, lambda batch: [(batch, batch[name].flatten().to_numpy(zero_copy_only=False).reshape(-1, size))])
+
+
+def nearest_neighbors(known: Points, queries: Points, k: int, reach: float = 1.0) -> DataFrame:
     """Rows ``(space, id, place, neighbor_id, label, distance)``: each query's ``k`` nearest points.
 
-    Both frames have an integer ``space``, an ``id`` that is unique in it, and a ``point`` array
-    without nulls; ``known`` has a boolean ``label`` too. Spaces are independent searches that share
-    the shuffles. Distances are Euclidean, and ties go to the smaller id. ``known`` is read three
-    times, and should have been through :func:`thin_copies`.
+    Ids are unique on each side, and the known rows carry a boolean ``label``. Distances are
+    Euclidean, and ties go to the smaller id. The known rows are read three times, and should have
+    been through :func:`thin_copies`.
 
     The result is exact when ``reach`` is 1. Below that, a query visits only the tiles within that
     share of its radius, and may miss a neighbour in the rim.
@@ -87,51 +103,47 @@ def nearest_neighbors(known: DataFrame, queries: DataFrame, k: int, reach: float
             )
 
 
-def _lay_out(known: DataFrame, k: int) -> dict[int, Layout]:
+def _lay_out(known: Points, k: int) -> list[Layout]:
     """Cut each space into tiles. The sample decides only who does the work."""
-    spaces = sorted(known.groupBy("space").count().collect())
-    total = sum(count for _, count in spaces)
-    if not total:
-        return {}
-    per_core = total // (2 * known.sparkSession.sparkContext.defaultParallelism)
+    schema = to_arrow_schema(known.rows.schema)
+    sizes = [matrix.shape[1] for _, matrix in known.embed(pa.RecordBatch.from_pylist([], schema))]
+    count = max(known.rows.count(), 1)
+    per_core = count * len(sizes) // (2 * known.rows.sparkSession.sparkContext.defaultParallelism)
     tile_points = max(2 * k, int(np.clip(per_core, *TILE_POINTS)))
-    chance = "pmod(xxhash64(id, 'sample'), 1000000000000) / 1e12"
-    drawn = known.where(f"{chance} < {double(SAMPLE_PER_TILE / tile_points)}")
-    drawn = drawn.where(f"{chance} * size(point) < {double(MAX_SAMPLE_VALUES / total)}")
-    sample = drawn.select("space", "id", "point").toArrow().sort_by("id")
-
-    layouts, next_tile = {}, 0
-    for space, count in spaces:
-        points = _matrix(sample["point"].filter(sample["space"].to_numpy() == space).combine_chunks())
-        per_tile = tile_points * max(len(points), 1) / count
+    share = min(1, SAMPLE_PER_TILE / tile_points, MAX_SAMPLE_VALUES / (count * sum(sizes)))
+    sample = known.rows.where(f"pmod(xxhash64(id, 'sample'), 1000000000000) < {double(share * 1e12)}").toArrow()
+    sample = pa.record_batch([values.combine_chunks() for values in sample.sort_by("id").columns], sample.column_names)
+
+    layouts, next_tile, per_tile = [], 0, tile_points * share
+    for _, points in known.embed(sample):
         tree, boxes = grow_kdtree(points, max(int(per_tile), SAMPLE_PER_TILE // 4), 1, is_sample=True)
-        layouts[space] = Layout(tree, {})
+        layouts.append(Layout(tree, {}))
         for box, rows in boxes.items():
-            layouts[space].tiles[box] = range(next_tile, next_tile + max(1, math.ceil(len(rows) / per_tile)))
-            next_tile = layouts[space].tiles[box].stop
+            layouts[-1].tiles[box] = range(next_tile, next_tile + max(1, math.ceil(len(rows) / per_tile)))
+            next_tile = layouts[-1].tiles[box].stop
     return layouts
 
 
-def _with_tiles(df: DataFrame, layouts: dict[int, Layout], *carried: str) -> DataFrame:
-    """Give each point the ``tile`` that it lies in, and pack its coordinates for the shuffles."""
+def _with_tiles(side: Points, layouts: list[Layout], *carried: str) -> DataFrame:
+    """Rows ``(space, tile, point, id, *carried)``, with the coordinates packed for the shuffles."""
+    embed, kept = side.embed, ["id", *carried]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spaces = batch["space"].to_numpy()
-            for space in layouts.keys() & np.unique(spaces).tolist():
-                part = batch.filter(spaces == space)
-                points, salts, tiles = _matrix(part["point"]), part["tile"].to_numpy(), np.empty(len(part), np.int32)
+            for space, (part, points) in enumerate(embed(batch)):
                 if not np.isfinite(points).all():
                     raise ValueError("Points need finite coordinates.")
+                salts, tiles = part["_salt"].to_numpy(), np.empty(len(part), np.int32)
                 for box, rows in layouts[space].tree.homes(points):
                     shared = layouts[space].tiles[box]
                     tiles[rows] = shared.start + salts[rows] % len(shared)
-                packed = pa.Array.from_buffers(pa.binary(points[0].nbytes), len(part), [None, pa.py_buffer(points)])
-                yield part.set_column(0, "point", packed.cast(pa.binary())).set_column(1, "tile", pa.array(tiles))
+                buffers = [None, pa.py_buffer(points.tobytes())]
+                packed = pa.Array.from_buffers(pa.binary(8 * points.shape[1]), len(part), buffers).cast(pa.binary())
+                placed = {"space": np.full(len(part), space, np.int32), "tile": tiles, "point": packed}
+                yield pa.record_batch(placed | {name: part[name] for name in kept})
 
-    salted = df.selectExpr("point", "hash(id, 'tile') AS tile", "INT(space) AS space", "BIGINT(id) AS id", *carried)
-    fields = (f"{name} {'binary' if name == 'point' else data_type}" for name, data_type in salted.dtypes)
-    return salted.mapInArrow(assign, ", ".join(fields))
+    salted = side.rows.withColumns({"id": F.expr("BIGINT(id)"), "_salt": F.expr("hash(id, 'tile')")})
+    return salted.mapInArrow(assign, f"space int, tile int, point binary, {salted.select(*kept).schema.toDDL()}")
 
 
 def _meet(tiles: DataFrame, asking: DataFrame, search: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -165,9 +177,5 @@ def _other_tiles(layout: Layout, home: int, points: np.ndarray, bounds: np.ndarr
     return pa.ListArray.from_arrays(ends, pa.array(tiles[order], pa.int32()))
 
 
-def _matrix(points: pa.ListArray) -> np.ndarray:
-    return points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1 if len(points) else 0)
-
-
 def _coordinates(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table["point"].to_numpy())).reshape(len(table), -1)

@@ -9,20 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import quote
+from lapsewatch.functions.sql import magnitude_bucket, quote
 
+SLICE_RESOLUTION = 256
 
-def range_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises with the ``order`` columns and cuts them into even ranges.
 
-    The ranges are drawn anew on each execution: store the result before reading it twice.
+def value_slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises within a group with the ``order`` columns, the first a double.
+
+    Range partitioning bounds a slice's size for any distribution. Cutting the ranges further by
+    magnitude leaves many short windows, which sort faster and spread evenly over tasks. The ranges
+    are drawn anew on each execution: store the result before reading it twice.
     """
-    return df.repartitionByRange(*map(quote, order)).withColumn("_slice", F.spark_partition_id())
+    cell = f"coalesce({magnitude_bucket(quote(order[0]), SLICE_RESOLUTION)}, 0)"
+    ranged = df.repartitionByRange(*map(quote, [*by, *order]))
+    return ranged.withColumn("_slice", F.expr(f"shiftleft(BIGINT(spark_partition_id()), 32) + {cell}"))
 
 
-def sum_before(amount: str, partition: Sequence[str], order: str) -> Column:
+def sum_before(amount: str, partition: Sequence[str], order: Sequence[str]) -> Column:
     """The sum of a column over the earlier rows of a window partition."""
-    window = Window.partitionBy(*map(quote, partition)).orderBy(quote(order))
+    window = Window.partitionBy(*map(quote, partition)).orderBy(*map(quote, order))
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
 
 
@@ -35,19 +41,19 @@ def number_by_digest(df: DataFrame, digest: Column, key: str, by: Sequence[str])
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digits = next((count for count in (2, 3) if 16**count >= 8 * partitions), 4)
     sliced = df.withColumn("_digest", digest).withColumn("_slice", F.substring("_digest", 1, digits))
-    slice_key = [*by, "_slice"]
+    slice_key = ["_slice", *by]
     offsets = (
         sliced.groupBy(*map(quote, slice_key))
         .agg(F.count("*").alias("_rows"))
         .select(
             *map(quote, slice_key),
-            sum_before("_rows", by, "_slice").alias("_offset"),
+            sum_before("_rows", by, ["_slice"]).alias("_offset"),
             F.sum("_rows").over(Window.partitionBy(*map(quote, by))).alias("group_size"),
         )
     )
     within = Window.partitionBy(*map(quote, slice_key)).orderBy("_digest", quote(key))
     return (
         sliced.withColumn("position", F.row_number().over(within))
-        .join(offsets, slice_key)
+        .join(offsets.hint("merge"), slice_key)
         .select(*map(quote, df.columns), F.expr("_offset + position - 1 AS position"), "group_size")
     )

@@ -13,16 +13,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import double, finite, magnitude_bucket, quote
-from lapsewatch.operators.ordering import range_slices, sum_before
-from lapsewatch.operators.reshape import numbers_long
+from lapsewatch.functions.sql import double, finite, is_finite, magnitude_bucket, quote
+from lapsewatch.operators.ordering import sum_before, value_slices
+from lapsewatch.operators.reshape import join_group_facts
+from lapsewatch.operators.subsets import subset_counts, with_membership
 from lapsewatch.sources.storage import materialize
 
 FIRST_RESOLUTION = 64
 CELLS_PER_SPLIT = 8192
 
+type Quantiles = dict[str, list[float | None]]
 
-def exact_quantiles(df: DataFrame, names: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+
+def exact_quantiles(df: DataFrame, names: Sequence[str], probs: Sequence[float]) -> Quantiles:
     """The quantiles of whole columns, by name; ``None`` for a column without values.
 
     The first scan counts the values in cells of similar magnitude. Each further scan splits only
@@ -30,62 +33,78 @@ def exact_quantiles(df: DataFrame, names: Sequence[str], probs: Sequence[float])
     scans: usually two, and about four for a trillion rows. Only cell counts are shuffled, and
     their number does not grow with the data.
     """
+    return subset_quantiles(df, names, probs, ["true"])[0]
+
+
+def subset_quantiles(
+    df: DataFrame, names: Sequence[str], probs: Sequence[float], subsets: Sequence[str]
+) -> list[Quantiles]:
+    """:func:`exact_quantiles` within each subset of the rows, given as SQL conditions."""
+    found = [{name: [None] * len(probs) for name in names} for _ in subsets]
     if not names:
-        return {}
-    aliases = {name: f"c{index}" for index, name in enumerate(names)}
-    numbers = df.selectExpr(*(f"DOUBLE({quote(name)}) AS {alias}" for name, alias in aliases.items()))
-    cells = _count_cells(numbers, magnitude_bucket("value", FIRST_RESOLUTION))
+        return found
+    doubles = (f"DOUBLE({quote(name)}) AS c{index}" for index, name in enumerate(names))
+    numbers = with_membership(df, subsets).selectExpr("_in", *doubles)
+    everything = {index: is_finite(f"c{index}") for index in range(len(names))}
+    cells = _count_cells(numbers, subsets, everything, magnitude_bucket("value", FIRST_RESOLUTION))
     while True:
-        wanted = {alias: _locate(part, probs) for alias, part in cells.groupby("feature")}
-        holding = cells.loc[sorted({cell for found in wanted.values() for *pair, _ in found for cell in pair})]
+        wanted = {
+            (subset, index): _locate(part[f"n{subset}"], probs)
+            for index, part in cells.sort_values("lo").groupby("column")
+            for subset in range(len(subsets))
+            if part[f"n{subset}"].any()
+        }
+        holding = cells.loc[sorted({cell for places in wanted.values() for *pair, _ in places for cell in pair})]
         mixed = holding[holding.lo < holding.hi]
         if mixed.empty:
             break
-        cells = pd.concat([cells.drop(mixed.index), _split_cells(numbers, mixed)], ignore_index=True)
+        cells = pd.concat([cells.drop(mixed.index), _split_cells(numbers, subsets, mixed)], ignore_index=True)
 
-    def interpolate(lower: int, upper: int, share: float) -> float:
-        below, above = float(cells.lo[lower]), float(cells.lo[upper])
-        return min(above, below + (above - below) * share)
-
-    return {
-        name: [interpolate(*found) for found in wanted[alias]] if alias in wanted else [None] * len(probs)
-        for name, alias in aliases.items()
-    }
+    for (subset, index), places in wanted.items():
+        around = [(float(cells.lo[lower]), float(cells.lo[upper]), share) for lower, upper, share in places]
+        found[subset][names[index]] = [min(above, below + (above - below) * share) for below, above, share in around]
+    return found
 
 
-def _count_cells(numbers: DataFrame, cell: str) -> pd.DataFrame:
-    """Size and extremes of each cell, given SQL that maps ``feature`` and ``value`` to a cell."""
-    values = numbers_long(numbers, numbers.columns).where("value IS NOT NULL")
-    summary = map(F.expr, ("min(value) AS lo", "max(value) AS hi", "count(*) AS n"))
-    return values.groupBy("feature", F.expr(f"{cell} AS cell")).agg(*summary).drop("cell").toArrow().to_pandas()
+def _count_cells(numbers: DataFrame, subsets: Sequence[str], counted: dict[int, str], cell: str) -> pd.DataFrame:
+    """Extremes and sizes of cells. ``counted`` says which values of which columns take part."""
+    values = ", ".join(f"{index}, IF({condition}, c{index}, NULL)" for index, condition in counted.items())
+    summary = ("min(value) AS lo", "max(value) AS hi", "count(*) AS n", f"{subset_counts(subsets)} AS counts")
+    return (
+        numbers.where(" OR ".join(counted.values()))
+        .selectExpr("_in", f"stack({len(counted)}, {values}) AS (column, value)")
+        .where("value IS NOT NULL")
+        .groupBy("column", F.expr(cell))
+        .agg(*map(F.expr, summary))
+        .selectExpr("column", "lo", "hi", "n", *(f"counts[{subset}] AS n{subset}" for subset in range(len(subsets))))
+        .toArrow()
+        .to_pandas()
+    )
 
 
-def _locate(cells: pd.DataFrame, probs: Sequence[float]) -> list[tuple[int, int, float]]:
+def _locate(sizes: pd.Series, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     """Per quantile: the cells of the two values around it, and its share of the way between."""
-    ends = cells.sort_values("lo").n.cumsum()
-    found = []
+    ends = sizes.to_numpy().cumsum()
+    places = []
     for prob in probs:
-        position = Fraction(str(prob)) * (int(ends.iloc[-1]) - 1)
-        lower, upper = ends.index[np.searchsorted(ends, [math.floor(position), math.ceil(position)], "right")]
-        found.append((lower, upper, float(position % 1)))
-    return found
+        position = Fraction(str(prob)) * (int(ends[-1]) - 1)
+        lower, upper = sizes.index[np.searchsorted(ends, [math.floor(position), math.ceil(position)], "right")]
+        places.append((lower, upper, float(position % 1)))
+    return places
 
 
-def _split_cells(numbers: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+def _split_cells(numbers: DataFrame, subsets: Sequence[str], cells: pd.DataFrame) -> pd.DataFrame:
     """Finer cells within the given ones: even ranges of a large cell, single values of a small one."""
     inside = {
-        alias: " OR ".join(f"{alias} BETWEEN {double(cell.lo)} AND {double(cell.hi)}" for cell in part.itertuples())
-        for alias, part in cells.groupby("feature")
+        index: " OR ".join(f"c{index} >= {double(lo)} AND c{index} <= {double(hi)}" for lo, hi in zip(part.lo, part.hi))
+        for index, part in cells.groupby("column")
     }
     branches = []
     for cell in cells[cells.n > CELLS_PER_SPLIT].itertuples():
         lo, hi, span = double(cell.lo), double(cell.hi), double(cell.hi - cell.lo)
         edge = f"least({hi}, {lo} + floor((value - {lo}) / {span} * {CELLS_PER_SPLIT}) / {CELLS_PER_SPLIT} * {span})"
-        branches.append(f"IF(feature = '{cell.feature}' AND value BETWEEN {lo} AND {hi}, {edge}, NULL)")
-    narrowed = numbers.where(" OR ".join(inside.values())).selectExpr(
-        *(f"IF({test}, {alias}, NULL) AS {alias}" for alias, test in inside.items())
-    )
-    finer = _count_cells(narrowed, f"coalesce({', '.join([*branches, 'value'])})")
+        branches.append(f"IF(column = {cell.column} AND value >= {lo} AND value <= {hi}, {edge}, NULL)")
+    finer = _count_cells(numbers, subsets, inside, f"coalesce({', '.join([*branches, 'value'])})")
     if finer.n.sum() != cells.n.sum():
         raise RuntimeError("The values changed between scans; store the frame before taking its quantiles.")
     return finer
@@ -95,31 +114,28 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     """Per group with values: ``n``, ``mean`` and the array ``quantiles``, in the order of ``probs``.
 
     ``df`` is read once and may have any number of groups. Equal values are counted first. The
-    counts are then cut into ranges, and only the ranges that hold a wanted rank are searched.
+    counts are then cut into slices, and only the slices that hold a wanted rank are sorted.
     """
     groups = [quote(name) for name in by]
     values = df.selectExpr(*groups, f"{finite(value)} AS _value").where("_value IS NOT NULL")
-    counts = values.groupBy(*groups, "_value").agg(F.count("*").alias("_count"))
-    sliced = materialize(range_slices(counts, [*by, "_value"])).withColumn("_key", F.struct(*groups, "_slice"))
+    sliced = materialize(value_slices(values.groupBy(*groups, "_value").agg(F.expr("count(*) _count")), by, ["_value"]))
 
     positions = [f"({double(prob)} * (n - 1))" for prob in probs]
-    ranks = [f"{side}({position})" for position in positions for side in ("floor", "ceil")]
+    ranks = [f"{side}{position}" for position in positions for side in ("floor", "ceil")]
     whole_group = Window.partitionBy(*groups)
     wanted_slices = (
         sliced.groupBy(*groups, "_slice")
         .agg(F.expr("sum(_count) AS _rows"), F.expr("sum(_count * _value) AS _sum"))
         .select(
-            F.struct(*groups, "_slice").alias("_key"),
-            "_rows",
-            sum_before("_rows", by, "_slice").alias("_offset"),
+            "*",
+            sum_before("_rows", by, ["_slice"]).alias("_offset"),
             F.sum("_rows").over(whole_group).alias("n"),
             F.sum("_sum").over(whole_group).alias("_total"),
         )
         .where(" OR ".join(f"{rank} BETWEEN _offset AND _offset + _rows - 1" for rank in ranks))
     )
-    ranked = sliced.join(wanted_slices, "_key").withColumn(
-        "_first", F.col("_offset") + sum_before("_count", ["_key"], "_value")
-    )
+    first_rank = F.col("_offset") + sum_before("_count", ["_slice", *by], ["_value"])
+    ranked = join_group_facts(sliced, wanted_slices, ["_slice", *by]).withColumn("_first", first_rank)
 
     def at(rank: str) -> str:
         return f"max(IF({rank} BETWEEN _first AND _first + _count - 1, _value, NULL))"

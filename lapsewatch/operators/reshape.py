@@ -56,20 +56,24 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def join_features(
     base: DataFrame, others: Iterable[DataFrame], key: str, suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:
-    """Left-join frames that have one row per key. Only names that clash get the suffixes."""
+    """Left-join frames that have one row per key. Only names that clash get the suffixes.
+
+    Every side grows with the keys, so none is broadcast; sides that were just grouped by the key
+    are joined where they lie.
+    """
     for other in others:
         clashes = set(base.columns) & set(other.columns) - {key}
         left, right = (
             side.withColumnsRenamed({name: name + suffix for name in clashes})
             for side, suffix in zip((base, other), suffixes)
         )
-        base = left.join(right, key, "left")
+        base = left.join(right.hint("merge"), key, "left")
     return base
 
 
 def attach_columns(df: DataFrame, source: DataFrame, names: Sequence[str], key: str) -> DataFrame:
     """Look columns up in a frame that has one row per key, replacing any of the same name."""
-    return df.drop(*names).join(source.select(*map(quote, [key, *names])), key, "left")
+    return join_features(df.drop(*names), [source.select(*map(quote, [key, *names]))], key)
 
 
 def join_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:

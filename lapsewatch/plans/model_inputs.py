@@ -14,12 +14,12 @@ from lapsewatch.sources.tables import read_table
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 75/25 split of the active shoppers that keeps the class proportions."""
-    return preparation.study_split(preparation.active_profiles(spark, data_dir)).drop("fold")
+    return preparation.active_split(spark, data_dir).drop("fold")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training shoppers, dealt into five folds with equal class proportions."""
-    return preparation.study_split(preparation.active_profiles(spark, data_dir)).where("NOT is_test").drop("is_test")
+    return preparation.active_split(spark, data_dir).where("NOT is_test").drop("is_test")
 
 
 def impute_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +70,5 @@ def _scaled_updates(spark: SparkSession, data_dir: str, scaler: str) -> DataFram
     if scaler == "robust":
         # Quartiles take several scans, which should not each repeat the shuffle that drops copies.
         known = materialize(known)
-    scalings = preprocessing.learn_scalings(known, PROFILE_INPUTS, [scaler])[scaler]
+    scalings = preprocessing.learn_scaling(known, PROFILE_INPUTS, scaler)
     return preprocessing.scale(_updates(spark, data_dir).select("update_id", *PROFILE_INPUTS), scalings)

@@ -28,7 +28,16 @@ def complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, respelt profiles of active shoppers: the population of the study."""
-    return respell_profiles(cleaning.clean_table(keep_active(read_table(spark, data_dir, "shopper_profiles")), KEY))
+    return respell_profiles(cleaning.drop_repeats(_active_profile_rows(spark, data_dir), copies_by=KEY))
+
+
+def active_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`study_split` of :func:`active_profiles`."""
+    return study_split(_active_profile_rows(spark, data_dir))
+
+
+def _active_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keep_active(cleaning.drop_missing(read_table(spark, data_dir, "shopper_profiles")))
 
 
 def keep_active(profiles: DataFrame) -> DataFrame:
@@ -114,16 +123,16 @@ def shopper_features(spark: SparkSession, data_dir: str, profiles: DataFrame) ->
 
 
 def study_split(profiles: DataFrame) -> DataFrame:
-    """Rows ``(id, declined, is_test, fold)``; only these narrow rows are ranked."""
-    return stratify(profiles.select(KEY, has_declined()), KEY, "declined")
+    """One row ``(id, declined, is_test, fold)`` per shopper; only these narrow rows are ranked."""
+    return stratify(profiles.select(KEY, has_declined()).distinct(), KEY, "declined")
 
 
 def model_rows(features: DataFrame, split: DataFrame) -> DataFrame:
     """What models train on: the features without gaps, beside their :func:`study_split`."""
-    return fill_missing(features, schema.PERIOD_COLUMNS).join(split, KEY, "left")
+    return join_features(fill_missing(features, schema.PERIOD_COLUMNS), [split], KEY)
 
 
 def stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`model_rows` of the shop's active shoppers, stored for the many scans of training."""
-    profiles = active_profiles(spark, data_dir)
-    return materialize(model_rows(shopper_features(spark, data_dir, profiles), study_split(profiles)))
+    features = shopper_features(spark, data_dir, active_profiles(spark, data_dir))
+    return materialize(model_rows(features, active_split(spark, data_dir)))
