@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.ml.attribution import linear_shap
 from lapsewatch.ml.importance import permutation_importance
-from lapsewatch.ml.logistic import LogisticModel
-from lapsewatch.operators.columns import row_total
 from lapsewatch.operators.metrics import roc_auc
-from lapsewatch.operators.reshape import fill_missing, join_features
-from lapsewatch.plans import preparation
-from lapsewatch.schema import ACTIVITY, DECIMALS, KEY, REVENUE_COLUMNS
+from lapsewatch.plans.preparation import has_declined
+from lapsewatch.plans.scorecard import KNOWN_MODEL, scorecard_inputs, scored_shoppers
+from lapsewatch.schema import ACTIVITY, KEY
 from lapsewatch.sources.storage import materialize
-from lapsewatch.sources.tables import read_table
-
-# The shop's standing scorecard: log-odds of decline per unit of each raw input.
-KNOWN_MODEL = LogisticModel.over_raw_columns(
-    intercept=-2.0,
-    weights={"marketing_current": 1.0, "promo_share": 0.5, "pages_per_visit": -0.125, "minutes_current": 0.001},
-    decimals=DECIMALS,
-)
 
 
 def score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,42 +18,18 @@ def score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's exact ROC AUC within each favourite category and, as a null category, overall."""
-    scored = KNOWN_MODEL.transform(_model_inputs(spark, data_dir)).select("*", preparation.has_declined())
+    scored = KNOWN_MODEL.transform(scorecard_inputs(spark, data_dir)).select("*", has_declined())
     twice = scored.selectExpr("explode(array(top_category, NULL)) AS top_category", "risk", "declined")
     return roc_auc(twice, "risk", "declined", by=["top_category"])
 
 
 def shuffle_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's inputs, ranked by the ROC AUC lost when each is shuffled across shoppers."""
-    shoppers = _model_inputs(spark, data_dir).select(KEY, preparation.has_declined(), *KNOWN_MODEL.encoding.columns)
+    shoppers = scorecard_inputs(spark, data_dir).select(KEY, has_declined(), *KNOWN_MODEL.encoding.columns)
     return permutation_importance(KNOWN_MODEL, materialize(shoppers))
 
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper's log-odds of decline, split into one contribution per input."""
-    shoppers = materialize(_model_inputs(spark, data_dir).select(KEY, *KNOWN_MODEL.encoding.columns))
+    shoppers = materialize(scorecard_inputs(spark, data_dir).select(KEY, *KNOWN_MODEL.encoding.columns))
     return linear_shap(KNOWN_MODEL, shoppers, shoppers).withColumnRenamed("input_name", "feature")
-
-
-def with_sums(shoppers: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Join monthly sums to shoppers; a shopper without any has zeros."""
-    return fill_missing(join_features(shoppers, [monthly], KEY), [name for name in monthly.columns if name != KEY])
-
-
-def with_current_minutes(spark: SparkSession, data_dir: str, shoppers: DataFrame) -> DataFrame:
-    return with_sums(shoppers, preparation.current_minutes(read_table(spark, data_dir, "shopper_minutes")))
-
-
-def with_revenue(spark: SparkSession, data_dir: str, shoppers: DataFrame) -> DataFrame:
-    """Add each month's revenue and ``total_revenue``."""
-    monthly = preparation.monthly_revenue(read_table(spark, data_dir, "shopper_revenue"))
-    return row_total(with_sums(shoppers, monthly), REVENUE_COLUMNS, "total_revenue", DECIMALS)
-
-
-def scored_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active shoppers' profiles with their current minutes, revenue, margin and risk."""
-    return KNOWN_MODEL.transform(with_revenue(spark, data_dir, _model_inputs(spark, data_dir)))
-
-
-def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_current_minutes(spark, data_dir, preparation.active_profiles(spark, data_dir))

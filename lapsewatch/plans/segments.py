@@ -12,7 +12,7 @@ from lapsewatch.operators import segments
 from lapsewatch.operators.cleaning import drop_missing
 from lapsewatch.operators.distributions import histogram, kernel_density
 from lapsewatch.plans import preparation
-from lapsewatch.plans.known_model import KNOWN_MODEL, scored_shoppers, with_current_minutes, with_revenue, with_sums
+from lapsewatch.plans.scorecard import KNOWN_MODEL, scored_shoppers, with_current_minutes, with_revenue, with_sums
 from lapsewatch.schema import ACTIVITY, KEY
 from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import materialize

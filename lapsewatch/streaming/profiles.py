@@ -7,7 +7,7 @@ from lapsewatch import schema
 from lapsewatch.operators.cleaning import drop_repeats, null_non_finite
 from lapsewatch.operators.reshape import union_rows
 from lapsewatch.plans import preparation
-from lapsewatch.plans.known_model import KNOWN_MODEL, with_sums
+from lapsewatch.plans.scorecard import KNOWN_MODEL, with_sums
 from lapsewatch.schema import ACTIVITY, DECLINED, KEY, STABLE
 from lapsewatch.sources.storage import ResultFolder, materialize, small_table
 from lapsewatch.sources.tables import read_table, stream_table
