@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.ml.encoding import Encoding
 
-LABEL = "declined"
-
 
 class Candidate(NamedTuple):
     """A family and scaler, with that family's parameters; the others stay ``None``."""

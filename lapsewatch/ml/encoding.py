@@ -76,7 +76,9 @@ class Encoding:
         """The frame with each category looked up once, and SQL over it for every input."""
         codes = {f"_code{index}": name for index, name in enumerate(self.levels)}
         indicators = [
-            f"DOUBLE({code} = {level + 1})" for code, name in codes.items() for level in range(len(self.levels[name].kept))
+            f"DOUBLE({code} = {level + 1})"
+            for code, name in codes.items()
+            for level in range(len(self.levels[name].kept))
         ]
         numbers = [scaling.sql(name) for name, scaling in self.scalings.items()]
         return df.withColumns({code: self.code(name) for code, name in codes.items()}), indicators + numbers

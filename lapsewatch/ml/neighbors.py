@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import constant, quote
-from lapsewatch.ml.base import LABEL, Fit, RiskModel
+from lapsewatch.ml.base import Fit, RiskModel
 from lapsewatch.operators.nearest import Points, array_points, nearest_neighbors, thin_copies
 from lapsewatch.operators.reshape import join_features
-from lapsewatch.schema import KEY
+from lapsewatch.schema import KEY, LABEL
 from lapsewatch.sources.storage import materialize
 
 

@@ -78,7 +78,7 @@ class Lasso:
         """The minimum of the loss's quadratic model plus the penalty, by an active-set search.
 
         With the signs fixed the problem is a linear system. A weight that would change sign is
-        set to zero, and once none does, the zero weight that most wants to move is set free.
+        set to zero, and once none does, the zero weights whose slope beats the penalty are set free.
         """
         curvature = _damped(terms.hessian, self.damping)
         pull = curvature @ weights - terms.gradient
@@ -90,14 +90,15 @@ class Lasso:
             if (crossing := np.flatnonzero(best * signs < 0)).size:
                 shares = point[crossing] / (point[crossing] - best[crossing])
                 point += shares.min() * (best - point)
-                point[crossing[shares.argmin()]] = signs[crossing[shares.argmin()]] = 0
+                first = crossing[shares == shares.min()]
+                point[first] = signs[first] = 0
                 continue
             point, slope = best, curvature @ best - pull
             slope[free] = 0
-            steepest = np.abs(slope).argmax()
-            if abs(slope[steepest]) <= 1 + 1e-6:
+            pulled = np.abs(slope) > 1 + 1e-6
+            if not pulled.any():
                 break
-            signs[steepest] = -np.sign(slope[steepest])
+            signs[pulled] = -np.sign(slope[pulled])
         return point
 
 

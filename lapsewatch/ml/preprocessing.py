@@ -6,6 +6,7 @@ scalers use the sample deviation, approximate quartiles and 0.5 for a constant c
 
 import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -17,10 +18,14 @@ from lapsewatch.functions.sql import column, double, finite, quote
 from lapsewatch.operators.quantiles import subset_quantiles
 from lapsewatch.operators.reshape import join_group_facts
 from lapsewatch.operators.subsets import subset_counts, with_membership
+from lapsewatch.session import concurrently
 
 SCALERS = ("standard", "minmax", "robust", "none")
 MAX_LEVELS = 2000
 
+# Subset, column, center and spread.
+type _Statistics = Iterator[tuple[int, str, float, float]]
+
 
 class Levels(NamedTuple):
     """A category column's commonest value, and its sorted values without the first."""
@@ -106,41 +111,54 @@ def learn_scaling(df: DataFrame, names: Sequence[str], scaler: str) -> dict[str,
 def learn_scalings(
     df: DataFrame, names: Sequence[str], scalers: Collection[str], subsets: Sequence[str]
 ) -> dict[str, list[dict[str, Scaling]]]:
-    """:func:`learn_scaling` for several scalers and subsets of the rows, from the same scans."""
+    """:func:`learn_scaling` for several scalers, and for subsets of the rows that share the scans."""
     if unknown := set(scalers) - set(SCALERS):
         raise ValueError(f"Unknown scalers {sorted(unknown)}; choose from {SCALERS}")
+    learners = {"minmax": _ranges, "standard": _moments, "robust": _quartiles}
+    learning = [scaler for scaler in scalers if scaler in learners and names]
     learned = {
         scaler: [dict.fromkeys(names, UNSCALED if scaler == "none" else _UNLEARNED) for _ in subsets]
-        for scaler in SCALERS
+        for scaler in scalers
     }
-    if names and ("minmax" in scalers or "standard" in scalers):
-        for subset, name, least, greatest, mean, deviation in _moments(df, names, subsets):
-            learned["minmax"][subset][name] = Scaling(least, (greatest - least) or 1.0)
-            varies = least < greatest and deviation > 0
-            learned["standard"][subset][name] = Scaling(mean, deviation) if varies else Scaling(least, 1.0)
-    if "robust" in scalers:
-        for subset, quartiles in enumerate(subset_quantiles(df, names, (0.25, 0.5, 0.75), subsets)):
-            for name, (lower, median, upper) in quartiles.items():
-                if median is not None:
-                    learned["robust"][subset][name] = Scaling(median, (upper - lower) or 1.0)
-    return {scaler: learned[scaler] for scaler in scalers}
-
-
-def _moments(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> Iterator[tuple]:
-    """Least, greatest, mean and deviation per subset and column that has values.
-
-    Each row is summarised once, with the rows that lie in the same subsets; the summaries are then
-    pooled per subset.
+    jobs = [partial(list, learners[scaler](df, names, subsets)) for scaler in learning]
+    for scaler, statistics in zip(learning, concurrently(df.sparkSession, jobs)):
+        for subset, name, center, spread in statistics:
+            learned[scaler][subset][name] = Scaling(center, spread or 1.0)
+    return learned
+
+
+def _ranges(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> _Statistics:
+    for subset, name, (least, greatest) in _summaries(df, names, subsets, ("min", "max")):
+        yield subset, name, min(least), max(greatest) - min(least)
+
+
+def _moments(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> _Statistics:
+    for subset, name, (means, variances, counts) in _summaries(df, names, subsets, ("avg", "var_pop", "count")):
+        mean = fmean(means, counts)
+        variance = fmean([own + (center - mean) ** 2 for own, center in zip(variances, means)], counts)
+        # A constant column has no variance in any part, but the parts' means may differ by noise.
+        is_constant = not any(variances) and math.isclose(min(means), max(means))
+        yield subset, name, mean, 0.0 if is_constant else math.sqrt(variance)
+
+
+def _quartiles(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> _Statistics:
+    for subset, quartiles in enumerate(subset_quantiles(df, names, (0.25, 0.5, 0.75), subsets)):
+        for name, (lower, median, upper) in quartiles.items():
+            if median is not None:
+                yield subset, name, median, upper - lower
+
+
+def _summaries(df: DataFrame, names: Sequence[str], subsets: Sequence[str], measures: Sequence[str]) -> Iterator[tuple]:
+    """Per subset and column with values, each aggregate over the subset's disjoint parts.
+
+    A part is the rows that lie in the very same subsets, so each row is summarised only once.
     """
     numbers = with_membership(df, subsets).selectExpr("_in", *(f"{finite(name)} AS {quote(name)}" for name in names))
-    summaries = (F.expr("struct(count({0}), min({0}), max({0}), avg({0}), var_pop({0}))".format(quote(n))) for n in names)
-    parts = sorted(numbers.groupBy("_in").agg(*summaries).collect())
+    structs = (", ".join(f"{measure}({quote(name)})" for measure in measures) for name in names)
+    parts = sorted(numbers.groupBy("_in").agg(*(F.expr(f"struct({fields})") for fields in structs)).collect())
     for subset, (position, name) in product(range(len(subsets)), enumerate(names, 1)):
-        if inside := [part[position] for part in parts if part[0] >> subset & 1 and part[position][0]]:
-            counts, least, greatest, means, variances = zip(*inside)
-            mean = fmean(means, counts)
-            variance = fmean([own + (center - mean) ** 2 for own, center in zip(variances, means)], counts)
-            yield subset, name, min(least), max(greatest), mean, math.sqrt(variance)
+        if inside := [part[position] for part in parts if part[0] >> subset & 1 and part[position][0] is not None]:
+            yield subset, name, tuple(zip(*inside))
 
 
 def scale(df: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:

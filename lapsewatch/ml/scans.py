@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import quote
-from lapsewatch.ml.base import LABEL, Fit
+from lapsewatch.ml.base import Fit
+from lapsewatch.schema import LABEL
 from lapsewatch.sources.storage import cached
 
 FAN_IN = 32

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapsewatch.ml.base import LABEL, Candidate, Fit, RiskModel
+from lapsewatch.ml.base import Candidate, Fit, RiskModel
 from lapsewatch.ml.encoding import Inputs, learn_encodings
 from lapsewatch.ml.logistic import logistic_solver
 from lapsewatch.ml.neighbors import fit_neighbors, held_out_neighbor_scores
@@ -21,7 +21,7 @@ from lapsewatch.ml.svm import svm_solver
 from lapsewatch.ml.tree import grow_trees, held_out_tree_scores
 from lapsewatch.operators.metrics import roc_auc
 from lapsewatch.operators.splitting import FOLDS
-from lapsewatch.schema import SEED
+from lapsewatch.schema import LABEL, SEED
 from lapsewatch.session import concurrently
 
 DRAWS = 10

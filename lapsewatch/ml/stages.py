@@ -13,11 +13,11 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from lapsewatch.functions.sql import column
-from lapsewatch.ml.base import LABEL, Candidate, RiskModel
+from lapsewatch.ml.base import Candidate, RiskModel
 from lapsewatch.ml.encoding import Inputs
 from lapsewatch.ml.search import fit_model
 from lapsewatch.ml.store import load_model, save_model
-from lapsewatch.schema import CATEGORIES, KEY, NUMERIC_INPUTS
+from lapsewatch.schema import CATEGORIES, KEY, LABEL, NUMERIC_INPUTS
 from lapsewatch.sources.storage import materialize
 
 

@@ -1,8 +1,9 @@
 """Dropping incomplete and repeated rows, and repairing known defects."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +35,17 @@ def drop_repeats(df: DataFrame, copies_by: str | None = None) -> DataFrame:
     Where rows that agree in one column are known to be copies, name it in ``copies_by``. The
     result is then partitioned by that column, and a join on it needs no further shuffle.
     """
+    if df.isStreaming:
+        # Spark combines rows before the shuffle only in batch jobs.
+        df = df.mapInArrow(_distinct_per_batch, df.schema)
     return df.dropDuplicates([copies_by] if copies_by else None)
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def clean_table(df: DataFrame, copies_by: str | None = None) -> DataFrame:
     """Drop incomplete rows, then repeated ones, and normalise the column names."""
     return normalize_names(drop_repeats(drop_missing(df), copies_by))

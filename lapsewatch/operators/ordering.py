@@ -6,10 +6,11 @@ slices instead: windows run per slice, and only the slices' totals are combined
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import magnitude_bucket, quote
+from lapsewatch.functions.sql import constant, magnitude_bucket, quote
 
 SLICE_RESOLUTION = 256
 
@@ -32,28 +33,37 @@ def sum_before(amount: str, partition: Sequence[str], order: Sequence[str]) -> C
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
 
 
-def number_by_digest(df: DataFrame, digest: Column, key: str, by: Sequence[str]) -> DataFrame:
-    """Add each row's ``position``, from 0, in its group's order by a hexadecimal digest and key.
+class DigestOrder:
+    """Each group's rows in the order of a hexadecimal digest, ties going by key.
 
-    ``group_size`` is added too. Digests are uniform, so their leading digits slice a group evenly
-    without a sample, and a group has at most 65,536 totals to combine.
+    Digests are uniform, so their leading digits slice a group evenly without a sample. Creating the
+    order counts the rows of each slice: at most 65,536 numbers per group. It can then number
+    any frame of the same rows, so the counting can be done on a narrower and cheaper one.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digits = next((count for count in (2, 3) if 16**count >= 8 * partitions), 4)
-    sliced = df.withColumn("_digest", digest).withColumn("_slice", F.substring("_digest", 1, digits))
-    slice_key = ["_slice", *by]
-    offsets = (
-        sliced.groupBy(*map(quote, slice_key))
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            *map(quote, slice_key),
-            sum_before("_rows", by, ["_slice"]).alias("_offset"),
-            F.sum("_rows").over(Window.partitionBy(*map(quote, by))).alias("group_size"),
-        )
-    )
-    within = Window.partitionBy(*map(quote, slice_key)).orderBy("_digest", quote(key))
-    return (
-        sliced.withColumn("position", F.row_number().over(within))
-        .join(offsets.hint("merge"), slice_key)
-        .select(*map(quote, df.columns), F.expr("_offset + position - 1 AS position"), "group_size")
-    )
+
+    def __init__(self, df: DataFrame, digest: Column, key: str, group: Column | None = None, groups: int = 1):
+        """``group`` numbers a row's group from 0 to ``groups - 1``; where it is null, so is the position."""
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._digits = next((count for count in (2, 3) if 16**count >= 8 * partitions), 4)
+        self._group = F.lit(0) if group is None else group
+        self._digest, self._key = digest, key
+        self._counts = np.zeros((groups, 16**self._digits), np.int64)
+        counted = self._sliced(df).where("_group IS NOT NULL").groupBy("_group", "_slice").count()
+        for number, part, count in counted.collect():
+            self._counts[number, part] = count
+
+    @property
+    def sizes(self) -> list[int]:
+        """The number of rows in each group."""
+        return self._counts.sum(axis=1).tolist()
+
+    def number(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``position`` in its group, counting from 0."""
+        offsets = constant((self._counts.cumsum(axis=1) - self._counts).tolist(), "array<array<bigint>>")
+        within = F.row_number().over(Window.partitionBy("_slice", "_group").orderBy("_digest", quote(self._key)))
+        position = offsets[F.col("_group")][F.col("_slice")] + within - 1
+        return self._sliced(df).withColumn("position", position).drop("_digest", "_group", "_slice")
+
+    def _sliced(self, df: DataFrame) -> DataFrame:
+        leading = F.expr(f"INT(conv(left(_digest, {self._digits}), 16, 10))")
+        return df.withColumns({"_digest": self._digest, "_group": self._group}).withColumn("_slice", leading)

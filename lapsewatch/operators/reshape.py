@@ -76,6 +76,17 @@ def attach_columns(df: DataFrame, source: DataFrame, names: Sequence[str], key:
     return join_features(df.drop(*names), [source.select(*map(quote, [key, *names]))], key)
 
 
+def salted_lookup(df: DataFrame, source: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a large frame with one row per key to stored rows in which a key may be hot.
+
+    Each key's rows are spread over salts by a unique column. The source's row is copied only to
+    the salts that its key really uses, so the source is not multiplied.
+    """
+    salted = df.withColumn("_salt", F.expr(f"pmod(hash({quote(spread_by)}), {SALTS})"))
+    copies = salted.select(quote(key), "_salt").distinct().join(source.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def join_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row its group's row of ``facts``, without gathering a large group in one task.
 

@@ -1,29 +1,42 @@
 """Reproducible hold-out and cross-validation assignments that keep class proportions."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import column, double, quote
-from lapsewatch.operators.ordering import number_by_digest
+from lapsewatch.functions.sql import quote
+from lapsewatch.operators.ordering import DigestOrder
 from lapsewatch.schema import SEED
 
 TEST_SHARE = 0.25
 FOLDS = 5
 
 
-def stratify(
-    df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Add ``is_test`` and, for training rows, ``fold``, to a frame with one labelled row per key.
+class StratifiedSplit:
+    """A split of a population that has one row per key and a boolean label.
 
     Each class is ordered by the MD5 of ``"<seed>:<key>"``. Its first ``test_share`` are the test
     rows and the rest are dealt into folds in turn. Unlike ``sampleBy``, this gives exact class
-    counts and does not depend on how the rows are partitioned. Rows without a label are left out.
+    counts and does not depend on how the rows are partitioned.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))
-    training_no = f"(position - floor({double(test_share)} * group_size + 0.5D))"
-    return number_by_digest(df, digest, key, [label]).selectExpr(
-        *map(quote, df.columns),
-        f"{training_no} < 0 AS is_test",
-        f"IF({training_no} < 0, NULL, INT({training_no} % {folds})) AS fold",
-    )
+
+    def __init__(self, population: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED):
+        digest = F.expr(f"md5('{seed}:' || {quote(key)})")
+        self._label = quote(label)
+        self._order = DigestOrder(population, digest, key, F.expr(f"INT({self._label})"), groups=2)
+        self.test_sizes = [math.floor(test_share * size + 0.5) for size in self._order.sizes]
+        self.train_sizes = [size - held for size, held in zip(self._order.sizes, self.test_sizes)]
+
+    def assign(self, df: DataFrame, folds: int = FOLDS) -> DataFrame:
+        """Add ``is_test`` and, for training rows, ``fold`` to a frame of the whole population.
+
+        The frame may hold further rows without a label; they get nulls.
+        """
+        negatives, positives = self.test_sizes
+        training_no = f"(position - IF({self._label}, {positives}L, {negatives}L))"
+        return self._order.number(df).selectExpr(
+            *map(quote, df.columns),
+            f"{training_no} < 0 AS is_test",
+            f"IF({training_no} < 0, NULL, INT({training_no} % {folds})) AS fold",
+        )

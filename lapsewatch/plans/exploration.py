@@ -86,7 +86,7 @@ def revenue_by_class_and_period(spark: SparkSession, data_dir: str) -> DataFrame
     # Summing per shopper first keeps the guest account's many postings out of the join.
     per_shopper = postings.groupBy(KEY, "period").agg(F.count("*").alias("postings"), F.sum("revenue").alias("amount"))
     return (
-        per_shopper.join(preparation.complete_profiles(spark, data_dir), KEY, "left")
+        per_shopper.join(preparation.complete_profiles(spark, data_dir).hint("merge"), KEY, "left")
         .groupBy(ACTIVITY, "period")
         .agg(
             F.sum("postings").alias("n_postings"),

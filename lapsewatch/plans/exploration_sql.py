@@ -4,7 +4,8 @@ from lapsewatch.plans import preparation_sql as steps
 from lapsewatch.schema import CATEGORIES, MINUTES_COLUMNS, PROFILE_NUMBERS
 
 _STAGES = f"""
-    WITH stages AS (SELECT 'all' AS stage, * FROM {steps.PROFILES} UNION ALL SELECT 'active', * FROM {steps.SHOPPERS})"""
+    WITH stages AS (SELECT 'all' AS stage, * FROM {steps.PROFILES}
+                    UNION ALL SELECT 'active', * FROM {steps.SHOPPERS})"""
 
 CLASS_SHARES = f"""{_STAGES}
     SELECT stage, activity, count(*) AS n, n / sum(n) OVER (PARTITION BY stage) AS fraction,
@@ -16,9 +17,11 @@ _STAGE_VALUES = steps.numbers_long("stages", PROFILE_NUMBERS, "stage, activity")
 CLASS_HISTOGRAMS = f"""{_STAGES}
     SELECT * FROM ({steps.histogram(_STAGE_VALUES, "stage, feature", "stage, feature, activity", 20)})"""
 
+_CLASS_VALUES = steps.numbers_long("shoppers", PROFILE_NUMBERS, "activity")
+
 CLASS_DENSITIES = f"""
     WITH shoppers AS {steps.SHOPPERS}
-    SELECT * FROM ({steps.densities(steps.numbers_long("shoppers", PROFILE_NUMBERS, "activity"), "feature, activity")})"""
+    SELECT * FROM ({steps.densities(_CLASS_VALUES, "feature, activity")})"""
 
 RETENTION_RATES = steps.union_all(
     f"""SELECT '{name}' AS feature, {name} AS category_value, count(*) AS n,

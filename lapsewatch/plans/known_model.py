@@ -1,4 +1,4 @@
-"""Jobs that apply, judge and explain a linear risk model whose weights are already known."""
+"""Jobs that apply, evaluate and explain a linear risk model whose weights are already known."""
 
 from pyspark.sql import DataFrame, SparkSession
 

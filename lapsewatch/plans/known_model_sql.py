@@ -26,13 +26,15 @@ WITH_SCORED = f"WITH scored AS {scored(steps.SHOPPERS)}"
 SCORES = f"{WITH_SCORED} SELECT id, activity, margin, risk, total_revenue FROM scored"
 
 _IN_CATEGORY_AND_OVERALL = """(
-    SELECT unnest([top_category, NULL]) AS top_category, risk AS score, activity = 'declined' AS positive FROM scored)"""
+    SELECT unnest([top_category, NULL]) AS top_category, risk AS score, activity = 'declined' AS positive
+    FROM scored)"""
 
 AUC_PER_CATEGORY = f"{WITH_SCORED} SELECT * FROM {steps.rank_auc(_IN_CATEGORY_AND_OVERALL, 'top_category')}"
 
 CONTRIBUTIONS = steps.union_all(
     f"""SELECT id, '{name}' AS feature, {name}::DOUBLE AS input_value,
-               ({weight})::DOUBLE * ({name} - avg({name}) OVER ()) AS attribution, avg({_MARGIN}) OVER () AS base_value
+               ({weight})::DOUBLE * ({name} - avg({name}) OVER ()) AS attribution,
+               avg({_MARGIN}) OVER () AS base_value
         FROM scored"""
     for name, weight in _WEIGHTS.items()
 )

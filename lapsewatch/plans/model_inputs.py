@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.ml import preprocessing
-from lapsewatch.ml.base import LABEL
 from lapsewatch.ml.encoding import learn_encoding
 from lapsewatch.operators.cleaning import drop_repeats
+from lapsewatch.operators.splitting import StratifiedSplit
 from lapsewatch.plans import preparation
-from lapsewatch.schema import CATEGORIES, KEY, PROFILE_INPUTS
+from lapsewatch.schema import CATEGORIES, KEY, LABEL, PROFILE_INPUTS
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import read_table
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 75/25 split of the active shoppers that keeps the class proportions."""
-    return preparation.active_split(spark, data_dir).drop("fold")
+    return _assignments(spark, data_dir).drop("fold")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training shoppers, dealt into five folds with equal class proportions."""
-    return preparation.active_split(spark, data_dir).where("NOT is_test").drop("is_test")
+    return _assignments(spark, data_dir).where("NOT is_test").drop("is_test")
 
 
 def impute_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +56,16 @@ def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The encoding is learned from the training rows alone.
     """
-    rows = preparation.stored_model_rows(spark, data_dir)
-    encoded = learn_encoding(rows.where("NOT is_test")).to_long(rows, [KEY, LABEL, "is_test"])
+    shoppers = preparation.split_shoppers(spark, data_dir)
+    encoded = learn_encoding(shoppers.train).to_long(shoppers.rows, [KEY, LABEL, "is_test"])
     return encoded.select(KEY, "input_name", "input_value", LABEL, "is_test")
 
 
+def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = preparation.active_labels(spark, data_dir)
+    return StratifiedSplit(labels, KEY, LABEL).assign(labels)
+
+
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeats(read_table(spark, data_dir, "profile_updates"), copies_by="update_id")
 

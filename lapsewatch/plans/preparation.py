@@ -1,5 +1,8 @@
 """Steps that many jobs share: from the raw tables to one row of features per active shopper."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ from lapsewatch import schema
 from lapsewatch.functions.numbers import parse_decimal_comma
 from lapsewatch.operators import cleaning
 from lapsewatch.operators.reshape import fill_missing, join_features, pivot_periods
-from lapsewatch.operators.splitting import stratify
-from lapsewatch.schema import KEY
+from lapsewatch.operators.splitting import StratifiedSplit
+from lapsewatch.schema import KEY, LABEL
+from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import read_table
 
@@ -31,9 +35,9 @@ def active_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return respell_profiles(cleaning.drop_repeats(_active_profile_rows(spark, data_dir), copies_by=KEY))
 
 
-def active_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`study_split` of :func:`active_profiles`."""
-    return study_split(_active_profile_rows(spark, data_dir))
+def active_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the ids and labels of :func:`active_profiles`, which are cheaper to rid of copies."""
+    return _active_profile_rows(spark, data_dir).select(KEY, has_declined()).distinct()
 
 
 def _active_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def respell_minutes(minutes: DataFrame) -> DataFrame:
 
 def has_declined() -> Column:
     """The label that all models predict."""
-    return (F.col(schema.ACTIVITY) == schema.DECLINED).alias("declined")
+    return (F.col(schema.ACTIVITY) == schema.DECLINED).alias(LABEL)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -122,17 +126,35 @@ def shopper_features(spark: SparkSession, data_dir: str, profiles: DataFrame) ->
     return feature_table(profiles, *ledgers)
 
 
-def study_split(profiles: DataFrame) -> DataFrame:
-    """One row ``(id, declined, is_test, fold)`` per shopper; only these narrow rows are ranked."""
-    return stratify(profiles.select(KEY, has_declined()).distinct(), KEY, "declined")
+def model_rows(features: DataFrame) -> DataFrame:
+    """What models train on: the features without gaps, beside their label."""
+    return fill_missing(features, schema.PERIOD_COLUMNS).select("*", has_declined())
+
+
+class Shoppers(NamedTuple):
+    """A stored table of :func:`model_rows`, and the split that was applied to it."""
 
+    rows: DataFrame
+    split: StratifiedSplit
 
-def model_rows(features: DataFrame, split: DataFrame) -> DataFrame:
-    """What models train on: the features without gaps, beside their :func:`study_split`."""
-    return join_features(fill_missing(features, schema.PERIOD_COLUMNS), [split], KEY)
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("NOT is_test")
 
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where("is_test")
 
-def stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`model_rows` of the shop's active shoppers, stored for the many scans of training."""
-    features = shopper_features(spark, data_dir, active_profiles(spark, data_dir))
-    return materialize(model_rows(features, active_split(spark, data_dir)))
+
+def split_shoppers(spark: SparkSession, data_dir: str, unlabelled: DataFrame | None = None) -> Shoppers:
+    """The active shoppers, split and stored for the many scans of training.
+
+    The ``unlabelled`` profiles of other shoppers get their features in the same joins, and are
+    neither training nor test rows.
+    """
+    profiles = active_profiles(spark, data_dir)
+    if unlabelled is not None:
+        profiles = profiles.unionByName(unlabelled.drop(schema.ACTIVITY), allowMissingColumns=True)
+    splitting = partial(StratifiedSplit, active_labels(spark, data_dir), KEY, LABEL)
+    features, split = concurrently(spark, [partial(shopper_features, spark, data_dir, profiles), splitting])
+    return Shoppers(materialize(split.assign(model_rows(features))), split)

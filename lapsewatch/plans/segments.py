@@ -83,13 +83,14 @@ def segment_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment by booked profit instead of revenue, among shoppers whose profit is known."""
     shoppers = with_current_minutes(spark, data_dir, preparation.active_profiles(spark, data_dir))
     profit = preparation.booked_profit(read_table(spark, data_dir, "shopper_profit"))
-    scored = KNOWN_MODEL.transform(shoppers.join(profit, KEY)).select(KEY, "top_category", "risk", "profit")
-    return _segment(materialize(scored), "profit")
+    scored = KNOWN_MODEL.transform(shoppers.join(profit.hint("merge"), KEY))
+    return _segment(materialize(scored.select(KEY, "top_category", "risk", "profit")), "profit")
 
 
 def segment_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment's size, real decliners and revenue over a grid of cut-offs, to justify a choice."""
-    sweep = segments.sweep_cutoffs(_scored(spark, data_dir, ACTIVITY), VALUE, preparation.has_declined(), SWEEP_PERCENTS)
+    scored = _scored(spark, data_dir, ACTIVITY)
+    sweep = segments.sweep_cutoffs(scored, VALUE, preparation.has_declined(), SWEEP_PERCENTS)
     return sweep.withColumnsRenamed({"value_pct": "revenue_pct", "n_flagged": "n_declined", "total": "revenue"})
 
 

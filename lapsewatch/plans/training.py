@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.ml import search
-from lapsewatch.ml.base import LABEL, Candidate, RiskModel
+from lapsewatch.ml.base import Candidate, RiskModel
 from lapsewatch.ml.store import load_model, save_model
-from lapsewatch.plans.preparation import stored_model_rows
-from lapsewatch.schema import KEY
+from lapsewatch.plans.preparation import Shoppers, split_shoppers
+from lapsewatch.schema import KEY, LABEL
 from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import ResultFolder, small_table
 
@@ -29,36 +28,12 @@ LEADERBOARD_SCHEMA = (
 )
 
 
-class Split(NamedTuple):
-    """A stored table of model rows, with its training and test parts."""
-
-    rows: DataFrame
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where("NOT is_test")
-
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.where("is_test")
-
-    def class_sizes(self) -> tuple[list[int], list[int]]:
-        """The sizes of the classes that occur in the training rows, and in the test rows."""
-        counts = self.rows.groupBy("is_test", LABEL).count().collect()
-        return [n for is_test, _, n in counts if not is_test], [n for is_test, _, n in counts if is_test]
-
-
-def shopper_split(spark: SparkSession, data_dir: str) -> Split:
-    return Split(stored_model_rows(spark, data_dir))
-
-
 def fit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the study's chosen model, an L1-penalised logistic regression with C = 4."""
-    split, report = shopper_split(spark, data_dir), []
-    classes, _ = split.class_sizes()
-    if len(classes) == 2:
-        model = search.fit_model(split.train, LOGISTIC)
-        summary = (sum(classes), model.objective, search.model_auc(model, split.test))
+    shoppers, report = split_shoppers(spark, data_dir), []
+    if all(shoppers.split.train_sizes):
+        model = search.fit_model(shoppers.train, LOGISTIC)
+        summary = (sum(shoppers.split.train_sizes), model.objective, search.model_auc(model, shoppers.test))
         weights = [*zip(model.encoding.names, model.weights), ("intercept", model.intercept)]
         report = [(*weight, *summary) for weight in weights]
     schema = "input_name string, weight double, n_train bigint, objective double, test_auc double"
@@ -67,9 +42,9 @@ def fit_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Gini tree of depth 4 as readable rules: node ``i`` has the children ``2i`` and ``2i + 1``."""
-    split = shopper_split(spark, data_dir)
-    model = search.fit_model(split.train, TREE)
-    auc, names = search.model_auc(model, split.test), dict(enumerate(model.encoding.names))
+    shoppers = split_shoppers(spark, data_dir)
+    model = search.fit_model(shoppers.train, TREE)
+    auc, names = search.model_auc(model, shoppers.test), dict(enumerate(model.encoding.names))
     rules = [
         (node.number, names.get(node.input), node.threshold, node.rows, node.risk, auc)
         for node in model.nodes
@@ -81,16 +56,17 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_quadratic_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shopper's margin and uncalibrated risk under a quadratic-kernel classifier."""
-    split = shopper_split(spark, data_dir)
-    if len(split.class_sizes()[0]) < 2:
+    shoppers = split_shoppers(spark, data_dir)
+    if not all(shoppers.split.train_sizes):
         return small_table(spark, [], "id bigint, is_test boolean, declined boolean, margin double, risk double")
-    return search.fit_model(split.train, SVM).transform(split.rows).select(KEY, "is_test", LABEL, "margin", "risk")
+    model = search.fit_model(shoppers.train, SVM)
+    return model.transform(shoppers.rows).select(KEY, "is_test", LABEL, "margin", "risk")
 
 
 def knn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test shopper's risk by their 2 to 6 exactly nearest training shoppers, from one search."""
-    split = shopper_split(spark, data_dir)
-    nearest = search.fit_model(split.train, NEIGHBORS).neighbors(split.test)
+    shoppers = split_shoppers(spark, data_dir)
+    nearest = search.fit_model(shoppers.train, NEIGHBORS).neighbors(shoppers.test)
     voted = nearest.withColumn("risk", F.expr("avg(INT(label))").over(Window.partitionBy(KEY).orderBy("place")))
     return voted.where("place > 1").selectExpr(KEY, "place AS k", "risk", "distance AS radius")
 
@@ -101,8 +77,8 @@ def approx_knn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     The search skips the tiles that only the rim of a shopper's radius touches. Those are most of
     the tiles, and hold few of the true neighbours.
     """
-    split = shopper_split(spark, data_dir)
-    nearest = search.fit_model(split.train, NEIGHBORS).neighbors(split.test, APPROXIMATE_REACH)
+    shoppers = split_shoppers(spark, data_dir)
+    nearest = search.fit_model(shoppers.train, NEIGHBORS).neighbors(shoppers.test, APPROXIMATE_REACH)
     risk = F.expr("avg(INT(label))").over(Window.partitionBy(KEY))
     return nearest.select(KEY, "place", "neighbor_id", "distance", risk.alias("risk"))
 
@@ -112,7 +88,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = [candidate for candidate in search.GRID if candidate.family == "logistic"]
     report = [
         (entry.candidate.scaler, entry.candidate.c, fold, size, auc, entry.mean_auc)
-        for entry in search.cross_validate(shopper_split(spark, data_dir).train, candidates)
+        for entry in search.cross_validate(split_shoppers(spark, data_dir).train, candidates)
         for fold, (size, auc) in enumerate(zip(entry.sizes, entry.aucs))
     ]
     return small_table(spark, report, "scaler string, c int, fold int, n bigint, auc double, mean_auc double")
@@ -120,11 +96,11 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four classifier families, ranked by ROC AUC on the same held-out shoppers."""
-    split, ranked = shopper_split(spark, data_dir), []
-    train, test = split.class_sizes()
-    if len(train) == len(test) == 2:
-        models = search.fit_models(split.train, [LOGISTIC, TREE, NEIGHBORS, SVM])
-        aucs = concurrently(spark, [partial(search.model_auc, model, split.test) for model in models])
+    shoppers, ranked = split_shoppers(spark, data_dir), []
+    train, test = shoppers.split.train_sizes, shoppers.split.test_sizes
+    if all(train + test):
+        models = search.fit_models(shoppers.train, [LOGISTIC, TREE, NEIGHBORS, SVM])
+        aucs = concurrently(spark, [partial(search.model_auc, model, shoppers.test) for model in models])
         ranked = sorted(zip((model.family for model in models), aucs), key=lambda entry: (-entry[1], entry[0]))
     report = [(family, place, sum(train), sum(test), auc) for place, (family, auc) in enumerate(ranked, 1)]
     return small_table(spark, report, "family string, place int, n_train bigint, n_test bigint, test_auc double")
@@ -135,16 +111,18 @@ def select_decline_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The refitted winner is saved with its preprocessing as ``search/model``.
     """
-    return store_search(shopper_split(spark, data_dir), search.draw_candidates(), ResultFolder(spark, out_dir))[1]
+    return store_search(split_shoppers(spark, data_dir), search.draw_candidates(), ResultFolder(spark, out_dir))[1]
 
 
-def store_search(split: Split, candidates: Sequence[Candidate], results: ResultFolder) -> tuple[RiskModel, DataFrame]:
+def store_search(
+    shoppers: Shoppers, candidates: Sequence[Candidate], results: ResultFolder
+) -> tuple[RiskModel, DataFrame]:
     """Publish a search's winner and leaderboard together. Only the winner meets the test rows."""
     spark = results.spark
 
     def run(path: str) -> None:
-        validations, model = search.search_models(split.train, candidates)
-        auc = search.model_auc(model, split.test)
+        validations, model = search.search_models(shoppers.train, candidates)
+        auc = search.model_auc(model, shoppers.test)
         rows = [
             (place, *entry.candidate, entry.mean_auc, auc if place == 1 else None)
             for place, entry in enumerate(validations, 1)

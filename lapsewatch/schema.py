@@ -7,6 +7,9 @@ ACTIVITY = "activity"
 DECLINED = "declined"
 STABLE = "stable"
 
+# The boolean column that models predict: whether activity is "declined".
+LABEL = "declined"
+
 PROFILE = {
     "id": "bigint",
     "activity": "string",

@@ -1,8 +1,8 @@
 """Intermediate tables and results on shared storage.
 
-Nothing here overwrites or deletes. Intermediate tables go to new folders under
-``spark.checkpoint.dir``, where they outlive any executor. Results are written aside and renamed
-into place, so a result that exists is complete.
+Intermediate tables go to new folders under ``spark.checkpoint.dir``, where they outlive any
+executor. Results are written aside and renamed into place, so a result that exists is complete;
+they are never overwritten or deleted.
 """
 
 import logging
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 type Content = DataFrame | Callable[[], DataFrame]
 
+# The tables written within each open ``removing_intermediates`` block.
+_scopes: list[list[str]] = []
+
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared checkpoint folder."""
@@ -40,9 +43,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage; later passes scan only the columns they need."""
     path = scratch_path(df.sparkSession)
     df.write.parquet(path)
+    if _scopes:
+        _scopes[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def removing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes, in any thread, when the block ends.
+
+    Frames may still read those tables, so store or collect results inside the block.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, _scopes.pop()):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block; lost partitions are recomputed."""
@@ -89,6 +108,12 @@ class ResultFolder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def read(self, names: Sequence[str], schema: str) -> DataFrame:
+        """The rows of several stored tables together, or of none."""
+        if not names:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new path, unless the result exists, and return where it lies."""
         target = self.path_of(name)

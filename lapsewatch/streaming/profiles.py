@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from lapsewatch import schema
 from lapsewatch.operators.cleaning import drop_repeats, null_non_finite
-from lapsewatch.operators.reshape import union_rows
+from lapsewatch.operators.reshape import fill_missing, salted_lookup, union_rows
 from lapsewatch.plans import preparation
-from lapsewatch.plans.scorecard import KNOWN_MODEL, with_sums
+from lapsewatch.plans.scorecard import KNOWN_MODEL
 from lapsewatch.schema import ACTIVITY, DECLINED, KEY, STABLE
-from lapsewatch.sources.storage import ResultFolder, materialize, small_table
+from lapsewatch.sources.storage import ResultFolder, materialize
 from lapsewatch.sources.tables import read_table, stream_table
-from lapsewatch.streaming.runner import append_to, catch_up, read_appended
+from lapsewatch.streaming.runner import append_to, catch_up
 from lapsewatch.streaming.upserts import UpsertTable, upsert_to
 
+_SCORES = {"update_id": "bigint", KEY: "bigint", "minutes_current": "bigint", "risk": "double"}
 _COUNTS = "top_category string, n bigint, n_retained bigint"
 
 
@@ -42,12 +43,18 @@ def upsert_profile_updates(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_score_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each update's risk under the known model to ``update_scores``, once per update."""
     results = ResultFolder(spark, out_dir)
+    scores = results.folder("update_scores")
     # Stored, so that batches look the sums up instead of computing them again.
     minutes = materialize(preparation.current_minutes(read_table(spark, data_dir, "shopper_minutes")))
-    scored = KNOWN_MODEL.transform(with_sums(_distinct_updates(spark, data_dir), minutes))
-    scores = scored.selectExpr("update_id", KEY, "minutes_current", f"IF({KEY} IS NULL, NULL, risk) AS risk")
-    catch_up(results, {"update_scores": append_to(scores, results, "update_scores")})
-    return read_appended(scores, results, "update_scores")
+
+    def score(arrived: DataFrame, batch: int) -> None:
+        inputs = fill_missing(salted_lookup(materialize(arrived), minutes, KEY, "update_id"), ["minutes_current"])
+        scored = KNOWN_MODEL.transform(inputs).withColumn("risk", F.when(F.isnotnull(KEY), F.col("risk")))
+        scores.table(f"batch={batch}", scored.select(*_SCORES))
+
+    needed = [name for name in schema.UPDATE if name in _SCORES or name in KNOWN_MODEL.encoding.columns]
+    catch_up(results, {"update_scores": _distinct_updates(spark, data_dir, needed).writeStream.foreachBatch(score)})
+    return scores.read(scores.names(), schema.ddl(_SCORES))
 
 
 def stream_retention_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +69,7 @@ def stream_retention_rates(spark: SparkSession, data_dir: str, out_dir: str | No
     history = results.folder("retention_counts")
 
     def newest_counts() -> DataFrame:
-        paths = [history.path_of(name) for name in history.names()[-1:]]
-        return spark.read.schema(_COUNTS).parquet(*paths) if paths else small_table(spark, [], _COUNTS)
+        return history.read(history.names()[-1:], _COUNTS)
 
     def recount(arrived: DataFrame, batch: int) -> None:
         changed = shoppers.merge(preparation.latest_updates(arrived), batch).select(KEY)
@@ -81,7 +87,7 @@ def stream_daily_activity_shares(spark: SparkSession, data_dir: str, out_dir: st
     """The class balance of incoming profiles per day of export, kept in ``daily_activity``."""
     results, activity = ResultFolder(spark, out_dir), F.col(ACTIVITY)
     days = (
-        _distinct_updates(spark, data_dir)
+        _distinct_updates(spark, data_dir, ["update_id", "exported_at", ACTIVITY])
         .where("exported_at IS NOT NULL")
         .groupBy(F.col("exported_at").cast("date").alias("export_day"))
         .agg(
@@ -96,8 +102,8 @@ def stream_daily_activity_shares(spark: SparkSession, data_dir: str, out_dir: st
     return table.read().drop("batch")
 
 
-def _distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_repeats(stream_table(spark, data_dir, "profile_updates"), copies_by="update_id")
+def _distinct_updates(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return drop_repeats(stream_table(spark, data_dir, "profile_updates").select(*columns), copies_by="update_id")
 
 
 def _contributions(shoppers: DataFrame, sign: int) -> DataFrame:

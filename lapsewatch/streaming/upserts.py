@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.operators.cleaning import latest_per_key
 from lapsewatch.schema import ddl
-from lapsewatch.sources.storage import Content, ResultFolder, small_table
+from lapsewatch.sources.storage import Content, ResultFolder
 
 CHANGES_PER_SNAPSHOT = 16
 _BEFORE_ALL = -1
@@ -41,9 +41,7 @@ class UpsertTable:
     def read(self, batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table now or after a given batch; with ``keys``, only the rows of those keys."""
         names = self._current(batch)
-        if not names:
-            return small_table(self.folder.spark, [], self.schema)
-        versions = self.folder.spark.read.schema(self.schema).parquet(*map(self.folder.path_of, names))
+        versions = self.folder.read(names, self.schema)
         if keys is not None:
             versions = versions.join(keys, self.key, "left_semi").select(*versions.columns)
         return versions if len(names) == 1 else latest_per_key(versions, self.key, self.order)

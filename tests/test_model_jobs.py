@@ -131,7 +131,8 @@ def test_cross_validation_refits_everything_in_each_fold(run, study):
     for row in found[::4].itertuples():
         fitting, held_out = study.train[study.train.fold != row.fold], study.train[study.train.fold == row.fold]
         x, x_held_out = (brute.encode(fitting, part, row.scaler)[1] for part in (fitting, held_out))
-        expected = brute.auc(x_held_out @ brute.l1_logistic(x, fitting.declined.to_numpy(), row.c)[0], held_out.declined)
+        weights, _ = brute.l1_logistic(x, fitting.declined.to_numpy(), row.c)
+        expected = brute.auc(x_held_out @ weights, held_out.declined)
         assert (row.n, row.auc) == (len(held_out), pytest.approx(expected, abs=1e-3))
 
 

@@ -28,6 +28,13 @@ def test_union_matches_columns_by_name(spark):
     assert reshape.union_rows(frames).collect() == [(1, "a"), (1, "a")]
 
 
+def test_a_salted_lookup_equals_a_left_join(spark):
+    rows = small_table(spark, [(key, n) for n, key in enumerate([1] * 200 + [2, 3, None])], "id int, n int")
+    source = small_table(spark, [(1, "hot"), (2, "cold"), (4, "unused")], "id int, word string")
+    found = reshape.salted_lookup(rows, source, "id", "n")
+    assert_same_rows(found.collect(), rows.join(source, "id", "left").collect())
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_group_facts_are_broadcast_only_when_small(spark, monkeypatch, capsys, limit, strategy):
     monkeypatch.setattr(reshape, "BROADCAST_ROWS", limit)

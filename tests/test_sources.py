@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -97,6 +99,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(root in path for path in storage.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_only_its_own_intermediate_tables(spark, tmp_path):
+    earlier = storage.materialize(spark.range(3))
+    with storage.removing_intermediates(spark):
+        own = storage.materialize(earlier)
+        result = ResultFolder(spark, tmp_path).table("result", own)
+    assert not any(Path(urlparse(path).path).exists() for path in own.inputFiles())
+    assert earlier.count() == result.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,7 +10,7 @@ from lapsewatch.operators import segments
 from lapsewatch.operators.distributions import histogram, kernel_density
 from lapsewatch.operators.metrics import roc_auc
 from lapsewatch.operators.rates import rate_by_category, rate_intervals
-from lapsewatch.operators.splitting import stratify
+from lapsewatch.operators.splitting import StratifiedSplit
 from lapsewatch.sources.storage import small_table
 from tests import brute
 
@@ -36,14 +36,14 @@ def test_auc_of_groups_that_span_several_ranges(spark, many_partitions):
 
 def test_split_keeps_proportions_under_any_partitioning(spark):
     shoppers = spark.range(100).selectExpr("id", "id < 40 AS declined")
-    assigned = sorted(stratify(shoppers, "id", "declined").collect())
+    assigned = sorted(StratifiedSplit(shoppers, "id", "declined").assign(shoppers).collect())
     assert Counter(row.declined for row in assigned if row.is_test) == {False: 15, True: 10}
     folds = Counter((row.declined, row.fold) for row in assigned if not row.is_test)
     assert folds == {(declined, fold): 6 if declined else 9 for declined in (False, True) for fold in range(5)}
 
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
-        assert sorted(stratify(shoppers.repartition(7), "id", "declined").collect()) == assigned
+        assert sorted(StratifiedSplit(shoppers, "id", "declined").assign(shoppers.repartition(7)).collect()) == assigned
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 

@@ -66,7 +66,7 @@ def test_files_dropped_into_a_folder_are_taken_in_once(spark, tmp_path):
     assert (skipped.file_name, skipped.reason) == ("branch_1_revenue.csv", "a line has an unclosed quote")
 
 
-def test_snapshots_keep_the_order_that_late_rows_are_judged_by(spark, tmp_path, monkeypatch):
+def test_snapshots_keep_the_order_that_late_rows_must_beat(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "CHANGES_PER_SNAPSHOT", 2)
     schema = "id int, version int"
     table = upserts.UpsertTable(ResultFolder(spark, tmp_path), schema, "id", ["version"])
