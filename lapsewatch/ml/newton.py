@@ -1,8 +1,8 @@
 """Newton's method for penalised linear classifiers.
 
 On a cluster a fit costs what its scans cost. With few inputs the whole Hessian can be summed in
-the same scan as the gradient. Newton's method then needs about ten scans whatever the scale of the
-inputs, and shares them among all models of a search; ``pyspark.ml`` needs dozens for each model.
+the same scan as the gradient. Newton's method then needs five to twelve scans, shared among all
+models of a search, where the solvers of ``pyspark.ml`` need twenty to a hundred for each model.
 """
 
 from collections.abc import Callable

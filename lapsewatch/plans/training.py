@@ -20,7 +20,7 @@ NEIGHBORS = Candidate("knn", neighbors=6)
 SVM = Candidate("svm")
 
 # The share of its radius within which an approximate search visits other tiles.
-APPROXIMATE_REACH = 0.55
+APPROXIMATE_REACH = 0.4
 
 LEADERBOARD_SCHEMA = (
     "place int, family string, scaler string, max_depth int, max_features int, neighbors int, c int,"
