@@ -1,12 +1,15 @@
 """What all classifier families share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lapsewatch.functions.sql import quote
 from lapsewatch.ml.encoding import Encoding
+from lapsewatch.schema import LABEL
 
 
 class Candidate(NamedTuple):
@@ -19,6 +22,11 @@ class Candidate(NamedTuple):
     neighbors: int | None = None
     c: float | None = None
 
+    @property
+    def loss_weight(self) -> float:
+        """How much the summed loss counts against the penalty: ``c``, or 1 if that is not given."""
+        return self.c or 1.0
+
 
 class Fit(NamedTuple):
     """One model to train: a candidate, its encoding, and the fold that it must not see."""
@@ -38,3 +46,10 @@ class RiskModel(ABC):
     @abstractmethod
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1, to raw rows. It is null where a numeric input is missing."""
+
+
+def training_columns(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Only the columns that these fits read; ``fold`` is -1 where no fit holds the row out."""
+    names = dict.fromkeys(name for fit in fits for name in fit.encoding.columns)
+    folded = any(fit.held_out is not None for fit in fits)
+    return rows.selectExpr(*map(quote, names), LABEL, f"{'coalesce(fold, -1)' if folded else -1} AS fold")

@@ -54,19 +54,19 @@ class LogisticModel(RiskModel):
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """:meth:`margin` of encoded rows inside a task."""
-        return np.einsum("ij,j->i", x, self.weights) + self.intercept
+        return x @ self.weights + self.intercept
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn("margin", self.margin()).withColumn("risk", sigmoid(F.col("margin")))
 
 
 def logistic_solver(fit: Fit) -> Solver[LogisticModel]:
-    """Minimise the sum of absolute weights plus ``c``, by default 1, times the summed log loss.
+    """Minimise the sum of absolute weights plus ``c`` times the summed log loss.
 
     The intercept is not penalised.
     """
     start = np.zeros(len(fit.encoding.inputs) + 1)
-    best = yield from minimize(partial(_terms, fit.candidate.c or 1.0), Lasso(1e-10), start, TOLERANCE)
+    best = yield from minimize(partial(_terms, fit.candidate.loss_weight), Lasso(1e-10), start, TOLERANCE)
     return LogisticModel(fit.encoding, best.weights[:-1].tolist(), float(best.weights[-1]), best.objective)
 
 

@@ -1,5 +1,6 @@
 """Scans that sum array-valued statistics of the training rows for many fits at once."""
 
+import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 
 import numpy as np
@@ -7,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import quote
-from lapsewatch.ml.base import Fit
+from lapsewatch.ml.base import Fit, training_columns
 from lapsewatch.schema import LABEL
 from lapsewatch.sources.storage import cached
 
 FAN_IN = 32
 
+# The most that one task sums up, and that is collected, unless a single statistic is larger.
+MAX_BYTES_PER_SCAN = 128 << 20
+
 # A statistic maps encoded rows and their labels to a flat array that adds up over rows.
 type Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -41,13 +44,6 @@ def solve_together[T](rows: DataFrame, fits: Sequence[Fit], solvers: Sequence[So
     return [results[index] for index in range(len(solvers))]
 
 
-def training_columns(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """Only the columns that these fits read."""
-    names = dict.fromkeys(name for fit in fits for name in fit.encoding.columns)
-    folded = any(fit.held_out is not None for fit in fits)
-    return rows.selectExpr(*map(quote, names), LABEL, f"{'coalesce(fold, -1)' if folded else -1} AS fold")
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         buffer = pa.BufferOutputStream()
@@ -65,9 +61,13 @@ def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sum_statistics(packed: DataFrame, parts: int, requests: Sequence[tuple[Fit, Statistic]]) -> list[np.ndarray]:
     """Each statistic's total over the rows that its fit may see, from one scan.
 
-    Raw rows cross into Python once and are encoded there for every fit. Tasks' sums are merged in
-    a tree, so at most ``FAN_IN`` per statistic are collected however many partitions there are.
+    Raw rows cross into Python once, and are encoded there once per encoding and fold.
     """
+    totals = [statistic(np.zeros((0, len(fit.encoding.inputs))), np.zeros(0, bool)) for fit, statistic in requests]
+    size, half = sum(total.nbytes for total in totals), len(requests) // 2
+    if half and size > MAX_BYTES_PER_SCAN:
+        return _sum_statistics(packed, parts, requests[:half]) + _sum_statistics(packed, parts, requests[half:])
+
     views = {}
     for slot, ((_, encoding, held_out), statistic) in enumerate(requests):
         views.setdefault((id(encoding), held_out), (encoding, held_out, []))[2].append((slot, statistic))
@@ -86,17 +86,22 @@ def _sum_statistics(packed: DataFrame, parts: int, requests: Sequence[tuple[Fit,
         if sums:
             yield pa.record_batch({"slot": list(sums), "total": [total.tobytes() for total in sums.values()]})
 
+    collectable = np.clip(MAX_BYTES_PER_SCAN // size, 1, FAN_IN)
+    sums = packed.mapInArrow(scan, "slot bigint, total binary")
+    for slot, total in _merge_in_a_tree(sums, parts, collectable).collect():
+        totals[slot] += np.frombuffer(total)
+    return totals
+
+
+def _merge_in_a_tree(sums: DataFrame, parts: int, wanted_parts: int) -> DataFrame:
+    """Add up the tasks' sums on the cluster, ``FAN_IN`` at a time, until few enough are left."""
+
     def add(group: pa.Table) -> pa.Table:
         total = sum(map(np.frombuffer, group["total"].to_pylist()))
         return group.slice(0, 1).drop_columns("total").append_column("total", [[total.tobytes()]])
 
-    sums = packed.mapInArrow(scan, "slot bigint, total binary")
-    sums = sums.selectExpr("slot", "BIGINT(spark_partition_id()) AS part", "total")
-    while parts > FAN_IN:
+    sums = sums.withColumn("part", F.spark_partition_id())
+    while parts > wanted_parts:
         merging = sums.withColumn("part", F.expr(f"part DIV {FAN_IN}")).groupBy("slot", "part")
-        sums, parts = merging.applyInArrow(add, "slot bigint, part bigint, total binary"), -(-parts // FAN_IN)
-
-    totals = [statistic(np.zeros((0, len(fit.encoding.inputs))), np.zeros(0, bool)) for fit, statistic in requests]
-    for slot, _, total in sums.collect():
-        totals[slot] += np.frombuffer(total)
-    return totals
+        sums, parts = merging.applyInArrow(add, "slot bigint, part bigint, total binary"), math.ceil(parts / FAN_IN)
+    return sums.select("slot", "total")

@@ -1,4 +1,4 @@
-"""Fitting candidates, cross-validating them, and picking a winner at random from a grid."""
+"""Fitting candidates, cross-validating them, and picking the best of a random draw from a grid."""
 
 import random
 from collections.abc import Callable, Iterator, Sequence
@@ -11,14 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapsewatch.ml.base import Candidate, Fit, RiskModel
+from lapsewatch.ml.base import Candidate, Fit, RiskModel, training_columns
 from lapsewatch.ml.encoding import Inputs, learn_encodings
 from lapsewatch.ml.logistic import logistic_solver
 from lapsewatch.ml.neighbors import fit_neighbors, held_out_neighbor_scores
 from lapsewatch.ml.preprocessing import SCALERS
-from lapsewatch.ml.scans import solve_together, training_columns
+from lapsewatch.ml.scans import solve_together
 from lapsewatch.ml.svm import svm_solver
 from lapsewatch.ml.tree import grow_trees, held_out_tree_scores
+from lapsewatch.ml.wide import fit_wide, is_wide
 from lapsewatch.operators.metrics import roc_auc
 from lapsewatch.operators.splitting import FOLDS
 from lapsewatch.schema import LABEL, SEED
@@ -79,19 +80,16 @@ def cross_validate(
     """Score each candidate on each fold, with preprocessing and model learned on the other folds."""
     preparing = [train.groupBy("fold", LABEL).count().collect, partial(_fits, train, candidates, inputs, range(folds))]
     counted, fits = concurrently(train.sparkSession, preparing)
+    learnable = [fit for fit in fits if len({label for fold, label, _ in counted if fold != fit.held_out}) == 2]
     scorers = {
         "tree": partial(_held_out_aucs, held_out_tree_scores),
         "knn": partial(_held_out_aucs, held_out_neighbor_scores),
         **dict.fromkeys(_SOLVERS, partial(_held_out_aucs, _held_out_margins)),
     }
-    aucs = [
-        auc if len({label for fold, label, _ in counted if fold != fit.held_out}) == 2 else None
-        for fit, auc in zip(fits, _by_family(train, fits, scorers))
-    ]
+    aucs = {(fit.candidate, fit.held_out): auc for fit, auc in zip(learnable, _by_family(train, learnable, scorers))}
     sizes = [sum(count for own, _, count in counted if own == fold) for fold in range(folds)]
     return [
-        Validation(candidate, aucs[index * folds : (index + 1) * folds], sizes)
-        for index, candidate in enumerate(candidates)
+        Validation(candidate, [aucs.get((candidate, fold)) for fold in range(folds)], sizes) for candidate in candidates
     ]
 
 
@@ -131,6 +129,8 @@ def _fit_neighbors(rows: DataFrame, fits: Sequence[Fit]) -> list[RiskModel]:
 
 
 def _fit_margins(rows: DataFrame, fits: Sequence[Fit]) -> list[RiskModel]:
+    if any(map(is_wide, fits)):
+        return concurrently(rows.sparkSession, [partial(fit_wide, rows, fit) for fit in fits])
     return solve_together(rows, fits, [_SOLVERS[fit.candidate.family](fit) for fit in fits])
 
 

@@ -26,7 +26,6 @@ SMOOTHING = ((0.2, 2e-2), (0.05, 1e-3), (0.0125, 1e-3), (0.003, 1e-3), (0.0005,
 FIRST_STEP = 0.55
 ACCEPTED_GAP = 0.005
 NEGLIGIBLE_CURVATURE = 1e-3
-MAX_PRODUCTS = 6000
 PRODUCTS_PER_BLOCK = 1 << 19
 
 
@@ -40,7 +39,7 @@ class SvmModel(RiskModel):
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """The margins of encoded rows inside a task."""
-        return np.einsum("ij,ij->i", np.einsum("ij,jk->ik", x, self.form), x) + self.intercept
+        return np.einsum("ij,ij->i", x @ self.form, x) + self.intercept
 
     def transform(self, df: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
@@ -66,30 +65,33 @@ class Products(NamedTuple):
         return (upper + upper.T) / 2
 
 
+def kernel_gamma(size: int, variance: float) -> float:
+    """The kernel's scale, from the number of inputs and the variance of all their values pooled."""
+    return 1 / (size * variance) if variance > 0 else 1.0
+
+
 def kernel_products(encoding: Encoding, gamma: float) -> Products:
     """The feature map, without the products of two indicators that exclude each other."""
-    sources = np.array([name for name, _ in encoding.inputs])
+    sources = np.array([encoding.columns.index(name) for name, _ in encoding.inputs])
     first, second = np.triu_indices(len(sources))
     possible = (first == second) | (sources[first] != sources[second])
-    if possible.sum() > MAX_PRODUCTS:
-        raise ValueError(f"{len(sources)} inputs are too many for a quadratic kernel; group rare categories.")
     first, second = first[possible], second[possible]
     return Products(first, second, gamma * np.where(first == second, 1, np.sqrt(2)))
 
 
 def svm_solver(fit: Fit) -> Solver[SvmModel]:
-    """Minimise half the squared weights plus ``c``, by default 1, times the summed hinge loss.
+    """Minimise half the squared weights plus ``c`` times the summed hinge loss.
 
-    ``gamma`` is one over the number of inputs times their pooled variance. Smoothing stops once
-    the duality gap shows the result to be within ``ACCEPTED_GAP`` of the true hinge optimum.
+    Newton's method needs a smooth loss. The smoothing is narrowed until the duality gap that it
+    causes is below ``ACCEPTED_GAP`` of the objective.
     """
     size = len(fit.encoding.inputs)
     count, total, squares = yield lambda x, _: np.array([x.size, x.sum(), np.square(x).sum()])
     variance = squares / count - (total / count) ** 2 if count else 0
-    products = kernel_products(fit.encoding, 1 / (size * variance) if variance > 0 else 1.0)
+    products = kernel_products(fit.encoding, kernel_gamma(size, variance))
 
     usual_norm = size * squares / count if squares else 1.0
-    terms, ridge = partial(_terms, products, usual_norm, fit.candidate.c or 1.0), Ridge(1e-6)
+    terms, ridge = partial(_terms, products, usual_norm, fit.candidate.loss_weight), Ridge(1e-6)
     # At zero all rows curve alike, so the first step points to the least-squares fit, and overshoots.
     weights = np.zeros(len(products.factor) + 1)
     weights = FIRST_STEP * ridge.target(weights, Terms.from_flat((yield partial(terms, 1.0, weights)), len(weights)))

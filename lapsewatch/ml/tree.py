@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import column, constant, finite, magnitude_bucket
-from lapsewatch.ml.base import Fit, RiskModel
-from lapsewatch.ml.scans import training_columns
+from lapsewatch.ml.base import Fit, RiskModel, training_columns
 from lapsewatch.schema import LABEL, SEED
 
 # Values that differ by less than one part in this many may never be told apart.

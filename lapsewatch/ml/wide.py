@@ -1,0 +1,75 @@
+"""Logistic and kernel fits with too many weights for a Hessian, by ``pyspark.ml`` on sparse vectors.
+
+They minimise the same objectives as the Newton fits, in more scans but with memory that is linear
+in the weights.
+"""
+
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewatch.ml.base import Fit, training_columns
+from lapsewatch.ml.logistic import LogisticModel
+from lapsewatch.ml.svm import SvmModel, kernel_gamma, kernel_products
+from lapsewatch.schema import LABEL
+
+MAX_NEWTON_WEIGHTS = 3000
+
+
+def is_wide(fit: Fit) -> bool:
+    """Whether a logistic or kernel fit has more weights than Newton's method should take."""
+    weights = kernel_products(fit.encoding, 1.0).factor if fit.candidate.family == "svm" else fit.encoding.inputs
+    return len(weights) > MAX_NEWTON_WEIGHTS
+
+
+def fit_wide(rows: DataFrame, fit: Fit) -> LogisticModel | SvmModel:
+    """Train one logistic or kernel model."""
+    return (_fit_svm if fit.candidate.family == "svm" else _fit_logistic)(_sparse_rows(rows, fit), fit)
+
+
+def _fit_logistic(vectors: DataFrame, fit: Fit) -> LogisticModel:
+    # Spark penalises the mean loss, not the sum.
+    scale = fit.candidate.loss_weight * vectors.count()
+    learner = LogisticRegression(elasticNetParam=1, regParam=1 / scale, standardization=False, maxIter=500, tol=1e-8)
+    fitted = learner.fit(vectors)
+    objective = scale * fitted.summary.objectiveHistory[-1]
+    return LogisticModel(fit.encoding, fitted.coefficients.toArray().tolist(), fitted.intercept, objective)
+
+
+def _fit_svm(vectors: DataFrame, fit: Fit) -> SvmModel:
+    """The kernel is a dot product of outer products; its ``gamma`` is folded into the penalty."""
+    summary = vectors.select(Summarizer.metrics("count", "mean", "normL2").summary(F.col("features")))
+    count, means, norms = summary.first()[0]
+    variance = np.mean(norms.toArray() ** 2) / count - np.mean(means.toArray()) ** 2
+    gamma = kernel_gamma(len(means), variance)
+    products = Interaction(inputCols=["features", "twin"], outputCol="products")
+    penalty = 1 / (fit.candidate.loss_weight * count * gamma**2)
+    learner = LinearSVC(featuresCol="products", regParam=penalty, standardization=False)
+    fitted = learner.fit(products.transform(vectors.withColumn("twin", F.col("features"))))
+    form = fitted.coefficients.toArray().reshape(len(means), -1)
+    return SvmModel(fit.encoding, ((form + form.T) / 2).tolist(), fitted.intercept)
+
+
+def _sparse_rows(rows: DataFrame, fit: Fit) -> DataFrame:
+    """The ``features`` and ``label`` of the rows that a fit may see."""
+    encoding = fit.encoding
+    # Spark's encoder drops the last code, so the level without an indicator is moved there.
+    codes = {
+        f"code{index}": F.pmod(encoding.code(name) - 1, len(levels.kept) + 1)
+        for index, (name, levels) in enumerate(encoding.levels.items())
+        if levels.kept
+    }
+    numbers = {
+        f"number{index}": F.expr(scaling.sql(name)) for index, (name, scaling) in enumerate(encoding.scalings.items())
+    }
+    indicators = [f"{code}_indicators" for code in codes]
+    stages = [OneHotEncoder(inputCols=list(codes), outputCols=indicators)] if codes else []
+    stages.append(VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features"))
+
+    seen = training_columns(rows, [fit]).where(~F.col("fold").eqNullSafe(fit.held_out))
+    seen = seen.withColumns({**codes, **numbers, "label": F.col(LABEL).cast("double")})
+    return Pipeline(stages=stages).fit(seen).transform(seen).select("features", "label")

@@ -58,11 +58,11 @@ class DigestOrder:
         return self._counts.sum(axis=1).tolist()
 
     def number(self, df: DataFrame) -> DataFrame:
-        """Add each row's ``position`` in its group, counting from 0."""
+        """Add each row's ``_position`` in its group, counting from 0."""
         offsets = constant((self._counts.cumsum(axis=1) - self._counts).tolist(), "array<array<bigint>>")
         within = F.row_number().over(Window.partitionBy("_slice", "_group").orderBy("_digest", quote(self._key)))
         position = offsets[F.col("_group")][F.col("_slice")] + within - 1
-        return self._sliced(df).withColumn("position", position).drop("_digest", "_group", "_slice")
+        return self._sliced(df).withColumn("_position", position).drop("_digest", "_group", "_slice")
 
     def _sliced(self, df: DataFrame) -> DataFrame:
         leading = F.expr(f"INT(conv(left(_digest, {self._digits}), 16, 10))")

@@ -34,7 +34,7 @@ class StratifiedSplit:
         The frame may hold further rows without a label; they get nulls.
         """
         negatives, positives = self.test_sizes
-        training_no = f"(position - IF({self._label}, {positives}L, {negatives}L))"
+        training_no = f"(_position - IF({self._label}, {positives}L, {negatives}L))"
         return self._order.number(df).selectExpr(
             *map(quote, df.columns),
             f"{training_no} < 0 AS is_test",

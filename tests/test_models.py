@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from lapsewatch.ml import attribution, scans, search
+from lapsewatch.ml import attribution, scans, search, wide
 from lapsewatch.ml.base import Candidate
 from lapsewatch.ml.encoding import Inputs, learn_encoding, learn_encodings
 from lapsewatch.ml.importance import permutation_importance, shuffled_variants
@@ -91,12 +91,28 @@ def test_logistic_agrees_with_sparks_own(rows, models):
     assert [*model.weights, model.intercept] == pytest.approx([*other.coefficients, other.intercept], abs=2e-3)
 
 
-def test_sums_merged_in_a_tree_give_the_same_fit(rows, models, monkeypatch):
-    monkeypatch.setattr(scans, "FAN_IN", 2)
-    model = search.fit_model(rows.repartition(5), CANDIDATES[0], INPUTS)
+def test_sums_too_large_to_collect_at_once_give_the_same_fit(rows, models, monkeypatch):
+    monkeypatch.setattr(scans, "FAN_IN", 3)
+    monkeypatch.setattr(scans, "MAX_BYTES_PER_SCAN", 1)
+    model, _ = search.fit_models(rows.repartition(5), [CANDIDATES[0], Candidate("logistic")], INPUTS)
     assert model.weights == pytest.approx(models["logistic"].weights)
 
 
+def test_wide_fits_reach_the_same_models(rows, models, monkeypatch):
+    monkeypatch.setattr(wide, "MAX_NEWTON_WEIGHTS", 1)
+    logistic, svm = search.fit_models(rows.coalesce(1), [CANDIDATES[0], CANDIDATES[3]], INPUTS)
+    assert logistic.weights == pytest.approx(models["logistic"].weights, abs=2e-3)
+    assert logistic.objective == pytest.approx(models["logistic"].objective)
+    hinge = "avg(greatest(0, 1 - IF(declined, margin, -margin)))"
+    losses = [model.transform(rows).selectExpr(hinge).first()[0] for model in (svm, models["svm"])]
+    assert losses[0] == pytest.approx(losses[1], rel=0.01)
+
+
+def test_folds_without_both_classes_to_learn_from_have_no_auc(rows):
+    validations = search.cross_validate(rows.where("fold = 0"), CANDIDATES, INPUTS, folds=2)
+    assert all(entry.aucs == [None, None] for entry in validations)
+
+
 def test_separable_and_coinciding_inputs_still_converge(spark):
     df = spark.range(60).selectExpr("id", "id AS a", "id AS b", "7 AS same", "id >= 30 AS declined")
     model = search.fit_model(df, Candidate("logistic", "none", c=4), Inputs([], ["a", "b", "same"]))
