@@ -52,11 +52,11 @@ def _vote(nearest: DataFrame) -> DataFrame:
     return nearest.groupBy(KEY).agg(F.expr("avg(INT(label)) AS risk"))
 
 
-def fit_neighbors(rows: DataFrame, fit: Fit) -> NeighborModel:
-    """Store the training rows that can ever be a neighbour."""
-    k, columns = fit.candidate.neighbors, fit.encoding.columns
-    examples = thin_copies(rows.select(KEY, LABEL, *map(quote, columns)), columns, KEY, k)
-    return NeighborModel(fit.encoding, k, materialize(examples))
+def fit_neighbor_models(rows: DataFrame, fits: Sequence[Fit]) -> list[NeighborModel]:
+    """Store the training rows that can ever be a neighbour, once for all fits."""
+    columns, most = fits[0].encoding.columns, max(fit.candidate.neighbors for fit in fits)
+    examples = materialize(thin_copies(rows.select(KEY, LABEL, *map(quote, columns)), columns, KEY, most))
+    return [NeighborModel(fit.encoding, fit.candidate.neighbors, examples) for fit in fits]
 
 
 def held_out_neighbor_scores(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:

@@ -1,25 +1,20 @@
 """Fitting candidates, cross-validating them, and picking the best of a random draw from a grid."""
 
 import random
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lapsewatch.ml.base import Candidate, Fit, RiskModel, training_columns
+from lapsewatch.ml.base import Candidate, Fit, RiskModel
 from lapsewatch.ml.encoding import Inputs, learn_encodings
-from lapsewatch.ml.logistic import logistic_solver
-from lapsewatch.ml.neighbors import fit_neighbors, held_out_neighbor_scores
+from lapsewatch.ml.margins import fit_margin_models, held_out_margins
+from lapsewatch.ml.neighbors import fit_neighbor_models, held_out_neighbor_scores
 from lapsewatch.ml.preprocessing import SCALERS
-from lapsewatch.ml.scans import solve_together
-from lapsewatch.ml.svm import svm_solver
 from lapsewatch.ml.tree import grow_trees, held_out_tree_scores
-from lapsewatch.ml.wide import fit_wide, is_wide
 from lapsewatch.operators.metrics import roc_auc
 from lapsewatch.operators.splitting import FOLDS
 from lapsewatch.schema import LABEL, SEED
@@ -36,7 +31,28 @@ SETTINGS = (
 )
 GRID = tuple(setting._replace(scaler=scaler) for scaler, setting in product(SCALERS, SETTINGS))
 
-_SOLVERS = {"logistic": logistic_solver, "svm": svm_solver}
+
+class Trainer(NamedTuple):
+    """How a family serves a list of fits: with their models, or with their held-out scores."""
+
+    fit: Callable[[DataFrame, Sequence[Fit]], list[RiskModel]]
+    score_held_out: Callable[[DataFrame, Sequence[Fit]], DataFrame]
+
+    def models(self, rows: DataFrame, fits: Sequence[Fit]) -> list[RiskModel]:
+        return self.fit(rows, fits)
+
+    def aucs(self, rows: DataFrame, fits: Sequence[Fit]) -> list[float | None]:
+        measured = roc_auc(self.score_held_out(rows, fits), "score", LABEL, by=["fit"])
+        found = dict(measured.select("fit", "auc").collect())
+        return [found.get(index) for index in range(len(fits))]
+
+
+TRAINERS = {
+    "tree": Trainer(grow_trees, held_out_tree_scores),
+    "knn": Trainer(fit_neighbor_models, held_out_neighbor_scores),
+    "logistic": Trainer(fit_margin_models, held_out_margins),
+    "svm": Trainer(fit_margin_models, held_out_margins),
+}
 
 
 class Validation(NamedTuple):
@@ -65,8 +81,7 @@ def fit_model(train: DataFrame, candidate: Candidate, inputs: Inputs = Inputs())
 
 def fit_models(train: DataFrame, candidates: Sequence[Candidate], inputs: Inputs = Inputs()) -> list[RiskModel]:
     """:func:`fit_model` for several candidates, which share scans where their families allow."""
-    trainers = {"tree": grow_trees, "knn": _fit_neighbors, **dict.fromkeys(_SOLVERS, _fit_margins)}
-    return _by_family(train, _fits(train, candidates, inputs, [None]), trainers)
+    return _per_trainer(Trainer.models, train, _fits(train, candidates, inputs, [None]))
 
 
 def model_auc(model: RiskModel, rows: DataFrame) -> float | None:
@@ -78,16 +93,11 @@ def cross_validate(
     train: DataFrame, candidates: Sequence[Candidate], inputs: Inputs = Inputs(), folds: int = FOLDS
 ) -> list[Validation]:
     """Score each candidate on each fold, with preprocessing and model learned on the other folds."""
-    preparing = [train.groupBy("fold", LABEL).count().collect, partial(_fits, train, candidates, inputs, range(folds))]
-    counted, fits = concurrently(train.sparkSession, preparing)
-    learnable = [fit for fit in fits if len({label for fold, label, _ in counted if fold != fit.held_out}) == 2]
-    scorers = {
-        "tree": partial(_held_out_aucs, held_out_tree_scores),
-        "knn": partial(_held_out_aucs, held_out_neighbor_scores),
-        **dict.fromkeys(_SOLVERS, partial(_held_out_aucs, _held_out_margins)),
-    }
-    aucs = {(fit.candidate, fit.held_out): auc for fit, auc in zip(learnable, _by_family(train, learnable, scorers))}
+    counted = train.groupBy("fold", LABEL).count().collect()
     sizes = [sum(count for own, _, count in counted if own == fold) for fold in range(folds)]
+    learnable = [fold for fold in range(folds) if len({label for own, label, _ in counted if own != fold}) == 2]
+    fits = _fits(train, candidates, inputs, learnable) if learnable else []
+    aucs = {(fit.candidate, fit.held_out): auc for fit, auc in zip(fits, _per_trainer(Trainer.aucs, train, fits))}
     return [
         Validation(candidate, [aucs.get((candidate, fold)) for fold in range(folds)], sizes) for candidate in candidates
     ]
@@ -108,49 +118,19 @@ def search_models(
 
 
 def _fits(train: DataFrame, candidates: Sequence[Candidate], inputs: Inputs, folds: Sequence[int | None]) -> list[Fit]:
+    if unknown := {candidate.family for candidate in candidates} - TRAINERS.keys():
+        raise ValueError(f"Unknown families {sorted(unknown)}; choose from {list(TRAINERS)}")
     encodings = learn_encodings(train, inputs, {candidate.scaler for candidate in candidates}, folds)
     return [Fit(candidate, encodings[candidate.scaler, fold], fold) for candidate in candidates for fold in folds]
 
 
-def _by_family[T](rows: DataFrame, fits: Sequence[Fit], work: dict[str, Callable[..., list[T]]]) -> list[T]:
-    """Call each family's function once with all its fits, side by side; results keep the fits' order."""
-    batches = {}
+def _per_trainer[T](task: Callable[..., list[T]], rows: DataFrame, fits: Sequence[Fit]) -> list[T]:
+    """Give each trainer all its fits at once, and run the trainers side by side; results keep their order."""
+    batches: dict[Trainer, dict[int, Fit]] = {}
     for index, fit in enumerate(fits):
-        batches.setdefault(work[fit.candidate.family], {})[index] = fit
-    jobs = [partial(function, rows, list(batch.values())) for function, batch in batches.items()]
+        batches.setdefault(TRAINERS[fit.candidate.family], {})[index] = fit
+    jobs = [partial(task, trainer, rows, list(batch.values())) for trainer, batch in batches.items()]
     results = {}
     for batch, outcomes in zip(batches.values(), concurrently(rows.sparkSession, jobs)):
         results.update(zip(batch, outcomes))
     return [results[index] for index in range(len(fits))]
-
-
-def _fit_neighbors(rows: DataFrame, fits: Sequence[Fit]) -> list[RiskModel]:
-    return [fit_neighbors(rows, fit) for fit in fits]
-
-
-def _fit_margins(rows: DataFrame, fits: Sequence[Fit]) -> list[RiskModel]:
-    if any(map(is_wide, fits)):
-        return concurrently(rows.sparkSession, [partial(fit_wide, rows, fit) for fit in fits])
-    return solve_together(rows, fits, [_SOLVERS[fit.candidate.family](fit) for fit in fits])
-
-
-def _held_out_margins(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """Rows ``(fit, declined, score)``: one scan scores every fold with the models that never saw it."""
-    by_fold = {}
-    for index, (fit, model) in enumerate(zip(fits, _fit_margins(rows, fits))):
-        by_fold.setdefault(fit.held_out, []).append((index, model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fold, models in by_fold.items():
-                part = batch.filter(batch["fold"].to_numpy() == fold)
-                for index, model in models:
-                    which, margins = np.full(len(part), index, np.int32), model.margins(model.encoding.matrix(part))
-                    yield pa.record_batch({"fit": which, LABEL: part[LABEL], "score": margins})
-
-    return training_columns(rows, fits).mapInArrow(score, f"fit int, {LABEL} boolean, score double")
-
-
-def _held_out_aucs(scorer: Callable[..., DataFrame], rows: DataFrame, fits: Sequence[Fit]) -> list[float | None]:
-    aucs = dict(roc_auc(scorer(rows, fits), "score", LABEL, by=["fit"]).select("fit", "auc").collect())
-    return [aucs.get(index) for index in range(len(fits))]

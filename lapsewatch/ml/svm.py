@@ -23,8 +23,12 @@ from lapsewatch.ml.scans import Solver
 
 # The hinge's corner is smoothed over ever smaller widths, each solved to the tolerance beside it.
 SMOOTHING = ((0.2, 2e-2), (0.05, 1e-3), (0.0125, 1e-3), (0.003, 1e-3), (0.0005, 1e-3))
-FIRST_STEP = 0.55
 ACCEPTED_GAP = 0.005
+
+# At zero all rows curve alike, so the first step points to the least-squares fit, but overshoots.
+FIRST_STEP = 0.55
+
+# The Hessian only steers, so it skips rows that barely curve and is summed in single precision.
 NEGLIGIBLE_CURVATURE = 1e-3
 PRODUCTS_PER_BLOCK = 1 << 19
 
@@ -92,7 +96,6 @@ def svm_solver(fit: Fit) -> Solver[SvmModel]:
 
     usual_norm = size * squares / count if squares else 1.0
     terms, ridge = partial(_terms, products, usual_norm, fit.candidate.loss_weight), Ridge(1e-6)
-    # At zero all rows curve alike, so the first step points to the least-squares fit, and overshoots.
     weights = np.zeros(len(products.factor) + 1)
     weights = FIRST_STEP * ridge.target(weights, Terms.from_flat((yield partial(terms, 1.0, weights)), len(weights)))
     for width, tolerance in SMOOTHING:

@@ -20,8 +20,10 @@ from lapsewatch.schema import LABEL, SEED
 # Values that differ by less than one part in this many may never be told apart.
 RESOLUTION = 1024
 
-_INPUT = "struct<input int, position int, center double, spread double, code int, is_fill boolean>"
-_NODE = f"struct<node int, risk double, test {_INPUT}, threshold double, left int, drawn array<{_INPUT}>>"
+# Trees are passed to Spark as data. A reader says how to get one of a tree's inputs from the shared
+# array of raw values: scale the number at ``position``, or compare the category there with ``code``.
+_READER = "struct<input int, position int, center double, spread double, code int, is_fill boolean>"
+_NODE = f"struct<node int, risk double, test {_READER}, threshold double, left int, drawn array<{_READER}>>"
 _TREES = f"array<struct<tree int, held_out int, nodes array<{_NODE}>>>"
 
 

@@ -7,7 +7,11 @@ import numpy as np
 
 LEAF_POINTS = 1024
 DISTANCES_PER_BLOCK = 1 << 18
+
+# Squared distances that agree in this many bits are ties.
 TIE_BITS = 40
+
+# Bounds are widened by this factor, so that float noise never excludes a true neighbour.
 MARGIN = 1 + 1e-6
 
 
@@ -109,17 +113,9 @@ def nearest_points(
 
     shortlist = [np.zeros((2, 0), int)]
     for box, found in tree.within(queries, bounds):
-        for rows, rough, error in _rough_distances(known[boxes[box]], queries, found):
-            reaching = rough.min(axis=1) <= bounds[rows] * MARGIN + error
-            rows, rough, error = rows[reaching], rough[reaching], error[reaching]
-            hits = np.flatnonzero(rough <= (bounds[rows] * MARGIN + error).astype(np.float32)[:, None])
-            query, point = np.divmod(hits, rough.shape[1])
-            if (crowded := np.flatnonzero(np.bincount(query) > 2 * k)).size:
-                kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1] + error[crowded]
-                bounds[rows[crowded]] = np.minimum(bounds[rows[crowded]], kth)
-                close = rough.ravel()[hits] <= (bounds[rows] * MARGIN + error)[query]
-                query, point = query[close], point[close]
-            shortlist.append(np.stack([rows[query], boxes[box][point]]))
+        for block in _rough_distances(known[boxes[box]], queries, found):
+            query, point = _close_pairs(*block, bounds, k)
+            shortlist.append(np.stack([query, boxes[box][point]]))
 
     query, point = np.concatenate(shortlist, axis=1)
     squared = _exact_distances(queries, query, known, point)
@@ -129,6 +125,21 @@ def nearest_points(
     return query[first_k], point[first_k], squared[first_k]
 
 
+def _close_pairs(
+    rows: np.ndarray, rough: np.ndarray, error: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a block that may lie within bounds. A query with many has its bound lowered."""
+    reaching = rough.min(axis=1) <= bounds[rows] * MARGIN + error
+    rows, rough, error = rows[reaching], rough[reaching], error[reaching]
+    hits = np.flatnonzero(rough <= (bounds[rows] * MARGIN + error).astype(np.float32)[:, None])
+    query, point = np.divmod(hits, rough.shape[1])
+    if (crowded := np.flatnonzero(np.bincount(query) > 2 * k)).size:
+        kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1] + error[crowded]
+        bounds[rows[crowded]] = np.minimum(bounds[rows[crowded]], kth)
+    close = rough[query, point] <= (bounds[rows] * MARGIN + error)[query]
+    return rows[query[close]], point[close]
+
+
 def _rough_distances(
     box: np.ndarray, queries: np.ndarray, rows: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -19,11 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewatch.functions.sql import constant, double, quote
 from lapsewatch.operators.kdtree import KdTree, grow_kdtree, nearest_points
-from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import cached, materialize
 
+# A task holds one tile's points, aimed between these sizes, and one lane of its queries.
 TILE_POINTS = (2048, 32_768)
 LANE_QUERIES = 65_536
+
+# The sample that places the cuts: rows per tile, and coordinates in all.
 SAMPLE_PER_TILE = 64
 MAX_SAMPLE_VALUES = 16_000_000
 
@@ -72,27 +74,10 @@ def nearest_neighbors(known: Points, queries: Points, k: int, reach: float = 1.0
     share of its radius, and may miss a neighbour in the rim.
     """
     layouts = _lay_out(known, k)
-
-    def search_home(points: pa.Table, asking: pa.Table) -> pa.Table:
-        coordinates, bounds = _coordinates(asking), np.full(len(asking), np.inf)
-        query, found = _search(points, coordinates, bounds, k)
-        ends = np.searchsorted(query, np.arange(len(asking) + 1))
-        filled = np.flatnonzero(np.diff(ends) == k)
-        bounds[filled] = found.field("squared").to_numpy()[ends[filled + 1] - 1]
-        layout, home = layouts[asking["space"][0].as_py()], asking["tile"][0].as_py()
-        visits = _other_tiles(layout, home, coordinates, bounds * reach**2)
-        extra = {"bound": bounds, "found": pa.ListArray.from_arrays(ends, found), "visits": visits}
-        return pa.table({name: asking[name] for name in ("space", "id", "point")} | extra)
-
-    def search_visited(points: pa.Table, asking: pa.Table) -> pa.Table:
-        query, found = _search(points, _coordinates(asking), asking["bound"].to_numpy(), k)
-        return pa.table({"space": asking["space"].take(query), "id": asking["id"].take(query), "found": found})
-
     with cached(_with_tiles(known, layouts, "label")) as tiles, cached(_with_tiles(queries, layouts)) as homes:
-        _, first = concurrently(tiles.sparkSession, [tiles.count, partial(_meet, tiles, homes, search_home, _AT_HOME)])
-        with cached(first):
+        with cached(_meet(tiles, homes, partial(_search_home, layouts, reach, k), _AT_HOME)) as first:
             visits = first.selectExpr("space", "id", "point", "bound", "explode(visits) AS tile")
-            second = _meet(tiles, visits, search_visited, _ON_VISIT).select("space", "id", "found.*")
+            second = _meet(tiles, visits, partial(_search_visited, k), _ON_VISIT).select("space", "id", "found.*")
             place = F.row_number().over(Window.partitionBy("id", "space").orderBy("squared", "neighbor_id"))
             return materialize(
                 first.selectExpr("space", "id", "inline(found)")
@@ -153,7 +138,27 @@ def _meet(tiles: DataFrame, asking: DataFrame, search: Callable[..., pa.Table],
     lane_count = F.get(constant(lanes, "array<int>"), "tile")
     points = tiles.where(lane_count > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
     queries = asking.withColumn("lane", F.pmod(F.expr("hash(id, 'lane')"), lane_count))
-    return points.groupBy("tile", "lane").cogroup(queries.groupBy("tile", "lane")).applyInArrow(search, schema)
+    paired = points.groupBy("tile", "lane").cogroup(queries.groupBy("tile", "lane"))
+    return paired.applyInArrow(lambda tile, lane: search(tile, lane), schema)
+
+
+def _search_home(layouts: list[Layout], reach: float, k: int, points: pa.Table, asking: pa.Table) -> pa.Table:
+    """Each query's neighbours in its own tile, their squared radius, and the tiles left to visit."""
+    coordinates, bounds = _coordinates(asking), np.full(len(asking), np.inf)
+    query, found = _search(points, coordinates, bounds, k)
+    ends = np.searchsorted(query, np.arange(len(asking) + 1))
+    filled = np.flatnonzero(np.diff(ends) == k)
+    bounds[filled] = found.field("squared").to_numpy()[ends[filled + 1] - 1]
+    layout, home = layouts[asking["space"][0].as_py()], asking["tile"][0].as_py()
+    visits = _other_tiles(layout, home, coordinates, bounds * reach**2)
+    extra = {"bound": bounds, "found": pa.ListArray.from_arrays(ends, found), "visits": visits}
+    return pa.table({name: asking[name] for name in ("space", "id", "point")} | extra)
+
+
+def _search_visited(k: int, points: pa.Table, asking: pa.Table) -> pa.Table:
+    """The neighbours that visiting queries find within their radius."""
+    query, found = _search(points, _coordinates(asking), asking["bound"].to_numpy(), k)
+    return pa.table({"space": asking["space"].take(query), "id": asking["id"].take(query), "found": found})
 
 
 def _search(points: pa.Table, queries: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, pa.StructArray]:

@@ -19,6 +19,7 @@ from lapsewatch.operators.reshape import join_group_facts
 from lapsewatch.operators.subsets import subset_counts, with_membership
 from lapsewatch.sources.storage import materialize
 
+# The first cells are one part in this many wide; each further scan cuts a cell into that many.
 FIRST_RESOLUTION = 64
 CELLS_PER_SPLIT = 8192
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.sql import column, finite, quote
 from lapsewatch.sources.storage import materialize
 
+# The most that is ever broadcast, and the number of tasks that a hot key is spread over.
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 << 20
 SALTS = 64

@@ -50,10 +50,12 @@ def keep_active(profiles: DataFrame) -> DataFrame:
 
 
 def respell_profiles(profiles: DataFrame) -> DataFrame:
+    """Merge the misspelt service type into the right one."""
     return cleaning.fix_spelling(profiles, "service_type", schema.SERVICE_TYPE_FIXES)
 
 
 def respell_minutes(minutes: DataFrame) -> DataFrame:
+    """Merge the misspelt month into the right one; rows that become equal both stay."""
     return cleaning.fix_spelling(minutes, "period", schema.PERIOD_FIXES)
 
 
@@ -68,7 +70,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def clean_postings(revenue: DataFrame) -> DataFrame:
-    """Complete, distinct revenue postings, stored so that the largest table is shuffled once."""
+    """Complete, distinct revenue postings, stored so that the median's scans do not drop repeats again."""
     return materialize(cleaning.clean_table(revenue))
 
 

@@ -23,6 +23,7 @@ def with_sums(shoppers: DataFrame, monthly: DataFrame) -> DataFrame:
 
 
 def with_current_minutes(spark: SparkSession, data_dir: str, shoppers: DataFrame) -> DataFrame:
+    """Add this month's time on site."""
     return with_sums(shoppers, preparation.current_minutes(read_table(spark, data_dir, "shopper_minutes")))
 
 

@@ -3,6 +3,8 @@
 Risk comes from the known model; :mod:`lapsewatch.plans.scoring` asks the same of a trained one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +114,7 @@ def refresh_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = preparation.latest_updates(read_table(spark, data_dir, "profile_updates")).select(*schema.PROFILE)
     standing = (
         preparation.active_profiles(spark, data_dir)
-        .join(updates.selectExpr(KEY, "true AS replaced"), KEY, "left")
+        .join(updates.selectExpr(KEY, "true AS replaced").hint("merge"), KEY, "left")
         .selectExpr(*schema.PROFILE, "true AS before", "replaced IS NULL AS after")
     )
     arriving = preparation.keep_active(drop_missing(updates)).selectExpr("*", "false AS before", "true AS after")
@@ -120,9 +122,7 @@ def refresh_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = materialize(KNOWN_MODEL.transform(shoppers).select(KEY, "before", "after", *METRICS))
 
     before, after, risk = F.col("before"), F.col("after"), F.col("risk")
-    old, new = concurrently(
-        spark, [lambda time=time: segments.exact_cutoffs(scored.where(time), VALUE) for time in (before, after)]
-    )
+    old, new = concurrently(spark, [partial(segments.exact_cutoffs, scored.where(at), VALUE) for at in (before, after)])
     return (
         scored.groupBy(KEY)
         .agg(
@@ -137,6 +137,7 @@ def refresh_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_category(segment: DataFrame) -> DataFrame:
+    """A segment's mean revenue per favourite category and month."""
     return segments.mean_by_category_and_period(segment, "top_category", "revenue", schema.REVENUE_PERIODS)
 
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,12 @@ class ResultFolder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path_of(name)))
 
+    def holds(self, df: DataFrame) -> bool:
+        """Whether a frame reads files, and only files in this folder."""
+        root = self._files.makeQualified(self._hadoop_path(self.path)).toUri().getRawPath()
+        paths = [urlparse(file).path for file in df.inputFiles()]
+        return bool(paths) and all(path.startswith(f"{root}/") for path in paths)
+
     def names(self) -> list[str]:
         """The complete results, sorted."""
         entries = self._files.listStatus(self._hadoop_path(self.path)) if self.has("") else []
@@ -134,6 +141,7 @@ class ResultFolder:
         def write(path: str) -> None:
             df = content if isinstance(content, DataFrame) else content()
             df.write.parquet(path)
+            # The schema of a table just written need not be discovered by a job.
             reader.schema(df.schema)
 
         return reader.parquet(self.publish(name, write))

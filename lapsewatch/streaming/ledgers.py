@@ -15,7 +15,7 @@ from lapsewatch.streaming.upserts import upsert_to
 
 
 def stream_revenue_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take in revenue files as they arrive in ``export_files``: see :func:`ingest_revenue_files`."""
+    """Turn revenue files, as they arrive in ``export_files``, into one table of distinct postings."""
     return ingest_revenue_files(stream_table(spark, data_dir, "export_files"), ResultFolder(spark, out_dir))
 
 
