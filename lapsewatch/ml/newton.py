@@ -36,6 +36,8 @@ class Terms(NamedTuple):
 
 
 class Optimum(NamedTuple):
+    """The best weights so far, with the penalised objective and the loss terms there."""
+
     weights: np.ndarray
     objective: float
     terms: Terms

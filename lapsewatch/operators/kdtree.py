@@ -25,9 +25,11 @@ class Split(NamedTuple):
 
 
 class KdTree(NamedTuple):
-    """Node 0 is the root, a split's right child follows its left, and other nodes are boxes."""
+    """Node 0 spans the two corners, a split's right child follows its left, and other nodes are boxes."""
 
     splits: dict[int, Split]
+    least: np.ndarray
+    greatest: np.ndarray
 
     def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each occupied box, with the rows of the points that lie in it."""
@@ -47,7 +49,7 @@ class KdTree(NamedTuple):
 
         The caller may lower ``bounds`` between boxes.
         """
-        pending = [(0, np.arange(len(points)), np.zeros(len(points)), {})]
+        pending = [(0, np.arange(len(points)), _squared_gaps(points, self.least, self.greatest), {})]
         while pending:
             node, rows, gaps, limits = pending.pop()
             near = gaps <= bounds[rows] * MARGIN
@@ -56,13 +58,20 @@ class KdTree(NamedTuple):
                 yield node, rows
             elif rows.size:
                 axis, left_end, right_start, left = self.splits[node]
-                values, (start, end) = points[rows, axis], limits.get(axis, (-np.inf, np.inf))
+                start, end = limits.get(axis, (self.least[axis], self.greatest[axis]))
+                values = points[rows, axis]
                 before = (values - values.clip(start, end)) ** 2
                 for child, side in ((left, (start, left_end)), (left + 1, (right_start, end))):
                     growth = (values - values.clip(*side)) ** 2 - before
                     pending.append((child, rows, gaps + growth, {**limits, axis: side}))
 
 
+def _squared_gaps(points: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to the box between two corners."""
+    offsets = points - points.clip(least, greatest)
+    return np.einsum("ij,ij->i", offsets, offsets)
+
+
 def grow_kdtree(points: np.ndarray, most: int, least: int, is_sample: bool) -> tuple[KdTree, dict[int, np.ndarray]]:
     """A tree whose boxes hold ``least`` to ``most`` points where possible, and each box's rows.
 
@@ -72,7 +81,7 @@ def grow_kdtree(points: np.ndarray, most: int, least: int, is_sample: bool) -> t
     pending = [(0, np.arange(len(points)))]
     while pending:
         node, rows = pending.pop()
-        cut = _balanced_cut(points, rows, least) if len(rows) > most else None
+        cut = _best_cut(points, rows, least) if len(rows) > most else None
         if cut is None:
             boxes[node] = rows
             continue
@@ -80,18 +89,27 @@ def grow_kdtree(points: np.ndarray, most: int, least: int, is_sample: bool) -> t
         left, on_left = 2 * len(splits) + 1, points[rows, axis] <= below
         splits[node] = Split(axis, *([(below + above) / 2] * 2 if is_sample else (below, above)), left)
         pending += [(left, rows[on_left]), (left + 1, rows[~on_left])]
-    return KdTree(splits), boxes
-
-
-def _balanced_cut(points: np.ndarray, rows: np.ndarray, least: int) -> tuple[int, float, float] | None:
-    """The gap nearest the median, on the widest axis that leaves enough points on each side."""
-    for axis in np.argsort(-points[rows[:: 1 + len(rows) // 512]].var(axis=0), kind="stable"):
-        values = np.sort(points[rows, axis])
-        sizes = np.flatnonzero(np.diff(values)) + 1
-        sizes = sizes[(sizes >= least) & (sizes <= len(values) - least)]
-        if sizes.size:
-            size = sizes[np.abs(2 * sizes - len(values)).argmin()]
-            return int(axis), float(values[size - 1]), float(values[size])
+    endless = np.full(points.shape[1], np.inf)
+    corners = (-endless, endless) if is_sample else (points.min(axis=0), points.max(axis=0))
+    return KdTree(splits, *corners), boxes
+
+
+def _best_cut(points: np.ndarray, rows: np.ndarray, least: int) -> tuple[int, float, float] | None:
+    """The cut that keeps points farthest from the other side, which is what lets a search skip it.
+
+    Indicators, with their clean gap, often beat axes of greater variance. Uneven cuts count less.
+    """
+    ordered = np.sort(points[rows[:: 1 + len(rows) // 256]], axis=0)
+    n_left = np.arange(1, len(ordered))[:, None]
+    n_right, sum_left = len(ordered) - n_left, ordered.cumsum(axis=0)[:-1]
+    left_gaps = n_left * ordered[1:] - sum_left
+    right_gaps = ordered.sum(axis=0) - sum_left - n_right * ordered[:-1]
+    scores = (left_gaps * n_right + right_gaps * n_left) * np.sqrt(np.minimum(n_left, n_right))
+    scores[ordered[1:] == ordered[:-1]] = -np.inf
+    for axis in np.argsort(-scores.max(axis=0), kind="stable"):
+        values, below = points[rows, axis], ordered[scores[:, axis].argmax(), axis]
+        if least <= (values <= below).sum() <= len(rows) - least:
+            return int(axis), float(below), float(values[values > below].min())
     return None
 
 
@@ -113,7 +131,9 @@ def nearest_points(
 
     shortlist = [np.zeros((2, 0), int)]
     for box, found in tree.within(queries, bounds):
-        for block in _rough_distances(known[boxes[box]], queries, found):
+        members = known[boxes[box]]
+        near = _squared_gaps(queries[found], members.min(axis=0), members.max(axis=0)) <= bounds[found] * MARGIN
+        for block in _rough_distances(members, queries, found[near]):
             query, point = _close_pairs(*block, bounds, k)
             shortlist.append(np.stack([query, boxes[box][point]]))
 

@@ -49,6 +49,13 @@ def test_many_tiles_and_lanes_give_the_exact_neighbours(spark, monkeypatch, clou
     assert_same_rows(search(spark, known, queries, 6), all_pairs(known, queries, 6))
 
 
+def test_a_visitor_whose_radius_ends_outside_a_tile_searches_none_of_its_boxes():
+    tree, _ = kdtree.grow_kdtree(np.random.default_rng(4).random((500, 2)) * [1, 0], 20, 1, is_sample=False)
+    visitor = np.array([[0.5, 3.0]])
+    assert not list(tree.within(visitor, np.array([8.9])))
+    assert 0 < len(list(tree.within(visitor, np.array([9.001])))) < len(tree.splits) / 4
+
+
 def test_boxes_are_shared_among_tiles_when_the_sample_runs_short(spark, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_POINTS", (100, 100))
     monkeypatch.setattr(nearest, "MAX_SAMPLE_VALUES", 200)
