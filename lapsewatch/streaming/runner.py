@@ -1,8 +1,10 @@
 """Running streams until they have caught up."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.sources.storage import ResultFolder
@@ -15,6 +17,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def append_to(rows: DataFrame, results: ResultFolder, name: str) -> DataStreamWriter:
@@ -29,20 +32,28 @@ def read_appended(rows: DataFrame, results: ResultFolder, name: str) -> DataFram
 
 def catch_up(results: ResultFolder, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run named streams side by side, each from its own checkpoint, until no input is left."""
-    settings = results.spark.conf
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if settings.get(key, None) is None}
     running = []
     try:
-        # A stream copies the session's settings when it starts.
-        for key, value in defaults.items():
-            settings.set(key, value)
-        for name, writer in writers.items():
-            checkpoint = results.path_of(f"_checkpoints/{name}")
-            running.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        with _state_defaults(results.spark):
+            for name, writer in writers.items():
+                checkpoint = results.path_of(f"_checkpoints/{name}")
+                running.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         for stream in running:
             stream.awaitTermination()
     finally:
-        for key in defaults:
-            settings.unset(key)
         for stream in running:
             stream.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks; a stream copies them when it starts."""
+    with _settings_lock:
+        lacking = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in lacking:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in lacking:
+                spark.conf.unset(key)

@@ -4,7 +4,7 @@ import pytest
 
 from lapsewatch.sources.exports import read_export_folder
 from lapsewatch.sources.storage import ResultFolder, small_table
-from lapsewatch.streaming import ledgers, profiles, upserts
+from lapsewatch.streaming import ledgers, profiles, runner, upserts
 from tests import shops
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_jobs_match_sql import STATEMENTS
@@ -54,6 +54,12 @@ def test_rows_that_are_set_aside_are_kept(spark, awkward_shop, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/rejected_updates").select("update_id"), rejected, awkward_shop)
 
 
+def test_state_lives_on_disk_and_the_session_is_left_as_it_was(spark, awkward_shop, tmp_path):
+    ledgers.stream_clean_minutes(spark, awkward_shop, tmp_path)
+    assert "RocksDB" in (tmp_path / "_checkpoints/clean_minutes/offsets/0").read_text()
+    assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
+
+
 def test_files_dropped_into_a_folder_are_taken_in_once(spark, tmp_path):
     inbox, results = tmp_path / "inbox", ResultFolder(spark, tmp_path / "out")
     inbox.mkdir()
