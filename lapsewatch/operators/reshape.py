@@ -88,7 +88,7 @@ def salted_lookup(df: DataFrame, source: DataFrame, key: str, spread_by: str) ->
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
-def join_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row its group's row of ``facts``, without gathering a large group in one task.
 
     Facts that prove to be small are broadcast. Otherwise every group is spread over salts, taken
@@ -98,9 +98,9 @@ def join_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str]) -> Data
     same_group = " AND ".join(f"{quote(name)} <=> {quote('_' + name)}" for name in by)
     head = facts.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        joined = df.join(F.broadcast(df.sparkSession.createDataFrame(head, facts.schema)), F.expr(same_group))
+        joined = df.join(F.broadcast(df.sparkSession.createDataFrame(head, facts.schema)), F.expr(same_group), how)
     else:
         salted = df.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
         copies = materialize(facts).withColumn("_copy", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        joined = salted.join(copies.hint("merge"), F.expr(f"{same_group} AND _salt = _copy"))
+        joined = salted.join(copies.hint("merge"), F.expr(f"{same_group} AND _salt = _copy"), how)
     return joined.drop("_salt", "_copy", *(f"_{name}" for name in by))

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Give a session those of the settings for which it has no value of its own, and name them."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    return lacking
+
+
+@contextmanager
+def lent_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`set_defaults` for the length of a block."""
+    lent = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -5,20 +5,21 @@ executor. Results are written aside and renamed into place, so a result that exi
 they are never overwritten or deleted.
 """
 
+import hashlib
 import logging
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.session import concurrently
+from lapsewatch.session import concurrently, lent_defaults
 
 log = logging.getLogger(__name__)
 
@@ -27,23 +28,39 @@ type Content = DataFrame | Callable[[], DataFrame]
 # The tables written within each open ``removing_intermediates`` block.
 _scopes: list[list[str]] = []
 
+# The scratch folder that each application has made under each root.
+_scratch_folders: dict[tuple[str, str], str] = {}
+
+# Once a frame is stored, nothing reads the shuffles that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared checkpoint folder."""
+    """An unused path in this application's own scratch folder, which goes when the application ends.
+
+    That folder is made in ``spark.checkpoint.dir``, or failing that in the session's warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if urlparse(root).scheme == "file" and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/lapsewatch-{context.applicationId}/{uuid.uuid4().hex}"
+    proposed = f"{root.rstrip('/')}/lapsewatch-{uuid.uuid4().hex}"
+    folder = _scratch_folders.setdefault((context.applicationId, root), proposed)
+    if folder == proposed:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage; later passes scan only the columns they need."""
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    with lent_defaults(df.sparkSession, _RELEASE_SHUFFLES):
+        df.select("*").write.parquet(path)
     if _scopes:
         _scopes[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -84,16 +101,32 @@ class ResultFolder:
     """A folder of named results, each written exactly once.
 
     A result that is already there is kept, so running a stopped job again on the same folder
-    completes it. New inputs call for a new folder; without a path, one is made in the checkpoint
+    completes it. New inputs call for a new folder; without a path, one is made in the scratch
     folder. The file system must rename folders atomically, as Spark's stream checkpoints assume.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_path(spark)
+        self._is_scratch = not path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def filled_from(self, *inputs: DataFrame | str) -> "ResultFolder":
+        """Note which files, by path, size and time, some frames or paths stand for, and return the folder.
+
+        If it was filled from other files, its results are not those asked for, which is a ``ValueError``.
+        """
+        if self._is_scratch:
+            return self
+        paths = {path for source in inputs for path in self._paths_of(source)}
+        files = sorted(file for path in paths for file in self._describe_files(path))
+        stamp, stamps = hashlib.sha256(repr(files).encode()).hexdigest(), self.folder("_inputs")
+        if stamps.names() not in ([], [stamp]):
+            raise ValueError(f"{self.path} holds results of other input files; name a new folder.")
+        stamps.table(stamp, lambda: small_table(self.spark, files, "path string, bytes bigint, modified bigint"))
+        return self
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -150,3 +183,15 @@ class ResultFolder:
         """Store independent tables side by side."""
         stored = concurrently(self.spark, [partial(self.table, *entry) for entry in contents.items()])
         return dict(zip(contents, stored))
+
+    @staticmethod
+    def _paths_of(source: DataFrame | str) -> list[str]:
+        return list(map(unquote, source.inputFiles())) if isinstance(source, DataFrame) else [str(source)]
+
+    def _describe_files(self, path: str) -> Iterator[tuple[str, int, int]]:
+        location = self._hadoop_path(path)
+        files = location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = files.listFiles(location, True) if files.exists(location) else None
+        while found and found.hasNext():
+            status = found.next()
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()

@@ -1,12 +1,12 @@
 """Running streams until they have caught up."""
 
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from lapsewatch.session import lent_defaults
 from lapsewatch.sources.storage import ResultFolder
 
 # State that never expires must live on disk, not in the executors' heap.
@@ -34,7 +34,8 @@ def catch_up(results: ResultFolder, writers: Mapping[str, DataStreamWriter]) ->
     """Run named streams side by side, each from its own checkpoint, until no input is left."""
     running = []
     try:
-        with _state_defaults(results.spark):
+        # A stream copies the session's settings when it starts.
+        with _settings_lock, lent_defaults(results.spark, STATE_SETTINGS):
             for name, writer in writers.items():
                 checkpoint = results.path_of(f"_checkpoints/{name}")
                 running.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -43,17 +44,3 @@ def catch_up(results: ResultFolder, writers: Mapping[str, DataStreamWriter]) ->
     finally:
         for stream in running:
             stream.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it lacks; a stream copies them when it starts."""
-    with _settings_lock:
-        lacking = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in lacking:
-                spark.conf.set(key, STATE_SETTINGS[key])
-            yield
-        finally:
-            for key in lacking:
-                spark.conf.unset(key)
