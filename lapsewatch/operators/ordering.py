@@ -1,16 +1,17 @@
 """Order-dependent work on groups that are too large for one window partition.
 
-A window over a whole class or category runs in a single task. Both helpers cut the order into
+A window over a whole class or category runs in a single task. These helpers cut the order into
 slices instead: windows run per slice, and only the slices' totals are combined per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import constant, magnitude_bucket, quote
+from lapsewatch.sources.storage import materialize
 
 SLICE_RESOLUTION = 256
 
@@ -33,6 +34,31 @@ def sum_before(amount: str, partition: Sequence[str], order: Sequence[str]) -> C
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
 
 
+def with_sums_before(df: DataFrame, amounts: Mapping[str, str], by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add, under each name in ``amounts``, a column's sum over the earlier rows of the row's group.
+
+    The order is cut into ranges, and a window holds only one group's part of one range, or its totals
+    of all ranges. Null is a group too. Pass a stored frame, since drawing the ranges reads it once more.
+    """
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    part = F.struct(*by, "_range").alias("_part")
+    totals = ranged.groupBy(*by, "_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    offsets = F.struct(*(sum_before(name, by, ["_range"]).alias(name) for name in amounts))
+    joined = ranged.select("*", part).join(totals.select(part, offsets.alias("_offsets")), "_part")
+    sums = {name: F.col("_offsets")[name] + sum_before(amount, ["_part"], order) for name, amount in amounts.items()}
+    return joined.withColumns(sums).drop("_part", "_range", "_offsets")
+
+
+def with_count_below(df: DataFrame, value: str, bounds: Sequence[float], data_type: str) -> DataFrame:
+    """Add ``_below``, how many of some sorted bounds are less than a column, and ``_on_bound``."""
+    listed = constant(list(bounds), f"array<{data_type}>")
+    searched, below = df.withColumn("_below", F.lit(0)), F.col("_below")
+    for stride in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        passed = F.get(listed, below + stride - 1) < F.col(value)
+        searched = searched.withColumn("_below", F.when(passed, below + stride).otherwise(below))
+    return searched.withColumn("_on_bound", F.get(listed, below).eqNullSafe(F.col(value)))
+
+
 class DigestOrder:
     """Each group's rows in the order of a hexadecimal digest, ties going by key.
 

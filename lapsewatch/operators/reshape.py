@@ -1,6 +1,6 @@
 """Pivots, unpivots, unions and joins."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from lapsewatch.sources.storage import materialize
 # The most that is ever broadcast, and the number of tasks that a hot key is spread over.
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 << 20
+BROADCAST_KEYS = 4_000_000
 SALTS = 64
 
 
@@ -77,30 +78,50 @@ def attach_columns(df: DataFrame, source: DataFrame, names: Sequence[str], key:
     return join_features(df.drop(*names), [source.select(*map(quote, [key, *names]))], key)
 
 
+def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """Keep, or drop, the rows whose integer key occurs in a stored frame.
+
+    Up to ``BROADCAST_KEYS`` keys are broadcast, so that ``df`` is not shuffled; more are joined.
+    """
+    listed = keys.select(column(key).alias("_listed"))
+    listed = listed.hint("broadcast" if listed.count() <= BROADCAST_KEYS else "shuffle_hash")
+    return df.join(listed, column(key) == listed["_listed"], "left_semi" if keep else "left_anti")
+
+
 def salted_lookup(df: DataFrame, source: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a large frame with one row per key to stored rows in which a key may be hot.
 
     Each key's rows are spread over salts by a unique column. The source's row is copied only to
-    the salts that its key really uses, so the source is not multiplied.
+    the salts that its key really uses, and the rows of other keys are dropped before the shuffle.
     """
+    source = filter_by_keys(source, df, key)
     salted = df.withColumn("_salt", F.expr(f"pmod(hash({quote(spread_by)}), {SALTS})"))
     copies = salted.select(quote(key), "_salt").distinct().join(source.hint("merge"), key)
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
-def join_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+def join_group_facts(
+    df: DataFrame, facts: DataFrame, by: Sequence[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
     """Give each row its group's row of ``facts``, without gathering a large group in one task.
 
     Facts that prove to be small are broadcast. Otherwise every group is spread over salts, taken
     from the content of its rows, so ``df`` should hold no mass of copies. Null is a group too.
     """
+    return group_facts_joiner(facts, by, how, salts)(df)
+
+
+def group_facts_joiner(
+    facts: DataFrame, by: Sequence[str], how: str = "inner", salts: int = SALTS
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`join_group_facts` for several frames, with the facts computed once."""
     facts = facts.withColumnsRenamed({name: f"_{name}" for name in by})
     same_group = " AND ".join(f"{quote(name)} <=> {quote('_' + name)}" for name in by)
+    helpers = ["_salt", "_copy", *(f"_{name}" for name in by)]
     head = facts.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        joined = df.join(F.broadcast(df.sparkSession.createDataFrame(head, facts.schema)), F.expr(same_group), how)
-    else:
-        salted = df.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
-        copies = materialize(facts).withColumn("_copy", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        joined = salted.join(copies.hint("merge"), F.expr(f"{same_group} AND _salt = _copy"), how)
-    return joined.drop("_salt", "_copy", *(f"_{name}" for name in by))
+        small = F.broadcast(facts.sparkSession.createDataFrame(head, facts.schema))
+        return lambda df: df.join(small, F.expr(same_group), how).drop(*helpers)
+    copies = materialize(facts).withColumn("_copy", F.expr(f"explode(sequence(0, {salts - 1}))")).hint("merge")
+    salt, same_salt = F.expr(f"pmod(hash(*), {salts})"), F.expr(f"{same_group} AND _salt = _copy")
+    return lambda df: df.withColumn("_salt", salt).join(copies, same_salt, how).drop(*helpers)
