@@ -5,23 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.ordering import sum_before
 from lapsewatch.operators.reshape import join_group_facts
 from lapsewatch.sources.storage import materialize
 
-BROADCAST_IDS = 4_000_000
-
 
 def uniform(*columns: Column | str, seed: int) -> Column:
     """A number strictly between 0 and 1 that depends only on the columns and the seed."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / float(1 << 52)
 
 
-def filter_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
-    """Keep, or drop, the rows whose ``doc_id`` is listed. Up to ``BROADCAST_IDS`` ids are broadcast."""
-    ids = materialize(ids.select("doc_id"))
-    listed = ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "shuffle_hash")
-    return docs.join(listed, docs["doc_id"] == ids["doc_id"], "left_semi" if keep else "left_anti")
+def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add the fields of a struct as columns, computing the struct once."""
+    unused = "_" * (1 + max(map(len, df.columns)))
+    return df.withColumn(unused, struct).withColumns({name: F.col(unused)[name] for name in names}).drop(unused)
 
 
 def draw_examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int, balanced: bool = False) -> DataFrame:
@@ -41,17 +37,3 @@ def draw_examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int, bal
     first = placed.where(F.col("place") <= 2 * limit + 100).orderBy("place", "doc_id").limit(limit)
     drawn = docs.select("doc_id", "text").join(F.broadcast(first.select("doc_id", "label")), "doc_id")
     return drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-
-
-def with_sum_before(df: DataFrame, amount: str, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of each row's group; null is a group too.
-
-    The order is cut into ranges, and a window holds only one group's part of one range, or its
-    totals of all ranges. Pass a stored frame, since drawing the ranges reads it once more.
-    """
-    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    part = F.struct(*by, "_range").alias("_part")
-    totals = ranged.groupBy(*by, "_range").agg(F.sum(amount).alias("_total"))
-    offsets = totals.select(part, sum_before("_total", by, ["_range"]).alias("_offset"))
-    summed = ranged.select("*", part).join(offsets, "_part")
-    return summed.select(*df.columns, (F.col("_offset") + sum_before(amount, ["_part"], order)).alias(name))

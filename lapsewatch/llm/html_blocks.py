@@ -136,6 +136,10 @@ class _BlockParser(HTMLParser):
         elif self._element.tag == "title":
             self.title.append(data)
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers read ``<![`` as the start of a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
@@ -146,7 +150,8 @@ class _BlockParser(HTMLParser):
         parent, words, shown = self._element, [], tag not in UNSHOWN
         if attributes:
             words = _NAME.findall(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-            shown &= "hidden" not in attributes and "display:none" not in (attributes.get("style") or "").replace(" ", "")
+            style = (attributes.get("style") or "").replace(" ", "")
+            shown &= "hidden" not in attributes and "display:none" not in style
         names = [f"in={tag}", *(f"name={word.lower()}" for word in words)]
         for kind in filter(None, (_KIND_OF_NAME.get(word.lower()) for word in (tag, *words))):
             names[:0] = [f"kind={kind}", f"furniture={kind != 'content'}"]

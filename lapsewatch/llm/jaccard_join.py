@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import voronoi
 from lapsewatch.llm.components import connected_components
-from lapsewatch.llm.frames import filter_ids
 from lapsewatch.llm.prefixes import exact_ratio, shared_prefixes
 from lapsewatch.llm.shingles import count_private_shingles, set_digest, shingles
 from lapsewatch.llm.text import list_array
-from lapsewatch.operators.reshape import join_group_facts, union_rows
+from lapsewatch.operators.reshape import filter_by_keys, join_group_facts, union_rows
 from lapsewatch.sources.storage import materialize
 
 # A region's load is its number of shingles, and this many more for each set.
@@ -73,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows without an id stay, and so do all rows of an id that is kept.
     """
-    return filter_ids(docs, similarity_classes(docs, width, threshold).where("doc_id != component_id"), keep=False)
+    duplicates = similarity_classes(docs, width, threshold).where("doc_id != component_id").select("doc_id")
+    return filter_by_keys(docs, materialize(duplicates), "doc_id", keep=False)
 
 
 def cut_regions(members: DataFrame, ratio: Fraction, task_load: int) -> DataFrame:
@@ -107,7 +107,7 @@ def _sets_with_company(texts: DataFrame, firsts: DataFrame, width: int, ratio: F
     counted = firsts.join(count_private_shingles(texts, width, ratio, total), "doc_id", "left")
     few = f"(zeroifnull(private) - 1) * {ratio.denominator} <= digest.size * {ratio.denominator - ratio.numerator}"
     candidates = materialize(counted.where(f"{few} OR rows > 1").select("doc_id", "digest", "copies"))
-    sets = filter_ids(texts, candidates)
+    sets = filter_by_keys(texts, candidates, "doc_id")
     sets = sets.select("doc_id", set_digest(width).alias("digest"), shingles(width).alias("shingles"))
     sets = sets.join(candidates, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     return materialize(sets.select("doc_id", "copies", "digest.size", "shingles"))

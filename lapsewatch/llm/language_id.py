@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.descent import descend
-from lapsewatch.llm.frames import draw_examples
+from lapsewatch.llm.frames import draw_examples, with_fields
 from lapsewatch.llm.text import list_array, per_text, ranges, struct_array
 
 UNDETERMINED = "und"
@@ -88,8 +88,7 @@ class LanguageIdentifier:
         Ties go to the first language. A text that is null or has no letter is ``und`` with score 0,
         and so is every text if no language was learned.
         """
-        judged = docs.withColumn("_language", per_text(self._predict, "lang_pred string, score double"))
-        return judged.withColumns({name: F.col("_language")[name] for name in ("lang_pred", "score")}).drop("_language")
+        return with_fields(docs, per_text(self._predict, "lang_pred string, score double"), ["lang_pred", "score"])
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))

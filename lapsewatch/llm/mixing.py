@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import finite
-from lapsewatch.llm.frames import uniform, with_sum_before
+from lapsewatch.llm.frames import uniform
+from lapsewatch.operators.ordering import with_sums_before
 from lapsewatch.operators.reshape import join_group_facts
 from lapsewatch.sources.storage import materialize
 
@@ -19,7 +20,7 @@ from lapsewatch.sources.storage import materialize
 def cyclic_weights(sized: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows ``(source, weight)`` that repeat ``cycle`` over the sources in code-point order, null last."""
     sources = sized.select("source").distinct().selectExpr("source", "source IS NULL AS unnamed", "1 AS one")
-    placed = with_sum_before(materialize(sources), "one", [], ["unnamed", "source"], "place")
+    placed = with_sums_before(materialize(sources), {"place": "one"}, [], ["unnamed", "source"])
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return placed.select("source", weights[(F.col("place") % len(cycle)).cast("int")].alias("weight"))
 
@@ -55,7 +56,7 @@ def plan_mix(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     rows = materialize(sized.selectExpr("doc_id", "source", "greatest(BIGINT(size), 0) AS size", "quality"))
     quality = F.expr(finite("quality"))
     key = F.when(quality > 0, -F.log(uniform("doc_id", seed=seed)) / quality).otherwise(float("inf"))
-    ordered = with_sum_before(rows.withColumn("key", key), "size", ["source"], ["key", "doc_id", "size"], "before")
+    ordered = with_sums_before(rows.withColumn("key", key), {"before": "size"}, ["source"], ["key", "doc_id", "size"])
     joined = join_group_facts(ordered, source_targets(rows, weights, budget, max_epochs), ["source"])
     epochs = F.floor(F.try_divide("target", "source_size"))
     in_remainder = F.col("before") + F.col("size") / 2 <= F.col("target") - epochs * F.col("source_size")

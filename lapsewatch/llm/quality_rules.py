@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import sketches
+from lapsewatch.llm.frames import with_fields
 from lapsewatch.llm.text import WHITE_SPACE, Words, byte_set, per_text, struct_array
 from lapsewatch.operators.reshape import join_group_facts
 from lapsewatch.sources.storage import materialize
@@ -55,8 +56,7 @@ def count_text(docs: DataFrame) -> DataFrame:
     that equal an earlier one. ``n_repeat_words`` counts the words within eight-word windows that
     occur more than once. The base rules fail texts under 20 words or with over 30% of such words.
     """
-    counted = docs.withColumn("_counts", per_text(_count, ", ".join(f"{name} bigint" for name in COUNTS)))
-    counted = counted.withColumns({name: F.col("_counts")[name] for name in COUNTS}).drop("_counts")
+    counted = with_fields(docs, per_text(_count, ", ".join(f"{name} bigint" for name in COUNTS)), COUNTS)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return counted.withColumn("base_failed", F.expr(failed))
 

@@ -14,7 +14,7 @@ import numpy as np
 
 from lapsewatch.llm.text import run_starts
 
-# Beyond this many customers, the number of tables is drawn from its normal limit.
+# Beyond this many customers, the number of tables is drawn from its limiting law.
 TABULATED_CUSTOMERS = 256
 
 # The values that the strength can take, all equally likely beforehand.
@@ -84,4 +84,6 @@ def _draw_many_tables(
         low, high = np.where(too_many, np.log(gap), low), np.where(too_many, high, np.log(gap))
     mean = rates * (1 - gap**discount) / discount
     variance = mean - customers / (1 + (1 - discount) * (1 - gap) / gap)
-    return np.rint(random.normal(mean + 0.5, np.sqrt(variance.clip(0)))).clip(1, customers)
+    crowded = np.rint(random.normal(mean + 0.5, np.sqrt(variance.clip(0))))
+    # With few tables, one of them seats nearly everybody, and the condition leaves the others free.
+    return np.where(variance > 0.95 * mean, 1 + random.poisson(mean), crowded).clip(1, customers)
