@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = materialize(nodes.agg(F.expr("least(doc_id, min(parent)) AS lowest"), F.count("*").alias("degree")))
         if nodes.where("lowest < doc_id AND degree > 1").isEmpty():
             return nodes.selectExpr("doc_id", "lowest AS component_id")
-        # Both sides of each join are stored tables, which lets Spark split the task of a hot id.
-        raised = materialize(links.join(nodes.selectExpr("doc_id AS parent", "lowest"), "parent").drop("parent"))
-        roots = materialize(raised.groupBy("doc_id").agg(F.min("lowest").alias("parent")))
+        # Both sides of this join are stored tables, which lets Spark split the task of a star's centre.
+        raised = links.join(nodes.selectExpr("doc_id AS parent", "lowest"), "parent").drop("parent").distinct()
+        roots = raised.groupBy("doc_id").agg(F.min("lowest").alias("parent"))
         links = raised.join(roots, "doc_id").select(F.explode(F.array("doc_id", "lowest")).alias("doc_id"), "parent")
