@@ -76,9 +76,9 @@ def fit_toxicity_classifier(
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.1, steps: int = 400
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.02, steps: int = 300
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias with the least non-negative risk under the logistic loss.
+    """The weights and bias with the least non-negative risk under the sigmoid loss.
 
     Weights stay at or above zero, so harmless words cannot excuse toxic ones. ``penalty`` is the
     price of a unit of weight, in losses of one positive example.
@@ -87,12 +87,13 @@ def minimise_risk(
 
     def gradients() -> list[np.ndarray]:
         np.maximum(weights, 0, out=weights)
-        on_positive, on_unlabelled = positive @ weights + bias, unlabelled @ weights + bias
-        harmless_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        if harmless_risk >= 0:
-            positive_slope, unlabelled_slope = np.full_like(on_positive, -prior), _sigmoid(on_unlabelled)
+        on_positive, on_unlabelled = _sigmoid(positive @ weights + bias), _sigmoid(unlabelled @ weights + bias)
+        positive_slope, unlabelled_slope = prior * on_positive * (1 - on_positive), on_unlabelled * (1 - on_unlabelled)
+        if on_unlabelled.mean() - prior * on_positive.mean() >= 0:
+            # A positive example counts in the loss on toxic text, and against the estimate for harmless text.
+            positive_slope *= -2
         else:
-            positive_slope, unlabelled_slope = prior * _sigmoid(on_positive), -_sigmoid(on_unlabelled)
+            unlabelled_slope *= -1
         slopes = positive_slope @ positive / len(positive) + unlabelled_slope @ unlabelled / len(unlabelled)
         return [slopes + penalty * prior / len(positive), positive_slope.mean() + unlabelled_slope.mean()]
 

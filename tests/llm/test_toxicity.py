@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from lapsewatch.llm.toxicity import fit_toxicity_classifier, minimise_risk
+from tests import brute
 from tests.llm import corpora
 
 # Made-up insults.
@@ -29,17 +30,18 @@ def test_toxic_documents_are_found_though_half_were_never_confirmed(classifier,
     assert np.mean([row.score >= 0.5 for row in scored if row.doc_id % 6]) <= 0.01
 
 
-def test_the_prior_makes_scores_probabilities():
+@pytest.mark.parametrize("prior", [0.3, 0.7])
+def test_the_prior_moves_the_boundary_to_where_both_classes_are_equally_likely(prior):
     rng = np.random.default_rng(0)
-    positive, unlabelled = rng.normal(2, 1, (4000, 1)), rng.normal(2 * (rng.random((20_000, 1)) < 0.3), 1)
-    weights, bias = minimise_risk(positive, unlabelled, 0.3)
-    assert (weights[0], bias) == pytest.approx((2, np.log(0.3 / 0.7) - 2), abs=0.25)
+    positive, unlabelled = rng.normal(2, 1, (4000, 1)), rng.normal(2 * (rng.random((20_000, 1)) < prior), 1)
+    weights, bias = minimise_risk(positive, unlabelled, prior)
+    assert -bias / weights[0] == pytest.approx(1 - np.log(prior / (1 - prior)) / 2, abs=0.15)
 
 
 def test_the_risk_on_harmless_text_cannot_be_driven_below_zero():
     positive, unlabelled = np.eye(20), np.zeros((100, 20))
     weights, bias = minimise_risk(positive, unlabelled, 0.3, penalty=0)
-    assert np.logaddexp(0, bias) - 0.3 * np.logaddexp(0, weights + bias).mean() > -0.01
+    assert brute.sigmoid(bias) - 0.3 * brute.sigmoid(weights + bias).mean() > -0.01
 
 
 def test_odd_rows_are_scored(classifier, odd_docs):
