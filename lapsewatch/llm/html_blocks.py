@@ -35,21 +35,28 @@ NAME_KINDS = {
 }
 _KIND_OF_NAME = {name: kind for kind, names in NAME_KINDS.items() for name in names.split()}
 
-# An element is known by at most this many names, which are the nearest ones.
-_MAX_NAMES = 48
+# An element passes on at most this many features, those of the nearest ancestors.
+_MAX_FEATURES = 48
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element: the features that it passes on, and how much prose its children hold."""
+    """A block-level element, with the words of its class, id and role.
+
+    ``chars`` counts all text below it, ``prose`` the unlinked text of the blocks that it is the container
+    of, and ``features`` are what it and its ancestors say about a block.
+    """
 
     tag: str
     parent: "Element | None"
-    names: tuple[str, ...]
+    names: list[str]
     shown: bool = True
-    prose: int = 0
     children: int = 0
+    chars: int = 0
+    prose: int = 0
+    has_headline: bool = False
+    features: tuple[str, ...] = ()
 
 
 @dataclass(slots=True)
@@ -77,12 +84,35 @@ def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     parser.close()
     parser.end_block()
     for block in parser.blocks:
+        block.element.chars += len(block.text)
         block.container.prose += max(0, len(block.text) - block.linked)
-    richest = max((block.container.prose for block in parser.blocks), default=0) or 1
+    richest = max(element.prose for element in parser.elements) or 1
+    _describe_elements(richest, *parser.elements)
     title = " ".join("".join(parser.title).split())
     return [block.text for block in parser.blocks], [_features(block, richest, title) for block in parser.blocks]
 
 
+def _describe_elements(richest: int, root: Element, *elements: Element) -> None:
+    """Give each element its features. One around the headline and most text is no furniture, whatever its name."""
+    for element in reversed(elements):
+        element.parent.chars += element.chars
+        element.parent.has_headline |= element.has_headline or element.tag == "h1"
+    headed = {id(element.parent) for element in elements if element.tag == "h1"}
+    for element in elements:
+        own, inherited = [f"in={element.tag}", *(f"name={name}" for name in element.names)], element.parent.features
+        kinds = list(filter(None, map(_KIND_OF_NAME.get, (element.tag, *element.names))))
+        wraps_article = element.has_headline and (2 * element.chars > root.chars or "in=article" in inherited)
+        if wraps_article and set(kinds) - {"content"}:
+            own, kinds = own[:1] * (element.tag in ("article", "main")), ["content"] * ("content" in kinds)
+        for kind in kinds:
+            own[:0] = [f"kind={kind}", f"furniture={kind != 'content'}"]
+        if element.prose == richest:
+            own.append("holds=prose")
+        if id(element) in headed and 4 * element.chars > richest:
+            own.append("holds=headline")
+        element.features = tuple(dict.fromkeys((*own, *inherited)))[:_MAX_FEATURES]
+
+
 def _features(block: Block, richest: int, title: str) -> list[str]:
     text, container = block.text, block.container
     features = [
@@ -93,7 +123,7 @@ def _features(block: Block, richest: int, title: str) -> list[str]:
         f"links={min(4, -(-4 * block.linked // len(text)))}",
         f"prose={4 * container.prose // richest}",
         f"sentence={text[-1] in '.!?'}",
-        *block.element.names,
+        *block.element.features,
     ]
     return features + ["copyright"] * ("©" in text) + ["title"] * (2 * len(text) >= len(title) and text in title)
 
@@ -101,8 +131,8 @@ def _features(block: Block, richest: int, title: str) -> list[str]:
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks, self.title = [], []
-        self._element, self._open = Element("body", None, ()), {}
+        self._element, self._open = Element("body", None, []), {}
+        self.blocks, self.title, self.elements = [], [], [self._element]
         self._parts, self._linked, self._in_link, self._after_break = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -152,12 +182,9 @@ class _BlockParser(HTMLParser):
             words = _NAME.findall(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
             style = (attributes.get("style") or "").replace(" ", "")
             shown &= "hidden" not in attributes and "display:none" not in style
-        names = [f"in={tag}", *(f"name={word.lower()}" for word in words)]
-        for kind in filter(None, (_KIND_OF_NAME.get(word.lower()) for word in (tag, *words))):
-            names[:0] = [f"kind={kind}", f"furniture={kind != 'content'}"]
-        names = tuple(dict.fromkeys((*names, *parent.names)))[:_MAX_NAMES]
         parent.children += shown
-        self._element = Element(tag, parent, names, shown and parent.shown)
+        self._element = Element(tag, parent, [word.lower() for word in words], shown and parent.shown)
+        self.elements.append(self._element)
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def _close(self) -> str:

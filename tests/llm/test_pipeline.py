@@ -19,7 +19,7 @@ def folders(spark, tmp_path_factory):
     rows += [
         (301, corpora.prose(rng, 120).replace(" ", "$$$ "), "aa", "c"),
         (302, " ".join(str(rng.randrange(10**5, 10**6)) for _ in range(60)), "aa", "c"),
-        (303, corpora.prose(rng, 66, "aa") + " " + corpora.prose(rng, 54, "bb"), "aa", "c"),
+        (303, corpora.prose(rng, 66, "aa") + " " + corpora.prose(rng, 54, "bb"), None, "c"),
         (304, rows[0][1], "aa", "b"),
         (305, corpora.edited(rng, rows[2][1], 1), "aa", "b"),
     ]
