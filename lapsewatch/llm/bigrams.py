@@ -24,11 +24,12 @@ from lapsewatch.sources.storage import materialize
 FREQUENT_SHARE = 2**-21
 
 _END = 0
+_SIGN = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
 class Grid:
-    """``side`` blocks and ``side ** 2`` cells. A word's code is its rank if ``frequent``, else its negated hash."""
+    """``side`` blocks and ``side ** 2`` cells. A word's code is its rank if ``frequent``, else a negative hash."""
 
     frequent: np.ndarray
     side: int
@@ -45,6 +46,17 @@ class Grid:
 
         return map_texts(docs.selectExpr("0L AS doc_id", "text"), send, PARCEL)
 
+    def word_counts(self, docs: DataFrame) -> DataFrame:
+        """Parcels ``(word, count)`` that say how often a cell meets a word at either end of a pair."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for codes, places, cells, _ in self._coded(batches):
+                keys = cells.astype(np.int64) * len(codes) + [places, np.roll(places, 1)]
+                keys, counts = np.unique(keys, return_counts=True)
+                yield pa.record_batch(to_parcels(keys // len(codes), codes[keys % len(codes)], counts))
+
+        return map_texts(docs.selectExpr("0L AS doc_id", "text"), send, PARCEL)
+
     def tokens(self, docs: DataFrame, salts: dict[int, int]) -> DataFrame:
         """Parcels ``(context, word, doc_id)``. Those of a cell with ``salts`` go to keys ``side ** 2`` apart."""
 
@@ -68,19 +80,29 @@ class Grid:
 
     def _pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """The cell, context, word and document of each token of a partition, in sorted portions."""
+        for codes, places, cells, owners in self._coded(batches):
+            order = np.argsort(np.roll(places, 1) * len(codes) + places)
+            order = order[np.argsort(cells[order], kind="stable")]
+            yield cells[order], codes[places[order - 1]], codes[places[order]], owners[order]
+
+    def _coded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Portions of whole texts: their distinct codes, and each token's place among them, cell and document.
+
+        A portion closes with an end, so the token before its first can be taken to be its last.
+        """
 
         def tokens(batch: pa.RecordBatch) -> np.ndarray:
             hashes, counts = _tokens(batch["text"])
             return np.stack([hashes, np.repeat(batch["doc_id"].to_numpy(), counts)])
 
         for hashes, owners in gathered(map(tokens, batches), self.task_tokens):
-            ranks = positions(hashes, self.frequent)
-            distinct, places = factorize(np.where(ranks < 0, hashes | np.iinfo(np.int64).min, ranks))
-            order = np.argsort(np.roll(places, 1) * len(distinct) + places)
-            blocks = (distinct % self.side).astype(np.min_scalar_type(self.side**2))[places]
-            cells = np.roll(blocks, 1) * self.side + blocks
-            order = order[np.argsort(cells[order], kind="stable")]
-            yield cells[order], distinct[places[order - 1]], distinct[places[order]], owners[order]
+            coded = pa.array(hashes).dictionary_encode()
+            distinct = coded.dictionary.to_numpy()
+            ranks = positions(distinct, self.frequent)
+            codes, places = np.unique(np.where(ranks < 0, distinct | _SIGN, ranks), return_inverse=True)
+            places = places[coded.indices.to_numpy()]
+            blocks = (codes % self.side).astype(np.min_scalar_type(self.side**2))[places]
+            yield codes, places, np.roll(blocks, 1) * self.side + blocks, owners
 
 
 def plan_grid(docs: DataFrame, task_tokens: int) -> tuple[Grid, int, int]:

@@ -96,12 +96,11 @@ class LanguageModel:
         grid = self.grid
 
         def list_words(cell: int, parcels: Iterator[np.ndarray]) -> Iterator[dict]:
-            both_ends = (np.hstack([pairs[[0, 2]], pairs[[1, 2]]]) for pairs in parcels)
-            codes, counts = summed(both_ends, 1, 2, grid.task_tokens)
+            codes, counts = summed(parcels, 1, 2, grid.task_tokens)
             yield grid.ask(cell, codes)
             yield {"key": [cell], "salts": [counts.sum() // (2 * grid.task_tokens)]}
 
-        cells = map_parcels([grid.pair_counts(texts)], list_words, "key bigint, questions binary, salts bigint")
+        cells = map_parcels([grid.word_counts(texts)], list_words, "key bigint, questions binary, salts bigint")
         cells = materialize(cells)
         hot = cells.select("key", "salts").where("salts > 1").orderBy(F.desc("salts"), "key").limit(HOT_CELLS)
         return parcels_in(cells, "questions"), dict(hot.collect())
