@@ -3,6 +3,7 @@
 A parcel is a row ``(key, data)`` whose data are a few equally long integer arrays, compressed.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,17 +21,38 @@ from lapsewatch.operators.reshape import union_rows
 
 PARCEL = "key bigint, data binary"
 
+_HEADER = "<HI"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+_END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays byte plane by byte plane, so that small numbers take little room."""
-    planes = np.array(arrays, "<i8").view(np.uint8).reshape(len(arrays), -1, 8).transpose(0, 2, 1)
-    return bytes([len(arrays)]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress each byte plane of each array by itself, so that small numbers take little room.
+
+    Negative numbers are taken for hashes, which do not compress: they leave a 0 and follow as they are.
+    """
+    matrix = np.array(arrays, "<i8")
+    shifted = np.maximum(matrix, -1).view("<u8") + 1
+    widths = [(int(row.max(initial=0)).bit_length() + 7) // 8 for row in shifted]
+    parts = [struct.pack(_HEADER, *matrix.shape), bytes(widths)]
+    stream = zstandard.ZstdCompressor(1).compressobj(sum(widths) * matrix.shape[1])
+    for row, width in zip(shifted, widths):
+        for plane in range(width):
+            parts += [stream.compress(row.view(np.uint8)[plane::8].copy()), stream.flush(_END_OF_BLOCK)]
+    return b"".join([*parts, stream.flush(), matrix[matrix < 0].tobytes()])
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The arrays given to :func:`pack`, as the rows of a matrix."""
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], 8, -1)
-    return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0]
+    (rows, length), stream = struct.unpack_from(_HEADER, data), zstandard.ZstdDecompressor().decompressobj()
+    widths, matrix = data[_HEADER_BYTES :][:rows], np.zeros((rows, length), "<i8")
+    planes = iter(np.frombuffer(stream.decompress(data[_HEADER_BYTES + rows :]), np.uint8).reshape(sum(widths), length))
+    for row, width in zip(matrix, widths):
+        for plane in range(width):
+            row.view(np.uint8)[plane::8] = next(planes)
+    matrix -= 1
+    matrix[matrix < 0] = np.frombuffer(stream.unused_data, "<i8")
+    return matrix
 
 
 def to_parcels(keys: np.ndarray, *arrays: np.ndarray, name: str = "data") -> dict:
