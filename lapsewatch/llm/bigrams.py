@@ -7,17 +7,16 @@ about its words. Neither the pairs nor the vocabulary are ever in one place.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.parcels import PARCEL, gathered, joined, map_parcels, to_parcels
-from lapsewatch.llm.text import Words, map_texts, run_starts
+from lapsewatch.llm.parcels import PARCEL, gathered, map_parcels, to_parcels
+from lapsewatch.llm.text import Words, map_texts, positions, run_starts
 from lapsewatch.sources.storage import materialize
 
 # A word with at least this share of the tokens gets a short code; the share bounds their number.
@@ -139,31 +138,6 @@ def answer(blocks: Sequence[DataFrame], questions: DataFrame, describe: Callable
     return map_parcels([*blocks, questions], reply, PARCEL)
 
 
-def summed(matrices: Iterable[np.ndarray], keys: int, rows: int, portion: int) -> np.ndarray:
-    """One column for each distinct value of the first ``keys`` rows, in order, with the other rows summed."""
-    held = joined([], rows)
-    for arrived in gathered(matrices, portion):
-        held, key = joined([held, arrived], rows), 0
-        for distinct, places in map(factorize, held[:keys]):
-            key = key * len(distinct) + places
-        order = np.argsort(key)
-        first = run_starts(key[order])
-        held = np.vstack([held[:keys, order[first]], np.add.reduceat(held[keys:, order], first, axis=1)])
-    return held
-
-
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and the place of each value among them."""
-    coded = pa.array(values).dictionary_encode()
-    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[coded.indices.to_numpy()]
-
-
-def positions(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value is among some distinct ones, or -1."""
-    return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, lower=True)
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END), words.counts + 1

@@ -7,23 +7,28 @@ blocks draw their words' weights, the cells seat their customers anew, and the b
 and seat the parent's customers. Only a few totals come back from it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import seating
-from lapsewatch.llm.bigrams import Grid, answer, factorize, plan_grid, positions, summed
-from lapsewatch.llm.parcels import PARCEL, gathered, joined, map_parcels, pack, parcels_in
+from lapsewatch.llm.bigrams import Grid, answer, plan_grid
+from lapsewatch.llm.parcels import PARCEL, gathered, joined, map_parcels, pack, parcels_in, summed, to_shards
+from lapsewatch.llm.text import factorize, positions
 from lapsewatch.sources.storage import materialize, small_table
 
 # The scoring of this many of the fullest cells can be spread over further tasks.
 HOT_CELLS = 1 << 16
 
-_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+# A document's part in a cell travels as a whole number of these units, which add up in any order.
+_BASE_UNIT = -(2.0**-34)
+_SCORE_UNIT = -(2.0**-24)
 
 
 class Prior(NamedTuple):
@@ -86,9 +91,10 @@ class LanguageModel:
         hot, step = small_table(docs.sparkSession, salts.items(), "key bigint, salts bigint"), self.grid.side**2
         copies = f"explode(sequence(key, key + {step} * (coalesce(salts, 1) - 1), {step})) AS key"
         model = [part.join(F.broadcast(hot), "key", "left").selectExpr(copies, "data") for part in model]
-        schema = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "bigint", **_SUMS}.items())
-        parts = map_parcels([*model, self.grid.tokens(texts, salts)], self._cell_scorer(), schema)
-        scored = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        shards = max(self.grid.side, 32 * texts.count() // self.grid.task_tokens)
+        parts = map_parcels([*model, self.grid.tokens(texts, salts)], self._cell_scorer(shards), PARCEL)
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        scored = map_parcels([parts], partial(_add_up_documents, self.grid.task_tokens // 4), schema)
         return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
     def _look_ahead(self, texts: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -105,7 +111,8 @@ class LanguageModel:
         hot = cells.select("key", "salts").where("salts > 1").orderBy(F.desc("salts"), "key").limit(HOT_CELLS)
         return parcels_in(cells, "questions"), dict(hot.collect())
 
-    def _cell_scorer(self):
+    def _cell_scorer(self, shards: int) -> Callable[..., Iterator[dict]]:
+        """A function that scores a cell's tokens, and sends each document's sums to one of the ``shards``."""
         prior, portion, choices = self.prior, self.grid.task_tokens // 4, self.vocabulary_size + 1
         totals, base_total = [sample.totals for sample in self.samples], self.train_tokens + choices
 
@@ -113,9 +120,11 @@ class LanguageModel:
             # A last column of zeros stands for unknown words and for unseen pairs.
             known = joined(answers, 2 + 3 * len(totals))
             codes, (counts, *seatings) = known[0], np.pad(known[1:], ((0, 0), (0, 1)))
-            single, repeated = joined(single, 2), joined(repeated, 3)
-            context, word = (positions(row, codes) for row in np.hstack([single, repeated[:2]]))
-            pair_keys = np.where((context < 0) | (word < 0), -1, (context + 1) * len(counts) + word + 1)
+            single, repeated, find_word = joined(single, 2), joined(repeated, 3), pd.Index(codes).get_indexer
+            context, word = map(find_word, np.hstack([single, repeated[:2]]))
+            unasked = -1 - np.arange(len(word))
+            keys = np.where((context < 0) | (word < 0), unasked, (context + 1) * len(counts) + word + 1)
+            find_pair = pd.Index(keys).get_indexer
             ones = np.ones(single.shape[1], np.int64)
             customers = np.concatenate([ones, repeated[2], [0]])
             own, escapes, parents = np.zeros(len(customers)), [], []
@@ -126,17 +135,13 @@ class LanguageModel:
                 escapes.append((total.strength + prior.discount * tables) / (total.strength + counts))
                 parents.append(_parent_probabilities(parent_customers, parent_tables, prior, total, choices))
             for contexts, words, owners in gathered(others[-1], portion):
-                context, word = positions(np.append(contexts, words), codes).reshape(2, -1)
-                pair = positions((context + 1) * len(counts) + word + 1, pair_keys)
-                mass = own[pair] + sum(escape[context] * parent[word] for escape, parent in zip(escapes, parents))
+                context, word = find_word(contexts), find_word(words)
+                mass = own[find_pair((context + 1) * len(counts) + word + 1)]
+                mass += sum(escape[context] * parent[word] for escape, parent in zip(escapes, parents))
+                base, score = np.log10((counts + 1) / base_total)[word], np.log10(mass / len(totals))
                 ids, owner = factorize(owners)
-                yield {
-                    "doc_id": ids,
-                    "n_tokens": np.bincount(owner),
-                    "n_known": np.bincount(owner[word >= 0], minlength=len(ids)),
-                    "base_score": np.bincount(owner, np.log10((counts[word] + 1) / base_total)),
-                    "score": np.bincount(owner, np.log10(mass / len(totals))),
-                }
+                sums = [np.bincount(owner, terms) for terms in (None, word < 0, base / _BASE_UNIT, score / _SCORE_UNIT)]
+                yield to_shards(shards, ids, *np.rint(sums).astype(np.int64))
 
         return score_cell
 
@@ -256,6 +261,12 @@ class _Chain:
         return Seating(None if seated is None else parcels_in(seated, "tables"), parcels_in(blocks, "data"), totals)
 
 
+def _add_up_documents(portion: int, _: int, parts: Iterator[np.ndarray]) -> Iterator[dict]:
+    ids, tokens, unknown, base, score = summed(parts, 1, 5, portion)
+    counts = {"doc_id": ids, "n_tokens": tokens, "n_known": tokens - unknown}
+    yield counts | {"base_score": base * _BASE_UNIT, "score": score * _SCORE_UNIT}
+
+
 def _parent_probabilities(
     customers: np.ndarray, tables: np.ndarray, prior: Prior, totals: Totals, choices: int
 ) -> np.ndarray:

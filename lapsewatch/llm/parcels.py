@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.llm.text import run_starts
+from lapsewatch.llm.text import factorize, run_starts, scramble
 from lapsewatch.operators.reshape import union_rows
 
 PARCEL = "key bigint, data binary"
@@ -62,6 +62,13 @@ def to_parcels(keys: np.ndarray, *arrays: np.ndarray, name: str = "data") -> dic
     return {"key": pa.array(keys[starts], pa.int64()), name: pa.array(data, pa.binary())}
 
 
+def to_shards(shards: int, ids: np.ndarray, *values: np.ndarray) -> dict:
+    """Parcels that take each id's values to the one of several shards that adds them up."""
+    keys = (scramble(ids.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(keys, kind="stable")
+    return to_parcels(keys[order], *(array[order] for array in (ids, *values)))
+
+
 def parcels_in(df: DataFrame, name: str) -> DataFrame:
     """The parcels in one column of a frame that holds several kinds."""
     return df.select("key", F.col(name).alias("data")).where("data IS NOT NULL")
@@ -85,6 +92,19 @@ def gathered(matrices: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarra
         yield np.concatenate(waiting, axis=-1)
 
 
+def summed(matrices: Iterable[np.ndarray], keys: int, rows: int, portion: int) -> np.ndarray:
+    """One column for each distinct value of the first ``keys`` rows, in order, with the other rows summed."""
+    held = joined([], rows)
+    for arrived in gathered(matrices, portion):
+        held, key = joined([held, arrived], rows), 0
+        for distinct, places in map(factorize, held[:keys]):
+            key = key * len(distinct) + places
+        order = np.argsort(key)
+        first = run_starts(key[order])
+        held = np.vstack([held[:keys, order[first]], np.add.reduceat(held[keys:, order], first, axis=1)])
+    return held
+
+
 def map_parcels(frames: Sequence[DataFrame], function: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
     """Group frames of parcels by key, and let ``function`` yield columns; those it omits are null.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.descent import descend
 from lapsewatch.llm.frames import draw_examples
-from lapsewatch.llm.text import Words, byte_set, list_array, per_text
+from lapsewatch.llm.text import Words, byte_set, list_array, per_text, positions
 from lapsewatch.sources.storage import materialize
 
 # The terms of a text are its lower-cased words without punctuation, and their stems of this length.
@@ -107,7 +107,7 @@ def densities(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     A text counts as a hundred words at least, so that one word cannot weigh without limit.
     """
     words, found = _terms(texts)
-    columns = pc.index_in(found.ravel(), pa.array(terms)).fill_null(-1).to_numpy()
+    columns = positions(found.ravel(), terms)
     hits = np.flatnonzero(columns >= 0)
     counts = np.bincount(words.owners[hits // 2] * len(terms) + columns[hits], minlength=len(texts) * len(terms))
     per_hundred = 100 * counts.reshape(len(texts), len(terms)) / np.maximum(words.counts, 100)[:, None]
