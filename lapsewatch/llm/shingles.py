@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.parcels import PARCEL, gathered, map_parcels, to_parcels
+from lapsewatch.llm.parcels import PARCEL, gathered, map_parcels, summed, to_parcels, to_shards
 from lapsewatch.llm.text import Words, list_array, map_texts, per_text, ranges, run_starts, scramble, struct_array
 
 # How many shingles a task sorts at a time.
 TASK_SHINGLES = 1 << 20
 
+# A document sends a shingle at least, so this bounds the documents whose counts one task adds up.
+_BUCKETS_PER_SHARD = 4
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of each text's distinct shingles, and their hashes, sorted within each text.
@@ -76,12 +79,13 @@ def count_private_shingles(docs: DataFrame, width: int, ratio: Fraction, total:
         held = np.zeros((3, 0), np.int64)
         for arrived in gathered(parcels, 2 * TASK_SHINGLES):
             held = _combine(*np.concatenate([held, arrived], axis=1))
-        owners, private = np.unique(held[1, held[2] == 0], return_counts=True)
-        yield {"doc_id": owners, "private": private}
+        yield to_shards(-(-buckets // _BUCKETS_PER_SHARD), *np.unique(held[1, held[2] == 0], return_counts=True))
+
+    def add_up(_: int, parcels: Iterator[np.ndarray]) -> Iterator[dict]:
+        yield dict(zip(("doc_id", "private"), summed(parcels, 1, 2, TASK_SHINGLES)))
 
-    sent = map_texts(docs.select("doc_id", "text"), send, PARCEL)
-    counted = map_parcels([sent], count, "doc_id bigint, private bigint")
-    return counted.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    counted = map_parcels([map_texts(docs.select("doc_id", "text"), send, PARCEL)], count, PARCEL)
+    return map_parcels([counted], add_up, "doc_id bigint, private bigint")
 
 
 def _combine(keys: np.ndarray, owners: np.ndarray, shared: np.ndarray) -> np.ndarray:
