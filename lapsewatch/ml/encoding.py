@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.sql import column, constant, finite, quote
 from lapsewatch.ml.preprocessing import UNSCALED, Levels, Scaling, learn_levels, learn_scalings
+from lapsewatch.operators.columns import computed_once
+from lapsewatch.operators.reshape import join_group_facts
 from lapsewatch.schema import CATEGORIES, NUMERIC_INPUTS
 from lapsewatch.session import concurrently
+from lapsewatch.sources.storage import small_table
+
+# A category with more levels is looked up by a join instead of being searched for in a literal.
+LITERAL_LEVELS = 64
 
 
 class Inputs(NamedTuple):
@@ -25,6 +31,13 @@ class Inputs(NamedTuple):
     passthrough: Sequence[str] = ()
 
 
+class Design(NamedTuple):
+    """Encoded rows, sparse in the widest category: which of its indicators is set, or -1, and all other inputs."""
+
+    levels: np.ndarray
+    x: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoding:
     """Indicators named ``column=value``, followed by the scaled numbers under their own names.
@@ -49,11 +62,32 @@ class Encoding:
     def names(self) -> list[str]:
         return [name if value is None else f"{name}={value}" for name, value in self.inputs]
 
-    def code(self, name: str) -> Column:
-        """Which of a category column's indicators is set, counting from 1; 0 for none."""
-        fill, kept = self.levels[name]
-        position = F.array_position(constant(list(kept), "array<string>"), F.coalesce(column(name), F.lit(fill)))
-        return F.coalesce(position.cast("int"), F.lit(0))
+    @property
+    def widest(self) -> str | None:
+        """The category with the most levels."""
+        return max(self.levels, key=lambda name: len(self.levels[name].kept), default=None)
+
+    @property
+    def in_widest(self) -> np.ndarray:
+        """Which inputs are indicators of the widest category."""
+        widest = self.widest
+        return np.array([name == widest for name, _ in self.inputs], bool)
+
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """Add ``_codes``: for each category, the number of the input that it sets, or -1."""
+        codes, start, coded = [], 0, df
+        for place, (name, (fill, kept)) in enumerate(self.levels.items()):
+            value = F.coalesce(column(name), F.lit(fill))
+            if len(kept) <= LITERAL_LEVELS:
+                position = F.array_position(constant(list(kept), "array<string>"), value)
+                code = constant([None, *range(start, start + len(kept))], "array<int>")[position]
+            else:
+                table = small_table(df.sparkSession, enumerate(kept, start), f"_code{place} int, level_ string")
+                coded = join_group_facts(coded.withColumn("level_", value), table, ["level_"], "left")
+                code = F.col(f"_code{place}")
+            codes.append(F.coalesce(code, F.lit(-1)))
+            start += len(kept)
+        return coded.select(*map(quote, df.columns), F.array(*codes).cast("array<int>").alias("_codes"))
 
     def input(self, index: int) -> Column:
         """One input's value."""
@@ -64,24 +98,27 @@ class Encoding:
 
     def with_vector(self, df: DataFrame, out: str) -> DataFrame:
         """Add all inputs as one array; a missing number is a null element."""
-        coded, values = self._expressions(df)
-        return coded.selectExpr(*map(quote, df.columns), f"array({', '.join(values)}) AS {quote(out)}")
+        vector = f"transform(sequence(0, {len(self.inputs) - 1}), input_no -> {self._input_value()}) AS {quote(out)}"
+        return computed_once(self._sparse(df), ["_codes", "_numbers"]).selectExpr(*map(quote, df.columns), vector)
 
     def means(self, df: DataFrame) -> list[float]:
         """Each input's mean over a frame; 0 without any value."""
-        coded, values = self._expressions(df)
-        return list(coded.selectExpr(*(f"coalesce(avg({value}), 0D)" for value in values)).first())
-
-    def _expressions(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The frame with each category looked up once, and SQL over it for every input."""
-        codes = {f"_code{index}": name for index, name in enumerate(self.levels)}
-        indicators = [
-            f"DOUBLE({code} = {level + 1})"
-            for code, name in codes.items()
-            for level in range(len(self.levels[name].kept))
-        ]
-        numbers = [scaling.sql(name) for name, scaling in self.scalings.items()]
-        return df.withColumns({code: self.code(name) for code, name in codes.items()}), indicators + numbers
+        sparse, numbers = self._sparse(df), range(len(self.scalings))
+        totals = sparse.selectExpr("count(*)", *(f"coalesce(avg(_numbers[{place}]), 0D)" for place in numbers))
+        counted = sparse.select(F.explode("_codes").alias("code")).groupBy("code").count()
+        (n, *means), counts = concurrently(df.sparkSession, [totals.first, counted.collect if self.levels else list])
+        shares = {code: count / n for code, count in counts}
+        return [shares.get(code, 0.0) for code in range(len(self.inputs) - len(numbers))] + means
+
+    def _sparse(self, df: DataFrame) -> DataFrame:
+        """The frame with ``_codes`` and the scaled ``_numbers``, whose size does not depend on the levels."""
+        numbers = ", ".join(scaling.sql(name) for name, scaling in self.scalings.items())
+        return self.with_codes(df).withColumn("_numbers", F.expr(f"CAST(array({numbers}) AS array<double>)"))
+
+    def _input_value(self) -> str:
+        """SQL over :meth:`_sparse` rows for the value of input ``input_no``."""
+        first = len(self.inputs) - len(self.scalings)
+        return f"IF(input_no < {first}, DOUBLE(array_contains(_codes, input_no)), _numbers[input_no - {first}])"
 
     def is_complete(self) -> Column:
         """True where no numeric input is missing."""
@@ -91,10 +128,8 @@ class Encoding:
         """All inputs of a batch of rows inside a task; a missing number is not finite."""
         encoded = np.zeros((batch.num_rows, len(self.inputs)), order="F")
         start = 0
-        for name, (fill, kept) in self.levels.items():
-            values = batch[name]
-            codes = pc.index_in(values.fill_null(pa.scalar(fill, values.type)), pa.array(kept, values.type))
-            codes = codes.fill_null(-1).to_numpy()
+        for name, (_, kept) in self.levels.items():
+            codes = self.level_numbers(batch, name)
             rows = np.flatnonzero(codes >= 0)
             encoded[rows, start + codes[rows]] = 1
             start += len(kept)
@@ -103,12 +138,25 @@ class Encoding:
             encoded[:, index] = np.nan if center is None else (values - center) / spread
         return encoded
 
+    def design(self, batch: pa.RecordBatch) -> Design:
+        """:meth:`matrix` without a column for each level of the widest category."""
+        widest = self.widest
+        narrow = Encoding({name: levels for name, levels in self.levels.items() if name != widest}, self.scalings)
+        return Design(self.level_numbers(batch, widest), narrow.matrix(batch))
+
+    def level_numbers(self, batch: pa.RecordBatch, name: str | None) -> np.ndarray:
+        """Which of a category's indicators each row of a batch sets, or -1."""
+        if name is None:
+            return np.full(batch.num_rows, -1)
+        values, (fill, kept) = batch[name], self.levels[name]
+        found = pc.index_in(values.fill_null(pa.scalar(fill, values.type)), pa.array(kept, values.type))
+        return found.fill_null(-1).to_numpy()
+
     def to_long(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Rows ``(*keep, input_no, input_name, input_value)``, zeros included."""
-        vectors = self.with_vector(df, "_vector")
-        values = vectors.selectExpr(*map(quote, keep), "posexplode_outer(_vector) AS (input_no, input_value)")
-        name = constant(self.names, "array<string>")[F.col("input_no")].alias("input_name")
-        return values.select(*map(quote, keep), "input_no", name, "input_value")
+        inputs = F.posexplode_outer(constant(self.names, "array<string>")).alias("input_no", "input_name")
+        long = self._sparse(df).select(*map(quote, keep), "_codes", "_numbers", inputs)
+        return long.selectExpr(*map(quote, keep), "input_no", "input_name", f"{self._input_value()} AS input_value")
 
 
 def learn_encoding(df: DataFrame, inputs: Inputs = Inputs(), scaler: str = "minmax") -> Encoding:

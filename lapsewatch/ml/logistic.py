@@ -3,17 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import sigmoid
 from lapsewatch.functions.sql import constant, double
 from lapsewatch.ml.base import Fit, RiskModel
-from lapsewatch.ml.encoding import Encoding
-from lapsewatch.ml.newton import Lasso, Terms, minimize, softplus
+from lapsewatch.ml.encoding import Design, Encoding
+from lapsewatch.ml.newton import Hessian, Lasso, Shape, Terms, minimize, softplus
 from lapsewatch.ml.preprocessing import UNSCALED
 from lapsewatch.ml.scans import Solver
 
@@ -22,7 +21,7 @@ TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class LogisticModel(RiskModel):
-    """A weight per encoded input. Scoring is a plain column expression, on streams too.
+    """A weight per encoded input. Scoring stays in built-in functions.
 
     ``objective`` is the minimised quantity, if the weights were fitted. ``decimals`` cuts the
     margin short, so that shoppers whose margins are equal on paper tie exactly.
@@ -41,23 +40,21 @@ class LogisticModel(RiskModel):
         """A model with given weights on unscaled numeric columns."""
         return cls(Encoding({}, dict.fromkeys(weights, UNSCALED)), list(weights.values()), intercept, None, decimals)
 
-    def margin(self) -> Column:
-        """The log-odds of decline."""
-        weights, encoding = iter(self.weights), self.encoding
-        lookups = [
-            constant([0, *islice(weights, len(levels.kept))], "array<double>")[encoding.code(name)]
-            for name, levels in encoding.levels.items()
-        ]
-        products = [f"{double(next(weights))} * {scaling.sql(name)}" for name, scaling in encoding.scalings.items()]
-        margin = sum(lookups, F.expr(" + ".join([double(self.intercept), *products])))
-        return margin if self.decimals is None else F.round(margin, self.decimals)
-
-    def margins(self, x: np.ndarray) -> np.ndarray:
-        """:meth:`margin` of encoded rows inside a task."""
-        return x @ self.weights + self.intercept
+    def margins(self, design: Design) -> np.ndarray:
+        """The log-odds of decline of encoded rows inside a task."""
+        weights, in_widest = np.array(self.weights), self.encoding.in_widest
+        return np.append(weights[in_widest], 0)[design.levels] + design.x @ weights[~in_widest] + self.intercept
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("margin", self.margin()).withColumn("risk", sigmoid(F.col("margin")))
+        encoding, first = self.encoding, len(self.weights) - len(self.encoding.scalings)
+        by_code = constant([0, *self.weights[:first]], "array<double>")
+        lookups = [by_code[F.col("_codes")[place] + 1] for place in range(len(encoding.levels))]
+        scaled = (scaling.sql(name) for name, scaling in encoding.scalings.items())
+        products = [f"{double(weight)} * {value}" for weight, value in zip(self.weights[first:], scaled)]
+        margin = sum(lookups, F.expr(" + ".join([double(self.intercept), *products])))
+        margin = margin if self.decimals is None else F.round(margin, self.decimals)
+        scored = encoding.with_codes(df).withColumn("margin", margin).drop("_codes")
+        return scored.withColumn("risk", sigmoid(F.col("margin")))
 
 
 def logistic_solver(fit: Fit) -> Solver[LogisticModel]:
@@ -65,16 +62,22 @@ def logistic_solver(fit: Fit) -> Solver[LogisticModel]:
 
     The intercept is not penalised.
     """
-    start = np.zeros(len(fit.encoding.inputs) + 1)
-    best = yield from minimize(partial(_terms, fit.candidate.loss_weight), Lasso(1e-10), start, TOLERANCE)
-    return LogisticModel(fit.encoding, best.weights[:-1].tolist(), float(best.weights[-1]), best.objective)
-
-
-def _terms(c: float, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    signs = np.where(y, -1.0, 1.0)
-    loss, slope, curvature = softplus(signs * (x @ weights[:-1] + weights[-1]))
+    in_widest = fit.encoding.in_widest
+    shape = Shape(in_widest.sum(), 1, np.sum(~in_widest) + 1)
+    terms = partial(_terms, shape, fit.candidate.loss_weight)
+    best = yield from minimize(terms, Lasso(1e-10), shape, np.zeros(shape.size), TOLERANCE)
+    weights = np.empty(len(in_widest))
+    weights[in_widest], weights[~in_widest] = np.split(best.weights[:-1], [shape.levels])
+    return LogisticModel(fit.encoding, weights.tolist(), float(best.weights[-1]), best.objective)
+
+
+def _terms(shape: Shape, c: float, weights: np.ndarray, design: Design, y: np.ndarray) -> np.ndarray:
+    (levels, x), (by_level, shared), signs = design, shape.split(weights), np.where(y, -1.0, 1.0)
+    loss, slope, curvature = softplus(signs * (np.append(by_level, 0)[levels] + x @ shared[:-1] + shared[-1]))
     slope *= signs
-    weighted = np.empty((len(x), len(weights)), order="F")
+    gradient = np.concatenate([np.bincount(levels + 1, slope, shape.levels + 1)[1:], slope @ x, [slope.sum()]])
+    weighted, hessian = np.empty((len(x), shape.shared), order="F"), Hessian.zeros(shape)
     weighted[:, -1] = np.sqrt(curvature)
     np.multiply(x, weighted[:, -1:], out=weighted[:, :-1])
-    return c * Terms(loss.sum(), np.append(slope @ x, slope.sum()), weighted.T @ weighted).flat()
+    hessian.add_rows(levels, weighted[:, -1:], weighted)
+    return c * Terms(loss.sum(), gradient, hessian).flat()

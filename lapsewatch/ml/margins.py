@@ -1,7 +1,6 @@
 """Training and validating the two families whose output is a margin: logistic and kernel."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +10,14 @@ from lapsewatch.ml.base import Fit, training_columns
 from lapsewatch.ml.logistic import LogisticModel, logistic_solver
 from lapsewatch.ml.scans import solve_together
 from lapsewatch.ml.svm import SvmModel, svm_solver
-from lapsewatch.ml.wide import fit_wide, is_wide
 from lapsewatch.schema import LABEL
-from lapsewatch.session import concurrently
 
 _SOLVERS = {"logistic": logistic_solver, "svm": svm_solver}
 
 
 def fit_margin_models(rows: DataFrame, fits: Sequence[Fit]) -> list[LogisticModel | SvmModel]:
-    """One model per fit. All but the very wide ones share their scans."""
-    wide = {index: fit for index, fit in enumerate(fits) if is_wide(fit)}
-    narrow = {index: fit for index, fit in enumerate(fits) if index not in wide}
-    models = dict(zip(wide, concurrently(rows.sparkSession, [partial(fit_wide, rows, fit) for fit in wide.values()])))
-    if narrow:
-        solvers = [_SOLVERS[fit.candidate.family](fit) for fit in narrow.values()]
-        models.update(zip(narrow, solve_together(rows, list(narrow.values()), solvers)))
-    return [models[index] for index in range(len(fits))]
+    """One model per fit, all from the same scans."""
+    return solve_together(rows, fits, [_SOLVERS[fit.candidate.family](fit) for fit in fits])
 
 
 def held_out_margins(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -40,7 +31,7 @@ def held_out_margins(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
             for fold, models in models_by_fold.items():
                 part = batch.filter(batch["fold"].to_numpy() == fold)
                 for index, model in models.items():
-                    margins = model.margins(model.encoding.matrix(part))
+                    margins = model.margins(model.encoding.design(part))
                     yield pa.record_batch({"fit": np.full(len(part), index), LABEL: part[LABEL], "score": margins})
 
     return training_columns(rows, fits).mapInArrow(score, f"fit bigint, {LABEL} boolean, score double")

@@ -16,6 +16,8 @@ from lapsewatch.operators.reshape import join_features
 from lapsewatch.schema import KEY, LABEL
 from lapsewatch.sources.storage import materialize
 
+RECALL_SAMPLE = 2_000
+
 
 @dataclass(frozen=True)
 class NeighborModel(RiskModel):
@@ -25,10 +27,15 @@ class NeighborModel(RiskModel):
     k: int
     examples: DataFrame
 
-    def neighbors(self, df: DataFrame, reach: float = 1.0) -> DataFrame:
-        """Rows ``(id, place, neighbor_id, label, distance)`` for raw rows with unique ids."""
+    def neighbors(self, df: DataFrame, probes: int | None = None) -> DataFrame:
+        """Rows ``(id, place, neighbor_id, label, distance, probe)`` for raw rows with unique ids."""
         complete = df.where(self.encoding.is_complete()).select(KEY, *map(quote, self.encoding.columns))
-        return self._search(self._points(complete), reach)
+        return self._search(self._points(complete), probes)
+
+    def probes_for(self, recall: float, df: DataFrame, sample: int = RECALL_SAMPLE) -> int:
+        """The fewest ``probes`` that find this share of the true neighbours of a random sample of rows."""
+        drawn = df.orderBy(F.xxhash64(KEY)).limit(sample)
+        return int(self.neighbors(drawn).agg(F.ceil(F.percentile("probe", recall))).first()[0] or 0)
 
     def risk_at(self, points: DataFrame) -> DataFrame:
         """Rows ``(id, risk)`` for rows ``(id, point)`` of encoded inputs."""
@@ -43,9 +50,9 @@ class NeighborModel(RiskModel):
         encoding = self.encoding
         return Points(rows, lambda batch: [(batch, encoding.matrix(batch))])
 
-    def _search(self, queries: Points, reach: float = 1.0) -> DataFrame:
+    def _search(self, queries: Points, probes: int | None = None) -> DataFrame:
         known = self._points(self.examples.withColumnRenamed(LABEL, "label"))
-        return nearest_neighbors(known, queries, self.k, reach).drop("space")
+        return nearest_neighbors(known, queries, self.k, probes).drop("space")
 
 
 def _vote(nearest: DataFrame) -> DataFrame:

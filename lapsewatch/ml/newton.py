@@ -1,13 +1,16 @@
 """Newton's method for penalised linear classifiers.
 
-On a cluster a fit costs what its scans cost. With few inputs the whole Hessian can be summed in
-the same scan as the gradient. Newton's method then needs five to twelve scans, shared among all
-models of a search, where the solvers of ``pyspark.ml`` need twenty to a hundred for each model.
+On a cluster a fit costs what its scans cost. The Hessian can be summed in the same scan as the
+gradient. Newton's method then needs five to twelve scans, shared among all models of a search,
+where the solvers of ``pyspark.ml`` need twenty to a hundred for each model. The levels of a category
+exclude each other, so the Hessian's size is linear in those of the widest category, and one method
+with one stopping rule serves any number of them.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,20 +22,84 @@ SUFFICIENT_DECREASE = 1e-4
 SMALLEST_STEP = 1e-9
 
 
+class Shape(NamedTuple):
+    """The weights: ``own`` for each of the widest category's ``levels``, then ``shared`` ones, the intercept last."""
+
+    levels: int
+    own: int
+    shared: int
+
+    @property
+    def size(self) -> int:
+        return self.levels * self.own + self.shared
+
+    def split(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each level, and the shared part."""
+        return vector[: -self.shared].reshape(self.levels, self.own), vector[-self.shared :]
+
+
+class Hessian(NamedTuple):
+    """A symmetric matrix that is zero between levels: each level by itself, by the shared weights, and these."""
+
+    blocks: np.ndarray
+    edges: np.ndarray
+    corner: np.ndarray
+
+    @classmethod
+    def zeros(cls, shape: Shape) -> "Hessian":
+        return cls(np.zeros((*shape[:2], shape.own)), np.zeros(shape), np.zeros((shape.shared, shape.shared)))
+
+    def add_rows(self, levels: np.ndarray, own: np.ndarray, shared: np.ndarray) -> None:
+        """Add the outer products of rows that are sorted by level; level -1 has no weights of its own."""
+        self.corner[:] += shared.T @ shared
+        for start, stop in pairwise([*np.flatnonzero(np.diff(levels, prepend=-1)), len(levels)]):
+            self.blocks[levels[start]] += own[start:stop].T @ own[start:stop]
+            self.edges[levels[start]] += own[start:stop].T @ shared[start:stop]
+
+    def damped(self, damping: float, extra: np.ndarray) -> "Hessian":
+        """With the diagonal raised by ``extra``, and by ``damping`` times itself plus one."""
+
+        def raised(squares: np.ndarray, by: np.ndarray) -> np.ndarray:
+            return squares + np.eye(squares.shape[-1]) * (damping * (squares + 1) + by[..., None])
+
+        own, shared = Shape(*self.edges.shape).split(extra)
+        return Hessian(raised(self.blocks, own), self.edges, raised(self.corner, shared))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        own, shared = Shape(*self.edges.shape).split(vector)
+        by_level = np.einsum("lij,lj->li", self.blocks, own) + self.edges @ shared
+        return np.append(by_level, np.tensordot(own, self.edges) + self.corner @ shared)
+
+    def solve(self, vector: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Solve the equations of the ``free`` weights, the others being zero, by eliminating the levels."""
+        shape = Shape(*self.edges.shape)
+        (own, shared), (own_free, shared_free) = shape.split(vector * free), shape.split(free)
+        blocks = np.where(own_free[:, :, None] & own_free[:, None], self.blocks, np.eye(shape.own))
+        corner = np.where(shared_free[:, None] & shared_free, self.corner, np.eye(shape.shared))
+        edges = self.edges * (own_free[:, :, None] & shared_free)
+        solved = np.linalg.inv(blocks) @ np.dstack([edges, own])
+        reduced = np.column_stack([corner, shared]) - np.tensordot(edges, solved, ((0, 1), (0, 1)))
+        found = np.linalg.solve(reduced[:, :-1], reduced[:, -1])
+        return np.append(solved[..., -1] - solved[..., :-1] @ found, found)
+
+
 class Terms(NamedTuple):
-    """A loss summed over rows, with its derivatives. The last weight is the intercept."""
+    """A loss summed over rows, with its derivatives."""
 
     loss: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    hessian: Hessian
     smoothing_gap: float = 0.0
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([[self.loss, self.smoothing_gap], self.gradient, self.hessian.ravel()])
+        return np.concatenate([[self.loss, self.smoothing_gap], self.gradient, *map(np.ravel, self.hessian)])
 
     @classmethod
-    def from_flat(cls, flat: np.ndarray, size: int) -> "Terms":
-        return cls(float(flat[0]), flat[2 : 2 + size], flat[2 + size :].reshape(size, size), float(flat[1]))
+    def from_flat(cls, flat: np.ndarray, shape: Shape) -> "Terms":
+        empty = Hessian.zeros(shape)
+        (loss, gap), gradient, *parts = np.split(flat, np.cumsum([2, shape.size, empty.blocks.size, empty.edges.size]))
+        hessian = Hessian(*(part.reshape(like.shape) for part, like in zip(parts, empty)))
+        return cls(float(loss), gradient, hessian, float(gap))
 
 
 class Optimum(NamedTuple):
@@ -63,8 +130,8 @@ class Ridge:
     def target(self, weights: np.ndarray, terms: Terms) -> np.ndarray:
         """The minimum of the loss's quadratic model plus the penalty."""
         penalised = np.append(np.ones(len(weights) - 1), 0)
-        curvature = _damped(terms.hessian, self.damping) + np.diag(penalised)
-        return weights - np.linalg.solve(curvature, terms.gradient + penalised * weights)
+        curvature = terms.hessian.damped(self.damping, penalised)
+        return weights - curvature.solve(terms.gradient + penalised * weights, np.ones(len(weights), bool))
 
 
 @dataclass(frozen=True)
@@ -79,24 +146,29 @@ class Lasso:
     def target(self, weights: np.ndarray, terms: Terms) -> np.ndarray:
         """The minimum of the loss's quadratic model plus the penalty, by an active-set search.
 
-        With the signs fixed the problem is a linear system. A weight that would change sign is
-        set to zero, and once none does, the zero weights whose slope beats the penalty are set free.
+        With the signs fixed the problem is a linear system. Weights that would change sign are set
+        to zero, all at once if that pays and else the first of them. Once none does, the zero weights
+        whose slope beats the penalty are set free.
         """
-        curvature = _damped(terms.hessian, self.damping)
-        pull = curvature @ weights - terms.gradient
-        point, signs = weights.copy(), np.append(np.sign(weights[:-1]), 0)
+        curvature = terms.hessian.damped(self.damping, np.zeros(len(weights)))
+        pull = curvature.times(weights) - terms.gradient
+
+        def model(point: np.ndarray) -> float:
+            return point @ (curvature.times(point) / 2 - pull) + self.value(point)
+
+        point, signs = weights, np.append(np.sign(weights[:-1]), 0)
         for _ in range(10 * len(weights)):
-            free = np.append(np.flatnonzero(signs), len(weights) - 1)
-            best = np.zeros_like(point)
-            best[free] = np.linalg.solve(curvature[free][:, free], pull[free] - signs[free])
+            free = np.append(signs[:-1] != 0, True)
+            best = curvature.solve(pull - signs, free)
             if (crossing := np.flatnonzero(best * signs < 0)).size:
                 shares = point[crossing] / (point[crossing] - best[crossing])
-                point += shares.min() * (best - point)
+                point = point + shares.min() * (best - point)
+                best[crossing] = 0
                 first = crossing[shares == shares.min()]
-                point[first] = signs[first] = 0
+                point, stopped = (best, crossing) if model(best) < model(point) else (point, first)
+                point[stopped] = signs[stopped] = 0
                 continue
-            point, slope = best, curvature @ best - pull
-            slope[free] = 0
+            point, slope = best, np.where(free, 0, curvature.times(best) - pull)
             pulled = np.abs(slope) > 1 + 1e-6
             if not pulled.any():
                 break
@@ -104,12 +176,8 @@ class Lasso:
         return point
 
 
-def _damped(hessian: np.ndarray, damping: float) -> np.ndarray:
-    return hessian + np.diag(damping * (np.diag(hessian) + 1))
-
-
 def minimize(
-    terms_of: Callable[..., np.ndarray], penalty: Ridge | Lasso, start: np.ndarray, tolerance: float
+    terms_of: Callable[..., np.ndarray], penalty: Ridge | Lasso, shape: Shape, start: np.ndarray, tolerance: float
 ) -> Solver[Optimum]:
     """Take Newton steps until one promises less than ``tolerance`` of the objective.
 
@@ -118,7 +186,7 @@ def minimize(
     """
 
     def evaluate(weights: np.ndarray) -> Solver[Optimum]:
-        terms = Terms.from_flat((yield partial(terms_of, weights)), len(weights))
+        terms = Terms.from_flat((yield partial(terms_of, weights)), shape)
         return Optimum(weights, terms.loss + penalty.value(weights), terms)
 
     best, step = (yield from evaluate(start)), None

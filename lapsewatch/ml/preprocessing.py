@@ -21,7 +21,6 @@ from lapsewatch.operators.subsets import subset_counts, with_membership
 from lapsewatch.session import concurrently
 
 SCALERS = ("standard", "minmax", "robust", "none")
-MAX_LEVELS = 2000
 
 # Subset, column, center and spread.
 type _Statistics = Iterator[tuple[int, str, float, float]]
@@ -67,30 +66,34 @@ def impute(df: DataFrame, modes: Mapping[str, str]) -> DataFrame:
     return df.withColumn("n_filled", F.expr(n_filled)).withColumns(filled)
 
 
-def one_hot_long(df: DataFrame, key: str, names: Sequence[str], counts: DataFrame) -> DataFrame:
-    """Rows ``(key, feature, category_value, indicator)`` over the values in :func:`category_counts`.
+def one_hot_long(df: DataFrame, keep: Sequence[str], names: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Rows ``(*keep, feature, category_value, indicator)`` over the values in :func:`category_counts`.
 
     Each column's smallest value is dropped, so it gives all zeros, as unseen values do. The values
     stay in a frame, so there may be any number of them.
     """
     dropped = counts.groupBy("feature").agg(F.min("category_value").alias("category_value"))
     kept = counts.join(dropped, ["feature", "category_value"], "left_anti").drop("n")
-    values = df.unpivot(quote(key), [quote(name) for name in names], "feature", "own")
-    return join_group_facts(values, kept, ["feature"]).selectExpr(
-        quote(key), "feature", "category_value", "INT(own <=> category_value) AS indicator"
+    values = df.unpivot([quote(name) for name in keep], [quote(name) for name in names], "feature", "own")
+    # The join has only a key per column, so each of them is spread over all tasks.
+    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return join_group_facts(values, kept, ["feature"], salts=salts).selectExpr(
+        *map(quote, keep), "feature", "category_value", "INT(own <=> category_value) AS indicator"
     )
 
 
 def learn_levels(df: DataFrame, names: Sequence[str], subsets: Sequence[str]) -> list[dict[str, Levels]]:
-    """The levels of text columns in each subset of the rows, given as SQL conditions."""
+    """The levels of text columns in each subset of the rows, given as SQL conditions.
+
+    They are collected because a model has a weight for each; to encode without a model, use
+    :func:`one_hot_long`.
+    """
     seen = {name: {} for name in names}
     if names:
         values = with_membership(df, subsets).unpivot("_in", [quote(name) for name in names], "feature", "value")
         counted = values.dropna().groupBy("feature", "value").agg(F.expr(subset_counts(subsets)))
-        for name, value, counts in counted.limit(len(names) * MAX_LEVELS + 1).collect():
+        for name, value, counts in counted.collect():
             seen[name][value] = counts
-    if wide := [name for name, counts in seen.items() if len(counts) > MAX_LEVELS]:
-        raise ValueError(f"{wide[0]} has more than {MAX_LEVELS} values; group them before modelling.")
 
     def levels(name: str, subset: int) -> Levels:
         found = {value: counts[subset] for value, counts in sorted(seen[name].items()) if counts[subset]}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.ml.base import Fit, training_columns
+from lapsewatch.ml.encoding import Design
 from lapsewatch.schema import LABEL
 from lapsewatch.sources.storage import cached
 
@@ -17,8 +18,8 @@ FAN_IN = 32
 # The most that one task sums up, and that is collected, unless a single statistic is larger.
 MAX_BYTES_PER_SCAN = 128 << 20
 
-# A statistic maps encoded rows and their labels to a flat array that adds up over rows.
-type Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# A statistic maps encoded rows, sorted by level, and their labels to a flat array that adds up over rows.
+type Statistic = Callable[[Design, np.ndarray], np.ndarray]
 
 # A solver yields the statistic that it needs next, is sent its total, and returns its result.
 type Solver[T] = Generator[Statistic, np.ndarray, T]
@@ -63,7 +64,10 @@ def _sum_statistics(packed: DataFrame, parts: int, requests: Sequence[tuple[Fit,
 
     Raw rows cross into Python once, and are encoded there once per encoding and fold.
     """
-    totals = [statistic(np.zeros((0, len(fit.encoding.inputs))), np.zeros(0, bool)) for fit, statistic in requests]
+    totals = [
+        statistic(Design(np.zeros(0, int), np.zeros((0, np.sum(~fit.encoding.in_widest)))), np.zeros(0, bool))
+        for fit, statistic in requests
+    ]
     size, half = sum(total.nbytes for total in totals), len(requests) // 2
     if half and size > MAX_BYTES_PER_SCAN:
         return _sum_statistics(packed, parts, requests[:half]) + _sum_statistics(packed, parts, requests[half:])
@@ -78,11 +82,12 @@ def _sum_statistics(packed: DataFrame, parts: int, requests: Sequence[tuple[Fit,
             labels, folds = batch[LABEL].to_numpy(zero_copy_only=False), batch["fold"].to_numpy()
             for encoding, held_out, statistics in views.values():
                 used = np.flatnonzero(folds != held_out)
-                x, y = encoding.matrix(batch if held_out is None else batch.take(used)), labels[used]
-                if y.dtype != bool or not np.isfinite(x).all():
+                used = used[np.argsort(encoding.level_numbers(batch, encoding.widest)[used])]
+                design, y = encoding.design(batch.take(used)), labels[used]
+                if y.dtype != bool or not np.isfinite(design.x).all():
                     raise ValueError("Training rows need a label and finite numeric inputs.")
                 for slot, statistic in statistics:
-                    sums[slot] = sums.get(slot, 0) + statistic(x, y)
+                    sums[slot] = sums.get(slot, 0) + statistic(design, y)
         if sums:
             yield pa.record_batch({"slot": list(sums), "total": [total.tobytes() for total in sums.values()]})
 

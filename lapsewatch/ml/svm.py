@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numbers import sigmoid
 from lapsewatch.functions.sql import quote
 from lapsewatch.ml.base import Fit, RiskModel
-from lapsewatch.ml.encoding import Encoding
-from lapsewatch.ml.newton import Ridge, Terms, minimize, softplus
+from lapsewatch.ml.encoding import Design
+from lapsewatch.ml.newton import Hessian, Ridge, Shape, Terms, minimize, softplus
 from lapsewatch.ml.scans import Solver
 
 # The hinge's corner is smoothed over ever smaller widths, each solved to the tolerance beside it.
@@ -35,102 +35,120 @@ PRODUCTS_PER_BLOCK = 1 << 19
 
 @dataclass(frozen=True)
 class SvmModel(RiskModel):
-    """The margin is ``x' form x + intercept``. Its sigmoid orders shoppers but is not calibrated."""
+    """The margin is a quadratic form of all inputs. Its sigmoid orders shoppers but is not calibrated.
+
+    Indicators of the widest category exclude each other, so the form is kept as ``form`` over the other
+    inputs ``x``, and for each level a row of ``by_level``: the weights that it adds to ``x``, and a constant.
+    """
 
     family = "svm"
     form: list[list[float]]
+    by_level: list[list[float]]
     intercept: float
 
-    def margins(self, x: np.ndarray) -> np.ndarray:
+    def margins(self, design: Design) -> np.ndarray:
         """The margins of encoded rows inside a task."""
-        return np.einsum("ij,ij->i", x @ self.form, x) + self.intercept
+        return _margins(design, self.form, self.by_level, self.intercept)
 
     def transform(self, df: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
         def margin(raw: pa.Array) -> pa.Array:
-            x = self.encoding.matrix(pa.RecordBatch.from_struct_array(raw))
-            return pa.array(self.margins(x), mask=~np.isfinite(x).all(axis=1))
+            design = self.encoding.design(pa.RecordBatch.from_struct_array(raw))
+            return pa.array(self.margins(design), mask=~np.isfinite(design.x).all(axis=1))
 
         scored = df.withColumn("margin", margin(F.struct(*map(quote, self.encoding.columns))))
         return scored.withColumn("risk", sigmoid(F.col("margin")))
 
 
 class Products(NamedTuple):
-    """The kernel's feature map: feature ``f`` is ``factor[f] * x[first[f]] * x[second[f]]``."""
+    """The kernel's feature map, ``gamma`` times the following.
 
+    Shared feature ``f`` is ``factor[f] * x[first[f]] * x[second[f]]``. The features of a row's level are
+    ``x`` followed by 1, times ``level_factor``.
+    """
+
+    gamma: float
     first: np.ndarray
     second: np.ndarray
     factor: np.ndarray
+    level_factor: np.ndarray
+    shape: Shape
 
-    def form(self, weights: np.ndarray, size: int) -> np.ndarray:
-        """The symmetric matrix whose quadratic form is the weighted sum of the features."""
-        upper = np.zeros((size, size))
-        upper[self.first, self.second] = self.factor * weights
-        return (upper + upper.T) / 2
-
+    def parameters(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``form``, ``by_level`` and ``intercept`` that give the weighted sum of the features."""
+        (by_level, shared), upper = self.shape.split(weights), np.zeros((self.shape.own - 1,) * 2)
+        upper[self.first, self.second] = self.gamma * self.factor * shared[:-1]
+        return (upper + upper.T) / 2, self.gamma * self.level_factor * by_level, shared[-1]
 
-def kernel_gamma(size: int, variance: float) -> float:
-    """The kernel's scale, from the number of inputs and the variance of all their values pooled."""
-    return 1 / (size * variance) if variance > 0 else 1.0
 
-
-def kernel_products(encoding: Encoding, gamma: float) -> Products:
-    """The feature map, without the products of two indicators that exclude each other."""
-    sources = np.array([encoding.columns.index(name) for name, _ in encoding.inputs])
-    first, second = np.triu_indices(len(sources))
-    possible = (first == second) | (sources[first] != sources[second])
-    first, second = first[possible], second[possible]
-    return Products(first, second, gamma * np.where(first == second, 1, np.sqrt(2)))
+def kernel_products(levels: int, others: int, variance: float) -> Products:
+    """The feature map. Its scale comes from the number of inputs and the variance of all their values pooled."""
+    gamma = 1 / ((levels + others) * variance) if variance > 0 else 1.0
+    first, second = np.triu_indices(others)
+    factors = np.where(first == second, 1, np.sqrt(2)), np.append(np.full(others, np.sqrt(2)), 1)
+    return Products(gamma, first, second, *factors, Shape(levels, others + 1, len(first) + 1))
 
 
 def svm_solver(fit: Fit) -> Solver[SvmModel]:
     """Minimise half the squared weights plus ``c`` times the summed hinge loss.
 
     Newton's method needs a smooth loss. The smoothing is narrowed until the duality gap that it
-    causes is below ``ACCEPTED_GAP`` of the objective.
+    causes is below ``ACCEPTED_GAP`` of the loss.
     """
-    size = len(fit.encoding.inputs)
-    count, total, squares = yield lambda x, _: np.array([x.size, x.sum(), np.square(x).sum()])
+    in_widest = fit.encoding.in_widest
+    rows, total, squares = yield _pooled_sums
+    count = rows * len(in_widest)
     variance = squares / count - (total / count) ** 2 if count else 0
-    products = kernel_products(fit.encoding, kernel_gamma(size, variance))
+    products = kernel_products(in_widest.sum(), np.sum(~in_widest), variance)
 
-    usual_norm = size * squares / count if squares else 1.0
+    usual_norm, shape = squares / rows if squares else 1.0, products.shape
     terms, ridge = partial(_terms, products, usual_norm, fit.candidate.loss_weight), Ridge(1e-6)
-    weights = np.zeros(len(products.factor) + 1)
-    weights = FIRST_STEP * ridge.target(weights, Terms.from_flat((yield partial(terms, 1.0, weights)), len(weights)))
+    weights = np.zeros(shape.size)
+    weights = FIRST_STEP * ridge.target(weights, Terms.from_flat((yield partial(terms, 1.0, weights)), shape))
     for width, tolerance in SMOOTHING:
-        best = yield from minimize(partial(terms, width), ridge, weights, tolerance)
+        best = yield from minimize(partial(terms, width), ridge, shape, weights, tolerance)
         weights = best.weights
-        if best.terms.smoothing_gap <= ACCEPTED_GAP * best.objective:
+        if best.terms.smoothing_gap <= ACCEPTED_GAP * best.terms.loss:
             break
-    return SvmModel(fit.encoding, products.form(weights[:-1], size).tolist(), float(weights[-1]))
+    return SvmModel(fit.encoding, *(part.tolist() for part in products.parameters(weights)))
+
+
+def _pooled_sums(design: Design, _: np.ndarray) -> np.ndarray:
+    ones = np.count_nonzero(design.levels >= 0)
+    return np.array([len(design.x), ones + design.x.sum(), ones + np.square(design.x).sum()])
+
+
+def _margins(design: Design, form: np.ndarray, by_level: np.ndarray, intercept: float) -> np.ndarray:
+    x, size = design.x, design.x.shape[1]
+    own = np.append(by_level, np.zeros(size + 1)).reshape(-1, size + 1)[design.levels]
+    return np.einsum("ij,ij->i", x @ np.reshape(form, (size, size)) + own[:, :-1], x) + own[:, -1] + intercept
 
 
 def _terms(
-    products: Products, usual_norm: float, c: float, width: float, weights: np.ndarray, x: np.ndarray, y: np.ndarray
+    products: Products, usual_norm: float, c: float, width: float, weights: np.ndarray, design: Design, y: np.ndarray
 ) -> np.ndarray:
     """Only the Hessian needs the products themselves, and only of the rows near the margin.
 
     An outlying row's margin swings widely with each step, so its corner is smoothed more widely.
     """
-    widths = width * np.maximum(1, np.einsum("ij,ij->i", x, x) / usual_norm)
+    (levels, x), (gamma, first, second, factor, level_factor, shape) = design, products
+    widths = width * np.maximum(1, (np.einsum("ij,ij->i", x, x) + (levels >= 0)) / usual_norm)
     signs = np.where(y, -1.0, 1.0)
-    margins = np.einsum("ij,ij->i", x @ products.form(weights[:-1], x.shape[1]), x) + weights[-1]
-    shortfall = 1 + signs * margins
+    shortfall = 1 + signs * _margins(design, *products.parameters(weights))
     loss, slope, curvature = softplus(shortfall / widths)
-    moments = (x.T * (signs * slope)) @ x
-    gradient = np.append(products.factor * moments[products.first, products.second], signs @ slope)
+    pulls = np.vstack([x.T, np.ones(len(x))]) * (signs * slope)
+    by_level = np.transpose([np.bincount(levels + 1, pull, shape.levels + 1)[1:] for pull in pulls]) * level_factor
+    gradient = np.append(gamma * np.append(by_level, factor * (pulls @ x)[first, second]), signs @ slope)
 
-    hessian = np.zeros((len(weights), len(weights)))
-    near = np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE)
-    gamma = products.factor[0]
-    for rows in np.array_split(near, 1 + len(near) * len(weights) // PRODUCTS_PER_BLOCK):
+    hessian, near = Hessian.zeros(shape), np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE)
+    for rows in np.array_split(near, 1 + len(near) * shape.shared // PRODUCTS_PER_BLOCK):
         root = np.sqrt(curvature[rows] / widths[rows])
-        scaled = np.ascontiguousarray(x[rows].T * np.sqrt(gamma * root), np.float32)
-        features = np.empty((len(weights), len(rows)), np.float32)
-        np.multiply(scaled[products.first], scaled[products.second], out=features[:-1])
+        scaled = (np.vstack([x[rows].T, np.ones(len(rows))]) * np.sqrt(gamma * root)).astype(np.float32, order="C")
+        features = np.empty((shape.shared, len(rows)), np.float32)
+        np.multiply(scaled[first], scaled[second], out=features[:-1])
         features[-1] = root
-        hessian += features @ features.T
-    factors = np.append(products.factor / gamma, 1)
+        hessian.add_rows(levels[rows], (scaled * scaled[-1]).T, features.T)
+    own, shared = level_factor, np.append(factor, 1)
+    hessian = Hessian(*map(np.multiply, hessian, (np.outer(own, own), np.outer(own, shared), np.outer(shared, shared))))
     gap = np.maximum(shortfall, 0).sum() - slope @ shortfall
-    return c * Terms(widths @ loss, gradient, hessian * np.outer(factors, factors), gap).flat()
+    return c * Terms(widths @ loss, gradient, hessian, gap).flat()

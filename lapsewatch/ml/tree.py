@@ -13,17 +13,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import column, constant, finite, magnitude_bucket
+from lapsewatch.functions.sql import constant, finite, magnitude_bucket, quote
 from lapsewatch.ml.base import Fit, RiskModel, training_columns
+from lapsewatch.ml.encoding import Encoding
+from lapsewatch.ml.preprocessing import Levels
 from lapsewatch.schema import LABEL, SEED
 
-# Values that differ by less than one part in this many may never be told apart.
+# Raw values that differ by less than one part in this many start out in one cell. A cell that could
+# hide a split better by more than TOLERANCE of Gini impurity is cut into as many again, until none can.
 RESOLUTION = 1024
+TOLERANCE = 1e-3
 
 # Trees are passed to Spark as data. A reader says how to get one of a tree's inputs from the shared
 # array of raw values: scale the number at ``position``, or compare the category there with ``code``.
-_READER = "struct<input int, position int, center double, spread double, code int, is_fill boolean>"
-_NODE = f"struct<node int, risk double, test {_READER}, threshold double, left int, drawn array<{_READER}>>"
+# ``zooms`` are the ranges of a drawn input that are cut more finely, narrowest first.
+_READER = "input int, position int, center double, spread double, code int, is_fill boolean"
+_DRAWN = f"struct<{_READER}, zooms array<struct<lo double, hi double>>>"
+_NODE = f"struct<node int, risk double, test struct<{_READER}>, threshold double, left int, drawn array<{_DRAWN}>>"
 _TREES = f"array<struct<tree int, held_out int, nodes array<{_NODE}>>>"
 
 
@@ -70,18 +76,25 @@ def grow_trees(rows: DataFrame, fits: Sequence[Fit], seed: int = SEED) -> list[T
     trees = [{1: Node(1, 0, 0)} for _ in fits]
     levels = max(fit.candidate.max_depth for fit in fits)
     for depth in range(levels):
-        growing = [
-            _as_data(index, fit, nodes, inputs, _draw(fit, nodes, depth, seed))
+        drawn = {
+            index: {number: [inputs[at] for at in ats] for number, ats in _draw(fit, nodes, depth, seed).items()}
             for index, (fit, nodes, inputs) in enumerate(zip(fits, trees, readers))
             if depth < fit.candidate.max_depth
-        ]
-        # Routing to the full depth each time lets all levels run the same compiled code.
-        for tree, number, n, positives, best in _best_splits(points, growing, levels - 1):
-            trees[tree][number] = Node(number, n, positives, *((best.input, best.threshold) if best else ()))
-            if best:
-                left, right = 2 * number, 2 * number + 1
-                trees[tree][left] = Node(left, best.left_n, best.left_positives)
-                trees[tree][right] = Node(right, n - best.left_n, positives - best.left_positives)
+        }
+        zoomed = False
+        while drawn:
+            growing, again = [_as_data(at, fits[at], trees[at], readers[at], own) for at, own in drawn.items()], {}
+            # Routing to the full depth each time lets all levels run the same compiled code.
+            for tree, number, n, positives, best, crowded in _best_splits(points, growing, levels - 1, zoomed):
+                if crowded:
+                    again.setdefault(tree, {})[number] = [_zoom(reader, crowded) for reader in drawn[tree][number]]
+                    continue
+                trees[tree][number] = Node(number, n, positives, *((best.input, best.threshold) if best else ()))
+                if best:
+                    left, right = 2 * number, 2 * number + 1
+                    trees[tree][left] = Node(left, best.left_n, best.left_positives)
+                    trees[tree][right] = Node(right, n - best.left_n, positives - best.left_positives)
+            drawn, zoomed = again, True
     return [TreeModel(fit.encoding, sorted(nodes.values())) for fit, nodes in zip(fits, trees)]
 
 
@@ -99,21 +112,29 @@ def held_out_tree_scores(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
 def _shared_points(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[list[dict]]]:
     """Raw rows as arrays of category codes and numbers, and how each fit reads its inputs off them."""
     first = fits[0].encoding
-    codes = {name: sorted({value for fit in fits for value in fit.encoding.levels[name].kept}) for name in first.levels}
-    refusal = "raise_error('Training rows need finite numeric inputs.')"
+    levels = {name: {value for fit in fits for value in fit.encoding.levels[name].kept} for name in first.levels}
+    union = Encoding({name: Levels(None, sorted(values)) for name, values in levels.items()}, {})
+    codes = {source: code for code, source in enumerate(union.inputs)}
+    refusal = "Training rows need finite numeric inputs."
     point = F.array(
-        *(F.array_position(constant(values, "array<string>"), column(name)) for name, values in codes.items()),
-        *(F.expr(f"coalesce({finite(name)}, {refusal})") for name in first.scalings),
+        *(F.expr(f"IF({quote(name)} IS NULL, NULL, _codes[{place}])") for place, name in enumerate(levels)),
+        *(F.expr(f"coalesce({finite(name)}, raise_error('{refusal}'))") for name in first.scalings),
     )
 
     def reader(fit: Fit, index: int, name: str, value: str | None) -> dict:
         where = {"input": index, "position": first.columns.index(name)}
         if value is None:
             return where | fit.encoding.scalings[name]._asdict()
-        return where | {"code": codes[name].index(value) + 1, "is_fill": value == fit.encoding.levels[name].fill}
+        return where | {"code": codes[name, value], "is_fill": value == fit.encoding.levels[name].fill}
 
     readers = [[reader(fit, index, *source) for index, source in enumerate(fit.encoding.inputs)] for fit in fits]
-    return training_columns(rows, fits).select(point.alias("point"), LABEL, "fold"), readers
+    return union.with_codes(training_columns(rows, fits)).select(point.alias("point"), LABEL, "fold"), readers
+
+
+def _zoom(reader: dict, crowded: list[Row]) -> dict:
+    """A drawn input's reader, told to cut its crowded cells more finely."""
+    ranges = [{"lo": cell.lo, "hi": cell.hi} for cell in crowded if cell.input == reader["input"]]
+    return reader | {"zooms": ranges + reader.get("zooms", [])}
 
 
 def _draw(fit: Fit, nodes: dict[int, Node], depth: int, seed: int) -> dict[int, list[int]]:
@@ -127,12 +148,12 @@ def _draw(fit: Fit, nodes: dict[int, Node], depth: int, seed: int) -> dict[int,
     }
 
 
-def _as_data(index: int, fit: Fit, nodes: dict[int, Node], readers: list[dict], drawn: dict[int, list[int]]) -> dict:
+def _as_data(index: int, fit: Fit, nodes: dict[int, Node], readers: list[dict], drawn: dict[int, list[dict]]) -> dict:
     """A tree as a literal to look up, so that the generated code does not grow with the trees."""
     order = sorted(nodes)
     entries = []
     for node in map(nodes.get, order):
-        entry = {"node": node.number, "risk": node.risk, "drawn": [readers[at] for at in drawn.get(node.number, [])]}
+        entry = {"node": node.number, "risk": node.risk, "drawn": drawn.get(node.number, [])}
         if node.input is not None:
             entry |= {"test": readers[node.input], "threshold": node.threshold, "left": order.index(2 * node.number)}
         entries.append(entry)
@@ -154,18 +175,27 @@ def _route(points: DataFrame, trees: list[dict], rows_used: str, depth: int) ->
     return routed
 
 
-def _best_splits(points: DataFrame, trees: list[dict], depth: int) -> list[Row]:
-    """Rows ``(tree, node, n, positives, best)`` for the open nodes; ``best`` is null without a split."""
+def _best_splits(points: DataFrame, trees: list[dict], depth: int, zoomed: bool) -> list[Row]:
+    """Rows ``(tree, node, n, positives, best, crowded)`` for the open nodes.
+
+    ``best`` is the best split between cells, or null, and ``crowded`` lists the cells that could hide a
+    better one. Impurity is concave, so no split within a cell beats sending its classes separate ways.
+    """
+    cell = magnitude_bucket("coalesce(value * drawn.spread + drawn.center, value)", RESOLUTION)
+    if zoomed:
+        finer = f"array(zoom.lo, zoom.hi, floor({RESOLUTION} * ((value - zoom.lo) / (zoom.hi - zoom.lo))))"
+        around = "filter(drawn.zooms, zoom -> value >= zoom.lo AND value <= zoom.hi)"
+        cell = f"coalesce(get(transform({around}, zoom -> {finer}), 0), array(DOUBLE({cell})))"
     cells = (
         _route(points, trees, "NOT fold <=> held_out", depth)
         .selectExpr("tree", "point", LABEL, "nodes[at].node AS node", "explode(nodes[at].drawn) AS drawn")
-        .selectExpr("tree", "node", "drawn.input", LABEL, f"{_value('drawn')} AS value")
-        .groupBy("tree", "node", "input", F.expr(f"{magnitude_bucket('value', RESOLUTION)} AS cell"))
+        .selectExpr("tree", "node", "drawn", "drawn.input", LABEL, f"{_value('drawn')} AS value")
+        .groupBy("tree", "node", "input", F.expr(f"{cell} AS cell"))
         .agg(*map(F.expr, ("count(*) AS size", f"count_if({LABEL}) AS hits", "min(value) AS lo", "max(value) AS hi")))
         .repartition("tree", "node")
     )
     whole = Window.partitionBy("tree", "node", "input")
-    upward = whole.orderBy("cell")
+    upward = whole.orderBy("lo")
     cuts = cells.withColumns(
         {
             "n": F.sum("size").over(whole),
@@ -174,11 +204,22 @@ def _best_splits(points: DataFrame, trees: list[dict], depth: int) -> list[Row]:
             "left_positives": F.sum("hits").over(upward),
             "next_lo": F.lead("lo").over(upward),
         }
+    ).withColumn("impurity", _impurity("left_n", "left_positives"))
+    hidden = F.least(
+        _impurity("left_n - size + hits", "left_positives"), _impurity("left_n - hits", "left_positives - hits")
     )
-    impurity = " + ".join(
-        f"{positives} * (1 - try_divide({positives}, {n}))"
-        for positives, n in (("left_positives", "left_n"), ("(positives - left_positives)", "n - left_n"))
-    )
+    beaten = F.min("impurity").over(Window.partitionBy("tree", "node")) - TOLERANCE
     threshold = "IF((hi + next_lo) / 2 < next_lo, (hi + next_lo) / 2, hi)"
-    split = f"struct({impurity} AS impurity, input, {threshold} AS threshold, left_n, left_positives)"
-    return cuts.groupBy("tree", "node", "n", "positives").agg(F.expr(f"min(IF(left_n < n, {split}, NULL))")).collect()
+    split = f"struct(impurity, input, {threshold} AS threshold, left_n, left_positives)"
+    return (
+        cuts.withColumn("crowded", F.when(F.expr("lo < hi") & (hidden < beaten), F.struct("input", "lo", "hi")))
+        .groupBy("tree", "node", "n", "positives")
+        .agg(F.expr(f"min(IF(left_n < n, {split}, NULL))"), F.collect_list("crowded"))
+        .collect()
+    )
+
+
+def _impurity(left_n: str, left_positives: str) -> Column:
+    """The weighted Gini impurity of the two sides of a node, given what its left side holds."""
+    sides = ((f"({left_positives})", f"({left_n})"), (f"(positives - ({left_positives}))", f"(n - ({left_n}))"))
+    return sum(F.expr(f"{hits} * (1 - {hits} / greatest({size}, 1))") for hits, size in sides) * 2 / F.col("n")

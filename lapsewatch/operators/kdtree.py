@@ -44,8 +44,8 @@ class KdTree(NamedTuple):
                 on_left = values - left_end <= right_start - values
                 pending += [(left, rows[on_left]), (left + 1, rows[~on_left])]
 
-    def within(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each box, with the points whose squared distance to it is within their bound.
+    def within(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each box, with the points whose squared distance to it is within their bound, and those distances.
 
         The caller may lower ``bounds`` between boxes.
         """
@@ -55,7 +55,7 @@ class KdTree(NamedTuple):
             near = gaps <= bounds[rows] * MARGIN
             rows, gaps = rows[near], gaps[near]
             if rows.size and node not in self.splits:
-                yield node, rows
+                yield node, rows, gaps
             elif rows.size:
                 axis, left_end, right_start, left = self.splits[node]
                 start, end = limits.get(axis, (self.least[axis], self.greatest[axis]))
@@ -130,7 +130,7 @@ def nearest_points(
                 bounds[rows] = np.partition(rough, k - 1, axis=1)[:, k - 1] + error
 
     shortlist = [np.zeros((2, 0), int)]
-    for box, found in tree.within(queries, bounds):
+    for box, found, _ in tree.within(queries, bounds):
         members = known[boxes[box]]
         near = _squared_gaps(queries[found], members.min(axis=0), members.max(axis=0)) <= bounds[found] * MARGIN
         for block in _rough_distances(members, queries, found[near]):

@@ -1,12 +1,15 @@
-"""Exact area under the ROC curve."""
+"""The exact ROC curve and the area under it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.sql import finite, quote
-from lapsewatch.operators.ordering import sum_before, value_slices
+from lapsewatch.functions.sql import column, double, finite, quote
+from lapsewatch.operators.ordering import sum_before, value_slices, with_count_below, with_sums_before
+from lapsewatch.sources.storage import materialize
+
+_TIED_WINS = "n_positive * (n_negative / 2)"
 
 
 def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), tie_break: str | None = None) -> DataFrame:
@@ -20,18 +23,66 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), tie_b
     score range, and slices into groups, each merge adding the pairs won across its parts.
     """
     order = ["_score", *([tie_break] if tie_break else [])]
-    runs = (
-        df.withColumn("_score", F.expr(finite(score)))
-        .groupBy(*map(quote, [*by, *order]))
-        .agg(
-            F.expr(f"count_if(_score IS NOT NULL AND {quote(label)}) AS n_positive"),
-            F.expr(f"count_if(_score IS NOT NULL AND NOT {quote(label)}) AS n_negative"),
-        )
+    runs = _runs(_scored(df, score, label), [*by, *order])
+    return _areas(_merge(value_slices(runs, by, order), ["_slice", *by], order), by)
+
+
+def sliced_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], bounds: Sequence[float]) -> DataFrame:
+    """:func:`roc_auc` with a single shuffle of the rows, given rough quantiles of the score as ``bounds``.
+
+    A score that many rows share is among its quantiles. Such rows only tie, so they need not meet, and
+    each task keeps its own.
+    """
+    scored = with_count_below(_scored(df, score, label), "_score", sorted(set(bounds)), "double")
+    lanes = {"_slice": "2 * _below + INT(_on_bound)", "_lane": "IF(_on_bound, spark_partition_id(), 0)"}
+    lane = [*by, *lanes]
+    dealt = scored.withColumns({name: F.expr(value) for name, value in lanes.items()}).repartition(*map(quote, lane))
+    sums = (F.sum(name).alias(name) for name in ("_wins", "n_positive", "n_negative"))
+    slices = _merge(_runs(dealt, [*lane, "_score"]), lane, ["_score"]).groupBy(*map(quote, by), "_slice").agg(*sums)
+    return _areas(slices.withColumn("_wins", F.expr(f"IF(_slice % 2 = 1, {_TIED_WINS}, _wins)")), by)
+
+
+def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
+    """A row per distinct score, from the highest down, that judges the alarm ``score >= cutoff``.
+
+    ``tp`` and ``fp`` count the positive and negative rows that raise it, and ``auc`` is the area under
+    the whole curve. There are no rows without both classes.
+    """
+    runs = _runs(_scored(df, score, label), ["_score"]).where("n_positive + n_negative > 0")
+    runs = materialize(runs.selectExpr("-_score AS _order", "n_positive", "n_negative", "1L AS _one"))
+    above = {"_places": "_one", "_positives": "n_positive", "_negatives": "n_negative"}
+    curve = materialize(with_sums_before(runs, above, [], ["_order"]))
+    totals = "sum(n_positive)", "sum(n_negative)", "sum(n_negative * (_positives + n_positive / 2))"
+    positives, negatives, wins = (total or 0 for total in curve.selectExpr(*totals).first())
+    counts = {"tp": F.expr("_positives + n_positive"), "fp": F.expr("_negatives + n_negative")}
+    return curve.where(F.lit(positives * negatives > 0)).withColumns(counts).selectExpr(
+        "_places + 1 AS place",
+        "-_order AS cutoff",
+        "tp",
+        "fp",
+        "tp / (tp + fp) AS precision",
+        f"tp / {positives} AS recall",
+        f"fp / {negatives} AS false_positive_rate",
+        f"2 * tp / (tp + fp + {positives}) AS f1",
+        f"{double(wins / max(positives * negatives, 1))} AS auc",
+    )
+
+
+def _runs(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = scored.groupBy(*map(quote, keys)).agg(
+        F.expr("count_if(_score IS NOT NULL AND _label) AS n_positive"),
+        F.expr("count_if(_score IS NOT NULL AND NOT _label) AS n_negative"),
     )
-    runs = value_slices(runs, by, order).withColumn("_wins", F.expr("n_positive * (n_negative / 2)"))
-    groups = _merge(_merge(runs, ["_slice", *by], order), by, ["_slice"])
+    return counts.withColumn("_wins", F.expr(_TIED_WINS))
+
+
+def _scored(df: DataFrame, score: str, label: str) -> DataFrame:
+    return df.withColumns({"_score": F.expr(finite(score)), "_label": column(label)})
+
+
+def _areas(slices: DataFrame, by: Sequence[str]) -> DataFrame:
     auc = "try_divide(_wins, DOUBLE(n_positive) * n_negative) AS auc"
-    return groups.selectExpr(*map(quote, by), "n_positive", "n_negative", auc)
+    return _merge(slices, by, ["_slice"]).selectExpr(*map(quote, by), "n_positive", "n_negative", auc)
 
 
 def _merge(parts: DataFrame, into: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,14 +1,16 @@
 """A k-nearest-neighbour join that neither compares all pairs nor broadcasts a side.
 
 A bounded sample cuts the space into tiles of similar population, as a range partitioner would.
-Each query first searches the tile that it lies in, which gives it a radius. It then visits only
-the other tiles that this radius reaches. Crowded boxes are split into several tiles and busy tiles
-into several lanes, so every task's share of both sides stays bounded.
+Each query first searches the tile that it lies in, which gives it a radius. It then visits the
+other tiles that this radius reaches, nearest first and in growing waves, each of which lowers the
+radius for the next. Crowded boxes are split into several tiles and busy tiles into several lanes, so
+every task's share of both sides stays bounded.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,21 +19,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lapsewatch.functions.sql import constant, double, quote
-from lapsewatch.operators.kdtree import KdTree, grow_kdtree, nearest_points
+from lapsewatch.functions.sql import double, quote
+from lapsewatch.operators.kdtree import MARGIN, KdTree, grow_kdtree, nearest_points
+from lapsewatch.operators.reshape import group_facts_joiner
 from lapsewatch.sources.storage import cached, materialize
 
 # A task holds one tile's points, aimed between these sizes, and one lane of its queries.
 TILE_POINTS = (2048, 32_768)
 LANE_QUERIES = 65_536
 
+# The first wave visits this many tiles per query, and each wave goes this many times as far as the last.
+WAVE = 4
+
 # The sample that places the cuts: rows per tile, and coordinates in all.
 SAMPLE_PER_TILE = 64
 MAX_SAMPLE_VALUES = 16_000_000
 
 _FOUND = "struct<neighbor_id bigint, label boolean, squared double>"
-_AT_HOME = f"space int, id bigint, point binary, bound double, found array<{_FOUND}>, visits array<int>"
-_ON_VISIT = f"space int, id bigint, found {_FOUND}"
+_VISIT = "struct<tile int, probe int, gap double>"
+_AT_HOME = f"space int, id bigint, point binary, bound double, found array<{_FOUND}>, visits array<{_VISIT}>"
+_ON_VISIT = f"space int, id bigint, probe int, found {_FOUND}"
 
 
 class Points(NamedTuple):
@@ -63,29 +70,34 @@ def array_points(df: DataFrame, name: str, size: int) -> Points:
     return Points(df, lambda batch: [(batch, batch[name].flatten().to_numpy(zero_copy_only=False).reshape(-1, size))])
 
 
-def nearest_neighbors(known: Points, queries: Points, k: int, reach: float = 1.0) -> DataFrame:
-    """Rows ``(space, id, place, neighbor_id, label, distance)``: each query's ``k`` nearest points.
+def nearest_neighbors(known: Points, queries: Points, k: int, probes: int | None = None) -> DataFrame:
+    """Rows ``(space, id, place, neighbor_id, label, distance, probe)``: each query's ``k`` nearest points.
 
     Ids are unique on each side, and the known rows carry a boolean ``label``. Distances are
     Euclidean, and ties go to the smaller id. The known rows are read three times, and should have
     been through :func:`thin_copies`.
 
-    The result is exact when ``reach`` is 1. Below that, a query visits only the tiles within that
-    share of its radius, and may miss a neighbour in the rim.
+    ``probe`` says in which of the query's tiles, by nearness, a neighbour lay; its own is 0. The result
+    is exact unless ``probes`` limits the other tiles that a query with ``k`` points at home visits.
     """
     layouts = _lay_out(known, k)
+    place = F.row_number().over(Window.partitionBy("id", "space").orderBy("squared", "neighbor_id"))
     with cached(_with_tiles(known, layouts, "label")) as tiles, cached(_with_tiles(queries, layouts)) as homes:
-        with cached(_meet(tiles, homes, partial(_search_home, layouts, reach, k), _AT_HOME)) as first:
-            visits = first.selectExpr("space", "id", "point", "bound", "explode(visits) AS tile")
-            second = _meet(tiles, visits, partial(_search_visited, k), _ON_VISIT).select("space", "id", "found.*")
-            place = F.row_number().over(Window.partitionBy("id", "space").orderBy("squared", "neighbor_id"))
-            return materialize(
-                first.selectExpr("space", "id", "inline(found)")
-                .union(second)
-                .withColumn("place", place)
-                .where(f"place <= {k}")
-                .selectExpr("space", "id", "place", "neighbor_id", "label", "sqrt(squared) AS distance")
-            )
+        with cached(_meet(tiles, homes, partial(_search_home, layouts, probes, k), _AT_HOME)) as first:
+            longest = first.agg(F.max(F.size("visits"))).first()[0] or 0
+            best, asking = first.selectExpr("space", "id", "0 AS probe", "inline(found)"), first
+            for done, reach in pairwise([0, *(WAVE**wave for wave in range(1, 16))]):
+                wave = f"inline(slice(visits, {done + 1}, {reach - done}))"
+                visits = asking.selectExpr("space", "id", "point", "bound", wave).where(f"gap <= bound * {MARGIN}D")
+                found = _meet(tiles, visits, partial(_search_visited, k), _ON_VISIT)
+                best = best.drop("place").union(found.select("space", "id", "probe", "found.*"))
+                best = materialize(best.withColumn("place", place).where(f"place <= {k}"))
+                if reach >= longest:
+                    break
+                radii = best.where(f"place = {k}").select("space", "id", "squared")
+                asking = first.where(f"size(visits) > {reach}").join(radii.hint("merge"), ["space", "id"], "left")
+                asking = asking.withColumn("bound", F.least("bound", "squared"))
+    return best.selectExpr("space", "id", "place", "neighbor_id", "label", "sqrt(squared) AS distance", "probe")
 
 
 def _lay_out(known: Points, k: int) -> list[Layout]:
@@ -133,16 +145,15 @@ def _with_tiles(side: Points, layouts: list[Layout], *carried: str) -> DataFrame
 
 def _meet(tiles: DataFrame, asking: DataFrame, search: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Run ``search`` on each tile's points and queries, copying a busy tile to several lanes."""
-    load = dict(asking.groupBy("tile").count().collect())
-    lanes = [math.ceil(load.get(tile, 0) / LANE_QUERIES) for tile in range(max(load, default=0) + 1)]
-    lane_count = F.get(constant(lanes, "array<int>"), "tile")
-    points = tiles.where(lane_count > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    queries = asking.withColumn("lane", F.pmod(F.expr("hash(id, 'lane')"), lane_count))
+    lanes = asking.groupBy("tile").agg(F.expr(f"INT(ceil(count(*) / {LANE_QUERIES})) AS lanes"))
+    with_lanes = group_facts_joiner(lanes, ["tile"])
+    points = with_lanes(tiles).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
+    queries = with_lanes(asking).withColumn("lane", F.expr("pmod(hash(id, 'lane'), lanes)")).drop("lanes")
     paired = points.groupBy("tile", "lane").cogroup(queries.groupBy("tile", "lane"))
     return paired.applyInArrow(lambda tile, lane: search(tile, lane), schema)
 
 
-def _search_home(layouts: list[Layout], reach: float, k: int, points: pa.Table, asking: pa.Table) -> pa.Table:
+def _search_home(layouts: list[Layout], probes: int | None, k: int, points: pa.Table, asking: pa.Table) -> pa.Table:
     """Each query's neighbours in its own tile, their squared radius, and the tiles left to visit."""
     coordinates, bounds = _coordinates(asking), np.full(len(asking), np.inf)
     query, found = _search(points, coordinates, bounds, k)
@@ -150,7 +161,7 @@ def _search_home(layouts: list[Layout], reach: float, k: int, points: pa.Table,
     filled = np.flatnonzero(np.diff(ends) == k)
     bounds[filled] = found.field("squared").to_numpy()[ends[filled + 1] - 1]
     layout, home = layouts[asking["space"][0].as_py()], asking["tile"][0].as_py()
-    visits = _other_tiles(layout, home, coordinates, bounds * reach**2)
+    visits = _other_tiles(layout, home, coordinates, bounds, math.inf if probes is None else probes)
     extra = {"bound": bounds, "found": pa.ListArray.from_arrays(ends, found), "visits": visits}
     return pa.table({name: asking[name] for name in ("space", "id", "point")} | extra)
 
@@ -158,7 +169,7 @@ def _search_home(layouts: list[Layout], reach: float, k: int, points: pa.Table,
 def _search_visited(k: int, points: pa.Table, asking: pa.Table) -> pa.Table:
     """The neighbours that visiting queries find within their radius."""
     query, found = _search(points, _coordinates(asking), asking["bound"].to_numpy(), k)
-    return pa.table({"space": asking["space"].take(query), "id": asking["id"].take(query), "found": found})
+    return asking.select(["space", "id", "probe"]).take(query).append_column("found", found)
 
 
 def _search(points: pa.Table, queries: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, pa.StructArray]:
@@ -171,15 +182,18 @@ def _search(points: pa.Table, queries: np.ndarray, bounds: np.ndarray, k: int) -
     return query, pa.StructArray.from_arrays([*taken, pa.array(squared)], ["neighbor_id", "label", "squared"])
 
 
-def _other_tiles(layout: Layout, home: int, points: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """Per point, the tiles other than its own that lie within its squared bound."""
-    pairs = [np.zeros((2, 0), int)]
-    for box, rows in layout.tree.within(points, bounds):
-        pairs += [np.stack([rows, np.full(len(rows), tile)]) for tile in layout.tiles[box] if tile != home]
-    rows, tiles = np.concatenate(pairs, axis=1)
-    order = np.argsort(rows, kind="stable")
-    ends = np.searchsorted(rows[order], np.arange(len(points) + 1))
-    return pa.ListArray.from_arrays(ends, pa.array(tiles[order], pa.int32()))
+def _other_tiles(layout: Layout, home: int, points: np.ndarray, bounds: np.ndarray, probes: float) -> pa.ListArray:
+    """Per point, the tiles other than its own that lie within its squared bound, nearest first."""
+    found = [np.zeros((3, 0))]
+    for box, rows, gaps in layout.tree.within(points, bounds):
+        found += [np.stack([np.full(len(rows), tile), gaps, rows]) for tile in layout.tiles[box] if tile != home]
+    found = np.concatenate(found, axis=1)
+    tiles, gaps, rows = found[:, np.lexsort(found)]
+    probe = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = (probe <= probes) | np.isinf(bounds[rows.astype(int)])
+    visits = [tiles[kept].astype(np.int32), probe[kept].astype(np.int32), gaps[kept]]
+    ends = np.searchsorted(rows[kept], np.arange(len(points) + 1))
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(visits, ["tile", "probe", "gap"]))
 
 
 def _coordinates(table: pa.Table) -> np.ndarray:

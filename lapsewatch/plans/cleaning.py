@@ -12,7 +12,7 @@ from lapsewatch.operators.reshape import union_labelled
 from lapsewatch.plans import preparation
 from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import ResultFolder, materialize
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import read_table, results_of
 
 
 def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,18 @@ def parse_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all four tables cleaned, and return an account of what became of their rows.
+    """Store all four tables cleaned, and store and return an ``account`` of what became of their rows.
 
     Incomplete rows are dropped, then repeats; then spellings and outliers are repaired. Rows whose
     profit is not a number keep their text in ``malformed_profit``.
     """
-    results = ResultFolder(spark, out_dir)
+    results = results_of(spark, data_dir, out_dir)
     jobs = [partial(_clean_source, name, read_table(spark, data_dir, name), results) for name in schema.SHOPPER_TABLES]
-    return union_labelled(dict(zip(schema.SHOPPER_TABLES, concurrently(spark, jobs))), "table_name")
+
+    def account() -> DataFrame:
+        return union_labelled(dict(zip(schema.SHOPPER_TABLES, concurrently(spark, jobs))), "table_name")
+
+    return results.table("account", account)
 
 
 def _clean_source(name: str, raw: DataFrame, results: ResultFolder) -> DataFrame:

@@ -18,8 +18,8 @@ from lapsewatch.operators.segments import SKETCH_ACCURACY
 from lapsewatch.plans import preparation
 from lapsewatch.schema import ACTIVITY, KEY, PROFILE_NUMBERS
 from lapsewatch.session import concurrently
-from lapsewatch.sources.storage import ResultFolder, materialize
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.storage import materialize
+from lapsewatch.sources.tables import read_table, results_of
 
 REVENUE_PERCENTS = (25, 50, 70, 75)
 RETAINED = {schema.STABLE: True, schema.DECLINED: False}
@@ -48,7 +48,7 @@ def explore_activity_classes(spark: SparkSession, data_dir: str, out_dir: str |
         "class_shares": partial(_shares, profiles),
         "retention": partial(_intervals, stages["active"]),
     }
-    return ResultFolder(spark, out_dir).tables(report)["histograms"]
+    return results_of(spark, data_dir, out_dir).tables(report)["histograms"]
 
 
 def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:

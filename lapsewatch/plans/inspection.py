@@ -13,8 +13,7 @@ from lapsewatch.operators.reshape import union_labelled
 from lapsewatch.operators.spelling import suggest_spellings
 from lapsewatch.schema import KEY, MINUTES_PERIODS, REVENUE_PERIODS, SHOPPER_TABLES
 from lapsewatch.session import concurrently
-from lapsewatch.sources.storage import ResultFolder
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import read_table, results_of
 
 ROWS_PER_SHOPPER = {
     "shopper_profiles": 1,
@@ -31,7 +30,7 @@ def inspect_source_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     Five rows of each table are stored as ``<table>_preview``.
     """
     tables = {name: read_table(spark, data_dir, name) for name in SHOPPER_TABLES}
-    results = ResultFolder(spark, out_dir)
+    results = results_of(spark, data_dir, out_dir)
     summaries = [partial(profiling.describe, table) for table in tables.values()]
     previews = [partial(results.table, f"{name}_preview", profiling.preview(table)) for name, table in tables.items()]
     return union_labelled(dict(zip(tables, concurrently(spark, summaries + previews))), "table_name")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.ml import preprocessing
-from lapsewatch.ml.encoding import learn_encoding
 from lapsewatch.operators.cleaning import drop_repeats
 from lapsewatch.operators.splitting import StratifiedSplit
 from lapsewatch.plans import preparation
-from lapsewatch.schema import CATEGORIES, KEY, LABEL, PROFILE_INPUTS
+from lapsewatch.schema import CATEGORIES, KEY, LABEL, NUMERIC_INPUTS, PROFILE_INPUTS
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import read_table
 
@@ -33,7 +32,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly arrived profiles as indicators over the categories of the known ones."""
     counts = materialize(preprocessing.category_counts(preparation.distinct_profiles(spark, data_dir), CATEGORIES))
     updates = preprocessing.impute(_updates(spark, data_dir), preprocessing.learn_modes(counts))
-    return preprocessing.one_hot_long(updates, "update_id", CATEGORIES, counts)
+    return preprocessing.one_hot_long(updates, ["update_id"], CATEGORIES, counts)
 
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +53,14 @@ def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, split and encoded matrix that models train on, one row per shopper and input.
 
-    The encoding is learned from the training rows alone.
+    The encoding is learned from the training rows alone, and its levels stay in a frame.
     """
-    shoppers = preparation.split_shoppers(spark, data_dir)
-    encoded = learn_encoding(shoppers.train).to_long(shoppers.rows, [KEY, LABEL, "is_test"])
+    shoppers, keep = preparation.split_shoppers(spark, data_dir), [KEY, LABEL, "is_test"]
+    counts = materialize(preprocessing.category_counts(shoppers.train, CATEGORIES))
+    indicators = preprocessing.one_hot_long(shoppers.rows, keep, CATEGORIES, counts)
+    indicators = indicators.selectExpr(*keep, "concat(feature, '=', category_value)", "DOUBLE(indicator)")
+    scaled = preprocessing.scale(shoppers.rows, preprocessing.learn_scaling(shoppers.train, NUMERIC_INPUTS, "minmax"))
+    encoded = scaled.unpivot(keep, list(NUMERIC_INPUTS), "input_name", "input_value").union(indicators)
     return encoded.select(KEY, "input_name", "input_value", LABEL, "is_test")
 
 

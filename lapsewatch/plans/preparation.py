@@ -148,15 +148,9 @@ class Shoppers(NamedTuple):
         return self.rows.where("is_test")
 
 
-def split_shoppers(spark: SparkSession, data_dir: str, unlabelled: DataFrame | None = None) -> Shoppers:
-    """The active shoppers, split and stored for the many scans of training.
-
-    The ``unlabelled`` profiles of other shoppers get their features in the same joins, and are
-    neither training nor test rows.
-    """
+def split_shoppers(spark: SparkSession, data_dir: str) -> Shoppers:
+    """The active shoppers, split and stored for the many scans of training."""
     profiles = active_profiles(spark, data_dir)
-    if unlabelled is not None:
-        profiles = profiles.unionByName(unlabelled.drop(schema.ACTIVITY), allowMissingColumns=True)
     splitting = partial(StratifiedSplit, active_labels(spark, data_dir), KEY, LABEL)
     features, split = concurrently(spark, [partial(shopper_features, spark, data_dir, profiles), splitting])
     return Shoppers(materialize(split.assign(model_rows(features))), split)

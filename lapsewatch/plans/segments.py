@@ -12,17 +12,19 @@ from lapsewatch import schema
 from lapsewatch.ml.attribution import linear_shap
 from lapsewatch.operators import segments
 from lapsewatch.operators.cleaning import drop_missing
-from lapsewatch.operators.distributions import histogram, kernel_density
+from lapsewatch.operators.distributions import GRID_POINTS, histogram, kernel_density
 from lapsewatch.plans import preparation
 from lapsewatch.plans.scorecard import KNOWN_MODEL, scored_shoppers, with_current_minutes, with_revenue, with_sums
-from lapsewatch.schema import ACTIVITY, KEY
+from lapsewatch.schema import ACTIVITY, KEY, LABEL
 from lapsewatch.session import concurrently
-from lapsewatch.sources.storage import materialize
+from lapsewatch.sources.storage import Content, materialize
 from lapsewatch.sources.tables import read_table
 
 VALUE = "total_revenue"
 METRICS = ("risk", VALUE)
 LEADING_FEATURES = (*schema.MINUTES_COLUMNS, "pages_per_visit", "promo_share", "categories_per_visit", "top_category")
+METRIC_BINS = 30
+QUADRANTS = ["both", "risk_only", "revenue_only", "neither"]
 SWEEP_PERCENTS = (50, 60, 70, 80, 90)
 NEGLIGIBLE_CONTRIBUTION = 1e-9
 
@@ -98,12 +100,12 @@ def segment_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_and_revenue_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of risk and of total revenue, as a basis for choosing cut-offs."""
-    return histogram(_scored(spark, data_dir), METRICS, bins=30).withColumnRenamed("feature", "metric")
+    return histogram(_scored(spark, data_dir), METRICS, bins=METRIC_BINS).withColumnRenamed("feature", "metric")
 
 
 def approx_risk_and_revenue_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of risk and total revenue, from finely binned values."""
-    return kernel_density(_scored(spark, data_dir), METRICS, binned=True).withColumnRenamed("feature", "metric")
+    return density_curves(_scored(spark, data_dir))
 
 
 def refresh_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,40 @@ def revenue_by_category(segment: DataFrame) -> DataFrame:
     return segments.mean_by_category_and_period(segment, "top_category", "revenue", schema.REVENUE_PERIODS)
 
 
+def density_curves(scored: DataFrame, grid: int = GRID_POINTS) -> DataFrame:
+    """The density of stored shoppers' risk and total revenue, each at ``grid`` points across its range."""
+    return kernel_density(scored, METRICS, grid=grid, binned=True).withColumnRenamed("feature", "metric")
+
+
+def cutoff_reports(scored: DataFrame, cutoffs: segments.Cutoffs) -> dict[str, Content]:
+    """The tables that justify the cut-offs of stored shoppers' risk and total revenue.
+
+    ``cutoff_evidence`` has a row per metric, bin and quadrant, with the density in the bin's middle.
+    """
+    placed = segments.assign_quadrants(scored.select(KEY, ACTIVITY, *METRICS), cutoffs, "revenue")
+
+    def evidence() -> DataFrame:
+        labelled = placed.select(*METRICS, F.col("quadrant").alias("own"), preparation.has_declined())
+        counting = partial(histogram, labelled, METRICS, ["own", LABEL], METRIC_BINS)
+        smoothing = partial(density_curves, scored, 2 * METRIC_BINS + 1)
+        counts, curves = concurrently(scored.sparkSession, [counting, smoothing])
+        middles = curves.where("grid_point % 2 = 1").selectExpr("metric", "INT(grid_point DIV 2) AS bin", "density")
+        risk_threshold, value_threshold = (F.lit(value).cast("double") for value in (cutoffs.risk, cutoffs.value))
+        return (
+            counts.withColumns({"metric": F.col("feature"), "quadrant": F.explode(F.lit(QUADRANTS))})
+            .groupBy("metric", "bin", "quadrant", "lo", "hi")
+            .agg(
+                F.expr("sum(IF(own = quadrant, n, 0)) AS n"),
+                F.expr(f"sum(IF(own = quadrant AND {LABEL}, n, 0)) AS n_declined"),
+            )
+            .join(middles, ["metric", "bin"], "left")
+            .withColumn("threshold", F.when(F.col("metric") == "risk", risk_threshold).otherwise(value_threshold))
+        )
+
+    size = segments.count_segment(scored, cutoffs, "revenue_threshold")
+    return {"quadrants": placed, "segment_size": size, "cutoff_evidence": evidence}
+
+
 def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the scored shoppers beside their risk and value, stored for several scans."""
     return materialize(scored_shoppers(spark, data_dir).select(*columns, *METRICS))

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from lapsewatch.ml import search
 from lapsewatch.ml.base import Candidate, RiskModel
 from lapsewatch.ml.store import load_model, save_model
+from lapsewatch.operators.metrics import roc_curve
 from lapsewatch.plans.preparation import Shoppers, split_shoppers
 from lapsewatch.schema import KEY, LABEL
 from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import ResultFolder, small_table
+from lapsewatch.sources.tables import results_of
 
 LOGISTIC = Candidate("logistic", c=4)
 TREE = Candidate("tree", max_depth=4, max_features=4)
 NEIGHBORS = Candidate("knn", neighbors=6)
 SVM = Candidate("svm")
 
-# The share of its radius within which an approximate search visits other tiles.
-APPROXIMATE_REACH = 0.4
+# The share of the true neighbours that an approximate search is set to find.
+APPROXIMATE_RECALL = 0.97
 
 LEADERBOARD_SCHEMA = (
     "place int, family string, scaler string, max_depth int, max_features int, neighbors int, c int,"
@@ -74,11 +76,12 @@ def knn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six near training shoppers of each test shopper, and the risk that they imply.
 
-    The search skips the tiles that only the rim of a shopper's radius touches. Those are most of
-    the tiles, and hold few of the true neighbours.
+    Each shopper visits the same small number of nearest tiles. An exact search for a sample of
+    shoppers decides how many it takes to find ``APPROXIMATE_RECALL`` of the true neighbours.
     """
     shoppers = split_shoppers(spark, data_dir)
-    nearest = search.fit_model(shoppers.train, NEIGHBORS).neighbors(shoppers.test, APPROXIMATE_REACH)
+    model = search.fit_model(shoppers.train, NEIGHBORS)
+    nearest = model.neighbors(shoppers.test, model.probes_for(APPROXIMATE_RECALL, shoppers.test))
     risk = F.expr("avg(INT(label))").over(Window.partitionBy(KEY))
     return nearest.select(KEY, "place", "neighbor_id", "distance", risk.alias("risk"))
 
@@ -106,12 +109,23 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, report, "family string, place int, n_train bigint, n_test bigint, test_auc double")
 
 
+def evaluate_risk_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model as a yes-or-no alarm on the held-out shoppers, at every possible cut-off.
+
+    The rows trace the ROC and precision-recall curves, and give F1 along them.
+    """
+    shoppers = split_shoppers(spark, data_dir)
+    scored = search.fit_model(shoppers.train, LOGISTIC).transform(shoppers.test)
+    return roc_curve(scored.where(F.lit(all(shoppers.split.train_sizes))), "risk", LABEL)
+
+
 def select_decline_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The leaderboard of a random search over families and scalings, with the winner's test AUC.
 
     The refitted winner is saved with its preprocessing as ``search/model``.
     """
-    return store_search(split_shoppers(spark, data_dir), search.draw_candidates(), ResultFolder(spark, out_dir))[1]
+    results = results_of(spark, data_dir, out_dir)
+    return store_search(split_shoppers(spark, data_dir), search.draw_candidates(), results)[1]
 
 
 def store_search(
@@ -130,5 +144,9 @@ def store_search(
         small_table(spark, rows, LEADERBOARD_SCHEMA).coalesce(1).write.parquet(f"{path}/leaderboard")
         save_model(spark, model, f"{path}/model")
 
-    folder = results.publish("search", run)
+    return load_search(spark, results.publish("search", run))
+
+
+def load_search(spark: SparkSession, folder: str) -> tuple[RiskModel, DataFrame]:
+    """The winner and the leaderboard in a ``search`` folder."""
     return load_model(spark, f"{folder}/model"), spark.read.schema(LEADERBOARD_SCHEMA).parquet(f"{folder}/leaderboard")

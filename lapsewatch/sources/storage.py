@@ -56,11 +56,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage; later passes scan only the columns they need."""
+def materialize(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once and cut its lineage.
+
+    Later passes scan only the columns that they need, and only the values of ``by`` that they ask for.
+    """
     path = scratch_path(df.sparkSession)
     with lent_defaults(df.sparkSession, _RELEASE_SHUFFLES):
-        df.select("*").write.parquet(path)
+        df.select("*").write.parquet(path, partitionBy=list(by) or None)
     if _scopes:
         _scopes[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

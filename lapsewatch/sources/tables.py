@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.schema import TABLES, ddl
+from lapsewatch.sources.storage import ResultFolder
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
@@ -12,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def results_of(spark: SparkSession, data_dir: str, out_dir: str | None) -> ResultFolder:
+    """The folder for batch results of these tables. One that was filled from other files is refused."""
+    return ResultFolder(spark, out_dir).filled_from(*(f"{data_dir}/{name}.parquet" for name in TABLES))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that takes in each of its files once, a backlog in several batches."""
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)

@@ -72,8 +72,9 @@ def stream_retention_rates(spark: SparkSession, data_dir: str, out_dir: str | No
         return history.read(history.names()[-1:], _COUNTS)
 
     def recount(arrived: DataFrame, batch: int) -> None:
-        changed = shoppers.merge(preparation.latest_updates(arrived), batch).select(KEY)
-        before, after = shoppers.read(batch - 1, changed), shoppers.read(batch, changed)
+        changed = shoppers.merge(preparation.latest_updates(arrived), batch)
+        before = materialize(shoppers.read(batch - 1, changed))
+        after = preparation.latest_updates(before.unionByName(changed))
         terms = union_rows([newest_counts(), _contributions(before, -1), _contributions(after, 1)])
         counts = terms.groupBy("top_category").agg(F.sum("n").alias("n"), F.sum("n_retained").alias("n_retained"))
         history.table(f"{batch:012d}", counts.where("n > 0"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.operators.cleaning import latest_per_key
+from lapsewatch.operators.reshape import filter_by_keys
 from lapsewatch.schema import ddl
 from lapsewatch.sources.storage import Content, ResultFolder
 
@@ -39,11 +40,11 @@ class UpsertTable:
         return self.folder.has(_name(batch, "changes"))
 
     def read(self, batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now or after a given batch; with ``keys``, only the rows of those keys."""
+        """The table now or after a given batch; with a stored frame of ``keys``, only their rows."""
         names = self._current(batch)
         versions = self.folder.read(names, self.schema)
         if keys is not None:
-            versions = versions.join(keys, self.key, "left_semi").select(*versions.columns)
+            versions = filter_by_keys(versions, keys, self.key)
         return versions if len(names) == 1 else latest_per_key(versions, self.key, self.order)
 
     def _current(self, batch: int | None) -> list[str]:

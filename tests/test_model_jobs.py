@@ -6,12 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lapsewatch.ml.search import draw_candidates
+from lapsewatch.ml.base import Candidate
+from lapsewatch.ml.search import draw_candidates, fit_model
 from lapsewatch.ml.store import load_model
-from lapsewatch.plans import explanation, known_model, preparation_sql, scoring, training
+from lapsewatch.plans import explanation, known_model, model_inputs, preparation, preparation_sql, scoring, training
 from lapsewatch.plans.features_sql import FEATURE_TABLE
 from lapsewatch.plans.model_inputs_sql import FOLDS, SPLIT
-from lapsewatch.schema import CATEGORIES, NUMERIC_INPUTS, PERIOD_COLUMNS, REVENUE_COLUMNS
+from lapsewatch.schema import CATEGORIES, NUMERIC_INPUTS, PERIOD_COLUMNS, REVENUE_COLUMNS, TABLES
 from tests import brute, shops
 from tests.compare import duck
 
@@ -58,12 +59,37 @@ def awkward(awkward_shop):
     return Study(awkward_shop)
 
 
+def with_categories(medium_shop, folder, shoppers, categories):
+    """A copy of a shop whose first shoppers are dealt evenly over made-up categories; the others are gone."""
+    with duck(medium_shop) as connection:
+        connection.execute(
+            f"""CREATE OR REPLACE TABLE shopper_profiles AS
+            SELECT * REPLACE ('category ' || dense_rank() OVER (ORDER BY id) % {categories} AS top_category)
+            FROM shopper_profiles QUALIFY dense_rank() OVER (ORDER BY id) <= {shoppers}"""
+        )
+        for table in TABLES:
+            connection.execute(f"COPY {table} TO '{folder / table}.parquet'")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def wide(medium_shop, tmp_path_factory):
+    return Study(with_categories(medium_shop, tmp_path_factory.mktemp("wide"), 1500, 200))
+
+
+@pytest.fixture(scope="module")
+def searched(spark, study, tmp_path_factory):
+    """The folder of a search, and its leaderboard."""
+    folder = tmp_path_factory.mktemp("search")
+    return folder, sorted(training.select_decline_model(spark, study.data_dir, folder).collect())
+
+
 @pytest.fixture
 def run(spark):
     return lambda job, shop, *order: job(spark, shop.data_dir).toPandas().sort_values(list(order), ignore_index=True)
 
 
-@pytest.mark.parametrize("shop", ["study", "awkward"])
+@pytest.mark.parametrize("shop", ["study", "awkward", "wide"])
 def test_logistic_weights_are_optimal(run, request, shop):
     shop = request.getfixturevalue(shop)
     found = run(training.fit_l1_logistic, shop).set_index("input_name")
@@ -74,6 +100,32 @@ def test_logistic_weights_are_optimal(run, request, shop):
     assert summary.test_auc == pytest.approx(brute.auc(shop.encode(shop.test) @ weights, shop.test.declined))
 
 
+def test_five_thousand_categories_are_encoded_fitted_and_scored(spark, medium_shop, tmp_path):
+    shop = with_categories(medium_shop, tmp_path, 20_000, 5_400)
+    rows = duck(shop).sql(f"FROM ({FEATURE_TABLE}) JOIN ({SPLIT}) USING (id) ORDER BY id")
+    rows = rows.arrow().read_pandas().fillna(0)
+    level, rows = "top_category=" + rows.top_category, rows.assign(top_category="")
+    names, x = brute.encode(rows[~rows.is_test], rows)
+    levels = sorted(set(level[~rows.is_test]))[1:]
+    assert len(levels) >= 5_000
+
+    fitted = training.fit_l1_logistic(spark, shop).toPandas()
+    weights = fitted.set_index("input_name").weight
+    assert sorted(weights.index) == sorted([*names, *levels, "intercept"])
+    risk = brute.sigmoid(x @ weights[names] + level.map(weights).fillna(0) + weights.intercept)
+    pull, bend = (4 * terms * ~rows.is_test for terms in (rows.declined - risk, risk * (1 - risk)))
+    slopes, own = np.append(pull @ x, pull.groupby(level).sum()[levels]), weights[[*names, *levels]]
+    # At the optimum the loss pulls on a used weight just as hard as the penalty, and on no weight harder.
+    excess = np.where(own != 0, slopes - np.sign(own), np.maximum(np.abs(slopes) - 1, 0))
+    left_to_gain = (excess**2 / (2 * np.append(bend @ x**2, bend.groupby(level).sum()[levels]))).sum()
+    assert left_to_gain < 1e-6 * fitted.objective.iloc[0]
+
+    scored = scoring.score_all_shoppers(spark, shop).toPandas().sort_values("id")
+    assert scored.risk.tolist() == pytest.approx(list(risk))
+    encoded = model_inputs.encode_model_inputs(spark, shop).selectExpr("count(*)", "sum(input_value)").first()
+    assert tuple(encoded) == pytest.approx((len(rows) * (len(weights) - 1), x.sum() + level.isin(levels).sum()))
+
+
 def test_tree_rules_reproduce_their_counts_with_the_best_thresholds(run, study):
     rules, x_test = run(training.train_decision_tree, study, "node"), study.encode(study.test)
     reached, risks = {1: (np.full(len(study.x), True), np.full(len(x_test), True))}, np.zeros(len(x_test))
@@ -92,7 +144,7 @@ def test_tree_rules_reproduce_their_counts_with_the_best_thresholds(run, study):
     assert rules.test_auc[0] == pytest.approx(brute.auc(risks, study.test.declined))
 
 
-@pytest.mark.parametrize("shop", ["study", "awkward"])
+@pytest.mark.parametrize("shop", ["study", "awkward", "wide"])
 def test_kernel_classifier_is_close_to_the_exact_one(run, request, shop):
     shop = request.getfixturevalue(shop)
     found, exact = run(training.train_quadratic_svm, shop, "id"), brute.kernel_svm(shop.x, shop.y)
@@ -143,15 +195,68 @@ def test_families_are_compared_on_the_same_rows(run, study):
     votes = [study.y[brute.nearest(study.x, study.train.id, point, 6)[0]].mean() for point in study.encode(study.test)]
     assert found.test_auc.knn == pytest.approx(brute.auc(votes, study.test.declined))
     assert found.test_auc.logistic == pytest.approx(brute.auc(study.risk(study.test), study.test.declined), abs=1e-3)
-
-
-def test_the_search_keeps_its_winner(spark, study, tmp_path):
-    board = sorted(training.select_decline_model(spark, study.data_dir, tmp_path).collect())
+    margins = brute.kernel_svm(study.x, study.y)(study.encode(study.test))
+    assert found.test_auc.svm == pytest.approx(brute.auc(margins, study.test.declined), abs=0.01)
+    assert found.test_auc.tree == pytest.approx(run(training.train_decision_tree, study).test_auc[0])
+
+
+def test_the_alarm_is_judged_at_every_cutoff(run, awkward):
+    found = run(training.evaluate_risk_cutoffs, awkward, "place")
+    risk, positive = awkward.risk(awkward.test), awkward.test.declined
+    assert found.place.tolist() == list(range(1, len(found) + 1)) and (found.cutoff.diff()[1:] < 0).all()
+    raised = found.tp + found.fp
+    assert found.cutoff.to_numpy() == pytest.approx(np.sort(risk)[::-1][raised - 1], abs=2e-3)
+    assert found.tp.to_numpy() == pytest.approx(positive.to_numpy()[np.argsort(-risk)].cumsum()[raised - 1], abs=1)
+    assert (found.tp.iloc[-1], found.fp.iloc[-1]) == (positive.sum(), (~positive).sum())
+    precision, recall = found.tp / raised, found.tp / positive.sum()
+    rates = [precision, recall, found.fp / (~positive).sum(), 2 * found.tp / (raised + positive.sum())]
+    assert found[["precision", "recall", "false_positive_rate", "f1"]].to_numpy() == pytest.approx(np.transpose(rates))
+    assert found.auc.to_numpy() == pytest.approx(np.trapezoid([0, *found.recall], [0, *found.false_positive_rate]))
+
+
+def winners_risk(spark, folder, rows):
+    inputs = spark.createDataFrame(rows[["id", *CATEGORIES, *NUMERIC_INPUTS]])
+    return load_model(spark, f"{folder}/search/model").transform(inputs).toPandas().sort_values("id").risk.to_numpy()
+
+
+def test_the_saved_winner_scores_updates_without_a_new_search(spark, study, searched, monkeypatch):
+    (folder, board), steps = searched, preparation_sql
+    monkeypatch.setattr(scoring, "split_shoppers", pytest.fail)
+    found = scoring.score_with_saved_winner(spark, study.data_dir, folder).orderBy("id")
+    latest = study.frame(
+        f"""SELECT *, id NOT IN (SELECT id FROM shopper_profiles) AS is_new FROM {steps.respelt(steps.LATEST_UPDATES)}
+        LEFT JOIN {steps.monthly_revenue(steps.POSTINGS)} USING (id)
+        LEFT JOIN {steps.monthly_minutes(steps.MINUTES)} USING (id) ORDER BY id"""
+    )
+    expected = zip(latest.id, latest.update_id, latest.is_new)
+    assert [(row[:3], row[4:]) for row in found.collect()] == [(key, board[0][1:7]) for key in expected]
+    assert found.toPandas().risk.to_numpy() == pytest.approx(winners_risk(spark, folder, latest), nan_ok=True)
+
+
+def test_the_evidence_for_the_winners_cutoffs(spark, study, searched):
+    folder, board = searched
+    found = scoring.winner_cutoff_evidence(spark, study.data_dir, folder).toPandas()
+    rows = study.rows.assign(risk=winners_risk(spark, folder, study.rows))
+    high = {metric: rows[metric] >= rows[metric].quantile(0.7) for metric in ("risk", "total_revenue")}
+    quadrant = np.array(["neither", "revenue_only", "risk_only", "both"])[2 * high["risk"] + high["total_revenue"]]
+    assert len(found) == 240 and not found.duplicated(["metric", "bin", "quadrant"]).any()
+    for row in found.itertuples():
+        values = rows[row.metric]
+        bins = np.minimum(29, np.floor(30 * (values - values.min()) / np.ptp(values) + 1e-9))
+        inside, width = rows.declined[(bins == row.bin) & (quadrant == row.quadrant)], values.std() * len(rows) ** -0.2
+        density = np.exp(-((((row.lo + row.hi) / 2 - values) / width) ** 2) / 2).mean() / width / np.sqrt(2 * np.pi)
+        assert (row.n, row.n_declined, row.family) == (len(inside), inside.sum(), board[0].family)
+        assert row.threshold == pytest.approx(values.quantile(0.7))
+        assert row.density == pytest.approx(density, abs=0.01 * found.density[found.metric == row.metric].max())
+    assert pd.read_parquet(folder / "quadrants").sort_values("id").quadrant.tolist() == quadrant.tolist()
+
+
+def test_the_search_keeps_its_winner(spark, study, searched):
+    folder, board = searched
     assert {row[1:7] for row in board} == set(draw_candidates())
     assert [row.cv_auc for row in board] == sorted((row.cv_auc for row in board), reverse=True)
     assert board[0].test_auc > 0.7 and {row.test_auc for row in board[1:]} == {None}
-    scored = load_model(spark, f"{tmp_path}/search/model").transform(spark.createDataFrame(study.test)).toPandas()
-    assert brute.auc(scored.risk, scored.declined) == pytest.approx(board[0].test_auc)
+    assert brute.auc(winners_risk(spark, folder, study.test), study.test.declined) == pytest.approx(board[0].test_auc)
 
 
 def test_everyone_is_scored(run, awkward):
@@ -176,6 +281,8 @@ def test_new_shoppers_are_scored_from_their_latest_update(run, request, shop):
 def test_revenue_of_the_trained_segment(run, study):
     found = run(scoring.trained_segment_revenue, study)
     assert found.n.sum() == 3 * len(study.segment)
+    assert found.risk_threshold.to_numpy() == pytest.approx(np.quantile(study.risk(study.rows), 0.7), abs=2e-3)
+    assert found.revenue_threshold.to_numpy() == pytest.approx(study.rows.total_revenue.quantile(0.7))
     for row in found.itertuples():
         revenue = study.segment[study.segment.top_category == row.top_category][f"revenue_{row.period}"]
         assert (row.n, row.mean_revenue) == (len(revenue), pytest.approx(revenue.mean()))
@@ -226,11 +333,17 @@ def test_importance_under_the_known_model(run, study):
     assert_expected_importance(found, study.rows, lambda rows: rows.eval(margin).round(6))
 
 
-def test_the_nonlinear_winners_attributions_rebuild_its_ranking(run, study):
+def test_the_nonlinear_winners_attributions_rebuild_its_outputs(spark, run, study, searched):
     found = run(explanation.explain_nonlinear_winner, study, "id")
     assert len(found) == len(study.test) * len(study.names) and found.family.nunique() == 1
     outputs = found.groupby("id").attribution.sum() + found.groupby("id").base_value.first()
     assert brute.auc(outputs, study.test.declined) > 0.7
+    best = next(Candidate(*row[1:7]) for row in searched[1] if row.family != "logistic")
+    shoppers = preparation.split_shoppers(spark, study.data_dir)
+    scored = fit_model(shoppers.train, best).transform(shoppers.rows).toPandas().sort_values("id")
+    expected = scored.margin if best.family == "svm" else scored.risk
+    assert found.family[0] == best.family and outputs.to_numpy() == pytest.approx(expected[scored.is_test].to_numpy())
+    assert found.base_value.to_numpy() == pytest.approx(expected[~scored.is_test].mean())
 
 
 @pytest.fixture(scope="module")
@@ -246,6 +359,7 @@ def stable_shop(tmp_path_factory):
         training.fit_l1_logistic,
         training.train_quadratic_svm,
         training.compare_model_families,
+        training.evaluate_risk_cutoffs,
         explanation.explain_decline_model,
         known_model.shuffle_importance,
     ],
@@ -254,9 +368,11 @@ def test_a_single_class_gives_nothing_to_report(spark, stable_shop, job):
     assert job(spark, stable_shop).collect() == []
 
 
-def test_a_single_class_gives_no_risk_and_no_auc(spark, stable_shop):
+def test_a_single_class_gives_no_risk_and_no_auc(spark, stable_shop, tmp_path):
     assert all(row.risk < 1e-6 for row in scoring.score_all_shoppers(spark, stable_shop).collect())
-    assert {row[-2:] for row in training.select_decline_model(spark, stable_shop).collect()} == {(None, None)}
+    assert {row[-2:] for row in training.select_decline_model(spark, stable_shop, tmp_path).collect()} == {(None, None)}
+    for job in (scoring.score_with_saved_winner, scoring.winner_cutoff_evidence):
+        assert job(spark, stable_shop, tmp_path).collect() == []
 
 
 @pytest.mark.parametrize(

@@ -10,11 +10,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from lapsewatch.ml import attribution, scans, search, wide
-from lapsewatch.ml.base import Candidate
-from lapsewatch.ml.encoding import Inputs, learn_encoding, learn_encodings
+from lapsewatch.ml import attribution, scans, search, tree
+from lapsewatch.ml.base import Candidate, Fit
+from lapsewatch.ml.encoding import Design, Inputs, learn_encoding, learn_encodings
 from lapsewatch.ml.importance import permutation_importance, shuffled_variants
 from lapsewatch.ml.logistic import LogisticModel
+from lapsewatch.ml.newton import Hessian, Shape
 from lapsewatch.ml.preprocessing import SCALERS
 from lapsewatch.ml.stages import RiskClassifier
 from lapsewatch.ml.store import load_model, save_model
@@ -98,14 +99,24 @@ def test_sums_too_large_to_collect_at_once_give_the_same_fit(rows, models, monke
     assert model.weights == pytest.approx(models["logistic"].weights)
 
 
-def test_wide_fits_reach_the_same_models(rows, models, monkeypatch):
-    monkeypatch.setattr(wide, "MAX_NEWTON_WEIGHTS", 1)
-    logistic, svm = search.fit_models(rows.coalesce(1), [CANDIDATES[0], CANDIDATES[3]], INPUTS)
-    assert logistic.weights == pytest.approx(models["logistic"].weights, abs=2e-3)
-    assert logistic.objective == pytest.approx(models["logistic"].objective)
-    hinge = "avg(greatest(0, 1 - IF(declined, margin, -margin)))"
-    losses = [model.transform(rows).selectExpr(hinge).first()[0] for model in (svm, models["svm"])]
-    assert losses[0] == pytest.approx(losses[1], rel=0.01)
+def test_a_hessian_in_blocks_acts_like_the_whole_matrix():
+    rng, shape = np.random.default_rng(0), Shape(levels=4, own=2, shared=3)
+    levels, own, shared = np.sort(rng.integers(-1, 4, 60)), rng.normal(size=(60, 2)), rng.normal(size=(60, 3))
+    dense = np.hstack([*(own * (levels == level)[:, None] for level in range(4)), shared])
+    hessian, whole = Hessian.zeros(shape), dense.T @ dense
+    hessian.add_rows(levels, own, shared)
+    vector, free = rng.normal(size=shape.size), np.arange(shape.size) % 3 > 0
+    assert hessian.times(vector) == pytest.approx(whole @ vector)
+    solved = hessian.solve(vector, free)
+    assert solved[free] == pytest.approx(np.linalg.solve(whole[free][:, free], vector[free]))
+    assert not solved[~free].any()
+
+
+def test_every_candidate_of_the_grid_can_be_fitted(rows):
+    models = search.fit_models(rows, search.GRID, INPUTS)
+    assert [model.family for model in models] == [candidate.family for candidate in search.GRID]
+    assert {drawn for seed in range(80) for drawn in search.draw_candidates(seed=seed)} == set(search.GRID)
+    assert all(entry.mean_auc > 0.5 for entry in search.cross_validate(rows, search.GRID, INPUTS, folds=2))
 
 
 def test_folds_without_both_classes_to_learn_from_have_no_auc(rows):
@@ -140,6 +151,23 @@ def test_a_tree_recovers_a_planted_split(rows):
     assert (root.input, root.threshold, left.risk, right.risk) == (3, pytest.approx(55, abs=0.3), 0, 1)
 
 
+@pytest.mark.parametrize("b", ["IF(id = 0, -99999, b)", "1e9 + b / 1000", "1e9 + IF(id = 1, 5e4, b)"])
+def test_every_split_is_the_best_among_its_drawn_inputs_at_any_magnitude(rows, b):
+    moved = rows.selectExpr("id", "kind", "a", f"{b} AS b", "declined AND b > 48 OR b > 58 AS declined")
+    candidate = Candidate("tree", max_depth=2, max_features=3)
+    model = search.fit_model(moved, candidate, INPUTS)
+    x, y = matrix(model.encoding, moved), np.array([row.declined for row in moved.orderBy("id").collect()])
+    reached, fit = {1: np.full(len(x), True)}, Fit(candidate, model.encoding)
+    assert 3 in {node.input for node in model.nodes}
+    for node in (node for node in model.nodes if node.input is not None):
+        here, left = reached[node.number], x[:, node.input] <= node.threshold
+        reached[2 * node.number], reached[2 * node.number + 1] = here & left, here & ~left
+        drawn = tree._draw(fit, model.by_number(), node.number.bit_length() - 1, 42)[node.number]
+        cuts = (x[:, at] <= value for at in drawn for value in np.unique(x[here, at])[:-1])
+        best = min(brute.impurity(y[here & cut], y[here & ~cut]) for cut in cuts)
+        assert brute.impurity(y[here & left], y[here & ~left]) <= best + tree.TOLERANCE
+
+
 def test_shared_cross_validation_equals_separate_fits(rows):
     candidates = [*CANDIDATES, CANDIDATES[2]._replace(neighbors=5)]
     separate = search.fit_models(rows.where("fold = 0"), candidates, INPUTS)
@@ -172,9 +200,9 @@ def test_the_classifier_is_a_stage_of_a_saved_pipeline(rows, models, tmp_path):
     assert_same_rows(reloaded.transform(rows).collect(), models["logistic"].transform(rows).collect())
 
 
-def attribution_matrix(model, explained):
+def attribution_matrix(model, explained, values="attribution"):
     table = explained.toPandas()
-    shares = table.pivot(index="id", columns="input_name", values="attribution")[model.encoding.names]
+    shares = table.pivot(index="id", columns="input_name", values=values)[model.encoding.names]
     return shares.to_numpy(), table.groupby("id").base_value.first().to_numpy()
 
 
@@ -185,18 +213,20 @@ def test_attributions_are_shapley_values_against_the_background(rows, models, fa
 
     def output(points):
         if family != "knn":
-            return model.margins(points)
+            # Coalitions can set both indicators at once, so the margin is put together from its terms.
+            none, *alone = (model.margins(Design(np.full(len(points), level), points[:, 2:])) for level in (-1, 0, 1))
+            return none + sum(points[:, level] * (margins - none) for level, margins in enumerate(alone))
         return labels[np.argsort(((points[:, None] - x) ** 2).sum(axis=2), kind="stable")[:, :3]].mean(axis=1)
 
-    if family == "knn":
-        shares, base = attribution_matrix(model, attribution.sampled_shap(model, rows, some, walks=1000))
-    else:
-        shares, base = attribution_matrix(model, attribution.attributions(model, rows, some))
+    explained = materialize(attribution.attributions(model, rows, some))
+    shares, base = attribution_matrix(model, explained)
+    errors, _ = attribution_matrix(model, explained, "standard_error")
     assert shares.sum(axis=1) + base == pytest.approx(output(x[:3]))
-    for point, found in zip(x, shares):
+    assert base == pytest.approx(base[0]) and errors.max() <= (0.05 if family == "knn" else 0)
+    for point, found, error in zip(x, shares, errors):
         worths = {known: output(np.where(known, point, x)).mean() for known in product((False, True), repeat=4)}
         expected = brute.shapley(lambda players: worths[tuple(at in players for at in range(4))], 4)
-        assert found == pytest.approx(expected, abs=0.05 if family == "knn" else 1e-9)
+        assert (np.abs(found - expected) <= 3 * error + 1e-9).all()
 
 
 def test_tree_attributions_follow_the_training_shares(rows, models):

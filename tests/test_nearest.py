@@ -14,13 +14,14 @@ CLOUDS = {
 }
 
 
-def search(spark, known, queries, k):
+def search(spark, known, queries, k, probes=None):
     frames = [
         small_table(spark, [(n, n % 2 == 0, list(point)) for n, point in enumerate(points)], schema)
         for points, schema in zip((known, queries), ["id long, label boolean, at array<double>"] * 2)
     ]
     frames[0] = nearest.thin_copies(frames[0], ["at"], "id", k)
-    return nearest.nearest_neighbors(*(nearest.array_points(df, "at", 5) for df in frames), k).collect()
+    found = nearest.nearest_neighbors(*(nearest.array_points(df, "at", 5) for df in frames), k, probes)
+    return found.drop("probe").collect()
 
 
 def all_pairs(known, queries, k):
@@ -49,6 +50,15 @@ def test_many_tiles_and_lanes_give_the_exact_neighbours(spark, monkeypatch, clou
     assert_same_rows(search(spark, known, queries, 6), all_pairs(known, queries, 6))
 
 
+def test_few_probes_still_give_every_query_its_share_of_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_POINTS", (150, 150))
+    rng = np.random.default_rng(5)
+    known, queries = rng.normal(size=(2000, 5)), rng.normal(size=(200, 5))
+    found = {(row[1], row[3]) for row in search(spark, known, queries, 6, probes=2)}
+    true = {(row[1], row[3]) for row in all_pairs(known, queries, 6)}
+    assert len(found) == len(true) and 0.8 < len(found & true) / len(true) < 1
+
+
 def test_a_visitor_whose_radius_ends_outside_a_tile_searches_none_of_its_boxes():
     tree, _ = kdtree.grow_kdtree(np.random.default_rng(4).random((500, 2)) * [1, 0], 20, 1, is_sample=False)
     visitor = np.array([[0.5, 3.0]])

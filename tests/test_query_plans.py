@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from lapsewatch.operators.metrics import sliced_roc_auc
+from lapsewatch.operators.reshape import salted_lookup
 from lapsewatch.plans import features, ingestion, known_model, model_inputs, preparation, training
 from lapsewatch.sources.exports import read_exports
+from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import read_table
 
 
@@ -52,6 +55,20 @@ def test_filtering_parsed_exports_does_not_parse_them_again(spark, small_shop, p
     assert plan(postings.dropna()).count("regexp_extract_all") == plan(postings).count("regexp_extract_all")
 
 
+def test_the_risks_of_shuffled_variants_are_shuffled_once(spark, plan):
+    variants = spark.range(100).selectExpr("id % 3 AS variant", "id / 100 AS risk", "id % 2 = 0 AS declined")
+    text = plan(sliced_roc_auc(variants, "risk", "declined", ["variant"], [0.2, 0.5]))
+    exchanged = re.findall(r"^\(\d+\) Exchange\n(Input .*)", text, re.MULTILINE)
+    assert sum("_score" in columns for columns in exchanged) == 1
+
+
+def test_a_batch_shuffles_only_the_stored_rows_of_its_own_keys(spark, plan):
+    batch = materialize(spark.range(5).selectExpr("id", "id AS update_id"))
+    stored = spark.range(999).selectExpr("id", "id AS x")
+    tree = plan(salted_lookup(batch, stored, "id", "update_id")).partition("\n\n")[0]
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n.*Range", tree)
+
+
 def test_training_leaves_nothing_cached(spark, small_shop):
     before = len(spark.sparkContext._jsc.getPersistentRDDs())
     training.compare_model_families(spark, small_shop)

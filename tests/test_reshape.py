@@ -44,3 +44,11 @@ def test_group_facts_are_broadcast_only_when_small(spark, monkeypatch, capsys, l
     joined.explain()
     assert strategy in capsys.readouterr().out
     assert_same_rows(joined.collect(), [("hot", n, 1) for n in range(200)] + [(None, 0, 2)])
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_keys_filter_alike_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(reshape, "BROADCAST_KEYS", limit)
+    rows, keys = (small_table(spark, zip(values), "id long") for values in ([1, 1, 2, None], [1, 1, 3, None]))
+    assert_same_rows(reshape.filter_by_keys(rows, keys, "id").collect(), [(1,), (1,)])
+    assert_same_rows(reshape.filter_by_keys(rows, keys, "id", keep=False).collect(), [(2,), (None,)])

@@ -1,13 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 from lapsewatch.plans import cleaning, exploration, exploration_sql, ingestion, ingestion_sql, inspection
 from lapsewatch.plans import preparation_sql as steps
 from lapsewatch.schema import EXPORT, EXPORT_KINDS, SHOPPER_TABLES, ddl
-from lapsewatch.sources import exports, storage
+from lapsewatch.session import lent_defaults
+from lapsewatch.sources import exports, files, storage
 from lapsewatch.sources.delimited import load_tables
 from lapsewatch.sources.storage import ResultFolder, small_table
 from tests import shops
@@ -108,7 +109,63 @@ def test_a_block_removes_only_its_own_intermediate_tables(spark, tmp_path):
     assert earlier.count() == result.count() == 3
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
+def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+        storage.scratch_path(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/own"}, sparkContext=context))
+
+
+def test_without_a_checkpoint_folder_the_warehouse_serves(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", applicationId="other", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": tmp_path.as_uri()}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert storage.scratch_path(session).startswith(tmp_path.as_uri())
+
+
+def test_a_folder_keeps_its_account_and_refuses_other_input(spark, small_shop, awkward_shop, tmp_path, monkeypatch):
+    account = cleaning.clean_source_tables(spark, awkward_shop, tmp_path).collect()
+    monkeypatch.setattr(cleaning, "_clean_source", pytest.fail)
+    assert_same_rows(cleaning.clean_source_tables(spark, awkward_shop, tmp_path).collect(), account)
+    with pytest.raises(ValueError, match="other input files"):
+        cleaning.clean_source_tables(spark, small_shop, tmp_path)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    # Files that are made up for the test, the corrupted ones too.
+    contents = {
+        "a [1] 50%_revenue.txt": "\ufeff\nRevenue;X;ID\r\n1.5E7;x;9223372036854775807\r\nNaN;;2.9\r\n7\r\n".encode(),
+        "b_revenue": b'id,period,revenue\n' + b'3," say ""hi"", ok ",-0.25\n' * 3000,
+        "header_only_minutes.csv": b"id|period|minutes",
+        "zero bytes_revenue.csv": b"",
+        "unclosed_revenue.csv": b'id,period\n4,x\n5,"y\n',
+        "wide_revenue.csv": b"id\n6\n7,8\n",
+        "latin_revenue.csv": b"id,period\n9,d\xe9cor\n",
+        "notes.csv": b"id\n10\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    statuses = ["loaded"] * 3 + ["empty"] + ["malformed"] * 3 + ["unknown_kind"]
+    return tmp_path, dict(zip(contents, statuses))
+
+
+def statuses_by_name(report):
+    return {unquote(row.file_name).rpartition("/")[2]: row.status for row in report.collect()}
+
+
+def test_every_named_file_is_accounted_for_and_large_ones_are_split(spark, inbox):
+    folder, statuses = inbox
+    paths = {"revenue": list(folder.glob("*revenue*")), "minutes": folder / "header_only_minutes.csv"}
+    paths |= {"profit": folder / "lost", "other": folder / "notes.csv"}
+    with lent_defaults(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        tables, report = files.load_named_files(spark, paths)
+    assert statuses_by_name(report) == statuses | {"lost": "missing"}
+    odd = [(2**63 - 1, None, 1.5e7), (2, None, None), (None, None, 7.0)]
+    assert_same_rows(tables["revenue"].collect(), odd + [(3, ' say "hi", ok ', -0.25)] * 3000)
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, inbox):
+    folder, statuses = inbox
+    assert statuses_by_name(files.load_folder(spark, str(folder))[1]) == statuses
+    whole = exports.export_report(exports.read_export_folder(spark, str(folder)))
+    assert statuses_by_name(whole) == statuses | {"latin_revenue.csv": "missing"} and whole.count() == len(statuses)

@@ -8,7 +8,7 @@ import pytest
 
 from lapsewatch.operators import segments
 from lapsewatch.operators.distributions import histogram, kernel_density
-from lapsewatch.operators.metrics import roc_auc
+from lapsewatch.operators.metrics import roc_auc, roc_curve, sliced_roc_auc
 from lapsewatch.operators.rates import rate_by_category, rate_intervals
 from lapsewatch.operators.splitting import StratifiedSplit
 from lapsewatch.sources.storage import small_table
@@ -20,6 +20,23 @@ def test_tied_scores_count_half(spark):
     assert roc_auc(small_table(spark, rows, "s double, y boolean"), "s", "y").collect() == [(2, 2, 0.875)]
 
 
+@pytest.mark.parametrize("bounds", [[], [0.5], [-1, 0.1, 0.25, 0.5, 0.5, 0.9]])
+def test_auc_does_not_depend_on_the_bounds_of_its_slices(spark, many_partitions, bounds):
+    rng = np.random.default_rng(0)
+    scores, labels = np.where(rng.random(600) < 1 / 3, 0.5, rng.random(600).round(2)), rng.random(600) < 0.4
+    df = small_table(spark, [*zip(scores, labels), (None, True), (0.3, None)], "s double, y boolean")
+    assert sliced_roc_auc(df, "s", "y", [], bounds).first().auc == pytest.approx(brute.auc(scores, labels), abs=1e-12)
+
+
+def test_tied_rows_enter_the_curve_together(spark, many_partitions):
+    rows = [(0.9, True), (0.5, True), (0.5, False), (0.1, False), (None, True)]
+    assert sorted(roc_curve(small_table(spark, rows, "s double, y boolean"), "s", "y").collect()) == [
+        (1, 0.9, 1, 0, 1, 0.5, 0, 2 / 3, 0.875),
+        (2, 0.5, 2, 1, 2 / 3, 1, 0.5, 0.8, 0.875),
+        (3, 0.1, 2, 2, 0.5, 1, 1, 2 / 3, 0.875),
+    ]
+
+
 def test_auc_of_groups_that_span_several_ranges(spark, many_partitions):
     rng = np.random.default_rng(0)
     labels = rng.random(3000) < 0.4
