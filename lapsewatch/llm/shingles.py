@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.llm.parcels import PARCEL, gathered, map_parcels, summed, to_parcels, to_shards
 from lapsewatch.llm.text import Words, list_array, map_texts, per_text, ranges, run_starts, scramble, struct_array
