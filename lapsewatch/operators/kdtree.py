@@ -44,18 +44,18 @@ class KdTree(NamedTuple):
                 on_left = values - left_end <= right_start - values
                 pending += [(left, rows[on_left]), (left + 1, rows[~on_left])]
 
-    def within(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each box, with the points whose squared distance to it is within their bound, and those distances.
+    def within(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each box, with the points whose squared distance to it is within their bound.
 
         The caller may lower ``bounds`` between boxes.
         """
-        pending = [(0, np.arange(len(points)), _squared_gaps(points, self.least, self.greatest), {})]
+        pending = [(0, np.arange(len(points)), squared_gaps(points, self.least, self.greatest), {})]
         while pending:
             node, rows, gaps, limits = pending.pop()
             near = gaps <= bounds[rows] * MARGIN
             rows, gaps = rows[near], gaps[near]
             if rows.size and node not in self.splits:
-                yield node, rows, gaps
+                yield node, rows
             elif rows.size:
                 axis, left_end, right_start, left = self.splits[node]
                 start, end = limits.get(axis, (self.least[axis], self.greatest[axis]))
@@ -66,7 +66,7 @@ class KdTree(NamedTuple):
                     pending.append((child, rows, gaps + growth, {**limits, axis: side}))
 
 
-def _squared_gaps(points: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+def squared_gaps(points: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
     """Each point's squared distance to the box between two corners."""
     offsets = points - points.clip(least, greatest)
     return np.einsum("ij,ij->i", offsets, offsets)
@@ -130,9 +130,9 @@ def nearest_points(
                 bounds[rows] = np.partition(rough, k - 1, axis=1)[:, k - 1] + error
 
     shortlist = [np.zeros((2, 0), int)]
-    for box, found, _ in tree.within(queries, bounds):
+    for box, found in tree.within(queries, bounds):
         members = known[boxes[box]]
-        near = _squared_gaps(queries[found], members.min(axis=0), members.max(axis=0)) <= bounds[found] * MARGIN
+        near = squared_gaps(queries[found], members.min(axis=0), members.max(axis=0)) <= bounds[found] * MARGIN
         for block in _rough_distances(members, queries, found[near]):
             query, point = _close_pairs(*block, bounds, k)
             shortlist.append(np.stack([query, boxes[box][point]]))

@@ -10,7 +10,7 @@ every task's share of both sides stays bounded.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewatch.functions.sql import double, quote
-from lapsewatch.operators.kdtree import MARGIN, KdTree, grow_kdtree, nearest_points
+from lapsewatch.operators.kdtree import MARGIN, KdTree, grow_kdtree, nearest_points, squared_gaps
 from lapsewatch.operators.reshape import group_facts_joiner
 from lapsewatch.sources.storage import cached, materialize
 
@@ -53,10 +53,11 @@ class Points(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """One space's boxes, and the consecutive tile numbers that share each box's points."""
+    """One space's boxes, the consecutive tile numbers that share each box's points, and those points' corners."""
 
     tree: KdTree
     tiles: dict[int, range]
+    corners: dict[int, np.ndarray]
 
 
 def thin_copies(known: DataFrame, coordinates: Sequence[str], key: str, k: int) -> DataFrame:
@@ -114,13 +115,36 @@ def _lay_out(known: Points, k: int) -> list[Layout]:
     layouts, next_tile, per_tile = [], 0, tile_points * share
     for _, points in known.embed(sample):
         tree, boxes = grow_kdtree(points, max(int(per_tile), SAMPLE_PER_TILE // 4), 1, is_sample=True)
-        layouts.append(Layout(tree, {}))
+        layouts.append(Layout(tree, {}, {}))
         for box, rows in boxes.items():
             layouts[-1].tiles[box] = range(next_tile, next_tile + max(1, math.ceil(len(rows) / per_tile)))
             next_tile = layouts[-1].tiles[box].stop
+    _measure_corners(known, layouts)
     return layouts
 
 
+def _measure_corners(known: Points, layouts: list[Layout]) -> None:
+    """Shrink each box to the points in it. The sample bounds the number of boxes, so their corners are few."""
+    embed = known.embed
+
+    def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
+        for batch in batches:
+            for space, (_, points) in enumerate(embed(batch)):
+                for box, rows in layouts[space].tree.homes(points):
+                    inside = np.vstack([points[rows], *seen.get((space, box), ())])
+                    seen[space, box] = inside.min(axis=0), inside.max(axis=0)
+        for (space, box), (least, greatest) in seen.items():
+            axes = np.arange(len(least))
+            where = {"space": np.full_like(axes, space), "box": np.full_like(axes, box), "axis": axes}
+            yield pa.record_batch(where | {"least": least, "greatest": greatest})
+
+    found = known.rows.mapInArrow(extremes, "space bigint, box bigint, axis bigint, least double, greatest double")
+    merged = found.groupBy("space", "box", "axis").agg(F.min("least"), F.max("greatest"))
+    for (space, box), axes in groupby(sorted(merged.collect()), lambda row: row[:2]):
+        layouts[space].corners[box] = np.transpose([axis[3:] for axis in axes])
+
+
 def _with_tiles(side: Points, layouts: list[Layout], *carried: str) -> DataFrame:
     """Rows ``(space, tile, point, id, *carried)``, with the coordinates packed for the shuffles."""
     embed, kept = side.embed, ["id", *carried]
@@ -185,8 +209,11 @@ def _search(points: pa.Table, queries: np.ndarray, bounds: np.ndarray, k: int) -
 def _other_tiles(layout: Layout, home: int, points: np.ndarray, bounds: np.ndarray, probes: float) -> pa.ListArray:
     """Per point, the tiles other than its own that lie within its squared bound, nearest first."""
     found = [np.zeros((3, 0))]
-    for box, rows, gaps in layout.tree.within(points, bounds):
-        found += [np.stack([np.full(len(rows), tile), gaps, rows]) for tile in layout.tiles[box] if tile != home]
+    for box, rows in layout.tree.within(points, bounds):
+        if box in layout.corners:
+            gaps = squared_gaps(points[rows], *layout.corners[box])
+            near = np.stack([gaps, rows])[:, gaps <= bounds[rows] * MARGIN]
+            found += [np.insert(near, 0, tile, axis=0) for tile in layout.tiles[box] if tile != home]
     found = np.concatenate(found, axis=1)
     tiles, gaps, rows = found[:, np.lexsort(found)]
     probe = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
