@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.parcels import PARCEL, gathered, map_parcels, to_parcels
-from lapsewatch.llm.text import Words, map_texts, positions, run_starts
+from lapsewatch.llm.text import Words, map_texts, positions, run_starts, scramble
 from lapsewatch.sources.storage import materialize
 
 # A word with at least this share of the tokens gets a short code; the share bounds their number.
@@ -61,10 +61,13 @@ class Grid:
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells, contexts, words, owners in self._pairs(batches):
-                parcels = to_parcels(cells, contexts, words, owners)
-                draw = hash((int(owners.min()), len(owners)))
-                keys = [cell + self.side**2 * (draw % salts.get(cell, 1)) for cell in parcels["key"].to_pylist()]
-                yield pa.record_batch(parcels | {"key": keys})
+                if salts:
+                    # The salt follows from the document alone, so a repeated task routes its tokens alike.
+                    choices = np.array([*salts.values(), 1], np.uint64)[positions(cells, np.array(list(salts)))]
+                    keys = cells + self.side**2 * (scramble(owners.view(np.uint64)) % choices).astype(np.int64)
+                    order = np.argsort(keys, kind="stable")
+                    cells, contexts, words, owners = (array[order] for array in (keys, contexts, words, owners))
+                yield pa.record_batch(to_parcels(cells, contexts, words, owners))
 
         return map_texts(docs.select("doc_id", "text"), send, PARCEL)
 
@@ -82,7 +85,7 @@ class Grid:
         for codes, places, cells, owners in self._coded(batches):
             order = np.argsort(np.roll(places, 1) * len(codes) + places)
             order = order[np.argsort(cells[order], kind="stable")]
-            yield cells[order], codes[places[order - 1]], codes[places[order]], owners[order]
+            yield cells[order].astype(np.int64), codes[places[order - 1]], codes[places[order]], owners[order]
 
     def _coded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """Portions of whole texts: their distinct codes, and each token's place among them, cell and document.
