@@ -9,7 +9,7 @@ from lapsewatch.sources.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows ``(doc_id, component_id)`` for each id that a two-column frame links with another id.
 
-    A component is named by its smallest id. The rounds grow with the logarithm of a component's
+    A component is named by its smallest id. The steps grow with the logarithm of a component's
     size, never add links, and end at once if every component is already a star around that id.
     """
     links = links.toDF("doc_id", "parent")

@@ -27,6 +27,8 @@ COMMON_WORDS = tuple(
     """.split()
 )
 
+HEADS_PER_LIST = 8
+
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -96,19 +98,21 @@ class SpotSigs:
     def _components(self, sets: DataFrame) -> DataFrame:
         """Match within inverted lists of one partition and signature.
 
-        Each set meets the head of its lists first. That joins a mass of near copies in linear work,
-        and only the sets that it leaves outside their head's class meet the rest of the list.
+        Each set first meets a few heads of its lists. That joins a mass of near copies in linear work,
+        and only the sets that it leaves outside a list's largest class meet the rest of that list.
         """
         own = self.partition(F.col("size"))
         entries = shared_prefixes(sets, "signatures", exact_ratio(self.threshold))
         entries = entries.select("doc_id", "size", "element", F.explode(F.array(own, own + 1)).alias("partition"))
         entries = materialize(entries.select("doc_id", "size", F.xxhash64("partition", "element").alias("list")))
-        heads = materialize(entries.groupBy("list").agg(F.min("doc_id").alias("other")))
+        slot = F.expr(f"pmod(hash(doc_id), {HEADS_PER_LIST}) AS slot")
+        heads = materialize(entries.groupBy("list", slot).agg(F.min("doc_id").alias("other")))
         early = connected_components(self._matching(entries.join(heads, "list"), sets))
 
         classed = entries.join(early, "doc_id", "left")
         classed = materialize(classed.selectExpr("list", "doc_id", "size", "coalesce(component_id, doc_id) AS class"))
-        leading = materialize(classed.groupBy("list").agg(F.min_by("class", "doc_id").alias("class")))
+        largest = F.expr("max(struct(count, class)).class AS class")
+        leading = materialize(classed.groupBy("list", "class").count().groupBy("list").agg(largest))
         outsiders = classed.join(leading, ["list", "class"], "left_anti")
         pairs = classed.join(outsiders.toDF("list", "other_class", "other", "other_size"), "list")
         pairs = pairs.where("class != other_class").where(self._lengths_allow(F.col("size"), F.col("other_size")))

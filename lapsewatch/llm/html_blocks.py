@@ -76,7 +76,7 @@ class Block:
 def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     """The text and the features of each block that shows any, in page order.
 
-    References are decoded, and white space becomes single spaces, as does a line break; two line breaks
+    Entities are decoded, and white space becomes single spaces, as does a line break; two line breaks
     in a row end a block. Unclosed and stray tags are tolerated.
     """
     parser = _BlockParser()
