@@ -11,11 +11,14 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def duck(data_dir):
-    """A connection in which the shop's tables are loaded under their names."""
+    """A connection in which the shop's tables are loaded under their names, and any others are views."""
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(data_dir) / f"{table}.parquet"
         connection.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem not in TABLES:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
@@ -37,8 +40,10 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(df, sql, data_dir):
+    """Returns the rows."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
         assert df.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(df.collect(), expected.fetchall())
+        assert_same_rows(rows := df.collect(), expected.fetchall())
+    return rows
