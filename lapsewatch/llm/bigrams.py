@@ -20,7 +20,7 @@ from lapsewatch.llm.text import Words, map_texts, positions, run_starts, scrambl
 from lapsewatch.sources.storage import materialize
 
 # A word with at least this share of the tokens gets a short code; the share bounds their number.
-FREQUENT_SHARE = 2**-21
+FREQUENT_SHARE = 2**-22
 
 _END = 0
 _SIGN = np.iinfo(np.int64).min

@@ -7,9 +7,10 @@ blocks draw their words' weights, the cells seat their customers anew, and the b
 and seat the parent's customers. Only a few totals come back from it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -91,10 +92,12 @@ class LanguageModel:
         hot, step = small_table(docs.sparkSession, salts.items(), "key bigint, salts bigint"), self.grid.side**2
         copies = f"explode(sequence(key, key + {step} * (coalesce(salts, 1) - 1), {step})) AS key"
         model = [part.join(F.broadcast(hot), "key", "left").selectExpr(copies, "data") for part in model]
-        shards = max(self.grid.side, 32 * texts.count() // self.grid.task_tokens)
-        parts = map_parcels([*model, self.grid.tokens(texts, salts)], self._cell_scorer(shards), PARCEL)
+        portion, totals = self.grid.task_tokens // 4, [sample.totals for sample in self.samples]
+        shards = max(self.grid.side, 8 * texts.count() // portion)
+        scorer = _CellScorer(self.prior, totals, self.train_tokens, self.vocabulary_size + 1, portion, shards)
+        parts = map_parcels([*model, self.grid.tokens(texts, salts)], scorer.score, PARCEL)
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        scored = map_parcels([parts], partial(_add_up_documents, self.grid.task_tokens // 4), schema)
+        scored = map_parcels([parts], partial(_add_up_documents, portion), schema)
         return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
     def _look_ahead(self, texts: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -111,39 +114,48 @@ class LanguageModel:
         hot = cells.select("key", "salts").where("salts > 1").orderBy(F.desc("salts"), "key").limit(HOT_CELLS)
         return parcels_in(cells, "questions"), dict(hot.collect())
 
-    def _cell_scorer(self, shards: int) -> Callable[..., Iterator[dict]]:
-        """A function that scores a cell's tokens, and sends each document's sums to one of the ``shards``."""
-        prior, portion, choices = self.prior, self.grid.task_tokens // 4, self.vocabulary_size + 1
-        totals, base_total = [sample.totals for sample in self.samples], self.train_tokens + choices
-
-        def score_cell(_: int, answers, single, repeated, *others) -> Iterator[dict]:
-            # A last column of zeros stands for unknown words and for unseen pairs.
-            known = joined(answers, 2 + 3 * len(totals))
-            codes, (counts, *seatings) = known[0], np.pad(known[1:], ((0, 0), (0, 1)))
-            single, repeated, find_word = joined(single, 2), joined(repeated, 3), pd.Index(codes).get_indexer
-            context, word = map(find_word, np.hstack([single, repeated[:2]]))
-            unasked = -1 - np.arange(len(word))
-            keys = np.where((context < 0) | (word < 0), unasked, (context + 1) * len(counts) + word + 1)
-            find_pair = pd.Index(keys).get_indexer
-            ones = np.ones(single.shape[1], np.int64)
-            customers = np.concatenate([ones, repeated[2], [0]])
-            own, escapes, parents = np.zeros(len(customers)), [], []
-            for place, total in enumerate(totals):
-                pair_tables = np.concatenate([ones, joined(others[place], 1)[0], [0]])
-                tables, parent_customers, parent_tables = seatings[3 * place : 3 * place + 3]
-                own += (customers - prior.discount * pair_tables) / (total.strength + counts[np.append(context, -1)])
-                escapes.append((total.strength + prior.discount * tables) / (total.strength + counts))
-                parents.append(_parent_probabilities(parent_customers, parent_tables, prior, total, choices))
-            for contexts, words, owners in gathered(others[-1], portion):
-                context, word = find_word(contexts), find_word(words)
-                mass = own[find_pair((context + 1) * len(counts) + word + 1)]
-                mass += sum(escape[context] * parent[word] for escape, parent in zip(escapes, parents))
-                base, score = np.log10((counts + 1) / base_total)[word], np.log10(mass / len(totals))
-                ids, owner = factorize(owners)
-                sums = [np.bincount(owner, terms) for terms in (None, word < 0, base / _BASE_UNIT, score / _SCORE_UNIT)]
-                yield to_shards(shards, ids, *np.rint(sums).astype(np.int64))
-
-        return score_cell
+
+@dataclass(frozen=True)
+class _CellScorer:
+    """Scores the tokens of a cell, and sends each document's sums to one of the ``shards``."""
+
+    prior: Prior
+    totals: list[Totals]
+    train_tokens: int
+    choices: int
+    portion: int
+    shards: int
+
+    def score(self, _: int, *frames: Iterator[np.ndarray]) -> Iterator[dict]:
+        """In all lookups, a last entry of zero counts stands for unknown words and unseen pairs."""
+        answers, single, repeated, *seated, tokens = frames
+        known = joined(answers, 2 + 3 * len(self.totals))
+        find_word, (counts, *by_sample) = pd.Index(known[0]).get_indexer, np.pad(known[1:], ((0, 0), (0, 1)))
+        base = np.log10((counts + 1) / (self.train_tokens + self.choices)) / _BASE_UNIT
+
+        single, repeated = joined(single, 2), joined(repeated, 3)
+        contexts, words = map(find_word, np.hstack([single, repeated[:2]]))
+        keys, unasked = (contexts + 1) * len(counts) + words + 1, (contexts < 0) | (words < 0)
+        find_pair = pd.Index(np.where(unasked, -1 - np.arange(len(keys)), keys)).get_indexer
+        ones, context_counts = np.ones(single.shape[1], np.int64), counts[np.append(contexts, -1)]
+        customers, discount = np.concatenate([ones, repeated[2], [0]]), self.prior.discount
+
+        own, escapes, parents = np.zeros(len(customers)), [], []
+        for total, parcels, (tables, *in_parent) in zip(self.totals, seated, batched(by_sample, 3)):
+            pair_tables = np.concatenate([ones, joined(parcels, 1)[0], [0]])
+            own += (customers - discount * pair_tables) / (total.strength + context_counts)
+            escapes.append((total.strength + discount * tables) / (total.strength + counts))
+            parents.append(_parent_probabilities(*in_parent, self.prior, total, self.choices))
+
+        def sums_by_document(portion: np.ndarray) -> np.ndarray:
+            context, word, (ids, owner) = find_word(portion[0]), find_word(portion[1]), factorize(portion[2])
+            mass = own[find_pair((context + 1) * len(counts) + word + 1)]
+            mass += sum(escape[context] * parent[word] for escape, parent in zip(escapes, parents))
+            terms = (None, word < 0, base[word], np.log10(mass / len(self.totals)) / _SCORE_UNIT)
+            return np.vstack([ids, *(np.rint(np.bincount(owner, term)).astype(np.int64) for term in terms)])
+
+        parts = map(sums_by_document, gathered(tokens, self.portion))
+        yield to_shards(self.shards, *summed(parts, 1, 5, self.portion))
 
 
 def fit_language_model(
