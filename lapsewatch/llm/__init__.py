@@ -2,5 +2,7 @@
 
 They take frames of documents with a ``doc_id`` and a ``text``. Those that judge a document by its
 text alone add columns to every row they are given: other columns pass through, and one that has the
-name of a result is replaced by it. Nothing else in the library depends on this package.
+name of a result is replaced by it. Repeated rows then get equal results. All operators read texts
+whole, however long, and give no rows for a frame without any. Nothing else in the library depends on
+this package.
 """

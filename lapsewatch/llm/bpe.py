@@ -44,6 +44,7 @@ class Tokenizer:
         """Add ``ids`` and ``n_tokens`` of each whole text; a null or empty one has none.
 
         The string of an added token, such as ``<|endoftext|>``, becomes that token. None is appended.
+        Equal pairs merge from the left. Every row stays, and columns of these two names are replaced.
         """
         encoded = docs.withColumn("ids", per_text(self.encode_texts, "array<int>", piece_bytes=_ENCODED_BYTES))
         return encoded.withColumn("n_tokens", F.size("ids").cast("long"))

@@ -76,7 +76,7 @@ class SpotSigs:
         return F.when(adjacent & self._lengths_allow(*sizes), similar).otherwise(False)
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
-        """Add ``signatures`` and ``fingerprint``, their :func:`digest`."""
+        """Add ``signatures`` and ``fingerprint``, their :func:`digest`, to every row; both replace."""
         signed = docs.withColumn("signatures", self.signatures(F.col("text")))
         return signed.withColumn("fingerprint", digest(F.col("signatures")))
 

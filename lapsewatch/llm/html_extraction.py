@@ -25,7 +25,8 @@ class MainTextExtractor:
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add ``text``, the main blocks of the whole ``html`` on a line each, and its ``n_chars``.
 
-        A null or empty page, or one without a main block, has the empty text.
+        A null or empty page, or one without a main block, has the empty text, and a tie keeps a block.
+        Every row stays, repeated ones too, and columns of these two names are replaced.
         """
 
         def main_texts(pages: pa.Array) -> pa.Array:

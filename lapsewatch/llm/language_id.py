@@ -86,7 +86,8 @@ class LanguageIdentifier:
         """Add ``lang_pred`` and ``score``, its probability averaged over all bytes of the text.
 
         Ties go to the first language. A text that is null or has no letter is ``und`` with score 0,
-        and so is every text if no language was learned.
+        and so is every text if no language was learned. Every row stays, repeated ones too, and columns
+        of these two names are replaced.
         """
         return with_fields(docs, per_text(self._predict, "lang_pred string, score double"), ["lang_pred", "score"])
 

@@ -45,6 +45,7 @@ class QualityClassifier:
 
         Examples that tie with the last neighbour vote too, and none with a cosine of 0 or less. A text
         without voters, such as a null or empty one, gets the mean of all labels, or 0.5 without any.
+        Every row stays, repeated ones too, and is scored on its whole text; a ``score`` it has is replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.projection, self.vectors, self.labels))
 

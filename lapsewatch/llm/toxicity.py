@@ -33,7 +33,10 @@ class ToxicityClassifier:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` in [0, 1], from 0.5 on toxic. Null and empty texts score as ones without any term."""
+        """Add ``score`` in [0, 1], from 0.5 on toxic. Null and empty texts score as ones without any term.
+
+        Every row stays, repeated ones too, and is scored on its whole text; a ``score`` it has is replaced.
+        """
 
         def score_texts(texts: pa.Array) -> pa.Array:
             return pa.array(_sigmoid((densities(texts, self.terms) * self.weights).sum(axis=1) + self.bias))
@@ -54,7 +57,7 @@ def fit_toxicity_classifier(
 
     At most ``max_confirmed`` and ``max_unlabelled`` documents are drawn, and the model weighs the
     ``max_terms`` terms that tell them apart best. Without a confirmed document, or with a prior of 0,
-    every text scores 0.
+    every text scores 0. Null ids are ignored, a repeated id counts once, and equally telling terms go by hash.
     """
 
     def draw(ids: DataFrame, label: bool, limit: int) -> DataFrame:
