@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is stored
 as Parquet. All stages but the last return the columns of their input. They learn what they need from
-``docs`` itself, so none reads another table from ``sf_dir``.
+``docs`` itself, so none reads another table from ``sf_dir``. Each reads texts whole, passes extra
+columns of any name through, and makes an empty table of an empty one.
 """
 
 from functools import partial
