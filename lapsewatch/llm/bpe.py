@@ -16,7 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.text import list_array, per_text, run_starts, slices
+from lapsewatch.llm.frames import with_fields
+from lapsewatch.llm.text import list_array, per_text, run_starts, slices, struct_array
 
 # How byte-level tokenizers cut a text into words, as published with GPT-2.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +63,17 @@ class Tokenizer:
 
         return encoded.withColumn("decoded", F.make_valid_utf8(decode_ids("ids").cast("string")))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, in one Python worker per task instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            counts, decoded = pc.list_value_length(ids).cast(pa.int64()), self._decode(ids).cast(pa.string())
+            return struct_array(ids=ids, n_tokens=counts, decoded=decoded)
+
+        coded = per_text(there_and_back, "ids array<int>, n_tokens bigint, decoded string", piece_bytes=_ENCODED_BYTES)
+        return with_fields(docs, coded, ["ids", "n_tokens", "decoded"])
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         words = pa.array(map(self._splitter(), texts.to_pylist()), pa.list_(pa.string()))

@@ -47,8 +47,9 @@ def test_letters_and_digits_of_all_scripts_are_cut_alike(tokenizer, library):
     assert_same_ids(tokenizer, library, [f"a{character}'s 1{character}'s {character} !" for character in assigned])
 
 
-def test_odd_rows_decode_to_their_texts(tokenizer, library, odd_docs):
-    coded = tokenizer.decode(tokenizer.encode(odd_docs))
+@pytest.mark.parametrize("at_once", [False, True])
+def test_odd_rows_decode_to_their_texts(tokenizer, library, odd_docs, at_once):
+    coded = tokenizer.round_trip(odd_docs) if at_once else tokenizer.decode(tokenizer.encode(odd_docs))
     corpora.assert_passed_through(coded, odd_docs, ["ids", "n_tokens", "decoded"])
     for row in coded.collect():
         expected = library.encode(row.text or "", add_special_tokens=False).ids
