@@ -60,8 +60,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     ``round_trips`` says whether the ids decode to the text again. Columns of these names are replaced.
     """
-    tokenizer = default_tokenizer()
-    coded = tokenizer.decode(tokenizer.encode(docs))
+    coded = default_tokenizer().round_trip(docs)
     return coded.withColumn("round_trips", F.expr("decoded = coalesce(text, '')")).drop("text", "decoded")
 
 
