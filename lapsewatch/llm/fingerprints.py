@@ -69,9 +69,8 @@ class SpotSigs:
 
     def matches(self, left: Column, right: Column) -> Column:
         """Whether two sets match, intersecting them only if their partitions and lengths allow it."""
-        ratio, sizes = exact_ratio(self.threshold), (F.size(left).cast("long"), F.size(right).cast("long"))
-        common = F.size(F.array_intersect(left, right)).cast("long")
-        similar = common * (ratio.numerator + ratio.denominator) >= (sizes[0] + sizes[1]) * ratio.numerator
+        sizes = F.size(left).cast("long"), F.size(right).cast("long")
+        similar = self._overlap_suffices(F.size(F.array_intersect(left, right)).cast("long"), sizes[0] + sizes[1])
         adjacent = F.abs(self.partition(sizes[0]) - self.partition(sizes[1])) <= 1
         return F.when(adjacent & self._lengths_allow(*sizes), similar).otherwise(False)
 
@@ -90,40 +89,59 @@ class SpotSigs:
         firsts = signed.where("size(signatures) > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
         firsts = materialize(firsts)
         sets = materialize(signed.join(firsts, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"]))
-        classes = firsts.join(self._components(sets), "doc_id", "left")
+        classes = firsts.join(self.components(sets), "doc_id", "left")
         classes = materialize(classes.selectExpr("fingerprint", "coalesce(component_id, doc_id) AS class_id"))
         class_id = "IF(doc_id IS NULL, NULL, coalesce(class_id, doc_id)) AS class_id"
         return signed.join(classes, "fingerprint", "left").selectExpr("doc_id", "fingerprint", class_id)
 
-    def _components(self, sets: DataFrame) -> DataFrame:
-        """Match within inverted lists of one partition and signature.
+    def inverted_lists(self, sets: DataFrame) -> DataFrame:
+        """Rows ``(list, doc_id, size, rest, indexed, probes)`` of stored sets; a list is a partition's signature.
+
+        A set is ``indexed`` under its rarest signatures, in its own partition and the next, and ``probes``
+        its own for partners that are no longer. See :func:`shared_prefixes` for the bounds.
+        """
+        own, entries = self.partition(F.col("size")), shared_prefixes(sets, "signatures", exact_ratio(self.threshold))
+        entries = entries.withColumn("probes", F.expr("explode(IF(indexed, array(true, false), array(true)))"))
+        listed = F.xxhash64(F.when(F.col("probes"), own).otherwise(own + 1), "element")
+        return entries.select(listed.alias("list"), "doc_id", "size", "rest", "indexed", "probes")
+
+    def components(self, sets: DataFrame) -> DataFrame:
+        """Rows ``(doc_id, component_id)`` for those stored rows ``(doc_id, signatures)`` that match another.
 
         Each set first meets a few heads of its lists. That joins a mass of near copies in linear work,
         and only the sets that it leaves outside a list's largest class meet the rest of that list.
         """
-        own = self.partition(F.col("size"))
-        entries = shared_prefixes(sets, "signatures", exact_ratio(self.threshold))
-        entries = entries.select("doc_id", "size", "element", F.explode(F.array(own, own + 1)).alias("partition"))
-        entries = materialize(entries.select("doc_id", "size", F.xxhash64("partition", "element").alias("list")))
+        entries = materialize(self.inverted_lists(sets))
         slot = F.expr(f"pmod(hash(doc_id), {HEADS_PER_LIST}) AS slot")
-        heads = materialize(entries.groupBy("list", slot).agg(F.min("doc_id").alias("other")))
-        early = connected_components(self._matching(entries.join(heads, "list"), sets))
+        heads = materialize(entries.where("indexed").groupBy("list", slot).agg(F.min("doc_id").alias("other")))
+        early = connected_components(self._matching(entries.where("probes").join(heads, "list"), sets))
 
         classed = entries.join(early, "doc_id", "left")
-        classed = materialize(classed.selectExpr("list", "doc_id", "size", "coalesce(component_id, doc_id) AS class"))
+        classed = materialize(classed.select(*entries.columns, F.coalesce("component_id", "doc_id").alias("class")))
         largest = F.expr("max(struct(count, class)).class AS class")
         leading = materialize(classed.groupBy("list", "class").count().groupBy("list").agg(largest))
-        outsiders = classed.join(leading, ["list", "class"], "left_anti")
-        pairs = classed.join(outsiders.toDF("list", "other_class", "other", "other_size"), "list")
-        pairs = pairs.where("class != other_class").where(self._lengths_allow(F.col("size"), F.col("other_size")))
+        outsiders = materialize(classed.join(leading, ["list", "class"], "left_anti"))
+        pairs = self._candidates(classed, outsiders).union(self._candidates(outsiders, classed))
         return connected_components(early.union(self._matching(pairs, sets)))
 
+    def _candidates(self, probing: DataFrame, listed: DataFrame) -> DataFrame:
+        """Each probing set with the indexed ones of other classes that are no longer, and whose rests may do."""
+        renamed = (f"{name} AS other_{name}" for name in ("size", "rest", "class"))
+        others = listed.where("indexed").selectExpr("list", "doc_id AS other", *renamed)
+        pairs = probing.where("probes").join(others, "list").where("class != other_class AND other_size <= size")
+        possible = self._overlap_suffices(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"))
+        return pairs.where(possible).select("doc_id", "other")
+
     def _matching(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = pairs.selectExpr("least(doc_id, other) AS doc_id", "greatest(doc_id, other) AS other")
         pairs = pairs.where("doc_id < other").distinct().join(sets, "doc_id")
         pairs = pairs.join(sets.selectExpr("doc_id AS other", "signatures AS other_signatures"), "other")
         return pairs.where(self.matches(F.col("signatures"), F.col("other_signatures"))).select("doc_id", "other")
 
+    def _overlap_suffices(self, common: Column, both_lengths: Column) -> Column:
+        ratio = exact_ratio(self.threshold)
+        return common * (ratio.numerator + ratio.denominator) >= both_lengths * ratio.numerator
+
     def _lengths_allow(self, left: Column, right: Column) -> Column:
         ratio = exact_ratio(self.threshold)
         return F.least(left, right) * ratio.denominator >= F.greatest(left, right, F.lit(1)) * ratio.numerator

@@ -16,16 +16,22 @@ def exact_ratio(threshold: float) -> Fraction:
 
 
 def shared_prefixes(sets: DataFrame, elements: str, ratio: Fraction) -> DataFrame:
-    """Rows ``(doc_id, size, element)`` such that two sets of Jaccard similarity ``ratio`` share an element.
+    """Rows ``(doc_id, size, element, rest, indexed)`` such that two sets of similarity ``ratio`` share an element.
 
     A set can lack at most ``1 - ratio`` of a similar one's elements. With all elements in one order,
     both therefore have a common one within that share, plus one, of their first. The order is by
     rarity over all ``sets``, which must be stored, so boilerplate comes last. Elements of a single
     set come first and are left out.
+
+    ``rest`` counts a set's elements from this one on, which bounds what two sets have in common from
+    their first shared element on. An element is ``indexed`` if its rest would do for a partner of equal
+    length, as it must in the shorter of two similar sets (Xiao and others, 2008). Pages of one template
+    that differ too much to be similar are thus not indexed under the template.
     """
     postings = sets.select("doc_id", F.size(elements).cast("long").alias("size"), F.explode(elements).alias("element"))
     shared = materialize(postings.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1"))
     from_the_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "element"))
-    placed = postings.join(shared, "element").withColumn("from_the_end", from_the_end.cast("long"))
-    in_prefix = F.col("from_the_end") * ratio.denominator >= F.col("size") * ratio.numerator
-    return placed.where(in_prefix).select("doc_id", "size", "element")
+    placed = postings.join(shared, "element").withColumn("rest", from_the_end.cast("long"))
+    in_prefix = F.col("rest") * ratio.denominator >= F.col("size") * ratio.numerator
+    indexed = F.col("rest") * (ratio.numerator + ratio.denominator) >= F.col("size") * (2 * ratio.numerator)
+    return placed.where(in_prefix).select("doc_id", "size", "element", "rest", indexed.alias("indexed"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.fingerprints import COMMON_WORDS, SpotSigs, likeness
 from tests.llm import corpora
 
+SETS = "doc_id bigint, signatures array<bigint>"
+
 
 def spot_signatures(text, chain=2, distance=1):
     words, found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), set()
@@ -47,6 +49,24 @@ def test_classes_equal_those_from_all_pairs(spark):
     assert {row.doc_id: row.class_id for row in found} == {None: None} | {key: own[0] for key, own in expected.items()}
 
 
+def test_pruning_loses_no_match_on_the_threshold_or_across_partitions(spark):
+    rng, sets = random.Random(2), {}
+    for pair in range(400):
+        common, spare = 4 * rng.randint(1, 15), rng.randint(-1, 1)
+        united = range(100 * pair, 100 * pair + common * 5 // 4 + spare)
+        own = rng.randint(0, len(united) - common)
+        sets[2 * pair], sets[2 * pair + 1] = set(united[: own + common]), set(united[own:])
+    found = SpotSigs().components(corpora.frame(spark, [(key, sorted(own)) for key, own in sets.items()], SETS))
+    expected = {key: root for key, (root, links) in corpora.link_classes(sets, 80).items() if links}
+    assert dict(found.collect()) == expected and 400 < len(expected) < 700
+
+
+def test_pages_of_one_template_that_cannot_match_are_not_indexed(spark):
+    rows = [(key, [*range(85), *range(100 * key, 100 * key + 15)]) for key in range(1, 300)]
+    entries = SpotSigs().inverted_lists(corpora.frame(spark, rows, SETS))
+    assert entries.select("indexed", "probes").distinct().collect() == [(False, True)]
+
+
 def test_odd_rows_are_fingerprinted_without_python(odd_docs, capsys):
     signed = SpotSigs().fingerprint(odd_docs)
     corpora.assert_passed_through(signed, odd_docs, ["signatures", "fingerprint"])
