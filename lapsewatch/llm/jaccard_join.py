@@ -8,9 +8,13 @@ Unrelated texts are all at a distance of nearly 1 from each other and from every
 all lie in every window. The first regions therefore come from bounds that lose no link: equal sets
 count once, documents with too many shingles of their own have no partner, and the rest fall into
 neighbourhoods that no link leaves. These steps compare no two documents; only the regions do.
+
+Pivots cannot part a mass of edits of one text. There the triangle inequality works the other way:
+the sets close to the middle of the mass, its core, are linked without being compared with each other.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,16 @@ _MEMBER = ("doc_id", "copies", "size", "shingles", "region", "visits")
 _MAX_CUTS = 60
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_load: int = 1 << 20) -> DataFrame:
+class Cut(NamedTuple):
+    """Regions that each fit in a task, and frames ``(doc_id, root, partners)`` of the links within cores."""
+
+    regions: DataFrame
+    cores: list[DataFrame]
+
+
+def similarity_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, task_load: int = 1 << 20, count_links: bool = True
+) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, n_links)`` per id; other columns are ignored.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at least
@@ -43,6 +56,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     counts the other documents linked directly. A null or wordless text links with nothing. Rows
     without an id are left out, and rows that share one are one document, the one with the most
     shingles. No task joins a region of much more than ``task_load`` shingles, or two documents.
+    Without ``count_links`` there is no ``n_links``, which spares most comparisons among near copies.
     """
     ratio = exact_ratio(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -53,7 +67,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     firsts = materialize(firsts)
 
     neighbourhoods = _neighbourhoods(_sets_with_company(texts, firsts, width, ratio), ratio)
-    found = materialize(_link(cut_regions(neighbourhoods, ratio, task_load), ratio))
+    regions, cores = cut_regions(neighbourhoods, ratio, task_load, count_links)
+    found = materialize(union_rows([_link(regions, ratio), *cores]))
     partners = found.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
     classes = firsts.join(connected_components(found.select("doc_id", "root")), "doc_id", "left")
     classes = classes.join(partners, "doc_id", "left").selectExpr(
@@ -63,7 +78,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
         "doc_id",
         "digest.size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "zeroifnull(n_links) AS n_links",
+        *(["zeroifnull(n_links) AS n_links"] if count_links else []),
     )
 
 
@@ -72,33 +87,35 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows without an id stay, and so do all rows of an id that is kept.
     """
-    duplicates = similarity_classes(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return filter_by_keys(docs, materialize(duplicates), "doc_id", keep=False)
+    duplicates = similarity_classes(docs, width, threshold, count_links=False).where("doc_id != component_id")
+    return filter_by_keys(docs, materialize(duplicates.select("doc_id")), "doc_id", keep=False)
 
 
-def cut_regions(members: DataFrame, ratio: Fraction, task_load: int) -> DataFrame:
+def cut_regions(members: DataFrame, ratio: Fraction, task_load: int, count_links: bool = True) -> Cut:
     """Cut stored regions by pivots, again and again, until each fits in a task.
 
     Pivots cannot part sets that are all equally far apart, such as edits of one text. A region that
-    they fail to shrink is dealt into tiles instead, and each pair of tiles becomes a region.
+    they fail to shrink has its core linked at once. It is then dealt into parts, and each pair of parts
+    that are not both of the core becomes a region.
     """
-    finished = []
+    finished, cores = [], []
     for depth in range(_MAX_CUTS + 1):
         loads = members.groupBy("region").agg(F.expr(f"sum({_LOAD}) AS load"), F.count("*").alias("sets"))
         large = materialize(loads.where(f"load > {task_load} AND sets > 2"))
         if large.isEmpty():
-            return union_rows([*finished, members])
+            return Cut(union_rows([*finished, members]), cores)
         parts = F.expr(f"INT(least(ceil(2 * load / {task_load}), sets))").alias("parts")
         marked = join_group_facts(members, large.select("region", parts), ["region"], "left")
-        placed = materialize(_place(marked.where("parts IS NOT NULL"), ratio))
+        placed = materialize(_place(marked.where("parts IS NOT NULL"), ratio, count_links))
         children = placed.select("region", "size", F.explode("joins").alias("pivot")).groupBy("region", "pivot")
         squares = children.agg(F.expr(f"pow(sum({_LOAD}), 2) AS square")).groupBy("region").sum("square")
         shrinks = F.expr(f"`sum(square)` < {voronoi.WORTHWHILE} * pow(load, 2) AND {depth < _MAX_CUTS} AS shrinks")
         judged = join_group_facts(placed, squares.join(large, "region").select("region", shrinks), ["region"])
-        finished += [marked.where("parts IS NULL").select(*_MEMBER), _tiles(judged.where("NOT shrinks"))]
+        finished += [marked.where("parts IS NULL").select(*_MEMBER), _tiles(judged.where("NOT shrinks"), task_load)]
+        cores.append(_link_cores(judged.where("NOT shrinks AND in_core")))
         cells = judged.where("shrinks").withColumn("pivot", F.explode("joins"))
         members = materialize(_descend(cells, F.col("pivot"), F.expr("pivot != home")))
-    return union_rows(finished)
+    return Cut(union_rows(finished), cores)
 
 
 def _sets_with_company(texts: DataFrame, firsts: DataFrame, width: int, ratio: Fraction) -> DataFrame:
@@ -115,14 +132,14 @@ def _sets_with_company(texts: DataFrame, firsts: DataFrame, width: int, ratio: F
 
 def _neighbourhoods(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The first regions: sets that are connected by their rarest shingles."""
-    prefixes = materialize(shared_prefixes(sets, "shingles", ratio).select("doc_id", "element"))
-    heads = materialize(prefixes.groupBy("element").agg(F.min("doc_id").alias("head")))
+    prefixes = materialize(shared_prefixes(sets, "shingles", ratio).select("doc_id", "element", "indexed"))
+    heads = materialize(prefixes.where("indexed").groupBy("element").agg(F.min("doc_id").alias("head")))
     regions = connected_components(prefixes.join(heads, "element").select("doc_id", "head"))
     return materialize(sets.join(regions.selectExpr("doc_id", "component_id AS region", "0L AS visits"), "doc_id"))
 
 
-def _place(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """Draw pivots in each region, and add each member's ``home`` pivot and the pivots it ``joins``.
+def _place(members: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
+    """Draw pivots in each region; add each member's ``home`` pivot, those it ``joins``, and ``in_core``.
 
     A region is worked on in ``parts``, each of which gets a copy of its pivots.
     """
@@ -133,20 +150,42 @@ def _place(members: DataFrame, ratio: Fraction) -> DataFrame:
     dealt = members.withColumn("part", F.expr("pmod(hash(doc_id), parts)"))
 
     def place(rows: pa.Table, drawn: pa.Table) -> pa.Table:
-        homes, joined = np.zeros(0, np.int64), np.zeros((0, 1), bool)
+        homes, joined, in_core = np.zeros(0, np.int64), np.zeros((0, 1), bool), np.zeros(0, bool)
         if len(rows):
             sets, centres = map(voronoi.Sets.from_lists, (rows["shingles"], drawn.sort_by("slot")["pivot"]))
-            homes, joined = voronoi.assign(sets, centres, ratio)
+            homes, joined = voronoi.assign(sets, voronoi.unlinked(centres, ratio), ratio)
+            in_core = voronoi.core(sets, centres, ratio, mutual=count_links)
         joins = list_array(joined.sum(axis=1), np.nonzero(joined)[1])
-        return rows.append_column("home", pa.array(homes)).append_column("joins", joins)
+        return pa.table([*rows.columns, homes, joins, in_core], [*rows.column_names, "home", "joins", "in_core"])
 
-    schema = f"{dealt.schema.toNullable().toDDL()}, home bigint, joins array<bigint>"
+    schema = f"{dealt.schema.toNullable().toDDL()}, home bigint, joins array<bigint>, in_core boolean"
     return dealt.groupBy("region", "part").cogroup(pivots.groupBy("home_region", "copy")).applyInArrow(place, schema)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """A region for each pair of parts. Two guest bits keep a part from meeting itself more than once."""
-    paired = members.withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+def _link_cores(members: DataFrame) -> DataFrame:
+    """What :func:`_link` would find within each region's core, from sums over its kinds of ``visits``."""
+    members = members.select("doc_id", "copies", "region", "visits")
+    kinds = members.groupBy("region", "visits").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("held"))
+    meetings = kinds.select("region", "visits").join(kinds.withColumnRenamed("visits", "theirs"), "region")
+    met = F.expr("sum(IF((visits & theirs) = 0, held, 0)) AS met")
+    facts = meetings.groupBy("region", "visits").agg(F.min("root").alias("root"), met)
+    linked = join_group_facts(members, facts, ["region", "visits"])
+    return linked.selectExpr("doc_id", "root", "met - IF(visits = 0, copies, 0) AS partners")
+
+
+def _tiles(members: DataFrame, task_load: int) -> DataFrame:
+    """A region for each pair of parts, unless both are of the core, whose parts come last.
+
+    Two guest bits keep a part from meeting itself more than once.
+    """
+    parts = (
+        F.expr(f"INT(least(ceil(2 * sum(IF({held}, {_LOAD}, 0)) / {task_load}), count_if({held}))) AS {name}")
+        for name, held in (("outer_parts", "NOT in_core"), ("core_parts", "in_core"))
+    )
+    dealt = join_group_facts(members, members.groupBy("region").agg(*parts).where("outer_parts > 0"), ["region"])
+    part = "IF(in_core, outer_parts + pmod(hash(doc_id), core_parts), pmod(hash(doc_id), outer_parts))"
+    others = "explode(sequence(0, outer_parts + IF(in_core, 0, core_parts) - 1))"
+    paired = dealt.withColumn("part", F.expr(part)).withColumn("other", F.expr(others))
     paired = paired.withColumn("visits", F.expr("2 * visits + BIGINT(part < other)"))
     return _descend(paired, F.expr("array(least(part, other), greatest(part, other))"), F.expr("part > other"))
 

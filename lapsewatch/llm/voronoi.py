@@ -73,6 +73,34 @@ class Sets:
             yield block, rare + (indicators(rows, own[span], height) @ theirs).astype(np.int64)
 
 
+def within(sets: Sets, others: Sets, radius: Fraction) -> np.ndarray:
+    """Which sets lie at a distance of at most ``radius`` from which of a few others, decided exactly."""
+    common = np.concatenate([overlap for _, overlap in sets.overlaps(others)])
+    united = sets.sizes[:, None] + others.sizes - common
+    return (united - common) * radius.denominator <= united * radius.numerator
+
+
+def unlinked(pivots: Sets, ratio: Fraction) -> Sets:
+    """The pivots that link with no earlier one. A border between two that do would only copy their neighbours."""
+    return pivots.take(np.flatnonzero(~np.tril(within(pivots, pivots, 1 - ratio), -1).any(axis=1)))
+
+
+def core(sets: Sets, pivots: Sets, ratio: Fraction, mutual: bool) -> np.ndarray:
+    """A mask of sets that are known to be connected, around the pivot with the most others near it.
+
+    These are the sets that link with that pivot or with one that it links with. If they must be ``mutual``
+    partners, the pivots within ``2 r`` vote on the elements of a middle set instead. The sets within
+    ``r / 2`` of any one set are within ``r`` of each other, so a poor vote only makes the core smaller.
+    """
+    near = within(pivots, pivots, (1 - ratio) * (2 if mutual else 1))
+    cluster = pivots.take(np.flatnonzero(near[near.sum(axis=1).argmax()]))
+    if not mutual:
+        return within(sets, cluster, 1 - ratio).any(axis=1)
+    elements, holders = np.unique(cluster.elements, return_counts=True)
+    usual = elements[holders >= min(holders.max(), len(cluster) // 2 + 1)]
+    return within(sets, Sets(np.array([len(usual)]), usual), (1 - ratio) / 2)[:, 0]
+
+
 def assign(sets: Sets, pivots: Sets, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Each set's nearest pivot, and a mask of the regions that it joins, its own and those it visits."""
     common = np.concatenate([overlap for _, overlap in sets.overlaps(pivots)])

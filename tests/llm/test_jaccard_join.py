@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 from lapsewatch.llm import jaccard_join, voronoi
+from lapsewatch.llm.prefixes import shared_prefixes
 from lapsewatch.llm.shingles import count_private_shingles, shingle_sets
+from lapsewatch.operators.reshape import union_rows
 from lapsewatch.sources.storage import materialize
 from tests.llm import corpora
 
@@ -27,6 +29,13 @@ def families(rng, count, members, length=80):
     return texts
 
 
+def one_region(spark, texts):
+    sizes, hashes = shingle_sets(pa.array(texts), 4)
+    rows = [(key, 1, len(own), own.tolist(), 0, 0) for key, own in enumerate(np.split(hashes, sizes.cumsum()[:-1]))]
+    schema = "doc_id long, copies long, size long, shingles array<long>, region long, visits long"
+    return materialize(corpora.frame(spark, rows, schema))
+
+
 @pytest.mark.parametrize(("count", "members"), [(1, 300), (12, 25), (150, 2)])
 def test_a_task_finds_every_link_exactly_once(monkeypatch, count, members):
     monkeypatch.setattr(voronoi, "LEAF_SETS", 16)
@@ -41,11 +50,10 @@ def test_pivots_and_tiles_bound_the_regions_and_part_no_link(spark):
     rng = random.Random(0)
     base = corpora.prose(rng, 80)
     texts = families(rng, 5, 30) + [corpora.edited(rng, base, 1) for _ in range(90)]
-    sizes, hashes = shingle_sets(pa.array(texts), 4)
-    rows = [(key, 1, len(own), own.tolist(), 0, 0) for key, own in enumerate(np.split(hashes, sizes.cumsum()[:-1]))]
-    schema = "doc_id long, copies long, size long, shingles array<long>, region long, visits long"
-    cut = jaccard_join.cut_regions(materialize(corpora.frame(spark, rows, schema)), Fraction(4, 5), 8_000).toPandas()
-    partners = np.zeros(len(texts), int)
+    regions, cores = jaccard_join.cut_regions(one_region(spark, texts), Fraction(4, 5), 8_000)
+    cut, partners = regions.toPandas(), np.zeros(len(texts), int)
+    for row in union_rows(cores).collect():
+        partners[row.doc_id] += row.partners
     for _, region in cut.groupby("region"):
         assert (region["size"] + jaccard_join.SET_LOAD).sum() < 12_000
         sets = voronoi.Sets(region["size"].to_numpy(), np.concatenate(region.shingles.tolist()))
@@ -57,6 +65,50 @@ def test_pivots_and_tiles_bound_the_regions_and_part_no_link(spark):
     assert len(cut) < 8 * len(texts)
 
 
+@pytest.mark.parametrize(("length", "count_links"), [(200, True), (120, False)])
+def test_a_mass_of_light_edits_is_linked_without_tiles(spark, length, count_links):
+    rng = random.Random(5)
+    base = corpora.prose(rng, length)
+    mass = one_region(spark, [corpora.edited(rng, base, 2) for _ in range(600)])
+    regions, cores = jaccard_join.cut_regions(mass, Fraction(4, 5), 8_000, count_links)
+    found = union_rows(cores).toPandas()
+    assert regions.isEmpty() and sorted(found.doc_id) == list(range(600)) and set(found.root) == {0}
+    assert not count_links or set(found.partners) == {599}
+
+
+@pytest.mark.parametrize("mutual", [True, False])
+@pytest.mark.parametrize("seed", range(5))
+def test_a_core_is_connected_and_a_mutual_one_links_every_pair(seed, mutual):
+    rng = random.Random(seed)
+    base = corpora.prose(rng, 150)
+    texts = [corpora.edited(rng, base, rng.randint(0, 6)) for _ in range(80)] + families(rng, 4, 10)
+    sets = voronoi.Sets(*shingle_sets(pa.array(texts), 4))
+    inside = np.flatnonzero(voronoi.core(sets, sets.take(np.arange(0, 120, 8)), Fraction(4, 5), mutual))
+    classes = corpora.link_classes({key: shingle_set(texts[key], 4) for key in inside}, 80).values()
+    middle, members = shingle_set(base, 4), [shingle_set(text, 4) for text in texts]
+    close = {key for key, own in enumerate(members) if 10 * len(own & middle) >= 9 * len(own | middle)}
+    assert set(inside) == close if mutual else close < set(inside) < set(range(80))
+    assert {root for root, _ in classes} == {inside[0]}
+    assert ({links for _, links in classes} == {len(inside) - 1}) == mutual
+
+
+def test_a_mass_with_a_fringe_keeps_its_exact_classes_without_counting_links(spark):
+    rng = random.Random(6)
+    base = corpora.prose(rng, 150)
+    texts = [corpora.edited(rng, base, rng.choice([1, 1, 2, 3, 4, 5])) for _ in range(150)]
+    found = jaccard_join.similarity_classes(corpora.numbered(spark, texts), 4, 0.8, 12_000, count_links=False)
+    expected = corpora.link_classes(dict(enumerate(shingle_set(text, 4) for text in texts)), 80)
+    assert dict(found.drop("n_shingles").collect()) == {key: root for key, (root, _) in expected.items()}
+
+
+def test_a_bare_template_is_indexed_and_the_pages_that_extend_it_are_not(spark):
+    rows = [(key, [*range(90), *range(100 * key, 100 * key + 10 * bool(key))]) for key in range(50)]
+    sets = corpora.frame(spark, rows, "doc_id long, shingles array<long>")
+    found = shared_prefixes(sets, "shingles", Fraction(85, 100)).toPandas()
+    assert set(found[found.indexed].doc_id) == {0}
+    assert set(found[found.element.isin(found[found.indexed].element)].doc_id) == set(range(50))
+
+
 def test_classes_and_links_equal_those_from_all_pairs(spark, many_partitions):
     rng = random.Random(3)
     numbers = [f"w{number}" for number in range(24)]
