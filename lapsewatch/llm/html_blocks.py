@@ -35,6 +35,8 @@ NAME_KINDS = {
 }
 _KIND_OF_NAME = {name: kind for kind, names in NAME_KINDS.items() for name in names.split()}
 
+_WITHIN_BLOCK = INLINE | UNSHOWN
+
 # An element passes on at most this many features, those of the nearest ancestors.
 _MAX_FEATURES = 48
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -77,7 +79,7 @@ def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     """The text and the features of each block that shows any, in page order.
 
     Entities are decoded, and white space becomes single spaces, as does a line break; two line breaks
-    in a row end a block. Unclosed and stray tags are tolerated.
+    in a row end a block. Hidden elements give no text. Unclosed and stray tags are tolerated.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -128,6 +130,15 @@ def _features(block: Block, richest: int, title: str) -> list[str]:
     return features + ["copyright"] * ("©" in text) + ["title"] * (2 * len(text) >= len(title) and text in title)
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+
+
+def _is_bookmark(attributes: dict[str, str | None]) -> bool:
+    """Whether an ``<a>`` only names a place in the page. Such anchors are often left open."""
+    return "href" not in attributes and ("name" in attributes or "id" in attributes)
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -136,27 +147,29 @@ class _BlockParser(HTMLParser):
         self._parts, self._linked, self._in_link, self._after_break = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        attributes = dict(attrs)
+        if tag == "br" and not self._element.shown:
+            return
         if tag == "br" and not self._after_break:
             self._parts.append(" ")
             self._after_break = True
-        elif tag in INLINE:
-            self._in_link |= tag == "a"
+        elif tag in INLINE and self._element.shown and not _is_hidden(attributes):
+            self._in_link |= tag == "a" and not _is_bookmark(attributes)
         elif tag not in ("html", "head", "body"):
-            if tag not in UNSHOWN and self._element.shown:
-                self.end_block()
+            if tag not in _WITHIN_BLOCK:
                 while self._element.tag == "p" or self._element.tag in IMPLIED_ENDS.get(tag, ()):
                     self._close()
+                if self._element.shown:
+                    self.end_block()
             if tag not in VOID:
-                self._enter(tag, dict(attrs))
+                self._enter(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open.get(tag):
-            if tag not in UNSHOWN and self._element.shown:
-                self.end_block()
+        if self._open.get(tag):
             while self._close() != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
 
     def handle_data(self, data: str) -> None:
         if self._element.shown:
@@ -180,14 +193,15 @@ class _BlockParser(HTMLParser):
         parent, words, shown = self._element, [], tag not in UNSHOWN
         if attributes:
             words = _NAME.findall(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-            style = (attributes.get("style") or "").replace(" ", "")
-            shown &= "hidden" not in attributes and "display:none" not in style
+            shown &= not _is_hidden(attributes)
         parent.children += shown
         self._element = Element(tag, parent, [word.lower() for word in words], shown and parent.shown)
         self.elements.append(self._element)
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def _close(self) -> str:
+        if self._element.shown:
+            self.end_block()
         tag, self._element = self._element.tag, self._element.parent
         self._open[tag] -= 1
         return tag

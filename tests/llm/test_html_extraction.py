@@ -44,6 +44,9 @@ def extractor(pages):
         ("<div>a<br>b<br> <br>c<hr>d<p>e</p>f</div></div></p>", ["a b", *"cdef"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ('<p hidden>a</p><div style="display: none"><p>b</p></div><select><option>c</select>d', ["d"]),
+        ('<p>a<span style="DISPLAY:NONE">x<span>y</span><br><br>z</span>b <img hidden>c', ["ab c"]),
+        ("<p hidden>x<p>a<b hidden>y</p>b<ul><li hidden>z<li>c</ul>", list("abc")),
+        ("<div>a<svg><path></div><div>b</div>", list("ab")),
         ("1 < 2 &amp;lt; 3", ["1 < 2 &lt; 3"]),
     ],
 )
@@ -51,6 +54,11 @@ def test_blocks(html, blocks):
     assert leaf_blocks(html)[0] == blocks
 
 
+def test_an_open_bookmark_does_not_turn_the_article_into_a_link():
+    _, features = leaf_blocks('<a name="top"><p>Prose.</p><p><a href="/">Home</a></p>')
+    assert "links=0" in features[0] and "links=4" in features[1]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <br> <a> <svg> </body> <![x <!-- & < x".split())))
 def test_any_soup_of_tags_is_read(parts):
