@@ -10,7 +10,7 @@ every task's share of both sides stays bounded.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -85,22 +85,32 @@ def nearest_neighbors(known: Points, queries: Points, k: int, probes: int | None
     place = F.row_number().over(Window.partitionBy("id", "space").orderBy("squared", "neighbor_id"))
     with cached(_with_tiles(known, layouts, "label")) as tiles, cached(_with_tiles(queries, layouts)) as homes:
         with cached(_meet(tiles, homes, partial(_search_home, layouts, probes, k), _AT_HOME)) as first:
-            longest = first.agg(F.max(F.size("visits"))).first()[0] or 0
             best, asking = first.selectExpr("space", "id", "0 AS probe", "inline(found)"), first
-            for done, reach in pairwise([0, *(WAVE**wave for wave in range(1, 16))]):
+            for done, reach in pairwise([0, *plan_waves(first.select(F.size("visits").alias("tiles")))]):
+                if done:
+                    radii = best.where(f"place = {k}").select("space", "id", "squared").hint("merge")
+                    asking = first.where(f"size(visits) > {done}").join(radii, ["space", "id"], "left")
+                    asking = asking.withColumn("bound", F.least("bound", "squared"))
                 wave = f"inline(slice(visits, {done + 1}, {reach - done}))"
                 visits = asking.selectExpr("space", "id", "point", "bound", wave).where(f"gap <= bound * {MARGIN}D")
                 found = _meet(tiles, visits, partial(_search_visited, k), _ON_VISIT)
                 best = best.drop("place").union(found.select("space", "id", "probe", "found.*"))
                 best = materialize(best.withColumn("place", place).where(f"place <= {k}"))
-                if reach >= longest:
-                    break
-                radii = best.where(f"place = {k}").select("space", "id", "squared")
-                asking = first.where(f"size(visits) > {reach}").join(radii.hint("merge"), ["space", "id"], "left")
-                asking = asking.withColumn("bound", F.least("bound", "squared"))
     return best.selectExpr("space", "id", "place", "neighbor_id", "label", "sqrt(squared) AS distance", "probe")
 
 
+def plan_waves(pending: DataFrame) -> list[int]:
+    """How far along its list of ``tiles`` to visit every query has come after each wave.
+
+    A further wave shuffles all points and all neighbours found so far again. That pays only if it has
+    more visits left to spare than there are queries, so a thinner tail goes with the wave before it.
+    """
+    reaches = [WAVE**wave for wave in range(1, 16)]
+    pays = [f"sum(greatest(tiles - {reach}, 0)) > count(*)" for reach in reaches]
+    longest, *paying = pending.selectExpr("greatest(max(tiles), 1)", *pays).first()
+    return [*compress(reaches, paying), longest]
+
+
 def _lay_out(known: Points, k: int) -> list[Layout]:
     """Cut each space into tiles. The sample decides only who does the work."""
     schema = to_arrow_schema(known.rows.schema)

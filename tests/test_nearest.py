@@ -50,6 +50,21 @@ def test_many_tiles_and_lanes_give_the_exact_neighbours(spark, monkeypatch, clou
     assert_same_rows(search(spark, known, queries, 6), all_pairs(known, queries, 6))
 
 
+@pytest.mark.parametrize(
+    ("tiles", "reaches"), [([], [1]), ([0, 0], [1]), ([1] * 99 + [70], [70]), ([12] * 99 + [70], [4, 70])]
+)
+def test_a_thin_tail_of_visits_gets_no_waves_of_its_own(spark, tiles, reaches):
+    assert nearest.plan_waves(small_table(spark, zip(tiles), "tiles int")) == reaches
+
+
+def test_several_waves_give_the_exact_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_POINTS", (60, 60))
+    monkeypatch.setattr(nearest, "plan_waves", lambda pending: [1, 3, 100])
+    rng = np.random.default_rng(6)
+    known, queries = rng.normal(size=(1000, 5)), rng.normal(size=(100, 5))
+    assert_same_rows(search(spark, known, queries, 6), all_pairs(known, queries, 6))
+
+
 def test_few_probes_still_give_every_query_its_share_of_neighbours(spark, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_POINTS", (150, 150))
     rng = np.random.default_rng(5)
