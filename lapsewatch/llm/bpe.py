@@ -6,6 +6,7 @@ lowest rank at once.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,6 +23,17 @@ from lapsewatch.llm.text import list_array, per_text, run_starts, slices, struct
 # How byte-level tokenizers cut a text into words, as published with GPT-2.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of letters and digits that came after Unicode 16. The tokenizers library does not know
+# them yet and cuts them like symbols, whereas the regex package may.
+NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), NEWER_CODE_POINTS) + "]"
+
 # Ranks of neighbours that do not merge: ones that may yet end up in one token, and ones that cannot.
 _LATER = np.iinfo(np.int32).max - 1
 _NEVER = np.iinfo(np.int32).max
@@ -76,18 +88,22 @@ class Tokenizer:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        words = pa.array(map(self._splitter(), texts.to_pylist()), pa.list_(pa.string()))
+        has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+        words = pa.array(map(self._splitter(), texts.to_pylist(), has_newer), pa.list_(pa.string()))
         coded = words.flatten().dictionary_encode()
         ids = self._encode_words(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def _splitter(self):
-        find_words = regex.compile(WORD_PATTERN).findall
+    def _splitter(self) -> Callable[[str, bool], list[str]]:
+        word, newer = regex.compile(WORD_PATTERN), regex.compile(_NEWER)
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         cut = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
 
-        def split(text: str) -> list[str]:
-            words = []
+        def find_masked(part: str) -> list[str]:
+            return [part[found.start() : found.end()] for found in word.finditer(newer.sub("?", part))]
+
+        def split(text: str, has_newer: bool) -> list[str]:
+            words, find_words = [], find_masked if has_newer else word.findall
             for place, part in enumerate(cut(text)):
                 words += [part] if place % 2 else find_words(part)
             return words

@@ -1,10 +1,10 @@
 import os
 import random
-import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,8 +43,12 @@ def test_runs_of_one_symbol_and_very_long_words(tokenizer, library):
 
 
 def test_letters_and_digits_of_all_scripts_are_cut_alike(tokenizer, library):
-    assigned = [chr(point) for point in range(0, 0x20000, 7) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
-    assert_same_ids(tokenizer, library, [f"a{character}'s 1{character}'s {character} !" for character in assigned])
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    tried = {character for character in characters if ord(character) in range(0, 0x20000, 7)}
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        known = tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{kind}]+"), "").normalize_str(characters)
+        tried |= set(known) ^ set(regex.findall(kind, characters))
+    assert_same_ids(tokenizer, library, [f"a{character}'s 1{character}'s {character} !" for character in sorted(tried)])
 
 
 @pytest.mark.parametrize("at_once", [False, True])
