@@ -17,7 +17,7 @@ from lapsewatch.llm.jaccard_join import similarity_classes
 from lapsewatch.llm.language_id import fit_language_identifier
 from lapsewatch.llm.language_model import fit_language_model
 from lapsewatch.llm.quality_classifier import fit_quality_classifier
-from lapsewatch.llm.toxicity import fit_toxicity_classifier
+from lapsewatch.llm.toxicity import fit_toxicity_classifier, toxic_share
 from lapsewatch.sources.storage import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -67,7 +67,7 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the toxic examples; the other labels give only the class prior."""
     docs, labels = read_corpus_table(spark, data_dir), _training_labels(spark, data_dir, "toxic")
-    prior = labels.agg(F.avg("label")).first()[0] or 0.0
+    prior = toxic_share(docs, labels)
     return _with_prediction(fit_toxicity_classifier(docs, labels.where("label = 1"), prior).score(docs), 0.5)
 
 

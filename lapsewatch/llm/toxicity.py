@@ -16,13 +16,48 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.descent import descend
 from lapsewatch.llm.frames import draw_examples
-from lapsewatch.llm.text import Words, byte_set, list_array, per_text, positions
+from lapsewatch.llm.text import Words, byte_set, list_array, per_text, positions, struct_array
 from lapsewatch.sources.storage import materialize
 
 # The terms of a text are its lower-cased words without punctuation, and their stems of this length.
 STEM_BYTES = 4
 _TERM_BYTES = byte_set(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
 
+# The G statistic that chance exceeds once in a thousand times (chi-square, one degree of freedom).
+MIN_EVIDENCE = 10.83
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix as its non-zero ``values`` and their ``columns``, of which each row in turn has ``lengths``."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    # NumPy then leaves ``vector @ rows`` to this class.
+    __array_ufunc__ = None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self), self.width
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self), vector.dtype), self.lengths > 0
+        starts = np.cumsum(self.lengths) - self.lengths
+        sums[filled] = np.add.reduceat(self.values * vector[self.columns], starts[filled])
+        return sums
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(vector, self.lengths), self.width)
+
+
+type Matrix = np.ndarray | SparseRows
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -39,7 +74,7 @@ class ToxicityClassifier:
         """
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid((densities(texts, self.terms) * self.weights).sum(axis=1) + self.bias))
+            return pa.array(_sigmoid(densities(texts, self.terms) @ self.weights + self.bias))
 
         return docs.withColumn("score", per_text(score_texts, "double"))
 
@@ -50,36 +85,42 @@ def fit_toxicity_classifier(
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_terms: int = 512,
     seed: int = 0,
 ) -> ToxicityClassifier:
-    """Learn from the ``doc_id`` of confirmed toxic documents, and from ``docs``, of which ``prior`` are toxic.
+    """Learn from the ``doc_id`` of confirmed toxic documents, and from ``docs``.
 
-    At most ``max_confirmed`` and ``max_unlabelled`` documents are drawn, and the model weighs the
-    ``max_terms`` terms that tell them apart best. Without a confirmed document, or with a prior of 0,
-    every text scores 0. Null ids are ignored, a repeated id counts once, and equally telling terms go by hash.
+    Copies of a text count once, so ``prior`` is the toxic share of the distinct texts: see :func:`toxic_share`.
+    At most ``max_confirmed`` and ``max_unlabelled`` of them are drawn, and the model weighs every term that
+    tells them apart. Without a confirmed document, or with a prior of 0, every text scores 0. Null ids are
+    ignored, and a repeated id counts once.
     """
+    hashed = materialize(_text_hashes(docs))
 
-    def draw(ids: DataFrame, label: bool, limit: int) -> DataFrame:
-        return draw_examples(docs, ids.select("doc_id", F.lit(label).alias("label")), limit, seed + label)
+    def draw(among: DataFrame, label: bool, limit: int) -> DataFrame:
+        firsts = among.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
+        return draw_examples(docs, firsts.select("doc_id", F.lit(label).alias("label")), limit, seed + label)
 
-    examples = materialize(draw(confirmed, True, max_confirmed).union(draw(docs, False, max_unlabelled)))
+    toxic = hashed.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    examples = materialize(draw(toxic, True, max_confirmed).union(draw(hashed, False, max_unlabelled)))
     n_confirmed, n_unlabelled = examples.selectExpr("count_if(label)", "count_if(NOT label)").first()
     if not n_confirmed or not prior:
         return ToxicityClassifier(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    terms = _telling_terms(examples, n_confirmed / (n_confirmed + n_unlabelled), max_terms)
+    terms = _telling_terms(examples, n_confirmed / (n_confirmed + n_unlabelled))
+    positive, unlabelled = (_collect_densities(examples.where(side), terms) for side in ("label", "NOT label"))
+    return ToxicityClassifier(terms, *minimise_risk(positive, unlabelled, prior))
 
-    def features(texts: pa.Array) -> pa.Array:
-        return list_array(np.full(len(texts), len(terms)), densities(texts, terms).ravel())
 
-    table = examples.select("doc_id", "label", per_text(features, "array<float>").alias("features")).toArrow()
-    table = table.sort_by([("label", "descending"), ("doc_id", "ascending")])
-    matrix = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), len(terms))
-    return ToxicityClassifier(terms, *minimise_risk(matrix[:n_confirmed], matrix[n_confirmed:], prior))
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of toxic texts among the distinct ones in rows ``(doc_id, label)``, or 0 without any.
+
+    A label is 1 for toxic and 0 for harmless, and a text is toxic if any of its copies is.
+    """
+    labelled = _text_hashes(docs).join(labels.select("doc_id", "label"), "doc_id")
+    return labelled.groupBy("text_hash").agg(F.max("label").alias("label")).agg(F.avg("label")).first()[0] or 0.0
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 0.02, steps: int = 300
+    positive: Matrix, unlabelled: Matrix, prior: float, penalty: float = 0.02, steps: int = 300
 ) -> tuple[np.ndarray, float]:
     """The weights and bias with the least non-negative risk under the sigmoid loss.
 
@@ -104,17 +145,37 @@ def minimise_risk(
     return weights.clip(0).astype(float), float(bias[0])
 
 
-def densities(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """The square root of each term's occurrences per hundred words, a row per text.
+def densities(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+    """The square root of each term's occurrences per hundred words, a sparse row per text.
 
     A text counts as a hundred words at least, so that one word cannot weigh without limit.
     """
     words, found = _terms(texts)
     columns = positions(found.ravel(), terms)
     hits = np.flatnonzero(columns >= 0)
-    counts = np.bincount(words.owners[hits // 2] * len(terms) + columns[hits], minlength=len(texts) * len(terms))
-    per_hundred = 100 * counts.reshape(len(texts), len(terms)) / np.maximum(words.counts, 100)[:, None]
-    return np.sqrt(per_hundred, dtype=np.float32)
+    cells, counts = np.unique(words.owners[hits // 2] * len(terms) + columns[hits], return_counts=True)
+    rows, columns = np.divmod(cells, len(terms))
+    per_hundred = 100 * counts / np.maximum(words.counts, 100)[rows]
+    lengths = np.bincount(rows, minlength=len(texts))
+    return SparseRows(lengths, columns.astype(np.int32), np.sqrt(per_hundred, dtype=np.float32), len(terms))
+
+
+def _collect_densities(examples: DataFrame, terms: np.ndarray) -> SparseRows:
+    """The :func:`densities` of the examples, in the order of their ids."""
+
+    def features(texts: pa.Array) -> pa.Array:
+        found = densities(texts, terms)
+        return list_array(found.lengths, struct_array(column=found.columns, value=found.values))
+
+    row = per_text(features, "array<struct<column: int, value: float>>")
+    rows = examples.select("doc_id", row.alias("row")).toArrow().sort_by("doc_id")["row"]
+    columns, values = (field.to_numpy() for field in pc.list_flatten(rows).flatten())
+    return SparseRows(pc.list_value_length(rows).to_numpy(), columns, values, len(terms))
+
+
+def _text_hashes(docs: DataFrame) -> DataFrame:
+    """Rows ``(doc_id, text_hash)``, in which copies of a text have the same hash."""
+    return docs.selectExpr("doc_id", "xxhash64(coalesce(text, '')) AS text_hash")
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -123,8 +184,11 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.column_stack([words.hashes(), ~words.hashes(STEM_BYTES)]).view(np.int64)
 
 
-def _telling_terms(examples: DataFrame, confirmed_share: float, limit: int) -> np.ndarray:
-    """The terms that are most clearly commoner in the confirmed documents, by the G-test."""
+def _telling_terms(examples: DataFrame, confirmed_share: float) -> np.ndarray:
+    """All terms that are clearly commoner in the confirmed documents, by the G-test, in the order of their hashes.
+
+    Where the examples are too few for any term to reach ``MIN_EVIDENCE``, all that are commoner at all.
+    """
 
     def listed(texts: pa.Array) -> pa.Array:
         words, found = _terms(texts)
@@ -136,8 +200,11 @@ def _telling_terms(examples: DataFrame, confirmed_share: float, limit: int) -> n
     toxic, others, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
     evidence = toxic * F.log(toxic / n / confirmed_share)
     evidence += F.zeroifnull(others * F.log(others / n / (1 - confirmed_share)))
-    best = counts.where(toxic > confirmed_share * n).orderBy(evidence.desc(), "term").limit(limit)
-    return np.array([row.term for row in best.collect()], np.int64)
+    commoner = counts.where(toxic > confirmed_share * n)
+    telling = commoner.where(2 * evidence >= MIN_EVIDENCE).select("term").toArrow()
+    if not len(telling):
+        telling = commoner.select("term").toArrow()
+    return np.sort(telling["term"].to_numpy())
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

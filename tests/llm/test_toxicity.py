@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from lapsewatch.llm.queries import score_toxicity
 from lapsewatch.llm.toxicity import fit_toxicity_classifier, minimise_risk
 from tests import brute
 from tests.llm import corpora
@@ -30,6 +31,31 @@ def test_toxic_documents_are_found_though_half_were_never_confirmed(classifier,
     assert np.mean([row.score >= 0.5 for row in scored if row.doc_id % 6]) <= 0.01
 
 
+@pytest.mark.parametrize("share", [0.05, 1 / 3])
+def test_copies_of_one_long_toxic_text_do_not_hide_the_others(spark, tmp_path, share):
+    rng = random.Random(1)
+    texts = [corpora.prose(rng, rng.randint(30, 150)) for _ in range(3_000)]
+    texts[::20] = [" ".join([text, *rng.choices(INSULTS, k=3)]) for text in texts[::20]]
+    copies = [f"{corpora.prose(rng, 2_000, 'bb')} {INSULTS[0]}"] * round(len(texts) * share / (1 - share))
+    corpus = corpora.numbered(spark, texts + copies)
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = corpus.selectExpr("doc_id", f"INT(doc_id % 20 = 0 OR doc_id >= {len(texts)}) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scored = score_toxicity(spark, str(tmp_path)).where(f"held_out AND doc_id < {len(texts)}").collect()
+    assert np.mean([row.predicted for row in scored if row.doc_id % 20 == 0]) >= 0.95
+    assert np.mean([row.predicted for row in scored if row.doc_id % 20]) <= 0.01
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Made-up insults, each no longer than a stem, and each the only one in its texts.
+    rng, insults = random.Random(2), [f"q{number:03}" for number in range(600)]
+    toxic = [f"{corpora.prose(rng, 10)} {insult}" for insult in insults * 12]
+    docs = corpora.numbered(spark, toxic + [corpora.prose(rng, 11) for _ in range(5 * len(toxic))])
+    classifier = fit_toxicity_classifier(docs, docs.where(f"doc_id < {len(toxic)}"), 1 / 6, 10_000, 50_000)
+    unseen = corpora.numbered(spark, [f"{corpora.prose(rng, 10)} {word}" for word in [*insults, "harmless"]])
+    assert sorted(row.doc_id for row in classifier.score(unseen).where("score >= 0.5").collect()) == list(range(600))
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.7])
 def test_the_prior_moves_the_boundary_to_where_both_classes_are_equally_likely(prior):
     rng = np.random.default_rng(0)
