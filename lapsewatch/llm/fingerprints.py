@@ -27,6 +27,9 @@ COMMON_WORDS = tuple(
     """.split()
 )
 
+# A text with a smaller share of anchors among its words is no prose that these could describe.
+MIN_ANCHOR_SHARE = 0.02
+
 HEADS_PER_LIST = 8
 
 
@@ -47,7 +50,9 @@ class SpotSigs:
         """The sorted 64-bit hashes of a whole text's distinct signatures.
 
         Words are lower-cased runs of letters, marks and digits. The start of a text is an anchor too,
-        so only a text without words, such as a null or empty one, has no signature.
+        so only a text without words, such as a null or empty one, has no signature. In a text with no
+        anchors or under ``MIN_ANCHOR_SHARE`` of them, such as a list, code or another language, every word
+        is an anchor. Near copies on either side of that share do not match.
         """
         found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
@@ -57,6 +62,9 @@ class SpotSigs:
             def from_anchors(content: Column) -> Column:
                 # Of the words before the n-th anchor, all but n are content words.
                 anchored = F.transform(spots, lambda place, n: self._hash_chain(words[place], content, place - n))
+                scarce = F.size(words) - F.size(content) < MIN_ANCHOR_SHARE * F.size(words)
+                further = F.transform(content, lambda word, place: self._hash_chain(word, content, place + 1))
+                anchored = F.concat(anchored, F.when(scarce, further).otherwise(F.array()))
                 return F.array_append(anchored, F.when(F.size(words) > 0, self._hash_chain(F.lit(""), content, 0)))
 
             return _bind(F.filter(words, lambda word: ~word.isin(*self.anchors)), from_anchors)

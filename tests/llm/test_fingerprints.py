@@ -12,8 +12,9 @@ SETS = "doc_id bigint, signatures array<bigint>"
 
 def spot_signatures(text, chain=2, distance=1):
     words, found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), set()
+    scarce = 50 * sum(word in COMMON_WORDS for word in words) < len(words)
     for place, anchor in enumerate(["", *words] if words else []):
-        if not anchor or anchor in COMMON_WORDS:
+        if scarce or not anchor or anchor in COMMON_WORDS:
             content = [word for word in words[place : place + 100] if word not in COMMON_WORDS]
             found.add((anchor, *content[distance - 1 :: distance][:chain]))
     return found
@@ -32,6 +33,16 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, chain, distance
         assert (found, matches) == (len(a & b) / len(a | b), 5 * len(a & b) >= 4 * len(a | b))
 
 
+@pytest.mark.parametrize("opening", ["жила рука", "the жила рука"])
+def test_texts_that_lack_common_words_are_told_apart_beyond_their_opening(spark, opening):
+    # Made-up lists: one, its near copy, one with another second half, and an unrelated one.
+    own, other = ([f"{stem}{number}" for number in range(200)] for stem in ("вода", "дело"))
+    lists = [own, [*own[:-1], "коны"], own[:100] + other[100:], other]
+    found = sorted(SpotSigs().group(corpora.numbered(spark, [" ".join([opening, *each]) for each in lists])).collect())
+    assert len({row.fingerprint for row in found}) == 4
+    assert [row.class_id for row in found] == [0, 0, 2, 3]
+
+
 def test_a_pair_exactly_on_the_threshold_matches_at_every_length(spark):
     sets = spark.range(1, 300)
     a, b, c = map(F.expr, ("sequence(1, 4 * id)", "sequence(1, 5 * id)", "sequence(0, 5 * id)"))
