@@ -1,6 +1,7 @@
 """A page as the sequence of its leaf blocks, each described by its ancestors and its text."""
 
 import re
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -37,8 +38,6 @@ _KIND_OF_NAME = {name: kind for kind, names in NAME_KINDS.items() for name in na
 
 _WITHIN_BLOCK = INLINE | UNSHOWN
 
-# An element passes on at most this many features, those of the nearest ancestors.
-_MAX_FEATURES = 48
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -47,7 +46,7 @@ class Element:
     """A block-level element, with the words of its class, id and role.
 
     ``chars`` counts all text below it, ``prose`` the unlinked text of the blocks that it is the container
-    of, and ``features`` are what it and its ancestors say about a block.
+    of, and ``features`` are what it says about every block below it.
     """
 
     tag: str
@@ -58,6 +57,7 @@ class Element:
     chars: int = 0
     prose: int = 0
     has_headline: bool = False
+    in_article: bool = False
     features: tuple[str, ...] = ()
 
 
@@ -75,11 +75,17 @@ class Block:
         return self.element if self.element.children else self.element.parent or self.element
 
 
-def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
+def leaf_blocks(
+    html: str, wanted: Container[str] | None = None, max_blocks: int | None = None
+) -> tuple[list[str], list[list[str]]]:
     """The text and the features of each block that shows any, in page order.
 
     Entities are decoded, and white space becomes single spaces, as does a line break; two line breaks
     in a row end a block. Hidden elements give no text. Unclosed and stray tags are tolerated.
+
+    A block has the features of all its ancestors, however deep it lies. A caller that reads only some of
+    these names them in ``wanted``, which keeps deep pages cheap. ``max_blocks`` asks for only that many
+    blocks, the first and the last ones.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -91,7 +97,12 @@ def leaf_blocks(html: str) -> tuple[list[str], list[list[str]]]:
     richest = max(element.prose for element in parser.elements) or 1
     _describe_elements(richest, *parser.elements)
     title = " ".join("".join(parser.title).split())
-    return [block.text for block in parser.blocks], [_features(block, richest, title) for block in parser.blocks]
+    blocks = parser.blocks
+    if max_blocks is not None:
+        del blocks[max_blocks // 2 : -max_blocks // 2]
+    inherited = _inherited_features({id(block.element) for block in blocks}, wanted, *parser.elements)
+    features = [_features(block, richest, title, inherited[id(block.element)]) for block in blocks]
+    return [block.text for block in blocks], features
 
 
 def _describe_elements(richest: int, root: Element, *elements: Element) -> None:
@@ -101,9 +112,10 @@ def _describe_elements(richest: int, root: Element, *elements: Element) -> None:
         element.parent.has_headline |= element.has_headline or element.tag == "h1"
     headed = {id(element.parent) for element in elements if element.tag == "h1"}
     for element in elements:
-        own, inherited = [f"in={element.tag}", *(f"name={name}" for name in element.names)], element.parent.features
+        element.in_article = element.tag == "article" or element.parent.in_article
+        own = [f"in={element.tag}", *(f"name={name}" for name in element.names)]
         kinds = list(filter(None, map(_KIND_OF_NAME.get, (element.tag, *element.names))))
-        wraps_article = element.has_headline and (2 * element.chars > root.chars or "in=article" in inherited)
+        wraps_article = element.has_headline and (2 * element.chars > root.chars or element.parent.in_article)
         if wraps_article and set(kinds) - {"content"}:
             own, kinds = own[:1] * (element.tag in ("article", "main")), ["content"] * ("content" in kinds)
         for kind in kinds:
@@ -112,10 +124,28 @@ def _describe_elements(richest: int, root: Element, *elements: Element) -> None:
             own.append("holds=prose")
         if id(element) in headed and 4 * element.chars > richest:
             own.append("holds=headline")
-        element.features = tuple(dict.fromkeys((*own, *inherited)))[:_MAX_FEATURES]
+        element.features = tuple(own)
 
 
-def _features(block: Block, richest: int, title: str) -> list[str]:
+def _inherited_features(
+    holders: set[int], wanted: Container[str] | None, root: Element, *elements: Element
+) -> dict[int, tuple[str, ...]]:
+    """For the id of each element in ``holders``, the distinct ``wanted`` features of it and its ancestors."""
+    path, lengths, inherited = {}, {id(root): 0}, {id(root): ()}
+    for element in elements:
+        # Elements come in page order, so the path still begins with the features of this one's parent.
+        for _ in range(len(path) - lengths[id(element.parent)]):
+            path.popitem()
+        for name in element.features:
+            if wanted is None or name in wanted:
+                path[name] = None
+        lengths[id(element)] = len(path)
+        if id(element) in holders:
+            inherited[id(element)] = tuple(path)
+    return inherited
+
+
+def _features(block: Block, richest: int, title: str, inherited: tuple[str, ...]) -> list[str]:
     text, container = block.text, block.container
     features = [
         "any",
@@ -125,7 +155,7 @@ def _features(block: Block, richest: int, title: str) -> list[str]:
         f"links={min(4, -(-4 * block.linked // len(text)))}",
         f"prose={4 * container.prose // richest}",
         f"sentence={text[-1] in '.!?'}",
-        *block.element.features,
+        *inherited,
     ]
     return features + ["copyright"] * ("©" in text) + ["title"] * (2 * len(text) >= len(title) and text in title)
 

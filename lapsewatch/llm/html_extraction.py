@@ -37,7 +37,7 @@ class MainTextExtractor:
 
     def main_text(self, html: str) -> str:
         """The main text of one page."""
-        texts, features = leaf_blocks(html)
+        texts, features = leaf_blocks(html, self.model.weights)
         return "\n".join(text for text, is_main in zip(texts, self.model.decode(features)) if is_main)
 
 
@@ -55,8 +55,7 @@ def fit_main_text_extractor(
     def chains(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
         found = []
         for html, main_text in zip(pages.fill_null("").to_pylist(), main_texts.to_pylist()):
-            lines, blocks = set(main_text.split("\n")), list(zip(*leaf_blocks(html)))
-            del blocks[max_blocks // 2 : -max_blocks // 2]
+            lines, blocks = set(main_text.split("\n")), zip(*leaf_blocks(html, max_blocks=max_blocks))
             found.append([(features, text in lines) for text, features in blocks])
         return pa.array(found, pa.list_(pa.struct({"features": pa.list_(pa.string()), "is_main": pa.bool_()})))
 
@@ -77,7 +76,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """
 
     def marked_text(html: str) -> str | None:
-        blocks = zip(*leaf_blocks(html))
+        blocks = zip(*leaf_blocks(html, {"in=article", "in=main", "furniture=True"}))
         inside = ((text, names) for text, names in blocks if "in=article" in names or "in=main" in names)
         return "\n".join(text for text, names in inside if "furniture=True" not in names) or None
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from lapsewatch.llm.crf import ChainModel, marginals
 from lapsewatch.llm.html_blocks import leaf_blocks
-from lapsewatch.llm.html_extraction import fit_main_text_extractor, label_by_markup
+from lapsewatch.llm.html_extraction import MainTextExtractor, fit_main_text_extractor, label_by_markup
 from tests.llm import corpora
 
 PAGES = "page_id bigint, html string, main_text string"
@@ -24,6 +24,15 @@ def made_up_page(rng):
     return html, "\n".join(paragraphs)
 
 
+def deeply_nested(html):
+    """Some markup within 64 elements, each with a class name of its own."""
+    return "".join(f'<div class="x{a}{b}">' for a, b in product("abcdefgh", repeat=2)) + html + "</div>" * 64
+
+
+DEEP_PAGE = f"""<article class="outermost"><p>The longest paragraph.</p>{deeply_nested("<p>Deep text.</p>")}
+    <div class="comments">{deeply_nested("<p>A reply.</p>")}</div></article><p>Outside."""
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rng = random.Random(0)
@@ -59,6 +68,20 @@ def test_an_open_bookmark_does_not_turn_the_article_into_a_link():
     assert "links=0" in features[0] and "links=4" in features[1]
 
 
+def test_deep_blocks_keep_the_features_of_all_their_ancestors_and_of_no_others():
+    _, (_, deep, reply, outside) = leaf_blocks(DEEP_PAGE)
+    article = {"in=article", "holds=prose", "name=outermost", "name=xaa", "name=xhh"}
+    comment = {"kind=comment", "furniture=True"}
+    assert article <= set(deep) and comment.isdisjoint(deep)
+    assert article | comment <= set(reply) and (article | comment).isdisjoint(outside)
+
+
+def test_outer_marks_decide_about_deep_blocks(spark):
+    model = ChainModel({"any": -1.0, "name=outermost": 2.0, "kind=comment": -2.0}, [[0.0, 0.0], [0.0, 0.0]])
+    labelled = label_by_markup(corpora.frame(spark, [(DEEP_PAGE,)], "html string")).first()
+    assert MainTextExtractor(model).main_text(DEEP_PAGE) == labelled.main_text == "The longest paragraph.\nDeep text."
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <br> <a> <svg> </body> <![x <!-- & < x".split())))
 def test_any_soup_of_tags_is_read(parts):
