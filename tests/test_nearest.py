@@ -94,3 +94,28 @@ def test_fewer_points_than_neighbours(spark, n_known, n_queries):
     rng = np.random.default_rng(3)
     known, queries = rng.normal(size=(n_known, 5)), rng.normal(size=(n_queries, 5))
     assert_same_rows(search(spark, known, queries, 6), all_pairs(known, queries, 6))
+
+
+def test_queries_pass_through_a_tile_in_bounded_blocks_and_nothing_is_cached(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_POINTS", (300, 300))
+    monkeypatch.setattr(nearest, "BLOCK_VALUES", 100)
+    monkeypatch.setattr(type(spark.range(0)), "persist", pytest.fail)
+
+    def embed(batch):
+        if "_tile" in batch.column_names and "_turn" not in batch.column_names and len(batch) > 20:
+            raise MemoryError(f"{len(batch)} queries were searched at once.")
+        return batch["at"].flatten().to_numpy().reshape(-1, 5)
+
+    monkeypatch.setattr(nearest, "array_points", lambda df, *_: nearest.Points(df, [embed]))
+    rng = np.random.default_rng(7)
+    known, queries = rng.normal(size=(600, 5)), rng.normal(size=(200, 5))
+    assert_same_rows(search(spark, known, queries, 4), all_pairs(known, queries, 4))
+
+
+def test_the_shortlist_is_hardly_longer_than_the_answer(monkeypatch):
+    measure, pairs = kdtree._exact_distances, []
+    monkeypatch.setattr(kdtree, "LEAF_POINTS", 100)
+    monkeypatch.setattr(kdtree, "_exact_distances", lambda *args: pairs.append(len(args[1])) or measure(*args))
+    rng = np.random.default_rng(8)
+    kdtree.nearest_points(rng.normal(size=(5000, 12)), rng.normal(size=(200, 12)), np.full(200, np.inf), 6)
+    assert 200 * 6 <= sum(pairs) < 200 * 7
