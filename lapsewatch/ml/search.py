@@ -8,6 +8,7 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.ml.base import Candidate, Fit, RiskModel
 from lapsewatch.ml.encoding import Inputs, learn_encodings
@@ -15,7 +16,7 @@ from lapsewatch.ml.margins import fit_margin_models, held_out_margins
 from lapsewatch.ml.neighbors import fit_neighbor_models, held_out_neighbor_scores
 from lapsewatch.ml.preprocessing import SCALERS
 from lapsewatch.ml.tree import grow_trees, held_out_tree_scores
-from lapsewatch.operators.metrics import roc_auc
+from lapsewatch.operators.metrics import roc_auc, score_bounds, sliced_roc_auc
 from lapsewatch.operators.splitting import FOLDS
 from lapsewatch.schema import LABEL, SEED
 from lapsewatch.session import concurrently
@@ -33,16 +34,26 @@ GRID = tuple(setting._replace(scaler=scaler) for scaler, setting in product(SCAL
 
 
 class Trainer(NamedTuple):
-    """How a family serves a list of fits: with their models, or with their held-out scores."""
+    """How a family serves a list of fits: with their models, or with their held-out scores.
+
+    Scores are ``continuous`` if they hardly ever tie, so that grouping equal ones would spare no rows.
+    """
 
     fit: Callable[[DataFrame, Sequence[Fit]], list[RiskModel]]
     score_held_out: Callable[[DataFrame, Sequence[Fit]], DataFrame]
+    continuous: bool = False
 
     def models(self, rows: DataFrame, fits: Sequence[Fit]) -> list[RiskModel]:
         return self.fit(rows, fits)
 
     def aucs(self, rows: DataFrame, fits: Sequence[Fit]) -> list[float | None]:
-        measured = roc_auc(self.score_held_out(rows, fits), "score", LABEL, by=["fit"])
+        scores = self.score_held_out(rows, fits)
+        if self.continuous:
+            largest_fold = rows.groupBy("fold").count().agg(F.max("count")).first()[0]
+            bounds = score_bounds(scores, "score", ["fit"], largest_fold)
+            measured = sliced_roc_auc(scores, "score", LABEL, ["fit"], bounds)
+        else:
+            measured = roc_auc(scores, "score", LABEL, by=["fit"])
         found = dict(measured.select("fit", "auc").collect())
         return [found.get(index) for index in range(len(fits))]
 
@@ -50,8 +61,8 @@ class Trainer(NamedTuple):
 TRAINERS = {
     "tree": Trainer(grow_trees, held_out_tree_scores),
     "knn": Trainer(fit_neighbor_models, held_out_neighbor_scores),
-    "logistic": Trainer(fit_margin_models, held_out_margins),
-    "svm": Trainer(fit_margin_models, held_out_margins),
+    "logistic": Trainer(fit_margin_models, held_out_margins, continuous=True),
+    "svm": Trainer(fit_margin_models, held_out_margins, continuous=True),
 }
 
 
