@@ -44,8 +44,12 @@ def preview_largest_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct values of every profile, revenue and minutes column, to expose odd ones."""
-    tables = {name: clean_table(read_table(spark, data_dir, name)) for name in FEATURE_SOURCES}
-    return union_labelled({name: profiling.distinct_values(table) for name, table in tables.items()}, "table_name")
+
+    def values(table: DataFrame) -> DataFrame:
+        rows = table.count()
+        return profiling.distinct_values(clean_table(table, rows=rows), rows)
+
+    return union_labelled({name: values(read_table(spark, data_dir, name)) for name in FEATURE_SOURCES}, "table_name")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
