@@ -27,6 +27,13 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_caching(spark, monkeypatch):
+    """Fail as soon as a frame is to be kept on the executors, whose memory does not grow with the tables."""
+    for method in ("persist", "cache", "localCheckpoint"):
+        monkeypatch.setattr(type(spark.range(0)), method, lambda df, *_, **__: pytest.fail(f"{df} was cached."))
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
