@@ -6,17 +6,20 @@ other tiles that this radius reaches, nearest first and in growing waves, each o
 radius for the next. Crowded boxes are split into several tiles and busy tiles into several lanes, so
 every task's share of both sides stays bounded. Rows travel as they are, and become coordinates only
 in the task that searches them. Nothing is cached.
+
+With many coordinates, a query visits the more tiles the more there are. It is then not copied once per
+visit: each lane picks its visitors out of one stored table, so only the reading outgrows the rows.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import compress, groupby, pairwise
+from itertools import batched, compress, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -37,13 +40,17 @@ BLOCK_VALUES = 1 << 20
 # The first wave visits this many tiles per query, and each wave goes this many times as far as the last.
 WAVE = 4
 
+# Up to this many visits per query are shuffled. Lanes that read theirs instead run this many per core to a job.
+SHUFFLED_VISITS = 2
+LANES_PER_CORE = 8
+
 # The sample that places the cuts: rows per tile, and coordinates in all.
 SAMPLE_PER_TILE = 64
 MAX_SAMPLE_VALUES = 16_000_000
 
 _QUERY = ["id", "_space"]
 _FOUND = "_found array<struct<squared double, neighbor_id bigint, label boolean, probe int>>"
-_VISITS = "_visits array<struct<_tile int, _probe int, _gap double>>"
+_VISITS = "_bound double, _visits array<int>, _gaps array<float>"
 
 type Embedding = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -109,15 +116,12 @@ def nearest_neighbors(known: Points, queries: Points, k: int, probes: int | None
     tiles, homes = _with_tiles(known, layout, -1), _with_tiles(queries, layout, 0)
     own = homes.rows.drop("_tile").schema
     at_home = partial(_search_home, layout, probes)
-    first = _meet(layout, tiles, homes, at_home, f"{own.toDDL()}, {_FOUND}, {_VISITS}")
-    later, bound = [], f"coalesce(get(_found, {k - 1}).squared, DOUBLE('inf')) AS _bound"
-    for done, reach in pairwise([0, *plan_waves(first.select(F.size("_visits._tile").alias("tiles")))]):
-        asking = _with_later_finds(first.where(f"size(_visits) > {done}"), later, k)
-        wave = asking.selectExpr(*map(quote, own.names), bound, f"inline(slice(_visits, {done + 1}, {reach - done}))")
-        visits = Points(wave.where(f"_gap <= _bound * {MARGIN}D").drop("_gap"), queries.spaces)
-        planned = first.selectExpr(f"explode(slice(_visits._tile, {done + 1}, {reach - done})) AS _tile")
-        on_visit = partial(_search_visited, k)
-        later.append(_meet(layout, tiles, visits, on_visit, f"id bigint, _space int, {_FOUND}", planned))
+    met = _shuffled_lanes(tiles.rows, homes.rows, _count_lanes(layout, homes.rows)[1])
+    first = _meet(layout, tiles, homes, met, at_home, f"{own.toDDL()}, {_FOUND}, {_VISITS}")
+    later, most_shuffled = [], max(SHUFFLED_VISITS * first.count(), LANE_QUERIES)
+    for done, reach in pairwise([0, *plan_waves(first.select(F.size("_visits").alias("tiles")))]):
+        wave = Points(_wave(first, later, done, reach, k), queries.spaces)
+        later += _visit(layout, tiles, wave, done, most_shuffled)
     best = _with_later_finds(first.select(*_QUERY, "_found"), later, k).select(*_QUERY, F.posexplode("_found"))
     neighbor = ("col.neighbor_id", "col.label", "sqrt(col.squared) AS distance", "col.probe")
     return best.selectExpr("_space AS space", "id", "pos + 1 AS place", *neighbor)
@@ -126,7 +130,7 @@ def nearest_neighbors(known: Points, queries: Points, k: int, probes: int | None
 def plan_waves(pending: DataFrame) -> list[int]:
     """How far along its list of ``tiles`` to visit every query has come after each wave.
 
-    A further wave shuffles all points and all neighbours found so far again. That pays only if it has
+    A further wave reads all points, and shuffles all distances found so far. That pays only if it has
     more visits left to spare than there are queries, so a thinner tail goes with the wave before it.
     """
     reaches = [WAVE**wave for wave in range(1, 16)]
@@ -135,6 +139,34 @@ def plan_waves(pending: DataFrame) -> list[int]:
     return [*compress(reaches, paying), longest]
 
 
+def _wave(first: DataFrame, later: list[DataFrame], done: int, reach: int, k: int) -> DataFrame:
+    """The stored queries with their present ``_bound``, and those of their next ``_visits`` that it reaches."""
+    if not later:
+        return first.drop("_found", "_gaps").withColumn("_visits", F.slice("_visits", done + 1, reach - done))
+    ahead = {name: F.slice(name, done + 1, reach - done) for name in ("_visits", "_gaps")}
+    asking = first.where(f"size(_visits) > {done}").withColumns(ahead)
+    asking, *distances = (df.withColumn("_found", F.col("_found.squared")) for df in (asking, *later))
+    return materialize(
+        _with_later_finds(asking, distances, k)
+        .withColumn("_bound", F.coalesce(F.get("_found", k - 1), "_bound"))
+        .withColumn("_visits", F.expr(f"filter(_visits, (tile, at) -> _gaps[at] <= _bound * {MARGIN}D)"))
+        .drop("_found", "_gaps")
+    )
+
+
+def _visit(layout: Layout, known: Points, wave: Points, done: int, most_shuffled: int) -> list[DataFrame]:
+    """Stored tables of what a wave's queries find on their ``_visits``, which follow ``done`` earlier ones."""
+    probe = F.expr(f"INT(array_position(_visits, _tile)) + {done}")
+    visits = wave.rows.withColumn("_tile", F.explode("_visits")).withColumn("_probe", probe).drop("_visits")
+    count, lanes = _count_lanes(layout, visits)
+    if count <= most_shuffled:
+        jobs = [_shuffled_lanes(known.rows, visits, lanes)]
+    else:
+        jobs = _reading_lanes(known.rows, wave.rows, probe, lanes)
+    asking, search = Points(visits, wave.spaces), partial(_search_visited, layout.k)
+    return [_meet(layout, known, asking, met, search, f"id bigint, _space int, {_FOUND}") for met in jobs]
+
+
 def _with_later_finds(first: DataFrame, later: list[DataFrame], k: int) -> DataFrame:
     """Let ``_found`` be the ``k`` nearest of what each query has found at home and on its visits."""
     if not later:
@@ -199,7 +231,7 @@ def _span(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _with_tiles(side: Points, layout: Layout, space: int) -> Points:
-    """Store the rows with their ``_tile``, and with this ``_space`` if they have none."""
+    """Store the rows in the order of their ``_tile``, and with this ``_space`` if they have none."""
     embed, tree, tiles_of = side.spaces[0], layout.tree, layout.tiles
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,31 +244,59 @@ def _with_tiles(side: Points, layout: Layout, space: int) -> Points:
     named = F.expr("INT(_space)") if "_space" in side.rows.columns else F.lit(space)
     salted = side.rows.withColumns({"id": F.expr("BIGINT(id)"), "_space": named, "_salt": F.expr("hash(id, 'tile')")})
     placed = salted.mapInArrow(assign, f"{salted.drop('_salt').schema.toNullable().toDDL()}, _tile int")
-    return Points(materialize(placed), side.spaces)
+    return Points(materialize(placed.sortWithinPartitions("_tile")), side.spaces)
+
+
+def _count_lanes(layout: Layout, asking: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of rows that ask for a ``_tile``, and how many lanes each tile needs for them."""
+    loads = np.zeros(max(shared.stop for shared in layout.tiles.values()), int)
+    for tile, load in asking.groupBy("_tile").count().collect():
+        loads[tile] = load
+    per_core = loads.sum() // (2 * asking.sparkSession.sparkContext.defaultParallelism)
+    return int(loads.sum()), -(-loads // min(LANE_QUERIES, max(per_core, layout.tile_points)))
+
+
+def _shuffled_lanes(known: DataFrame, asking: DataFrame, lanes: np.ndarray) -> DataFrame:
+    """A partition per lane, to which its tile's points and its share of that tile's queries are sent."""
+    count, start = (constant(part.tolist(), "array<int>")[F.col("_tile")] for part in (lanes, lanes.cumsum() - lanes))
+    points = known.where(count > 0).withColumn("_lane", F.explode(F.sequence(start, start + count - 1)))
+    queries = asking.withColumn("_lane", start + F.pmod(F.expr("hash(id, 'lane')"), count))
+    return _in_turns(points, queries).repartitionById(max(1, int(lanes.sum())), "_lane")
+
+
+def _reading_lanes(known: DataFrame, wave: DataFrame, probe: Column, lanes: np.ndarray) -> Iterator[DataFrame]:
+    """Frames with a partition per lane, which filters its tile's points and visitors out of the stored tables."""
+    spark, both = known.sparkSession, _in_turns(known, wave)
+
+    def lane(number: int, tile: int, share: int) -> DataFrame:
+        visiting = f"array_contains(_visits, {tile}) AND pmod(hash(id, 'lane'), {lanes[tile]}) = {share}"
+        rows = both.where(f"_tile = {tile} OR {visiting}").withColumns({"_tile": F.lit(tile), "_lane": F.lit(number)})
+        return rows.coalesce(1)
+
+    shares = ((tile, share) for tile, count in enumerate(lanes) for share in range(count))
+    for job in batched(enumerate(shares), LANES_PER_CORE * spark.sparkContext.defaultParallelism):
+        parts = [lane(number, *share) for number, share in job]
+        # Spark would run a union of nothing but single partitions as one task.
+        nothing = spark.createDataFrame(spark.sparkContext.emptyRDD(), parts[0].schema)
+        yield union_rows([*parts, nothing]).withColumn("_probe", probe).drop("_visits")
+
+
+def _in_turns(points: DataFrame, queries: DataFrame) -> DataFrame:
+    return points.withColumn("_turn", F.lit(0)).unionByName(queries.withColumn("_turn", F.expr("_space + 1")), True)
 
 
 def _meet(
     layout: Layout,
     known: Points,
     asking: Points,
+    lanes: DataFrame,
     search: Callable[[Tile, pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: str,
-    planned: DataFrame | None = None,
 ) -> DataFrame:
-    """Store what ``search`` gives for each tile and block of its queries, copying a busy tile to several lanes.
+    """Store what ``search`` gives for each tile and block of its queries, given both sides dealt into ``lanes``.
 
-    The lanes are sized by the ``_tile`` of the asking rows, or of a ``planned`` superset that is cheaper to read.
     Each lane is a task, which reads its rows in turns: first the tile's points, then the queries of each space.
     """
-    loads = np.zeros(max(shared.stop for shared in layout.tiles.values()), int)
-    for tile, load in (asking.rows if planned is None else planned).groupBy("_tile").count().collect():
-        loads[tile] = load
-    per_core = loads.sum() // (2 * known.rows.sparkSession.sparkContext.defaultParallelism)
-    lanes = -(-loads // min(LANE_QUERIES, max(per_core, layout.tile_points)))
-    count, start = (constant(part.tolist(), "array<int>")[F.col("_tile")] for part in (lanes, lanes.cumsum() - lanes))
-    points = known.rows.where(count > 0).withColumn("_lane", F.explode(F.sequence(start, start + count - 1)))
-    queries = asking.rows.withColumn("_lane", start + F.pmod(F.expr("hash(id, 'lane')"), count))
-
     known_spaces, spaces, columns, block = known.spaces, asking.spaces, asking.rows.columns, layout.block_queries
     turns, k = len(spaces) + 1, layout.k
 
@@ -252,9 +312,7 @@ def _meet(
                     yield search(tile, rows, _coordinates(spaces[space], rows))
                 del tile
 
-    both = points.withColumn("_turn", F.lit(0)).unionByName(queries.withColumn("_turn", F.expr("_space + 1")), True)
-    dealt = both.repartitionById(max(1, int(lanes.sum())), "_lane")
-    ordered = dealt.withColumn("_turn", F.expr(f"_lane * {turns}L + _turn")).drop("_lane").sortWithinPartitions("_turn")
+    ordered = lanes.withColumn("_turn", F.expr(f"_lane * {turns}L + _turn")).drop("_lane").sortWithinPartitions("_turn")
     return materialize(ordered.mapInArrow(serve, schema))
 
 
@@ -285,15 +343,16 @@ def _index_tile(held: list[pa.RecordBatch], space: int, embed: Embedding, k: int
 def _search_home(
     layout: Layout, probes: int | None, tile: Tile, asking: pa.RecordBatch, points: np.ndarray
 ) -> pa.RecordBatch:
-    """Each query with its neighbours in its own tile, and the tiles left to visit."""
+    """Each query with its neighbours in its own tile, the bound that they set, and the tiles left to visit."""
     bounds = np.full(len(asking), np.inf)
     found = _search(tile, points, bounds, np.zeros(len(asking), np.int32), layout.k)
     ends = found.offsets.to_numpy()
     filled = np.flatnonzero(np.diff(ends) == layout.k)
     bounds[filled] = found.values.field("squared").to_numpy()[ends[filled + 1] - 1]
     home = asking["_tile"][0].as_py()
-    visits = _other_tiles(layout, tile.space, home, points, bounds, math.inf if probes is None else probes)
-    return asking.drop_columns("_tile").append_column("_found", found).append_column("_visits", visits)
+    visits, gaps = _other_tiles(layout, tile.space, home, points, bounds, math.inf if probes is None else probes)
+    searched = asking.drop_columns("_tile").append_column("_found", found).append_column("_bound", pa.array(bounds))
+    return searched.append_column("_visits", visits).append_column("_gaps", gaps)
 
 
 def _search_visited(k: int, tile: Tile, asking: pa.RecordBatch, points: np.ndarray) -> pa.RecordBatch:
@@ -314,8 +373,8 @@ def _search(tile: Tile, queries: np.ndarray, bounds: np.ndarray, probes: np.ndar
 
 def _other_tiles(
     layout: Layout, space: int, home: int, points: np.ndarray, bounds: np.ndarray, probes: float
-) -> pa.ListArray:
-    """Per point, the tiles other than its own that lie within its squared bound, nearest first."""
+) -> tuple[pa.ListArray, pa.ListArray]:
+    """Per point, the other tiles within its squared bound, nearest first, and their squared gaps, rounded down."""
     corners, splits = layout.corners[space], layout.tree.splits
     found, pending = [np.zeros((3, 0))], [(0, np.arange(len(points)))]
     while pending:
@@ -332,9 +391,9 @@ def _other_tiles(
     tiles, gaps, rows = found[:, np.lexsort(found)]
     probe = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
     kept = (probe <= probes) | np.isinf(bounds[rows.astype(int)])
-    visits = [tiles[kept].astype(np.int32), probe[kept].astype(np.int32), gaps[kept]]
     ends = np.searchsorted(rows[kept], np.arange(len(points) + 1))
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(visits, ["_tile", "_probe", "_gap"]))
+    floors = np.nextafter(gaps[kept].astype(np.float32), np.float32(0))
+    return pa.ListArray.from_arrays(ends, tiles[kept].astype(np.int32)), pa.ListArray.from_arrays(ends, floors)
 
 
 def _coordinates(embed: Embedding, batch: pa.RecordBatch) -> np.ndarray:
